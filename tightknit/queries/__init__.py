@@ -4,3 +4,25 @@ Every query is a function ``(spark, data_dir) -> DataFrame``. Where SQL can stat
 the constant ``<NAME>_SQL`` beside it does so in DuckDB's dialect, by the plainest formulation, and
 the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query of this package by name."""
+    topics = (module.name for module in pkgutil.iter_modules(__path__) if module.name != "inputs")
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tightknit.functions.lines import (
@@ -13,6 +13,7 @@ from tightknit.functions.lines import (
     line_ids,
     line_verdict,
 )
+from tightknit.plans.scratch import materialize
 
 _COMMA_OUTSIDE_BRACES = re.compile(r",(?![^{]*\})")
 
@@ -22,10 +23,34 @@ def read_lines(spark: SparkSession, paths: str, line_ending: str | None = None)
 
     LF, CRLF and a lone CR all end a line, unless ``line_ending`` names the only one that does.
     """
-    lines = spark.read.text(
-        _COMMA_OUTSIDE_BRACES.split(paths), lineSep=line_ending, recursiveFileLookup=True
+    return _scan_text(spark, paths, line_ending).toDF("line")
+
+
+def read_numbered_lines(spark: SparkSession, paths: str) -> DataFrame:
+    """``file_name, line_no, line, landed_at`` of text files, ``landed_at`` by modification time.
+
+    A large file is still read in many splits. Each split numbers its own lines, and is then shifted
+    by the lines in the splits before it.
+    """
+    lines = materialize(
+        _scan_text(spark, paths).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = materialize(
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .select("file_name", "split", (lines_so_far - F.col("last")).alias("shift"))
+    )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lines.join(shifts, ["file_name", "split"]).select(
+        "file_name", line_no, "line", "landed_at"
     )
-    return lines.toDF("line")
 
 
 def without_comments(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -72,3 +97,10 @@ def malformed_lines(validated: DataFrame) -> DataFrame:
 def write_edge_list(pairs: DataFrame, path: str, compression: str | None = None) -> None:
     """Write ``src`` and ``dst`` as a new folder of tab-separated text files."""
     pairs.select(edge_line()).write.text(path, compression=compression)
+
+
+def _scan_text(spark: SparkSession, paths: str, line_ending: str | None = None) -> DataFrame:
+    # Recursive lookup also keeps a folder named like ``day=1`` from becoming a column.
+    return spark.read.text(
+        _COMMA_OUTSIDE_BRACES.split(paths), lineSep=line_ending, recursiveFileLookup=True
+    )
