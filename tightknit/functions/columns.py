@@ -1,5 +1,7 @@
 """Small helpers for building column expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def wide(value: ColumnOrName) -> Column:
     return column(value).cast("decimal(38,0)")
 
 
+def is_among(expression: str, integers: Iterable[int]) -> Column:
+    """Like ``isin`` for an SQL expression, but with one call into the JVM for all the values."""
+    listed = ", ".join(f"{value:d}L" for value in integers)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def edge_key(one: ColumnOrName, other: ColumnOrName) -> list[Column]:
     """Two ends as the columns ``a <= b`` that identify an undirected edge."""
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]

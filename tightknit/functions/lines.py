@@ -30,9 +30,10 @@ def is_comment(line: Column) -> Column:
 
 def line_ids(line: Column) -> dict[str, Column]:
     """The line's ``src`` and ``dst``. At least one is null unless the line is a valid edge."""
+    # A cast that fails costs an exception, so lines without a match are made null before it.
     return {
-        "src": F.regexp_extract(line, _TWO_INTEGERS, 1).try_cast("bigint"),
-        "dst": F.regexp_extract(line, _TWO_INTEGERS, 2).try_cast("bigint"),
+        end: F.nullif(F.regexp_extract(line, _TWO_INTEGERS, group), F.lit("")).try_cast("bigint")
+        for group, end in enumerate(("src", "dst"), start=1)
     }
 
 

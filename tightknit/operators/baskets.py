@@ -14,7 +14,7 @@ from tightknit.functions.columns import int_div, total
 from tightknit.operators.circles import Circles
 from tightknit.operators.clustering import local_clustering
 from tightknit.operators.graph import Graph
-from tightknit.plans.lookups import KeyProfile
+from tightknit.plans.literals import literal_table
 from tightknit.plans.scratch import materialize
 from tightknit.plans.skew import HotKeys
 
@@ -25,16 +25,16 @@ _MAX_GIANT_BASKETS = 8
 def basket_clustering(rows: DataFrame, basket: str, item: str, giant_size: int = 256) -> DataFrame:
     """``vertex, degree, tc, lcc`` for each item that shares a basket with another.
 
-    The result is exact for any ``giant_size``.
+    ``basket`` and ``item`` name integer columns. The result is exact for any ``giant_size``.
     """
     members = materialize(rows.select(basket, item).toDF("circle", "member").dropna().distinct())
-    sizes = KeyProfile.of(members, "circle").sizes
+    sizes = materialize(members.groupBy("circle").agg(F.count("*").alias("size")))
     baskets = Circles(members, sizes, max(giant_size, 1), _MAX_GIANT_BASKETS)
     ordinary = Graph(baskets.ordinary_pairs().select("a", "b").distinct())
     if not baskets.giants:
         return local_clustering(ordinary)
 
-    masked = ordinary.vertices.lookup(ordinary.edges, baskets.masks, "a", "b", how="left").fillna(0)
+    masked = baskets.with_masks(ordinary.edges, ordinary.vertices, "a", "b")
     listed = Graph(masked.where(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0))
     by_mask, by_mask_pair = _implied_counts(baskets.masks, listed.edges)
     beside_listed_edges = listed.edges.join(F.broadcast(by_mask_pair), ["mask_a", "mask_b"]).select(
@@ -79,8 +79,8 @@ def _implied_counts(masks: DataFrame, listed: DataFrame) -> tuple[DataFrame, Dat
     by_mask = [(m, int(degree[m]), int(implied_edges[m] + listed_edges[m])) for m in sizes]
     by_mask_pair = [(a, b, int(common[a, b])) for a, b, _ in edge_counts]
     return (
-        spark.createDataFrame(by_mask, "mask bigint, degree bigint, tc bigint"),
-        spark.createDataFrame(by_mask_pair, "mask_a bigint, mask_b bigint, tc bigint"),
+        literal_table(spark, by_mask, "mask bigint, degree bigint, tc bigint"),
+        literal_table(spark, by_mask_pair, "mask_a bigint, mask_b bigint, tc bigint"),
     )
 
 

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tightknit.plans.lookups import KeyProfile
 from tightknit.plans.scratch import materialize
 from tightknit.plans.skew import HotKeys
 
@@ -46,8 +47,9 @@ class Circles:
         firsts = members.toDF("circle", "a")
         if with_size:
             firsts = large.join(firsts, self._sizes, ["circle"])
-        paired = large.join(firsts, members.toDF("circle", "b"), ["circle"])
-        return paired.where(F.col("a") < F.col("b"))
+        # A large circle's members are copied for each of its pieces, unseen by the planner.
+        seconds = (members.hint("merge") if large else members).toDF("circle", "b")
+        return large.join(firsts, seconds, ["circle"]).where(F.col("a") < F.col("b"))
 
     @property
     def giant_members(self) -> DataFrame:
@@ -61,3 +63,8 @@ class Circles:
     def masks(self) -> DataFrame:
         """``vertex, mask`` for the members of at least one giant."""
         return materialize(self.giant_members.groupBy("vertex").agg(F.bit_or("bit").alias("mask")))
+
+    def with_masks(self, rows: DataFrame, vertices: KeyProfile, *ends: str) -> DataFrame:
+        """Add ``mask_<end>`` for each column of ``vertices`` in ``ends``; 0 outside all giants."""
+        masked = vertices.lookup(rows, self.masks, *ends, how="left", count=self.masks.count())
+        return masked.fillna(0, [f"mask_{end}" for end in ends])

@@ -14,9 +14,10 @@ from tightknit.functions.columns import edge_key, fan_out
 
 
 def complete_pairs(pairs: DataFrame, self_loops: bool = True) -> DataFrame:
-    """The rows that have both ends, optionally without those from a vertex to itself."""
+    """The rows that have both ends, as bigints, optionally without self-loops."""
     src, dst = F.col("src"), F.col("dst")
-    return pairs.where(src.isNotNull() & dst.isNotNull() if self_loops else src != dst)
+    complete = pairs.where(src.isNotNull() & dst.isNotNull() if self_loops else src != dst)
+    return complete.withColumns({"src": src.cast("bigint"), "dst": dst.cast("bigint")})
 
 
 def distinct_pairs(pairs: DataFrame, self_loops: bool = True) -> DataFrame:
@@ -32,13 +33,16 @@ def undirected_edges(
     return usable.groupBy(*key).agg(*attributes) if attributes else usable.select(*key).distinct()
 
 
-def edges_with_directions(pairs: DataFrame, self_loops: bool = False) -> DataFrame:
+def edges_with_directions(
+    pairs: DataFrame, self_loops: bool = False, scope: Sequence[str] = ()
+) -> DataFrame:
     """Edges with the flags ``a_to_b`` and ``b_to_a`` for the directions that occur."""
     return undirected_edges(
         pairs,
         F.bool_or(F.col("src") <= F.col("dst")).alias("a_to_b"),
         F.bool_or(F.col("src") >= F.col("dst")).alias("b_to_a"),
         self_loops=self_loops,
+        scope=scope,
     )
 
 

@@ -25,7 +25,7 @@ from tightknit.operators.edges import (
     mutual_edges,
     undirected_edges,
 )
-from tightknit.plans.lookups import VALUE_BYTES, KeyProfile, fits_broadcast
+from tightknit.plans.lookups import VALUE_BYTES, KeyProfile, fits_broadcast, shuffled
 from tightknit.plans.scratch import materialize
 
 
@@ -91,13 +91,13 @@ class RankedGraph(ABC):
         """Bring the forward list of the vertex in column ``on`` to each row that has one."""
         lists = lists.withColumnRenamed("v", on)
         arrays = len(lists.columns) - len(self.scope) - 1
-        list_bytes = arrays * self.vertices.rows * VALUE_BYTES
-        if not fits_broadcast(lists, self.vertices.count, list_bytes):
-            # The planner does not see how exploding lists multiplies ``rows``, and might broadcast
-            # them on the strength of the small files they come from.
-            lists = lists.hint("merge")
+        list_bytes = arrays * self._max_oriented_edges * VALUE_BYTES
         return self.vertices.join(rows, lists, on, extra_bytes=list_bytes)
 
+    @property
+    def _max_oriented_edges(self) -> int:
+        return self.vertices.rows
+
     def _forward_lists(self, *carried: Column) -> DataFrame:
         key = [*self.scope, "v"]
         entry = F.struct("ud", F.col("u").alias("higher"), *carried)
@@ -146,6 +146,7 @@ class Graph(RankedGraph):
         edges = self.edges.select("a", "b", F.lit(True).alias("linked"))
         if fits_broadcast(edges, self.edge_count):
             return wedges.join(F.broadcast(edges), ["a", "b"], "left")
+        edges = shuffled(edges, self.edge_count)
         return self.vertices.hot.join_pairs(wedges, edges, ("a", "b"), "left")
 
     @property
@@ -160,6 +161,10 @@ class Graph(RankedGraph):
             *(name for name in self.edges.columns if name not in ("a", "b")),
         )
 
+    @property
+    def _max_oriented_edges(self) -> int:
+        return self.vertices.rows // 2
+
 
 class DirectedGraph(RankedGraph):
     """A graph of distinct ``(src, dst)`` pairs taken as given.

@@ -38,9 +38,8 @@ def friend_suggestions(pairs: DataFrame, k: int = 10, hub_degree: int = 500) ->
             .agg(F.sum("common").alias("common"))
         )
         common_hubs = F.bit_count(F.col("mask_vertex").bitwiseAND(F.col("mask_neighbor")))
-        scored = friends.vertices.lookup(
-            merged, circles.masks, "vertex", "neighbor", how="left"
-        ).withColumn("common", F.col("common") + F.coalesce(common_hubs, F.lit(0)))
+        masked = circles.with_masks(merged, friends.vertices, "vertex", "neighbor")
+        scored = masked.withColumn("common", F.col("common") + common_hubs)
     unfollowed = scored.join(follows, ["vertex", "neighbor"], "anti")
     return top_per_group(unfollowed, ["vertex"], [F.desc("common"), "neighbor"], k).select(
         "vertex",

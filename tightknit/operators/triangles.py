@@ -47,7 +47,7 @@ def labelled_triangles(graph: RankedGraph, label: ColumnOrName) -> DataFrame:
         _after_index("labels").alias("candidate_labels"),
     )
     met = graph.join_lists(open_edges, lists, "u")
-    return met.withColumn("w", F.explode(F.array_intersect("candidates", "higher"))).select(
+    return met.withColumn("w", F.explode(_closing_corners())).select(
         *graph.scope,
         *CORNERS,
         "vu",
@@ -87,7 +87,7 @@ def split_lists(rows: DataFrame, ranked_list: str, entry: str) -> DataFrame:
 def intersect_forward(graph: RankedGraph, rows: DataFrame, vertex: str) -> DataFrame:
     """Narrow ``candidates`` to those in the forward list of ``vertex``, as non-empty ``common``."""
     met = graph.join_lists(rows, graph.forward, vertex)
-    common = evaluated_once(F.array_intersect("candidates", "higher"))
+    common = evaluated_once(_closing_corners())
     return met.withColumn("common", common).where(F.size("common") > 0).drop("candidates", "higher")
 
 
@@ -105,6 +105,11 @@ def corner_credits(rows: DataFrame, shared: Sequence[str], keep: Sequence[str] =
     )
 
 
+def _closing_corners() -> Column:
+    # Both lists are in rank order. Spark hashes the second, which is the shorter on average.
+    return F.array_intersect("higher", "candidates")
+
+
 def _entries(rows: DataFrame, ranked_list: str, entry: str) -> DataFrame:
     all_but_last = F.slice(ranked_list, 1, F.size(ranked_list) - 1)
     return rows.select("*", F.posexplode(all_but_last).alias("index", entry))

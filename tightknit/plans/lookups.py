@@ -1,13 +1,14 @@
 """Joining one row per key, such as a vertex's degree, onto a much longer table.
 
 The per-key side is broadcast only if its counted size is within ``spark.tightknit.broadcastBytes``.
-Beyond that the join is shuffled, with its hot keys salted.
+Beyond that the join is shuffled, with its hot keys salted. A shuffled join hashes the per-key side
+if each partition's part of it is within the same limit, and sorts both sides otherwise.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tightknit.functions.columns import ColumnOrName, total
@@ -26,11 +27,24 @@ def fits_broadcast(rows: DataFrame, count: int, extra_bytes: int = 0) -> bool:
 
     ``extra_bytes`` bounds the total size of any arrays or binaries in them.
     """
-    settings = rows.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    size = count * (ROW_OVERHEAD_BYTES + VALUE_BYTES * len(rows.columns)) + extra_bytes
-    return size <= int(settings.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    return _hashed_bytes(rows, count, extra_bytes) <= _byte_limit(spark)
+
+
+def shuffled(rows: DataFrame, count: int, extra_bytes: int = 0) -> DataFrame:
+    """Mark ``count`` evenly spread rows as the right side of a join that broadcasts neither side.
+
+    The planner does not see how a generator multiplies rows. Left to itself, it might broadcast
+    them on the strength of the small files they come from.
+    """
+    spark = rows.sparkSession
+    partitions = spark.conf.get(
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
+    ) or spark.conf.get("spark.sql.shuffle.partitions")
+    fits_tasks = _hashed_bytes(rows, count, extra_bytes) <= int(partitions) * _byte_limit(spark)
+    return rows.hint("shuffle_hash" if fits_tasks else "merge")
 
 
 def balanced_join(
@@ -38,7 +52,7 @@ def balanced_join(
 ) -> DataFrame:
     """Join ``rows``, whose hot keys are unknown, with the stored table ``other``.
 
-    If ``other`` is too large to broadcast, ``rows`` is stored and its hot keys are counted first.
+    If ``other`` is too large to broadcast, ``rows`` is stored and its hot keys are sought first.
     """
     if fits_broadcast(other, other.count()):
         return rows.join(F.broadcast(other), list(on), how)
@@ -78,23 +92,43 @@ class KeyProfile:
         return HotKeys.from_sizes(self.sizes, [*self._scope, self._key], self._size)
 
     def join(
-        self, rows: DataFrame, values: DataFrame, on: str, how: str = "inner", extra_bytes: int = 0
+        self,
+        rows: DataFrame,
+        values: DataFrame,
+        on: str,
+        how: str = "inner",
+        count: int | None = None,
+        extra_bytes: int = 0,
     ) -> DataFrame:
         """Join ``values``, which has at most one row for each of these keys, on the column ``on``.
 
-        ``extra_bytes`` bounds the total size of any arrays or binaries in ``values``.
+        ``count`` is the number of rows in ``values``, if it is not that of the keys.
+        ``extra_bytes`` bounds the total size of any arrays or binaries in them.
         """
-        keys = [*self._scope, on]
-        if fits_broadcast(values, self.count, extra_bytes):
+        keys, count = [*self._scope, on], self.count if count is None else count
+        if fits_broadcast(values, count, extra_bytes):
             return rows.join(F.broadcast(values), keys, how)
-        return self.hot.join(rows, values, keys, how)
+        return self.hot.join(rows, shuffled(values, count, extra_bytes), keys, how)
 
     def lookup(
-        self, rows: DataFrame, values: DataFrame, *ends: str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        values: DataFrame,
+        *ends: str,
+        how: str = "inner",
+        count: int | None = None,
     ) -> DataFrame:
         """For each key column in ``ends``, add the columns of ``values`` as ``<column>_<end>``."""
         carried = [name for name in values.columns if name not in (*self._scope, self._key)]
         for end in ends:
             names = {self._key: end} | {name: f"{name}_{end}" for name in carried}
-            rows = self.join(rows, values.withColumnsRenamed(names), end, how)
+            rows = self.join(rows, values.withColumnsRenamed(names), end, how, count)
         return rows
+
+
+def _hashed_bytes(rows: DataFrame, count: int, extra_bytes: int) -> int:
+    return count * (ROW_OVERHEAD_BYTES + VALUE_BYTES * len(rows.columns)) + extra_bytes
+
+
+def _byte_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import ColumnOrName, column
+from tightknit.functions.columns import ColumnOrName, column, is_among
 
 HOT_KEY_ROWS = "spark.tightknit.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
@@ -21,6 +21,8 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 4096
 # The numbers of pieces that a hot key can be split into.
 _PIECE_TIERS = (16, 64, 256, 1024, 4096)
+# When hot keys are sought in a sample, a key that is just hot has this many rows in it.
+_SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -36,8 +38,10 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys by counting ``rows``."""
-        return cls.from_sizes(rows.groupBy(*keys).count(), keys, "count")
+        """Find the hot keys from a sample of ``rows``, which shapes the plan but not the result."""
+        share = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(rows.sparkSession))
+        sampled = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+        return cls.from_sizes(sampled, keys, F.ceil(F.col("count") / share))
 
     @classmethod
     def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: ColumnOrName) -> "HotKeys":
@@ -63,9 +67,10 @@ class HotKeys:
 
     def pieces(self, keys: Sequence[str]) -> Column:
         """Into how many pieces the key in these columns is split: 1 unless it is hot."""
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
         pieces = F.lit(1)
         for count, hashes in self.hashes_by_pieces.items():
-            pieces = F.when(F.xxhash64(*keys).isin(*hashes), count).otherwise(pieces)
+            pieces = F.when(is_among(key_hash, hashes), count).otherwise(pieces)
         return pieces
 
     def join(
@@ -95,5 +100,7 @@ def _salted_join(
         raise ValueError(f"a {how} join would repeat the copied rows of the right side")
     # The salt is a function of the row alone, so a retried task sends each row to the same place.
     salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
-    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    # A key's hash depends on its type, and both sides must agree on the pieces.
+    alike = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
+    copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tightknit.functions.columns import fan_out
 from tightknit.functions.lines import (
     COMMENT,
     EDGE,
@@ -81,7 +82,8 @@ def validate_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add ``src``, ``dst`` and a ``verdict`` to every line, failing on none."""
     line = F.col(text)
     verdict = line_verdict(line, F.col("src"), F.col("dst"))
-    return lines.withColumns(line_ids(line)).withColumn("verdict", verdict)
+    # Behind a generator, the patterns are not matched again for a filter on the verdict.
+    return lines.select("*", fan_out(line_ids(line))).withColumn("verdict", verdict)
 
 
 def valid_lines(validated: DataFrame) -> DataFrame:
