@@ -2,9 +2,12 @@
 
 In each pass every vertex takes the name of whichever of itself and its neighbours comes first in a
 random order, and the edges are renamed. The graph shrinks by a constant factor each time, so the
-number of passes is logarithmic however long its paths are.
+number of passes is logarithmic however long its paths are. The last passes would be nearly empty
+jobs, so one task finishes the remnant once its counted size is small.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +20,24 @@ from tightknit.plans.lookups import KeyProfile
 from tightknit.plans.scratch import Checkpoint, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``vertex, component`` for each end of the stored edges ``a, b``, named by its smallest id."""
+def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> DataFrame:
+    """``vertex, component`` for each end of the stored edges ``a, b``, named by its smallest id.
+
+    Contraction goes on until at most ``remnant_edges`` are left. The result is the same for any.
+    """
     passes = [_choose_leaders(edges.select("a", "b"), seed=0)]
     remaining = Checkpoint(_contract(edges, passes[-1]))
-    while not remaining.rows.isEmpty():
+    while remaining.rows.count() > remnant_edges:
         passes.append(_choose_leaders(remaining.rows, seed=len(passes)))
         remaining = remaining.replace(_contract(remaining.rows, passes[-1]))
 
-    roots = passes.pop().sizes.select("vertex", F.col("leader").alias("root"))
+    roots = _finish(remaining.rows)
     for leaders in reversed(passes):
         # A leader has no more followers than neighbours, so the hubs of the pass are its hot keys.
-        later = roots.withColumnRenamed("vertex", "leader")
-        followed = leaders.hot.join(leaders.sizes, later, ["leader"], "left")
+        followed = leaders.join(leaders.sizes, roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("vertex", F.coalesce("root", "leader").alias("root"))
     roots = materialize(roots)
+    remaining.release()
 
     components = KeyProfile.of(roots, "root", F.min("vertex").alias("component"))
     return components.join(roots, components.sizes, "root").select("vertex", "component")
@@ -54,3 +60,20 @@ def _contract(edges: DataFrame, leaders: KeyProfile) -> DataFrame:
     renamed = leaders.lookup(edges, leaders.sizes.select("vertex", "leader"), "a", "b")
     crossing = renamed.where(F.col("leader_a") != F.col("leader_b"))
     return crossing.select(*edge_key("leader_a", "leader_b")).distinct()
+
+
+def _finish(remnant: DataFrame) -> DataFrame:
+    """``vertex, root`` of a small graph: hook roots onto lower ones, and shorten the paths."""
+
+    def merge(edges: pa.Table) -> pa.Table:
+        vertices, ends = np.unique(np.concatenate(edges.columns), return_inverse=True)
+        ends, roots = ends.reshape(2, -1), np.arange(len(vertices))
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.table({"vertex": vertices, "root": vertices[roots]})
+
+    return remnant.groupBy().applyInArrow(merge, "vertex bigint, root bigint")

@@ -5,71 +5,165 @@ the greatest ``k`` for which it belongs to a set in which every item has ``k`` c
 
 All levels are found at once, by lowering upper bounds until they agree. A cell *backs* an item
 while its other items have at least that item's level, and an item with fewer backing cells than its
-level must drop. A pass aggregates only the cells around the items that dropped in the pass before.
+level must drop. A *pass* aggregates only the cells around the items that dropped in the one before.
+
+Passes alone reach the exact result, but they end in long chains in which each drop causes just one
+more. Such a *cascade* stays within one level, so where a level is small enough, one task follows
+its cascades to their end between two passes.
+
+The state has one row per item: its ``level``, its level ``before`` the last pass, and the cells
+``backing`` it at that earlier level.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import fan_out
+from tightknit.functions.columns import fan_out, is_among
 from tightknit.plans.lookups import KeyProfile, fits_broadcast
-from tightknit.plans.scratch import Checkpoint
+from tightknit.plans.scratch import Checkpoint, materialize
 
-_UNBOUNDED = 2**63 - 1
+CASCADE_CELLS = 4_000_000
 
+_UNBOUNDED = 2**62
+# The first passes lower most items by more than one level, which cascades cannot do.
+_PASSES_BEFORE_CASCADES = 3
+# Any further unsettled levels just wait for the next pass.
+_CASCADES_PER_PASS = 1000
 
-def peel(cells: DataFrame, only_level: int | None = None) -> DataFrame:
+
+def peel(
+    cells: DataFrame, only_level: int | None = None, cascade_cells: int = CASCADE_CELLS
+) -> DataFrame:
     """``item, level, backing`` for the items in the columns of the stored table ``cells``.
 
-    With ``only_level``, the result holds just the items that reach it, which takes fewer passes.
+    Args:
+        cells: One row per cell and one bigint column per member.
+        only_level: Return just the items that reach this level, which takes less work.
+        cascade_cells: The most cells that one task may hold to follow a level's cascades. The
+            result is the same for any value.
     """
-    members = cells.columns
-    items = KeyProfile.of(cells.select(F.explode(F.array(*members)).alias("item")), "item")
-    level, peers, peers_before = F.col("level"), F.col("peers"), F.col("peers_before")
-    dropped = F.col("before") > level
-    withdrawn = (peers_before >= level) & (peers < level)
-
-    # An item that dropped is counted anew, also at some lower levels so that it can fall fast.
-    probes = [level] if only_level else _probe_levels(level)
-    counts = [F.count_if(peers >= probe).alias(f"at_{i}") for i, probe in enumerate(probes)]
-    counts.append(F.count_if(withdrawn).alias("withdrawn"))
-    backing = F.when(dropped, F.col("at_0")).otherwise(
-        F.col("backing") - F.coalesce("withdrawn", F.lit(0))
-    )
-    refuted = [F.when(F.col(f"at_{i}") < probe, probe) for i, probe in enumerate(probes)]
-    lowered = F.lit(0) if only_level else F.least(level, *refuted) - 1
-    next_state = [
-        F.when(backing < level, lowered).otherwise(level).alias("level"),
-        level.alias("before"),
-        backing.alias("backing"),
-    ]
-    views = fan_out(*(_view_from(member, members) for member in members))
-
-    start = items.sizes.select(
-        "item",
-        F.least("size", F.lit(only_level or _UNBOUNDED)).alias("level"),
-        F.lit(_UNBOUNDED).alias("before"),
-        F.col("size").alias("backing"),
-    )
-    if only_level:
-        start = start.withColumn("level", F.when(level < only_level, 0).otherwise(level))
-    state = Checkpoint(start)
-    while not state.rows.where(dropped).isEmpty():
-        nearby = cells
-        if not fits_broadcast(state.rows, items.count):
-            nearby = _cells_around(cells, state.rows.where(dropped).select("item", "level"))
-        tallies = (
-            items.lookup(nearby, state.rows.drop("backing"), *members)
-            .select(views)
-            .where(dropped | withdrawn)
-            .groupBy("item")
-            .agg(*counts)
+    peeling = _Peeling(cells, only_level)
+    state = Checkpoint(peeling.start())
+    for passes in count():
+        current = state.rows
+        if current.where(_has_dropped()).isEmpty():
+            return current.where(F.col("level") > 0).drop("before")
+        if passes >= _PASSES_BEFORE_CASCADES:
+            current = peeling.follow_cascades(current, cascade_cells)
+        state = state.replace(peeling.run_pass(current))
+
+
+class _Peeling:
+    """The steps that lead from one state to the next."""
+
+    def __init__(self, cells: DataFrame, only_level: int | None):
+        self._cells, self._members, self._only_level = cells, cells.columns, only_level
+        self._items = _profile(cells)
+        self._views = fan_out(*(_view_from(member, self._members) for member in self._members))
+
+        level, peers, dropped = F.col("level"), F.col("peers"), _has_dropped()
+        withdrawn = (F.col("peers_before") >= level) & (peers < level)
+        self._matters = dropped | withdrawn
+        # An item that dropped is counted anew, also at some lower levels so that it can fall fast.
+        # Any other item sees just the cells withdrawn from it, and falls by one level at most.
+        probes = [level] if only_level else _probe_levels(level)
+        self._tallies = [
+            *(F.count_if(peers >= probe).alias(f"at_{i}") for i, probe in enumerate(probes)),
+            F.count_if(withdrawn).alias("withdrawn"),
+        ]
+        refuted = [F.when(dropped & (F.col(f"at_{i}") < at), at) for i, at in enumerate(probes)]
+        backing = F.when(dropped, F.col("at_0")).otherwise(
+            F.col("backing") - F.coalesce("withdrawn", F.lit(0))
+        )
+        lowered = self._below(F.least(level, *refuted))
+        self._next_state = [
+            F.when(backing < level, lowered).otherwise(level).alias("level"),
+            level.alias("before"),
+            backing.alias("backing"),
+        ]
+
+    def start(self) -> DataFrame:
+        """Every item, as if it had just dropped to the highest level that its cells allow."""
+        level = F.col("size")
+        if self._only_level:
+            level = F.when(level >= self._only_level, self._only_level).otherwise(0).cast("bigint")
+        return self._items.sizes.select(
+            "item",
+            level.alias("level"),
+            F.lit(_UNBOUNDED).alias("before"),
+            F.col("size").alias("backing"),
+        )
+
+    def run_pass(self, state: DataFrame) -> DataFrame:
+        """Let the latest drops take effect on the items that share a cell with them."""
+        nearby, items = self._cells_around(_has_dropped(), state.drop("backing"))
+        tallies = nearby.select(self._views).where(self._matters).groupBy("item").agg(*self._tallies)
+        return items.join(state, tallies, "item", "left").select("item", *self._next_state)
+
+    def follow_cascades(self, state: DataFrame, max_cells: int) -> DataFrame:
+        """Also drop the items that the latest drops would bring down within their own level."""
+        # A cell that ties two items of a level backs them both, so half the backing bounds those.
+        small_levels = (
+            state.groupBy("before")
+            .agg(F.bool_or(_has_dropped()).alias("unsettled"), F.sum("backing").alias("backing"))
+            .where(F.col("unsettled") & (F.col("backing") <= 2 * max_cells))
+            .take(_CASCADES_PER_PASS)
+        )
+        if not small_levels:
+            return state
+        levels = [row.before for row in small_levels]
+        nearby, items = self._cells_around(is_among("before", levels), state.drop("level"))
+
+        floor = F.col("floor")
+        on_floor = {member: F.col(f"before_{member}") == floor for member in self._members}
+        spares = [
+            F.when(is_on, F.col(f"backing_{m}") - floor).otherwise(_UNBOUNDED).alias(f"spare_{m}")
+            for m, is_on in on_floor.items()
+        ]
+        fallen = materialize(
+            nearby.withColumn("floor", F.least(*(f"before_{m}" for m in self._members)))
+            .where(is_among("floor", levels))
+            .where(sum(is_on.cast("int") for is_on in on_floor.values()) >= 2)
+            .select("floor", *self._members, *spares)
+            .groupBy("floor")
+            .applyInArrow(_cascade(self._members), "item bigint")
         )
-        updated = items.join(state.rows, tallies, "item", "left").select("item", *next_state)
-        state = state.replace(updated)
-    return state.rows.where(level > 0).drop("before")
+        level = F.least("level", F.when(F.col("falls"), self._below(F.col("before"))))
+        marked = items.join(state, fallen.withColumn("falls", F.lit(True)), "item", "left")
+        return marked.withColumn("level", level).drop("falls")
+
+    def _below(self, level: Column) -> Column:
+        return F.lit(0) if self._only_level else level - 1
+
+    def _cells_around(self, chosen: Column, state: DataFrame) -> tuple[DataFrame, KeyProfile]:
+        """At least the cells of the chosen items, with their members' state, and those members.
+
+        If the state is large and the chosen items are few, their surroundings are picked out by
+        scans alone, so that a late pass shuffles neither all the cells nor all the items.
+        """
+        cells, items = self._cells, self._items
+        marks = state.where(chosen).select("item", F.lit(True))
+        if not fits_broadcast(state, items.count) and fits_broadcast(marks, marks.count()):
+            flags = [f"chosen_{member}" for member in self._members]
+            for member, flag in zip(self._members, flags):
+                cells = cells.join(F.broadcast(marks.toDF(member, flag)), member, "left")
+            cells = materialize(cells.dropna(how="all", subset=flags).select(*self._members))
+            items = _profile(cells)
+            state = items.join(state, items.sizes, "item", "semi")
+        return items.lookup(cells, state, *self._members), items
+
+
+def _has_dropped() -> Column:
+    return F.col("before") > F.col("level")
+
+
+def _profile(cells: DataFrame) -> KeyProfile:
+    return KeyProfile.of(cells.select(F.explode(F.array(*cells.columns)).alias("item")), "item")
 
 
 def _probe_levels(level: Column) -> list[Column]:
@@ -94,12 +188,25 @@ def _view_from(member: str, members: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _cells_around(cells: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The cells with an item of the frontier, if they can be picked without shuffling all cells."""
-    if not fits_broadcast(frontier, frontier.count()):
-        return cells
-    marked = cells
-    for member in cells.columns:
-        marked = marked.join(F.broadcast(frontier.toDF(member, f"mark_{member}")), member, "left")
-    marks = [f"mark_{member}" for member in cells.columns]
-    return marked.dropna(how="all", subset=marks).select(*cells.columns)
+def _cascade(members: Sequence[str]) -> Callable[[pa.Table], pa.Table]:
+    """A function from one level's cells to the items that lose more of them than they can spare."""
+
+    def follow(cells: pa.Table) -> pa.Table:
+        ids = np.column_stack([cells[member] for member in members])
+        items, first, slots = np.unique(ids.ravel(), return_index=True, return_inverse=True)
+        spare = np.column_stack([cells[f"spare_{m}"] for m in members]).ravel()[first].tolist()
+        cells_by_item = np.argsort(slots) // len(members)
+        starts = np.concatenate([[0], np.bincount(slots).cumsum()])
+        slots, intact = slots.reshape(ids.shape), np.ones(len(ids), bool)
+
+        falling = [item for item, left in enumerate(spare) if left < 0]
+        for item in falling:
+            around = cells_by_item[starts[item] : starts[item + 1]]
+            for other in slots[around[intact[around]]].ravel().tolist():
+                spare[other] -= 1
+                if spare[other] == -1:
+                    falling.append(other)
+            intact[around] = False
+        return pa.table({"item": items[falling]})
+
+    return follow
