@@ -43,7 +43,7 @@ class CrawledEdges:
         """Load one batch of ``file_name, line_no, line, landed_at``."""
         with scratch_scope(lines.sparkSession):
             validated = materialize(validate_lines(lines))
-            self.quarantine.insert_missing(malformed_lines(validated))
+            self.quarantine.put(malformed_lines(validated))
             self.ledger.insert_missing(valid_lines(validated))
         self.edges.catch_up(self.ledger, self._count_sightings)
 

@@ -62,7 +62,7 @@ class FollowTable:
         )
         live = ~F.col("latest.unfollow")
         with scratch_scope(self.spark):
-            self.rejected.insert_missing(events.where(~is_usable).withColumn("digest", digest))
+            self.rejected.put(events.where(~is_usable).withColumn("digest", digest))
             # Nulls sort first, so any event outranks a missing row and a row from the snapshot.
             newer = self.pairs.with_stored(latest).where(F.col("latest") > _precedence("stored."))
             self.pairs.commit(
@@ -151,8 +151,8 @@ class FollowClustering:
         steps = materialize(undirected_edges(flips, F.sum("step").alias("step")))
         both_ways = steps.select(fan_out({"src": "a", "dst": "b"}, {"src": "b", "dst": "a"}))
         directions = (
-            self.follows.live_pairs(version)
-            .join(both_ways, ["src", "dst"], "semi")
+            self.follows.pairs.lookup(both_ways, version)
+            .where("live")
             .groupBy(*edge_key("src", "dst"))
             .agg(F.count("*").alias("directions"))
         )

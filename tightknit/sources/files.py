@@ -33,8 +33,8 @@ def write_table(rows: DataFrame, path: str, marked: bool = True) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+def finished_folders(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
     """The sorted names of the folders in ``parent`` whose write ran to its end."""
-    file_system, markers = locate(spark, f"{parent}/*/{SUCCESS_MARKER}")
+    file_system, markers = locate(spark, f"{parent}/{pattern}/{SUCCESS_MARKER}")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)

@@ -6,12 +6,13 @@ row. Every few commits, a snapshot spares readers the older folders. A table has
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tightknit.plans.lookups import fits_broadcast
 from tightknit.plans.scratch import materialize, scratch_scope
 from tightknit.sources.files import finished_folders, write_table
 
@@ -30,54 +31,62 @@ class KeyedTable:
         snapshot_every: int = 8,
     ):
         self.spark, self.path, self.key = spark, path, list(key)
-        self._stored_schema = f"{schema}, deleted boolean"
+        self._stored_schema = StructType.fromDDL(f"{schema}, deleted boolean, _commit int")
+        self.schema = StructType(self._stored_schema.fields[:-2])
         self._snapshot_every = snapshot_every
+        self._folders: dict[str, dict[int, str]] = {_CHANGES: {}, _SNAPSHOT: {}}
+        self._discover("*")
 
     @property
     def version(self) -> int:
         """The number of the last commit, or 0 before the first."""
-        return max(self._folders(_CHANGES), default=0)
+        version = max(self._folders[_CHANGES], default=0)
+        while self._discover(f"*-{version + 1:09d}-*"):
+            version += 1
+        return version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the last."""
-        version = self.version if version is None else version
-        changes = self._folders(_CHANGES)
-        # The first commit is a snapshot in all but name.
-        snapshots = {1: changes.get(1)} | self._folders(_SNAPSHOT)
-        base = max((number for number in snapshots if number <= version), default=None)
-        if base is None:
-            return self._scan().drop("deleted")
-        rows = self._scan(snapshots[base])
-        if version > base:
-            newer = self._newest_rows([changes[number] for number in range(base + 1, version + 1)])
-            rows = rows.join(newer, self.key, "anti").unionByName(newer)
-        return rows.where(~F.col("deleted")).drop("deleted")
+        folders = self._history(version)
+        rows = self._scan(folders[:1])
+        if newer := folders[1:]:
+            changes = self._scan(newer)
+            latest = self._newest(changes) if len(newer) > 1 else changes
+            rows = rows.join(changes, self.key, "anti").unionByName(latest)
+        return self._present(rows)
+
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows whose key occurs in the stored table ``keys``.
+
+        A batch of keys that is small enough filters the scan, so that the table is not shuffled.
+        """
+        wanted = keys.select(*self.key)
+        if fits_broadcast(wanted, wanted.count()):
+            wanted = F.broadcast(wanted)
+        history = self._scan(self._history(version))
+        return self._present(self._newest(history.join(wanted, self.key, "semi")))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit wrote, with the flag ``deleted``."""
-        return self._scan(self._folders(_CHANGES)[version])
+        if not 1 <= version <= self.version:
+            raise ValueError(f"{self.path} has no version {version}")
+        return self._scan([self._folders[_CHANGES][version]]).drop("_commit")
 
     def read_with_changes(self, version: int) -> DataFrame:
         """The rows as of a commit and those it deleted, flagged ``changed`` and ``deleted``."""
-        changes = self.changes(version)
+        changes = self.changes(version).withColumn("changed", F.lit(True))
+        if version == 1:
+            return changes
         unchanged = self.read(version - 1).join(changes, self.key, "anti")
-        return changes.withColumn("changed", F.lit(True)).unionByName(
-            unchanged.withColumns({"deleted": F.lit(False), "changed": F.lit(False)})
-        )
+        flags = {"deleted": F.lit(False), "changed": F.lit(False)}
+        return changes.unionByName(unchanged.withColumns(flags))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
-        """Add the struct ``stored`` to rows with distinct keys: their present row, or null.
-
-        The batch is stored first. Spark then knows its size, and a small one filters the table's
-        scan so that the table is not shuffled.
-        """
-        present = self.read()
+        """Add the struct ``stored`` to rows with distinct keys: their present row, or null."""
         if self.version == 0:
-            return rows.withColumn("stored", F.lit(None).cast(present.schema))
+            return rows.withColumn("stored", F.lit(None).cast(self.schema))
         batch = materialize(rows)
-        stored = present.join(batch, self.key, "semi").select(
-            *self.key, F.struct(*present.columns).alias("stored")
-        )
+        stored = self.lookup(batch).select(*self.key, F.struct("*").alias("stored"))
         return batch.join(stored, self.key, "left")
 
     def missing(self, rows: DataFrame) -> DataFrame:
@@ -87,14 +96,17 @@ class KeyedTable:
     def commit(self, rows: DataFrame, deleted: Column | None = None) -> None:
         """Upsert rows with distinct keys, or delete their keys where ``deleted`` holds."""
         version = self.version + 1
-        flagged = rows.withColumn("deleted", F.lit(False) if deleted is None else deleted)
-        self._write(_CHANGES, version, flagged)
+        self._write(_CHANGES, version, rows, F.lit(False) if deleted is None else deleted)
         if version % self._snapshot_every == 0:
-            self._write(_SNAPSHOT, version, self.read().withColumn("deleted", F.lit(False)))
+            self._write(_SNAPSHOT, version, self.read(), F.lit(False))
+
+    def put(self, rows: DataFrame) -> None:
+        """Upsert rows that are copies where their keys are equal, without reading the table."""
+        self.commit(rows.select(*self.schema.names).distinct())
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Commit the rows whose key is new. Rows with equal keys must be copies."""
-        self.commit(self.missing(rows.select(*self.read(0).columns).distinct()))
+        """Like :meth:`put`, but the commit holds only the rows whose key is new."""
+        self.commit(self.missing(rows.select(*self.schema.names).distinct()))
 
     def keep_least(self, rows: DataFrame, value: str) -> None:
         """Commit those of the rows with distinct keys that are new or lower ``value``."""
@@ -111,21 +123,37 @@ class KeyedTable:
             with scratch_scope(self.spark):
                 apply(version)
 
-    def _folders(self, kind: str) -> dict[int, str]:
-        names = (name for name in finished_folders(self.spark, self.path) if name.startswith(kind))
-        return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}
-
-    def _scan(self, *folders: str) -> DataFrame:
+    def _discover(self, pattern: str) -> bool:
+        """Take note of the finished folders with such a name; whether there was a new commit."""
+        known = len(self._folders[_CHANGES])
+        for name in finished_folders(self.spark, self.path, pattern):
+            kind, number, _ = name.split("-")
+            self._folders[kind][int(number)] = f"{self.path}/{name}"
+        return len(self._folders[_CHANGES]) > known
+
+    def _history(self, version: int | None) -> list[str]:
+        """The folders that make up a version: its last snapshot and the commits after that."""
+        last = self.version
+        version = last if version is None else version
+        if not 0 <= version <= last:
+            raise ValueError(f"{self.path} has no version {version}")
+        changes, snapshots = self._folders[_CHANGES], self._folders[_SNAPSHOT]
+        base = max((number for number in snapshots if number <= version), default=0)
+        newer = [changes[number] for number in range(base + 1, version + 1)]
+        return [snapshots[base], *newer] if base else newer
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
-    def _newest_rows(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) == 1:
-            return self._scan(*folders)
-        aged = (self._scan(f).withColumn("_age", F.lit(-i)) for i, f in enumerate(folders))
-        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-        ranked = reduce(DataFrame.union, aged).withColumn("_recency", recency)
-        return ranked.where(F.col("_recency") == 1).drop("_age", "_recency")
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
+        return rows.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("deleted")).select(*self.schema.names)
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+    def _write(self, kind: str, version: int, rows: DataFrame, deleted: Column) -> None:
         folder = f"{self.path}/{kind}-{version:09d}-{uuid4().hex}"
-        write_table(rows.to(self._scan().schema), folder)
+        stamped = rows.withColumns({"deleted": deleted, "_commit": F.lit(version)})
+        write_table(stamped.to(self._stored_schema), folder)
+        self._folders[kind][version] = folder

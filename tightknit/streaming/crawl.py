@@ -26,6 +26,6 @@ class EdgeIngest:
         return start_updates(validate_lines(lines), self._update, f"{self.folder}/progress", every)
 
     def _update(self, validated: DataFrame) -> None:
-        self.quarantine.insert_missing(malformed_lines(validated))
+        self.quarantine.put(malformed_lines(validated))
         seen = undirected_edges(valid_lines(validated), F.min("landed_at").alias("first_landed"))
         self.table.keep_least(seen, "first_landed")
