@@ -1,9 +1,11 @@
 """Triangle patterns that depend on the direction of their links.
 
-A *tie* describes an edge as seen from one of its ends: outgoing, incoming or mutual.
+A *tie* describes an edge as seen from one of its ends: outgoing, incoming or mutual. Triangles are
+listed once, on the undirected graph, with the tie of each side as its label.
 """
 
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from tightknit.functions.columns import fan_out, ratio, total
 from tightknit.operators.edges import edges_with_directions
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import CORNERS, labelled_triangles
+from tightknit.plans.literals import literal_table
 
-OUT, IN, MUTUAL = 1, 2, 3
+OUT, IN, MUTUAL = TIES = 1, 2, 3
 
 # The standard names of the triads with two linked couples, by the two ties at their centre.
 OPEN_TRIADS = {
@@ -25,9 +28,9 @@ OPEN_TRIADS = {
     (IN, MUTUAL): "111D",
     (MUTUAL, MUTUAL): "201",
 }
-CLOSED_TRIADS = ("030T", "030C", "120D", "120U", "120C", "210", "300")
 PATTERNS = ("cycles", "middleman", "inward", "outward")
 
+_FROM_OTHER_END = {OUT: IN, IN: OUT, MUTUAL: MUTUAL}
 _EACH_CORNER_FIRST = (("v", "u", "w"), ("u", "v", "w"), ("w", "v", "u"))
 
 
@@ -39,25 +42,23 @@ def triad_census(pairs: DataFrame) -> DataFrame:
     """
     graph = Graph(edges_with_directions(pairs))
     tie_pairs = []
-    for one, other in combinations_with_replacement((OUT, IN, MUTUAL), 2):
+    for (one, other), name in OPEN_TRIADS.items():
         first, second = F.col(f"ties_{one}"), F.col(f"ties_{other}")
         count = unordered_pairs(first) if one == other else first * second
-        tie_pairs.append(total(count).alias(OPEN_TRIADS[one, other]))
-    none_closed = [F.lit(0).alias(name) for name in CLOSED_TRIADS]
-    if_all_were_open = (
-        _tie_counts(graph).agg(*tie_pairs, *none_closed).unpivot([], None, "triad_type", "triads")
-    )
+        tie_pairs.append(total(count).alias(name))
+    if_all_were_open = _tie_counts(graph).agg(*tie_pairs).unpivot([], None, "triad_type", "triads")
 
-    centres = [_open_triad(_tie(x, y), _tie(x, z)) for x, y, z in _EACH_CORNER_FIRST]
-    corrections = fan_out(
-        {"triad_type": _closed_triad(F.array(*centres)), "triads": "count"},
-        *({"triad_type": centre, "triads": -F.col("count")} for centre in centres),
+    effects = literal_table(
+        graph.spark, _triangle_effects(), "vu int, vw int, uw int, triad_type string, step int"
     )
     shapes = _triangles_with_ties(graph).groupBy("vu", "vw", "uw").count()
+    corrections = effects.join(shapes, ["vu", "vw", "uw"], "left").select(
+        "triad_type", F.col("step") * F.col("count")
+    )
     return (
-        if_all_were_open.unionByName(shapes.select(corrections))
+        if_all_were_open.union(corrections)
         .groupBy("triad_type")
-        .agg(F.sum("triads").alias("triads"))
+        .agg(total("triads").alias("triads"))
     )
 
 
@@ -81,6 +82,17 @@ def directed_clustering_patterns(pairs: DataFrame) -> DataFrame:
     )
 
 
+def directed_cycles(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``x, y, z`` for each cycle ``x -> y -> z -> x`` within a ``scope``, in one rotation only."""
+    graph = Graph(edges_with_directions(pairs, scope=scope), scope)
+    ways = [
+        {"x": x, "y": y, "z": z, "links": _points(x, y) + _points(y, z) + _points(z, x)}
+        for x, y, z in (("v", "u", "w"), ("v", "w", "u"))
+    ]
+    both_ways_round = _triangles_with_ties(graph).select(*scope, fan_out(*ways))
+    return both_ways_round.where(F.col("links") == 3).drop("links")
+
+
 def _edge_tie(near: str, far: str) -> Column:
     """The tie of an edge row with direction flags, seen from its end ``near``."""
     a_to_b, b_to_a = F.col("a_to_b").cast("int"), F.col("b_to_a").cast("int")
@@ -91,7 +103,7 @@ def _edge_tie(near: str, far: str) -> Column:
 def _tie_counts(graph: Graph) -> DataFrame:
     ties = graph.arcs.withColumn("tie", _edge_tie("vertex", "neighbor"))
     return ties.groupBy("vertex").agg(
-        *(F.count_if(F.col("tie") == tie).alias(f"ties_{tie}") for tie in (OUT, IN, MUTUAL))
+        *(F.count_if(F.col("tie") == tie).alias(f"ties_{tie}") for tie in TIES)
     )
 
 
@@ -106,25 +118,24 @@ def _points(source: str, target: str) -> Column:
     return (F.col(target + source) != OUT).cast("int")
 
 
-def _tie(near: str, far: str) -> Column:
-    return OUT * _points(near, far) + IN * _points(far, near)
+def _triangle_effects() -> Iterator[tuple[int, int, int, str, int]]:
+    """For a triangle's three ties: the closed triad it adds and the open ones it takes away."""
+    back = _FROM_OTHER_END
+    for vu, vw, uw in product(TIES, repeat=3):
+        at_corners = ((vu, vw), (back[vu], uw), (back[vw], back[uw]))
+        centres = [OPEN_TRIADS[min(ties), max(ties)] for ties in at_corners]
+        yield vu, vw, uw, _closed_triad((vu, vw, uw).count(MUTUAL), centres), 1
+        yield from ((vu, vw, uw, centre, -1) for centre in centres)
 
 
-def _open_triad(one: Column, other: Column) -> Column:
-    ties = F.sort_array(F.array(one, other))
-    return F.coalesce(*(F.when(ties == F.lit(list(key)), name) for key, name in OPEN_TRIADS.items()))
-
-
-def _closed_triad(centres: Column) -> Column:
+def _closed_triad(mutual_sides: int, centres: Sequence[str]) -> str:
     """A triangle's name, from the open triads that its three corners would be the centres of."""
-    mutual = sum((F.col(side) == MUTUAL).cast("int") for side in ("vu", "vw", "uw"))
-    has_source, has_sink = F.array_contains(centres, "021D"), F.array_contains(centres, "021U")
-    return (
-        F.when(mutual == 3, "300")
-        .when(mutual == 2, "210")
-        .when(mutual == 1, F.when(has_source, "120D").when(has_sink, "120U").otherwise("120C"))
-        .otherwise(F.when(has_source, "030T").otherwise("030C"))
-    )
+    has_source, has_sink = "021D" in centres, "021U" in centres
+    if mutual_sides == 0:
+        return "030T" if has_source else "030C"
+    if mutual_sides == 1:
+        return "120D" if has_source else "120U" if has_sink else "120C"
+    return "210" if mutual_sides == 2 else "300"
 
 
 def _patterns_at(vertex: str, x: str, y: str) -> dict[str, Column]:

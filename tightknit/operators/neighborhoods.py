@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tightknit.functions.coefficients import lcc
 from tightknit.functions.columns import edge_key, fan_out, ratio
 from tightknit.operators.clustering import local_clustering
-from tightknit.operators.edges import arcs
+from tightknit.operators.edges import arcs, complete_pairs
 from tightknit.operators.graph import Graph
 from tightknit.operators.ties import SIDES, side_key
 from tightknit.operators.triangles import labelled_triangles
+from tightknit.plans.lookups import balanced_join, fits_broadcast
 from tightknit.plans.scratch import materialize
 
 
@@ -95,17 +96,26 @@ def weighted_clustering(graph: Graph) -> DataFrame:
     )
 
 
-def ego_networks(graph: Graph, egos: DataFrame) -> DataFrame:
+def ego_networks(pairs: DataFrame, egos: DataFrame) -> DataFrame:
     """``ego, a, b, touches_ego``: the edges among each ``ego`` and its neighbours.
 
-    Edges between neighbours are sought from their lower-ranked end only, so a hub that merely
-    belongs to an ego's network is never expanded.
+    As long as the egos' neighbours are few enough to broadcast, the rest of the graph is scanned
+    but never shuffled. Edges between neighbours are sought from their lower-ranked end only, so a
+    hub that merely belongs to an ego's network is never expanded.
     """
-    hubs = graph.vertices.hot
-    around = graph.arcs.select(F.col("vertex").alias("ego"), F.col("neighbor").alias("v"))
-    spokes = materialize(hubs.join(around, egos.select("ego").distinct(), ["ego"], "semi"))
-    outward = spokes.join(graph.oriented.select("v", "u"), "v")
-    rim = hubs.join_pairs(outward, spokes.withColumnRenamed("v", "u"), ("ego", "u"), "semi")
+    links = complete_pairs(pairs, self_loops=False).select(*edge_key("src", "dst"))
+    watched = egos.select("ego").distinct()
+    around = arcs(links).toDF("ego", "v")
+    spokes = materialize(balanced_join(around, watched, ["ego"], "semi").distinct())
+    members = spokes.select(F.explode(F.array("ego", "v"))).distinct()
+    if fits_broadcast(members, 2 * spokes.count()):
+        for end in ("a", "b"):
+            links = links.join(F.broadcast(members.toDF(end)), end, "semi")
+
+    among = Graph(links.distinct())
+    lists = among.join_lists(spokes, among.forward, "v")
+    outward = lists.select("ego", "v", F.explode("higher").alias("u"))
+    rim = among.vertices.hot.join_pairs(outward, spokes.toDF("ego", "u"), ("ego", "u"), "semi")
     return spokes.select("ego", *edge_key("ego", "v"), F.lit(True).alias("touches_ego")).union(
         rim.select("ego", *edge_key("v", "u"), F.lit(False))
     )

@@ -1,37 +1,132 @@
-"""How many pairs of vertices lie within a few hops, by HyperANF (Boldi, Rosa and Vigna, 2011)."""
+"""How many pairs of vertices lie within a few hops of each other.
 
+That is the sum, over the vertices, of how many others each one reaches. Keeping a sketch of its
+reach at every vertex would take about a kilobyte to be precise, sent along every edge at every hop.
+The work is therefore split into two much lighter parts:
+
+1. A sketch of four numbers gives every vertex's reach roughly (Cohen, 1997).
+2. A sample of sources, drawn in proportion to that, has its reach measured exactly, by a single
+   breadth-first search that carries one bit per source.
+
+The sum of the rough sizes is then corrected by how far off they were in the sample. The draw makes
+this work even when a small part of the graph holds most of the pairs. If every vertex is a source,
+the result is exact.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import total
+from tightknit.functions.draws import uniform
 from tightknit.operators.graph import Graph
-from tightknit.plans.scratch import Checkpoint
+from tightknit.plans.literals import literal_table
+from tightknit.plans.scratch import iterate, materialize, scratch_scope
+
+_SKETCH = [f"least_{index}" for index in range(4)]
+_WORD_BITS = 64
 
 
-def estimate_reachable_pairs(graph: Graph, max_hops: int = 6, precision: int = 10) -> DataFrame:
+def estimate_reachable_pairs(
+    graph: Graph, max_hops: int = 6, sources: int = 1024, seed: int = 0
+) -> DataFrame:
     """``hops, n, pairs_estimate``: ordered pairs within that distance, given no self-loops.
 
-    Each vertex keeps a HyperLogLog sketch of the vertices it reaches, and a hop merges in its
-    neighbours' sketches. The relative error is about ``1.04 / sqrt(2 ** precision)``.
+    The relative error is about ``1 / sqrt(sources)``, and one hop is exact.
+    """
+    n, pairs = graph.vertices.count, np.zeros(max_hops)
+    if n:
+        with scratch_scope(graph.spark):
+            pairs = _estimate(graph, max_hops, sources, seed)
+    pairs[0] = graph.vertices.rows
+    plausible = np.maximum.accumulate(pairs).clip(max=float(n * (n - 1)))
+    rows = [(hops, n, estimate) for hops, estimate in enumerate(plausible.tolist(), start=1)]
+    return literal_table(graph.spark, rows, "hops int, n bigint, pairs_estimate double")
+
+
+def _estimate(graph: Graph, max_hops: int, sources: int, seed: int) -> np.ndarray:
+    sizes = [f"reach_{hops}" for hops in range(1, max_hops + 1)]
+    rough = _rough_reach(graph, sizes, seed)
+    totals = rough.agg(*(F.sum(size).cast("double") for size in sizes)).first()
+
+    # Priority sampling (Duffield, Lund and Thorup, 2007): the first vertex left out sets the odds.
+    importance = sum(F.col(size) / total for size, total in zip(sizes, totals))
+    drawn = (
+        rough.select("vertex", *(F.col(size).cast("double") for size in sizes))
+        .withColumn("importance", importance)
+        .withColumn("priority", F.col("importance") / (1 - uniform(seed, "vertex")))
+        .orderBy(F.desc("priority"), "vertex")
+        .limit(sources + 1)
+        .toPandas()
+    )
+    threshold = drawn.priority.iloc[sources] if len(drawn) > sources else 0.0
+    sample = drawn.head(sources)
+    stands_for = np.maximum(threshold / sample.importance.to_numpy(), 1.0)
+    exact = _exact_reach(graph, sample.vertex, max_hops)
+    return stands_for @ exact * (np.array(totals) / (stands_for @ sample[sizes].to_numpy()))
+
+
+def _rough_reach(graph: Graph, sizes: Sequence[str], seed: int) -> DataFrame:
+    """``vertex`` and, in the columns ``sizes``, its rough reach at each number of hops.
+
+    The least of ``r`` exponential draws has the mean ``1 / r``, and a vertex learns the least draws
+    within one more hop from its neighbours. Sizes are whole numbers, so their sums are repeatable.
     """
-    n = graph.vertices.count
-    own = graph.degrees.select("vertex", "vertex")
-    links = graph.arcs.select("vertex", "neighbor").union(own)
-    # Merging a sketch with itself selects the estimator that ignores the order of insertion.
-    reached = total(F.hll_sketch_estimate(F.hll_union("ball", "ball")) - 1)
-
-    balls = Checkpoint(
-        links.groupBy("vertex").agg(F.hll_sketch_agg("neighbor", precision).alias("ball"))
+    links = _closed_arcs(graph)
+    draws = [-F.log1p(-uniform(seed, "vertex", F.lit(name))) for name in _SKETCH]
+    start = graph.degrees.select("vertex", *draws, *(F.lit(0.0) for _ in sizes))
+    least = [F.min(f"{name}_neighbor") for name in _SKETCH]
+    reach = F.least(F.try_divide(F.lit(len(_SKETCH)), sum(least)), F.lit(graph.vertices.count))
+    is_own = F.col("vertex") == F.col("neighbor")
+    earlier = [F.max(F.when(is_own, F.col(f"{size}_neighbor"))) for size in sizes[1:]]
+    columns = ["vertex", *_SKETCH, *sizes]
+
+    def hop(state: DataFrame) -> DataFrame:
+        offered = graph.vertices.lookup(links, state, "neighbor")
+        return offered.groupBy("vertex").agg(*least, *earlier, reach).toDF(*columns)
+
+    rough = iterate(start.toDF(*columns), hop, len(sizes), store_every=6)
+    return rough.select("vertex", *(F.ceil(s).cast("decimal(28,0)").alias(s) for s in sizes))
+
+
+def _exact_reach(graph: Graph, sources: pd.Series, max_hops: int) -> np.ndarray:
+    """How many other vertices each source reaches: one row per source and one column per hop."""
+    width = -(-len(sources) // _WORD_BITS)
+    words = [f"word_{index}" for index in range(width)]
+    own_bits = np.packbits(np.eye(len(sources), width * _WORD_BITS, dtype=bool), axis=1)
+    reached = graph.spark.createDataFrame(
+        pa.table([sources, *own_bits.view(np.int64).T], names=["vertex", *words])
     )
-    pairs = [2 * graph.edge_count]
-    for _ in range(1, max_hops):
-        offered = graph.vertices.join(
-            links, balls.rows.toDF("neighbor", "ball"), "neighbor", extra_bytes=n * 2**precision
-        )
-        grown = offered.groupBy("vertex").agg(F.hll_union_agg("ball").alias("ball"))
-        balls = balls.replace(grown)
-        estimate = balls.rows.agg(reached).first()[0]
-        pairs.append(min(max(estimate, pairs[-1]), n * (n - 1)))
-    balls.release()
-    rows = [(hops, n, float(estimate)) for hops, estimate in enumerate(pairs, start=1)]
-    return graph.spark.createDataFrame(rows, "hops int, n bigint, pairs_estimate double")
+    links, count = _closed_arcs(graph), len(sources)
+    merged = [F.bit_or(f"{word}_neighbor").alias(word) for word in words]
+    layers = []
+    for hop in range(max_hops):
+        offered = graph.vertices.lookup(links, reached, "neighbor", count=count)
+        reached, count = materialize(offered.groupBy("vertex").agg(*merged)), None
+        layers.append(reached.select(F.lit(hop).alias("hop"), *words))
+
+    def count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for hop, rows in batch.groupby("hop"):
+                packed = np.ascontiguousarray(rows[words]).view(np.uint8)
+                counts = np.unpackbits(packed, axis=1).sum(axis=0, dtype=np.int64)
+                yield pd.DataFrame({"bit": range(len(counts)), "hop": hop, "reached": counts})
+
+    # One row per source and hop comes back.
+    counted = (
+        reduce(DataFrame.union, layers)
+        .mapInPandas(count_bits, "bit int, hop int, reached bigint")
+        .where(F.col("bit") < len(sources))
+        .groupBy("bit", "hop")
+        .agg((F.sum("reached") - 1).alias("others"))
+        .toPandas()
+    )
+    return counted.pivot(index="bit", columns="hop", values="others").to_numpy()
+
+
+def _closed_arcs(graph: Graph) -> DataFrame:
+    return graph.arcs.select("vertex", "neighbor").union(graph.degrees.select("vertex", "vertex"))

@@ -1,22 +1,20 @@
 """Time-ordered triangles: a writes to b, then b to c, then c back to a, all within a time limit.
 
 Time is cut into periods as long as the limit. A cycle that starts in one period ends in it or in
-the next, so each period looks only at the contacts of those two. Triangles of that small graph give
-the possible routes, and running counts along each route's timeline count its cycles without ever
-listing them.
+the next, so each period looks only at the contacts of those two. The directed triangles of that
+small graph give the possible routes, and running counts along each route's timeline count its
+cycles without ever listing them.
 """
 
 from datetime import timedelta
-from itertools import permutations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tightknit.functions.calendar import MICROS_PER_SECOND, period_number
 from tightknit.functions.columns import fan_out, int_div
-from tightknit.operators.edges import complete_pairs, undirected_edges
-from tightknit.operators.graph import Graph
-from tightknit.operators.triangles import CORNERS, triangles
+from tightknit.operators.directed import directed_cycles
+from tightknit.operators.edges import complete_pairs
 from tightknit.plans.lookups import balanced_join
 from tightknit.plans.scratch import materialize
 
@@ -52,15 +50,15 @@ def relay_cycles(
 
 
 def _route_legs(contacts: DataFrame) -> DataFrame:
-    """``period``, route, ``leg, src, dst``: the legs of the six ways around each triangle."""
-    graph = Graph(undirected_edges(contacts, scope=["period"]), scope=["period"])
-    ways = fan_out(*(dict(zip(_ROUTE, corners)) for corners in permutations(CORNERS)))
+    """``period``, route, ``leg, src, dst``: the legs of each cycle, from each of its corners."""
+    rotations = fan_out(*(dict(zip(_ROUTE, corners)) for corners in ("xyz", "yzx", "zxy")))
     legs = fan_out(
         {"leg": F.lit(_FIRST), "src": "origin", "dst": "relay"},
         {"leg": F.lit(_SECOND), "src": "relay", "dst": "returner"},
         {"leg": F.lit(_THIRD), "src": "returner", "dst": "origin"},
     )
-    return triangles(graph).select("period", ways).select("period", *_ROUTE, legs)
+    routes = directed_cycles(contacts, scope=["period"]).select("period", rotations)
+    return routes.select("period", *_ROUTE, legs)
 
 
 def _returns(timelines: DataFrame, limit: int) -> DataFrame:

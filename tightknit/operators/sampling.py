@@ -1,7 +1,5 @@
 """Estimates from random samples. For a given ``seed``, the same input gives the same result."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from tightknit.functions.draws import random_index, random_key, uniform
 from tightknit.operators.edges import complete_pairs
 from tightknit.operators.graph import Graph
 from tightknit.operators.triangles import labelled_triangles, sorted_corners, triangles
+from tightknit.plans.literals import literal_table
 from tightknit.plans.scratch import materialize
 
 _BINS_PER_DOUBLING = 64
@@ -20,33 +19,37 @@ _MIN_POOL = 64
 
 
 def estimate_triangle_count(
-    graph: Graph, share: float = 0.5, min_edges: int = 5000, seed: int = 0
+    graph: Graph,
+    tolerance: float = 0.02,
+    max_share: float = 0.5,
+    min_edges: int = 5000,
+    seed: int = 0,
 ) -> DataFrame:
-    """One row: ``n, sampled_edges, estimate, gcc_estimate`` from at most ``share`` of the edges.
+    """One row: ``n, sampled_edges, estimate, gcc_estimate``, from a sample of the edges.
 
     An edge between two hubs can carry most of a graph's triangles, and a uniform sample would
-    stake the estimate on that one draw. Edges are therefore kept with a chance that grows with the
-    degree of their smaller end, and each triangle found counts by the inverse of its chance.
+    stake the estimate on that one draw. An edge is therefore kept with a chance of ``rate`` times
+    the root of the triangles it could carry, and each triangle found counts by the inverse of its
+    chance. For ``T`` triangles in any graph, the relative standard error is then at most
+    ``2 / sqrt(T * rate ** 3)``, so the more triangles there are, the smaller the sampled share.
+
+    The rate rises until that bound is within ``tolerance``, or until the sample holds
+    ``max_share`` of the edges. A graph of up to ``min_edges`` is counted exactly.
     """
-    weighted = (
-        graph.oriented.where(F.col("vd") > 1)
-        .select(*edge_key("v", "u"), F.sqrt(F.col("vd") - 1).alias("weight"))
-        .withColumn("priority", (1 - uniform(seed, "a", "b")) / F.col("weight"))
-        .withColumn("bin", F.floor(F.log2("priority") * _BINS_PER_DOUBLING))
-    )
-    cut = _first_bin_over_budget(weighted, max(int(graph.edge_count * share), min_edges))
-    chance = F.least(F.col("weight") * 2 ** (cut / _BINS_PER_DOUBLING), F.lit(1.0))
-    sample = Graph(weighted.where(F.col("bin") < cut).select("a", "b", chance.alias("chance")))
-    stands_for = 1 / (F.col("vu") * F.col("vw") * F.col("uw"))
-    return (
-        labelled_triangles(sample, "chance")
-        .agg(
-            F.lit(graph.vertices.count).cast("bigint").alias("n"),
-            F.lit(sample.edge_count).cast("bigint").alias("sampled_edges"),
-            _repeatable_sum(stands_for).alias("estimate"),
-        )
-        .withColumn("gcc_estimate", ratio("estimate", ordered_pairs("n")))
-    )
+    budget = max(int(graph.edge_count * max_share), min_edges)
+    wanted = (2 / tolerance) ** 2
+    # The first rate is enough for one triangle per two edges.
+    rate = (2 * wanted / graph.edge_count) ** (1 / 3) if graph.edge_count > min_edges else 1.0
+    while True:
+        sample, granted = _sample_edges(graph, rate, budget, seed)
+        stands_for = 1 / (F.col("vu") * F.col("vw") * F.col("uw"))
+        estimate = labelled_triangles(sample, "chance").agg(_repeatable_sum(stands_for)).first()[0]
+        if granted < rate or rate >= 1 or estimate * rate**3 >= wanted:
+            break
+        rate *= 2
+    figures = [(graph.vertices.count, sample.edge_count, estimate)]
+    result = literal_table(graph.spark, figures, "n bigint, sampled_edges bigint, estimate double")
+    return result.withColumn("gcc_estimate", ratio("estimate", ordered_pairs("n")))
 
 
 def estimate_local_clustering(graph: Graph, draws: int = 256, seed: int = 0) -> DataFrame:
@@ -110,20 +113,33 @@ def sample_triangles(graph: Graph, size: int = 1000, seed: int = 0) -> DataFrame
     return drawn.orderBy("draw", "a", "b", "c").limit(size).drop("draw")
 
 
-def _first_bin_over_budget(weighted: DataFrame, budget: int) -> float:
-    # Priorities span under 90 doublings, so the histogram has a few thousand rows at most.
-    for priority_bin, edges in sorted(weighted.groupBy("bin").count().collect()):
+def _sample_edges(graph: Graph, rate: float, budget: int, seed: int) -> tuple[Graph, float]:
+    """The edges drawn with their ``chance``, and the rate: lowered if it exceeded the budget."""
+    draw = 1 - uniform(seed, "a", "b")
+    weight_a, weight_b = (F.sqrt(F.col(degree) - 1) for degree in ("degree_a", "degree_b"))
+    # As two conditions, the first thins the edges before the second degree is looked up.
+    drawn = materialize(
+        graph.with_degrees(graph.edges.where(F.col("a") != F.col("b")))
+        .where((draw <= rate * weight_a) & (draw <= rate * weight_b))
+        .select("a", "b", F.least(weight_a, weight_b).alias("weight"))
+        .withColumn("bin", F.floor(F.log2(draw / F.col("weight")) * _BINS_PER_DOUBLING))
+    )
+    # The bins span under 90 doublings, so the histogram has a few thousand rows at most.
+    for number, edges in sorted(drawn.groupBy("bin").count().collect()):
         budget -= edges
         if budget < 0:
-            return priority_bin
-    return math.inf
+            drawn, rate = drawn.where(F.col("bin") < number), 2 ** (number / _BINS_PER_DOUBLING)
+            break
+    chance = F.least(F.col("weight") * rate, F.lit(1.0))
+    return Graph(drawn.select("a", "b", chance.alias("chance"))), rate
 
 
 def _linked_shares(graph: Graph, quotas: DataFrame, seed: int) -> DataFrame:
     """``vertex, linked_share`` among ``draws`` random pairs of neighbours, or all if no more."""
     pool_size = F.greatest(F.col("draws") * _POOL_PER_DRAW, F.lit(_MIN_POOL))
+    centres = quotas.where(F.col("degree") > 1)
     pools = (
-        graph.vertices.join(graph.arcs, quotas.where(F.col("degree") > 1), "vertex")
+        graph.vertices.join(graph.arcs, centres, "vertex", count=centres.count())
         .where(uniform(seed, "vertex", "neighbor") * F.col("degree") < pool_size)
         .repartition("vertex")
         .groupBy("vertex", "draws")

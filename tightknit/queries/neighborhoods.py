@@ -96,4 +96,4 @@ SELECT * FROM (
 def ego_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network around each watched account, which shows the triangles behind its coefficient."""
     egos = read_table(spark, data_dir, "watchlist").withColumnRenamed("account_id", "ego")
-    return neighborhoods.ego_networks(simple_graph(spark, data_dir), egos)
+    return neighborhoods.ego_networks(follows(spark, data_dir), egos)
