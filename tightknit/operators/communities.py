@@ -9,7 +9,7 @@ from tightknit.operators.edges import arcs
 from tightknit.operators.graph import Graph
 from tightknit.operators.ties import edge_support
 from tightknit.operators.triangles import labelled_triangles, triangle_corners
-from tightknit.plans.lookups import KeyProfile
+from tightknit.plans.lookups import KeyProfile, with_group_totals
 from tightknit.plans.ranking import with_rising_ids
 from tightknit.plans.scratch import iterate, materialize
 
@@ -105,7 +105,6 @@ def label_propagation(graph: Graph, iterations: int = 10) -> DataFrame:
 
     own_labels = graph.degrees.select("vertex", F.col("vertex").alias("community"))
     labels = iterate(own_labels, vote, iterations)
-    communities = KeyProfile.of(labels, "community")
-    return communities.join(labels, communities.sizes, "community").select(
-        "vertex", "community", F.col("size").alias("community_size")
-    )
+    size = F.count("*").alias("community_size")
+    sized = with_group_totals(labels, graph.vertices.count, "community", size)
+    return sized.select("vertex", "community", "community_size")

@@ -16,7 +16,7 @@ from tightknit.functions.draws import random_key
 from tightknit.operators.clustering import clustering_totals, local_clustering
 from tightknit.operators.edges import arcs
 from tightknit.operators.graph import Graph
-from tightknit.plans.lookups import KeyProfile
+from tightknit.plans.lookups import KeyProfile, with_group_totals
 from tightknit.plans.scratch import Checkpoint, materialize
 
 
@@ -39,8 +39,8 @@ def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> Data
     roots = materialize(roots)
     remaining.release()
 
-    components = KeyProfile.of(roots, "root", F.min("vertex").alias("component"))
-    return components.join(roots, components.sizes, "root").select("vertex", "component")
+    smallest = F.min("vertex").alias("component")
+    return with_group_totals(roots, passes[0].count, "root", smallest).select("vertex", "component")
 
 
 def component_clustering(graph: Graph) -> DataFrame:

@@ -1,27 +1,33 @@
 """A hierarchy of communities by a parallel Louvain method (Blondel et al., 2008).
 
-Within a level, all vertices move at once to the neighbouring community that raises the modularity
-most. Then each community becomes one vertex of the next level's graph.
+Within a level, vertices move to the neighbouring community that raises the modularity most. If all
+moved at once, neighbours would chase each other without ever meeting, so a random half moves while
+the other half stays put (Hamann et al., 2018). Then each community becomes one vertex of the next
+level's graph.
 """
 
-from functools import reduce
-from itertools import count
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import unordered_pairs
-from tightknit.functions.columns import int_div, total
-from tightknit.operators.clustering import local_clustering
+from tightknit.functions.columns import fan_out, total
+from tightknit.functions.draws import uniform
 from tightknit.operators.edges import arcs
 from tightknit.operators.graph import Graph
 from tightknit.operators.summaries import transitivity
 from tightknit.operators.ties import edge_support
-from tightknit.plans.lookups import KeyProfile, balanced_join
-from tightknit.plans.scratch import materialize
+from tightknit.operators.triangles import CORNERS, triangles
+from tightknit.plans.lookups import KeyProfile, balanced_join, with_group_totals
+from tightknit.plans.scratch import Checkpoint, materialize
 
+# Moves that still pay after this many sweeps are left to the next level.
+_SWEEPS_PER_LEVEL = 5
+_TIE_BREAK = 1e-6
 
-def modularity_communities(graph: Graph, min_gain: float = 0.01) -> DataFrame:
+
+def modularity_communities(graph: Graph, min_gain: float = 0.01, seed: int = 0) -> DataFrame:
     """One row per ``level`` and ``vertex`` of a graph without self-loops.
 
     An edge weighs 1 plus its triangles. Level 1 has the finest communities, and each further level
@@ -30,120 +36,133 @@ def modularity_communities(graph: Graph, min_gain: float = 0.01) -> DataFrame:
     the ``transitivity`` inside it.
     """
     weighted = edge_support(graph).select("a", "b", (F.col("support") + 1).alias("weight"))
-    links = materialize(arcs(weighted))
-    levels, membership, reached = [], None, None
-    for level in count(1):
-        nodes = KeyProfile.of(links, "vertex", F.sum("weight").alias("strength"))
-        assignment, modularity = _optimise_level(links, nodes, min_gain)
-        if levels and modularity < reached + min_gain:
+    level = _Level(arcs(weighted).union(graph.degrees.select("vertex", "vertex", F.lit(0))))
+    membership, modularities = None, []
+    while True:
+        placed, expected_gain = level.optimise(min_gain, seed + len(modularities))
+        if modularities and expected_gain < min_gain:
+            break
+        assignment = _name_communities(placed)
+        level = level.contract(assignment)
+        if modularities and level.modularity < modularities[-1] + min_gain:
             break
-        membership = _compose(membership, assignment) if levels else assignment
-        reached = modularity
-        levels.append(membership.withColumns({"level": F.lit(level), "modularity": F.lit(reached)}))
-        links = materialize(
-            nodes.lookup(links, assignment, "vertex", "neighbor")
+        modularities.append(level.modularity)
+        membership = _add_level(membership, assignment, f"level{len(modularities)}")
+    return _describe(graph, membership, modularities)
+
+
+class _Level:
+    """Arcs ``vertex, neighbor, weight``. Every vertex has a loop, with the weight inside it."""
+
+    def __init__(self, links: DataFrame):
+        self.links = materialize(links)
+        inside = total(F.when(F.col("vertex") == F.col("neighbor"), F.col("weight")))
+        self.nodes = KeyProfile.of(
+            self.links, "vertex", F.sum("weight").alias("strength"), inside.alias("inside")
+        )
+        weight, weight_inside, squares = self.nodes.sizes.agg(
+            total("strength"), total("inside"), total(F.pow("strength", 2))
+        ).first()
+        self.weight = float(weight or 1)
+        self.modularity = weight_inside / self.weight - squares / self.weight**2
+
+    def optimise(self, min_gain: float, seed: int) -> tuple[DataFrame, float]:
+        """Each ``vertex`` in its ``community``, and the gain that the moves promised.
+
+        In a sweep each half moves in turn. Sweeps end when one promises less than ``min_gain``.
+        """
+        strengths = self.nodes.sizes.select("vertex", "strength")
+        links = Checkpoint(self.nodes.join(self.links, strengths, "vertex"))
+        placed, gains = Checkpoint(strengths.withColumn("community", F.col("vertex"))), []
+        for sweep in range(_SWEEPS_PER_LEVEL):
+            in_first_half = uniform(seed, "vertex", F.lit(sweep)) < 0.5
+            for may_move in (in_first_half, ~in_first_half):
+                placed = placed.replace(self._move(links.rows, placed.rows, may_move))
+                gains.append(placed.rows.agg(total("gain")).first()[0])
+            if sum(gains[-2:]) < min_gain:
+                break
+        links.release()
+        return placed.rows, sum(gains)
+
+    def contract(self, assignment: DataFrame) -> "_Level":
+        """The level whose vertices are these communities."""
+        return _Level(
+            self.nodes.lookup(self.links, assignment, "vertex", "neighbor")
             .groupBy("community_vertex", "community_neighbor")
             .agg(F.sum("weight"))
             .toDF("vertex", "neighbor", "weight")
         )
-    return _describe(graph, levels)
 
-
-def _optimise_level(
-    links: DataFrame, nodes: KeyProfile, min_gain: float
-) -> tuple[DataFrame, float]:
-    """The best ``vertex, community`` that sweeps of simultaneous moves reach, and its modularity.
-
-    Even sweeps allow only moves to larger communities and odd sweeps only moves to smaller ones,
-    so two vertices never trade places. Sweeps end when one of each kind together gain too little.
-    """
-    total_weight = float(nodes.sizes.agg(F.sum("strength")).first()[0] or 1)
-    placed = nodes.sizes.select("vertex", "strength", F.col("vertex").alias("community"))
-    history, best = [], None
-    while len(history) < 3 or history[-1] >= history[-3] + min_gain:
-        moves = _propose_moves(links, nodes, placed, total_weight, len(history) % 2 == 0)
-        sweep = materialize(moves)
-        history.append(sweep.agg(total("contribution")).first()[0])
-        if history[-1] == max(history):
-            best = sweep.select("vertex", "community")
-        placed = sweep.select("vertex", "strength", F.col("target").alias("community"))
-    communities = KeyProfile.of(best, "community", F.min("vertex").alias("name"))
-    named = communities.join(best, communities.sizes, "community")
-    return materialize(named.select("vertex", F.col("name").alias("community"))), max(history)
-
-
-def _propose_moves(
-    links: DataFrame, nodes: KeyProfile, placed: DataFrame, total_weight: float, upward: bool
-) -> DataFrame:
-    """Each vertex with its ``contribution`` to the present modularity and its best ``target``."""
-    communities = KeyProfile.of(placed, "community", F.sum("strength").alias("volume"))
-    homes = communities.join(placed, communities.sizes.drop("size"), "community")
-    is_loop = F.col("vertex") == F.col("neighbor")
-    pulls = (
-        nodes.lookup(links, homes.drop("strength"), "neighbor")
-        .groupBy("vertex", "community_neighbor", "volume_neighbor")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.sum(F.when(is_loop, 0).otherwise(F.col("weight"))).alias("pull"),
+    def _move(self, links: DataFrame, placed: DataFrame, may_move: Column) -> DataFrame:
+        """Each vertex's next community, and the ``gain`` in modularity if it alone had moved.
+
+        A vertex learns of its own community through its loop, which is all that an idle one hears.
+        """
+        volume = F.sum("strength").alias("volume")
+        homes = with_group_totals(placed, self.nodes.count, "community", volume)
+        is_loop = F.col("vertex") == F.col("neighbor")
+        heard = self.nodes.join(
+            links.where(may_move | is_loop),
+            homes.select(F.col("vertex").alias("neighbor"), "community", "volume"),
+            "neighbor",
         )
-    )
-    share = F.col("strength") / total_weight
-    at_home = F.col("community_neighbor") == F.col("community")
-    is_larger = F.struct("volume_neighbor", "community_neighbor") > F.struct("volume", "community")
-    allowed = ~at_home & (is_larger == upward)
-    offer = F.struct(
-        (F.col("pull") - share * F.col("volume_neighbor")).alias("gain"), "community_neighbor"
-    )
-    choices = (
-        nodes.join(pulls, homes, "vertex")
-        .groupBy("vertex", "strength", "community", "volume")
-        .agg(
-            F.max(F.when(allowed, offer)).alias("offer"),
-            F.sum(F.when(at_home, F.col("pull")).otherwise(0)).alias("home_pull"),
-            F.sum(F.when(at_home, F.col("weight")).otherwise(0)).alias("home_weight"),
+        pulls = heard.groupBy("vertex", "strength", "community", "volume").agg(
+            total(F.when(~is_loop, F.col("weight"))).alias("pull"),
+            F.bool_or(is_loop).alias("is_home"),
+        )
+        strength, is_home = F.col("strength"), F.col("is_home")
+        others = F.col("volume") - F.when(is_home, strength).otherwise(0)
+        worth = F.col("pull") - strength / self.weight * others
+        preference = worth + _TIE_BREAK * F.when(is_home, 1).otherwise(uniform(0, "community"))
+        gain = 2 * (F.max(worth) - F.max(F.when(is_home, worth))) / self.weight
+        return pulls.groupBy("vertex", "strength").agg(
+            F.max_by("community", preference).alias("community"), gain.alias("gain")
         )
-    )
-    gain_at_home = F.col("home_pull") - share * (F.col("volume") - F.col("strength"))
-    better = F.when(F.col("offer.gain") > gain_at_home, F.col("offer.community_neighbor"))
-    return choices.select(
-        "vertex",
-        "strength",
-        "community",
-        F.coalesce(better, "community").alias("target"),
-        ((F.col("home_weight") - share * F.col("volume")) / total_weight).alias("contribution"),
-    )
 
 
-def _compose(membership: DataFrame, merges: DataFrame) -> DataFrame:
-    parents = merges.toDF("community", "parent")
-    joined = balanced_join(membership, parents, ["community"])
-    return materialize(joined.select("vertex", F.col("parent").alias("community")))
+def _name_communities(placed: DataFrame) -> DataFrame:
+    named = with_group_totals(placed, placed.count(), "community", F.min("vertex").alias("name"))
+    return materialize(named.select("vertex", F.col("name").alias("community")))
 
 
-def _describe(graph: Graph, levels: list[DataFrame]) -> DataFrame:
-    key = ["level", "community"]
-    inner_edges = [
-        graph.vertices.lookup(graph.edges, members, "a", "b")
-        .where(F.col("community_a") == F.col("community_b"))
-        .select("level_a", "community_a", "a", "b")
-        .toDF(*key, "a", "b")
-        for members in levels
-    ]
-    structure = (
-        local_clustering(Graph(reduce(DataFrame.union, inner_edges), scope=key))
-        .groupBy(*key)
-        .agg(
-            int_div(F.sum("tc"), 3).alias("triangles"),
-            F.sum(unordered_pairs("degree")).alias("wedges"),
-        )
+def _add_level(membership: DataFrame | None, assignment: DataFrame, name: str) -> DataFrame:
+    """``vertex`` and its community at each level, with the new level as the last column."""
+    if membership is None:
+        return assignment.toDF("vertex", name)
+    below = membership.columns[-1]
+    extended = balanced_join(membership, assignment.toDF(below, name), [below])
+    return materialize(extended.select(*membership.columns, name))
+
+
+def _describe(graph: Graph, membership: DataFrame, modularities: Sequence[float]) -> DataFrame:
+    key, levels = ["level", "community"], list(enumerate(membership.columns[1:], start=1))
+
+    def wholly_inside(rows: DataFrame, *ends: str) -> DataFrame:
+        by_level = []
+        for number, name in levels:
+            homes = [f"{name}_{end}" for end in ends]
+            shared = F.when(F.least(*homes) == F.greatest(*homes), F.col(homes[0]))
+            by_level.append({"level": F.lit(number), "community": shared})
+        placed = graph.vertices.lookup(rows, membership, *ends)
+        return placed.select(ends[0], fan_out(*by_level)).dropna()
+
+    members = membership.select(
+        "vertex", fan_out(*({"level": F.lit(number), "community": name} for number, name in levels))
     )
-    members = reduce(DataFrame.unionByName, levels)
+    wedges = (
+        wholly_inside(graph.arcs, "vertex", "neighbor")
+        .groupBy(*key, "vertex")
+        .agg(unordered_pairs(F.count("*")).alias("wedges"))
+    )
+    closed = wholly_inside(triangles(graph), *CORNERS).withColumn("triangles", F.lit(1))
     communities = materialize(
-        members.groupBy(*key)
-        .agg(F.count("*").alias("community_size"))
-        .join(structure, key, "left")
-        .fillna(0, ["triangles", "wedges"])
+        members.withColumn("community_size", F.lit(1))
+        .unionByName(wedges, allowMissingColumns=True)
+        .unionByName(closed, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*(total(name).alias(name) for name in ("community_size", "triangles", "wedges")))
         .withColumn("transitivity", transitivity())
+        .withColumn("modularity", F.element_at(F.lit(list(modularities)), F.col("level")))
     )
     return balanced_join(members, communities, key).select(
         "level", "vertex", "community", "community_size", "triangles", "transitivity", "modularity"

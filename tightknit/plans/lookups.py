@@ -60,6 +60,18 @@ def balanced_join(
     return HotKeys.of(stored, on).join(stored, other, on, how)
 
 
+def with_group_totals(rows: DataFrame, count: int, key: str, *aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` over each row's group to a stored table of ``count`` rows.
+
+    Unlike a window, this never brings a whole group into one task.
+    """
+    totals = rows.groupBy(key).agg(*aggregates)
+    if fits_broadcast(totals, count):
+        return rows.join(F.broadcast(totals), key)
+    groups = KeyProfile.of(rows, key, *aggregates)
+    return groups.join(rows, groups.sizes.drop("size"), key)
+
+
 class KeyProfile:
     """How many keys a long table has, how many rows, and which keys are hot.
 
