@@ -17,6 +17,8 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

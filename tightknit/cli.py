@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from inspect import getdoc
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ from tightknit.session import get_session
 from tightknit.sources.edge_list import read_numbered_lines
 from tightknit.sources.files import require_absent
 from tightknit.sources.tables import read_rows, stream_rows
+from tightknit.streaming.contacts import DailyContacts
 from tightknit.streaming.crawl import EdgeIngest
 from tightknit.streaming.follows import follow_feed
 from tightknit.streaming.messages import NewTriangles, TriangleEstimate, WeeklyClustering
@@ -35,7 +37,12 @@ _PATHS = {
     "output": "folder to create",
 }
 _FOLLOW_TABLES = {"degrees": FollowDegrees, "clustering": FollowClustering}
-_MESSAGE_JOBS = {"triangles": NewTriangles, "weekly": WeeklyClustering, "estimate": TriangleEstimate}
+_MESSAGE_JOBS = {
+    "triangles": NewTriangles,
+    "weekly": WeeklyClustering,
+    "estimate": TriangleEstimate,
+    "contacts": DailyContacts,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,7 +50,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tightknit").setLevel(logging.INFO)
-    args.run(get_session(f"tightknit {args.command}"), args)
+    if args.run is _describe:
+        _describe(args.name)
+    else:
+        args.run(get_session(f"tightknit {args.command}"), args)
 
 
 def _parser() -> ArgumentParser:
@@ -79,8 +89,10 @@ def _parser() -> ArgumentParser:
     messages.add_argument("--keep", choices=_MESSAGE_JOBS, default="triangles")
     messages.add_argument("--every", **interval)
 
+    analysis = {"choices": sorted(catalog()), "metavar": "name", "help": "an analysis"}
+    add("describe", _describe).add_argument("name", nargs="?", **analysis)
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(catalog()), metavar="name", help="%(choices)s")
+    query.add_argument("name", **analysis)
     query.add_argument("data_dir", help=_PATHS["data_dir"])
     query.add_argument("output", help=_PATHS["output"])
     return parser
@@ -152,11 +164,20 @@ def _stream_follows(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream_messages(spark: SparkSession, args: Namespace) -> None:
-    """Keep the triangles, weekly clustering or a triangle estimate of arriving messages."""
+    """Keep triangles, weekly clustering, a triangle estimate or daily degrees of messages."""
     job = _MESSAGE_JOBS[args.keep](spark, f"{args.state}/{args.keep}")
     job.start(stream_rows(spark, args.inbox, "messages"), args.every).awaitTermination()
 
 
+def _describe(name: str | None) -> None:
+    """List the ready-made analyses, or explain one."""
+    if name:
+        print(getdoc(catalog()[name]))
+        return
+    for listed, query in sorted(catalog().items()):
+        print(f"{listed}: {getdoc(query).splitlines()[0]}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made analysis on a folder of tables and write its result as Parquet."""
     require_absent(spark, args.output)

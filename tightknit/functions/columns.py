@@ -30,6 +30,12 @@ def int_div(numerator: ColumnOrName, denominator: ColumnOrName | int) -> Column:
     return F.call_function("div", column(numerator), divisor)
 
 
+def doubling_band(count: ColumnOrName) -> Column:
+    """The greatest power of two that is not above the count, and 0 for 0."""
+    power = F.pow(2, F.length(F.bin(count)) - 1).cast("bigint")
+    return F.least(power, column(count))
+
+
 def wide(value: ColumnOrName) -> Column:
     """An integer with room for products that overflow 64 bits."""
     return column(value).cast("decimal(38,0)")

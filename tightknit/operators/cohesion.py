@@ -6,6 +6,9 @@ The graphs and edges here have no self-loops.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tightknit.functions.coefficients import ordered_pairs
+from tightknit.functions.columns import int_div
+from tightknit.operators.components import connected_components
 from tightknit.operators.graph import Graph
 from tightknit.operators.peeling import peel
 from tightknit.operators.triangles import CORNERS, labelled_triangles, triangle_corners, triangles
@@ -39,6 +42,29 @@ def k_truss(edges: DataFrame, k: int = 5) -> DataFrame:
     return numbered.join(kept, "item").select("a", "b", F.col("backing").alias("support"))
 
 
+def truss_groups(edges: DataFrame, accounts: DataFrame, k: int = 5) -> DataFrame:
+    """One row per connected part of the ``k``-truss, with what is known about its ``accounts``.
+
+    Returns ``ring, members, edges, density, labelled, spam, first_created, last_created``, where
+    ``ring`` is the part's smallest id.
+    """
+    truss = Graph(k_truss(edges, k).select("a", "b"))
+    members = connected_components(truss.edges).join(truss.degrees, "vertex")
+    return (
+        members.join(accounts.withColumnRenamed("account_id", "vertex"), "vertex", "left")
+        .groupBy(F.col("component").alias("ring"))
+        .agg(
+            F.count("*").alias("members"),
+            int_div(F.sum("degree"), 2).alias("edges"),
+            (F.sum("degree") / ordered_pairs(F.count("*"))).alias("density"),
+            F.count("is_spam").alias("labelled"),
+            F.count_if("is_spam").alias("spam"),
+            F.min("created_at").alias("first_created"),
+            F.max("created_at").alias("last_created"),
+        )
+    )
+
+
 def triangle_dense_subgraph(graph: Graph) -> DataFrame:
     """``vertex, tc, density``: a set with at least 1/3.5 of the most triangles per member.
 

@@ -7,8 +7,10 @@ bounds the windows here, which all run over one row per degree.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import fan_out, int_div
+from tightknit.functions.coefficients import ordered_pairs
+from tightknit.functions.columns import fan_out, int_div, ratio, total
 from tightknit.operators.graph import Graph
+from tightknit.operators.triangles import closed_edges
 from tightknit.plans.ranking import with_place
 
 
@@ -58,6 +60,30 @@ def degree_assortativity(graph: Graph) -> DataFrame:
     )
 
 
+def rich_club(graph: Graph) -> DataFrame:
+    """``min_degree, vertices, edges, triangles, density`` among the vertices of that degree and up.
+
+    An edge or triangle is in every club that its lowest-ranked vertex is in, so all the clubs are
+    running totals of one count.
+    """
+    edges = graph.forward.select("v", F.size("higher").alias("edges"))
+    triangles = closed_edges(graph).groupBy("v").agg(F.sum(F.size("common")).alias("triangles"))
+    by_degree = (
+        graph.degrees.toDF("v", "min_degree")
+        .join(edges, "v", "left")
+        .join(triangles, "v", "left")
+        .groupBy("min_degree")
+        .agg(
+            F.count("*").alias("vertices"),
+            total("edges").alias("edges"),
+            total("triangles").alias("triangles"),
+        )
+    )
+    and_up = Window.orderBy(F.desc("min_degree"))
+    clubs = by_degree.withColumns({c: F.sum(c).over(and_up) for c in by_degree.columns[1:]})
+    return clubs.withColumn("density", ratio(2 * F.col("edges"), ordered_pairs("vertices")))
+
+
 def rank_vertices(graph: Graph) -> DataFrame:
     """``vertex, degree, new_id``: consecutive ids from 0 in ascending ``(degree, vertex)``."""
     ranked = with_place(graph.degrees, ["degree", "vertex"])

@@ -104,3 +104,9 @@ def directed_degrees(
 def message_pairs(messages: DataFrame) -> DataFrame:
     """A message log as pairs from sender to recipient, with its other columns."""
     return messages.withColumnsRenamed({"sender": "src", "recipient": "dst"})
+
+
+def message_edges(messages: DataFrame) -> DataFrame:
+    """``a, b, weight``: two different accounts with the number of messages between them."""
+    weight = F.count_distinct("message_id").alias("weight")
+    return undirected_edges(message_pairs(messages), weight, self_loops=False)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tightknit.functions.calendar import MICROS_PER_SECOND, utc_month
+from tightknit.functions.calendar import MICROS_PER_SECOND, utc_month, utc_week
 from tightknit.functions.coefficients import gcc, lcc_fraction
-from tightknit.functions.columns import int_div
+from tightknit.functions.columns import int_div, total
 from tightknit.operators.edges import undirected_edges
 from tightknit.operators.graph import Graph
+from tightknit.operators.incremental import triangles_through
 from tightknit.operators.triangles import labelled_triangles, triangle_corners
 from tightknit.plans.ranking import lower_median
 from tightknit.plans.scratch import materialize
@@ -76,3 +77,33 @@ def closure_delays(graph: Graph) -> DataFrame:
     )
     medians = lower_median(delays, "month_start", "delay")
     return months.join(medians.withColumnRenamed("median", "median_delay"), "month_start")
+
+
+def closing_links(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
+    """``week_start, links, closing_links, triangles, closing_share`` of the edges ``born`` later.
+
+    A triangle is closed by the last born of its sides, and among equals by the greatest ``a, b``.
+    Only the triangles through the new edges are sought.
+    """
+    sightings = old_edges.unionByName(new_edges, allowMissingColumns=True)
+    is_new = F.bool_and(F.col("born").isNotNull())
+    edges = materialize(
+        sightings.groupBy("a", "b").agg(F.min("born").alias("born"), is_new.alias("changed"))
+    )
+    closers = (
+        triangles_through(edges, F.when(F.col("changed"), F.struct("born", "a", "b")))
+        .select(F.array_max("labels").alias("last"))
+        .groupBy("last.a", "last.b")
+        .agg(F.count("*").alias("triangles"))
+    )
+    return (
+        edges.where("changed")
+        .join(closers, ["a", "b"], "left")
+        .groupBy(utc_week("born").alias("week_start"))
+        .agg(
+            F.count("*").alias("links"),
+            F.count("triangles").alias("closing_links"),
+            total("triangles").alias("triangles"),
+        )
+        .withColumn("closing_share", F.col("closing_links") / F.col("links"))
+    )

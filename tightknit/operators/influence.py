@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tightknit.functions.columns import int_div, ratio
 from tightknit.operators.edges import arcs
 from tightknit.operators.graph import Graph
-from tightknit.operators.ties import supported_edges
+from tightknit.operators.ties import edge_support, supported_edges
 from tightknit.plans.lookups import KeyProfile
 from tightknit.plans.scratch import iterate, materialize
 
@@ -35,3 +36,22 @@ def triangle_pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85)
 
     start = vertices.sizes.select("vertex", F.lit(even_share).alias("score"))
     return iterate(start, spread, iterations)
+
+
+def triangle_centrality(graph: Graph) -> DataFrame:
+    """``vertex, tc, centrality``: the triangles at a vertex and around it (Burkhardt, 2021).
+
+    Neighbours that share no triangle with the vertex count in full. The others, and the vertex
+    itself, count by a third. ``centrality`` is the sum as a share of all triangles.
+    """
+    ties = arcs(materialize(edge_support(graph)))
+    tc = int_div(F.sum("support"), 2).alias("tc")
+    counts = materialize(ties.groupBy("vertex").agg(tc))
+    thirds = F.when(F.col("support") > 0, 1).otherwise(3) * F.col("tc_neighbor")
+    centrality = ratio(F.col("tc") + F.col("thirds"), counts.agg(F.sum("tc")).scalar())
+    return (
+        graph.vertices.lookup(ties, counts, "neighbor")
+        .groupBy("vertex")
+        .agg(tc, F.sum(thirds).alias("thirds"))
+        .select("vertex", "tc", centrality.alias("centrality"))
+    )

@@ -49,23 +49,23 @@ def structural_holes(graph: Graph) -> DataFrame:
 
 def neighborhood_conductance(graph: Graph) -> DataFrame:
     """``vertex, volume, cut_edges, conductance`` of each vertex together with its neighbours."""
-    around = (
-        graph.vertices.lookup(graph.arcs, graph.degrees, "neighbor")
-        .groupBy("vertex")
-        .agg(F.sum("degree_neighbor").alias("neighbor_volume"))
-    )
     volume = F.col("degree") + F.col("neighbor_volume")
     cut_edges = volume - 2 * (F.col("degree") + F.col("tc"))
     smaller_side = F.least(volume, 2 * graph.edge_count - volume)
-    return (
-        local_clustering(graph)
-        .join(around, "vertex")
-        .select(
-            "vertex",
-            volume.alias("volume"),
-            cut_edges.alias("cut_edges"),
-            F.try_divide(cut_edges, smaller_side).alias("conductance"),
-        )
+    return _with_neighbor_volume(graph).select(
+        "vertex",
+        volume.alias("volume"),
+        cut_edges.alias("cut_edges"),
+        F.try_divide(cut_edges, smaller_side).alias("conductance"),
+    )
+
+
+def closure_coefficients(graph: Graph) -> DataFrame:
+    """``vertex, degree, tc, paths, closure``: the closed share of the two-edge paths it starts."""
+    paths = F.col("neighbor_volume") - F.col("degree")
+    closure = ratio(2 * F.col("tc"), paths)
+    return _with_neighbor_volume(graph).select(
+        "vertex", "degree", "tc", paths.alias("paths"), closure.alias("closure")
     )
 
 
@@ -119,3 +119,13 @@ def ego_networks(pairs: DataFrame, egos: DataFrame) -> DataFrame:
     return spokes.select("ego", *edge_key("ego", "v"), F.lit(True).alias("touches_ego")).union(
         rim.select("ego", *edge_key("v", "u"), F.lit(False))
     )
+
+
+def _with_neighbor_volume(graph: Graph) -> DataFrame:
+    """The clustering table with ``neighbor_volume``, the sum of the neighbours' degrees."""
+    around = (
+        graph.vertices.lookup(graph.arcs, graph.degrees, "neighbor")
+        .groupBy("vertex")
+        .agg(F.sum("degree_neighbor").alias("neighbor_volume"))
+    )
+    return local_clustering(graph).join(around, "vertex")

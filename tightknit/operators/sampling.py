@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import ordered_pairs, unordered_pairs
-from tightknit.functions.columns import edge_key, int_div, ratio, total
+from tightknit.functions.columns import doubling_band, edge_key, int_div, ratio, total
 from tightknit.functions.draws import random_index, random_key, uniform
 from tightknit.operators.edges import complete_pairs
 from tightknit.operators.graph import Graph
@@ -68,7 +68,7 @@ def estimate_clustering_by_band(graph: Graph, draws: int = 20_000, seed: int = 0
     Each band gets about ``draws`` pairs of neighbours however large it is: one each from a sample
     of its vertices, or several each from all of them.
     """
-    band = F.pow(2, F.length(F.bin("degree")) - 1).cast("bigint")
+    band = doubling_band("degree")
     banded = graph.degrees.withColumn("band", band)
     bands = materialize(banded.groupBy("band").agg(F.count("*").alias("vertices")))
     per_vertex = draws / F.col("vertices")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tightknit.operators import cliques, cohesion
-from tightknit.operators.edges import undirected_edges
+from tightknit.operators.edges import edges_with_directions, mutual_edges, undirected_edges
 from tightknit.queries.inputs import SIMPLE_GRAPH, follows, friend_graph, simple_graph
+from tightknit.sources.tables import read_table
 
 FOUR_CLIQUE_COUNT_SQL = f"""
 WITH {SIMPLE_GRAPH},
@@ -42,6 +43,17 @@ def truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohesion.truss_numbers(undirected_edges(follows(spark, data_dir), self_loops=False))
 
 
+def follow_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A work list of dense rings of mutual follows, for finding link farms.
+
+    In a ring, every friendship has at least three common friends from the same ring. Each comes
+    with its size and density, how many members are labelled and how many as spam, and the span of
+    their sign-up times.
+    """
+    friendships = mutual_edges(edges_with_directions(follows(spark, data_dir)))
+    return cohesion.truss_groups(friendships, read_table(spark, data_dir, "accounts"))
+
+
 def triangle_dense_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """A set of accounts with nearly the most triangles per member, such as a link farm."""
     return cohesion.triangle_dense_subgraph(simple_graph(spark, data_dir))

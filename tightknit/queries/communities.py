@@ -116,6 +116,23 @@ def triangle_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.triangle_pagerank(simple_graph(spark, data_dir))
 
 
+TRIANGLE_CENTRALITY_SQL = f"""
+WITH {SIMPLE_GRAPH}
+SELECT p.vertex, p.tc,
+       coalesce((p.tc / 3 + sum(CASE WHEN support > 0 THEN q.tc / 3 ELSE q.tc END))
+                / (SELECT nullif(triangles, 0) FROM totals), 0) AS centrality
+FROM vertices p JOIN arcs ON x = p.vertex JOIN vertices q ON q.vertex = y
+JOIN supports ON a = least(x, y) AND b = greatest(x, y) GROUP BY p.vertex, p.tc"""
+
+
+def triangle_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by the triangles concentrated around them, without any iteration.
+
+    It also finds an account that is in no triangle itself but links several tightly knit groups.
+    """
+    return influence.triangle_centrality(simple_graph(spark, data_dir))
+
+
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hierarchy of communities of high modularity, with the clustering inside each."""
     return modularity.modularity_communities(simple_graph(spark, data_dir))

@@ -1,9 +1,10 @@
 """Queries on triangles in time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tightknit.operators import history
-from tightknit.operators.edges import message_pairs
+from tightknit.operators.edges import message_pairs, undirected_edges
 from tightknit.operators.relays import relay_cycles
 from tightknit.queries.inputs import GCC, LCC, follows
 from tightknit.sources.tables import read_table
@@ -61,6 +62,45 @@ def triadic_closure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.closure_delays(graph)
 
 
+CLOSING_FOLLOWS_SQL = """
+WITH known AS (
+    SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM follow_edges WHERE src <> dst
+),
+fresh AS (
+    SELECT *, row_number() OVER (ORDER BY born, a, b) AS turn
+    FROM (SELECT least(src, dst) AS a, greatest(src, dst) AS b, min(event_time) AS born
+          FROM follow_events WHERE src <> dst AND kind = 'follow' AND event_time IS NOT NULL
+          GROUP BY a, b)
+    ANTI JOIN known USING (a, b)
+),
+arcs AS (
+    SELECT unnest([a, b]) AS x, unnest([b, a]) AS y, turn
+    FROM (SELECT a, b, turn FROM fresh UNION ALL SELECT a, b, 0 FROM known)
+),
+closers AS (
+    SELECT fresh.turn, count(*) AS closed FROM fresh
+    JOIN arcs p ON p.x = a AND p.turn < fresh.turn
+    JOIN arcs q ON q.x = b AND q.y = p.y AND q.turn < fresh.turn GROUP BY fresh.turn
+)
+SELECT date_trunc('week', born AT TIME ZONE 'UTC')::DATE AS week_start, count(*) AS links,
+       count(closed) AS closing_links, coalesce(sum(closed), 0)::BIGINT AS triangles,
+       closing_links / links AS closing_share
+FROM fresh LEFT JOIN closers USING (turn) GROUP BY week_start"""
+
+
+def closing_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC week, the share of new links that joined two accounts with a common neighbour.
+
+    A link is new at the first dated follow between accounts that the snapshot does not link. A
+    shift in the share shows the effect of a change to suggestions, or a wave of follow spam.
+    Unfollows are not taken into account.
+    """
+    events = read_table(spark, data_dir, "follow_events")
+    dated = events.where((F.col("kind") == "follow") & F.col("event_time").isNotNull())
+    new_edges = undirected_edges(dated, F.min("event_time").alias("born"), self_loops=False)
+    return history.closing_links(undirected_edges(follows(spark, data_dir)), new_edges)
+
+
 MESSAGE_RELAY_CYCLES_SQL = """
 WITH contacts AS (
     SELECT DISTINCT sender, recipient, epoch_us(sent_at) AS sent

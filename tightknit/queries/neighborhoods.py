@@ -85,6 +85,23 @@ def neighborhood_conductance(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighborhoods.neighborhood_conductance(simple_graph(spark, data_dir))
 
 
+CLOSURE_COEFFICIENT_SQL = f"""
+WITH {SIMPLE_GRAPH}
+SELECT p.vertex, p.degree, p.tc, sum(q.degree - 1)::BIGINT AS paths,
+       coalesce(2 * p.tc / nullif(paths, 0), 0) AS closure
+FROM vertices p JOIN arcs ON x = p.vertex JOIN vertices q ON q.vertex = y
+GROUP BY p.vertex, p.degree, p.tc"""
+
+
+def closure_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each account is itself linked to its neighbours' neighbours.
+
+    Clustering looks at the paths of two edges through an account; ``closure`` (Yin, Benson and
+    Leskovec, 2019) looks at the ``paths`` that start from it, and so does not fade with degree.
+    """
+    return neighborhoods.closure_coefficients(simple_graph(spark, data_dir))
+
+
 EGO_NETWORKS_SQL = f"""
 WITH {SIMPLE_GRAPH}
 SELECT * FROM (

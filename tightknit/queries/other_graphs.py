@@ -1,11 +1,10 @@
 """Clustering queries on the graphs of messages, purchases and group memberships."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tightknit.operators import groups
 from tightknit.operators.baskets import basket_clustering
-from tightknit.operators.edges import message_pairs, undirected_edges
+from tightknit.operators.edges import message_edges
 from tightknit.operators.graph import Graph
 from tightknit.operators.neighborhoods import weighted_clustering
 from tightknit.queries.inputs import SIMPLE_GRAPH, undirected_tables
@@ -36,9 +35,7 @@ FROM vertices JOIN strengths USING (vertex)"""
 
 def weighted_message_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local clustering of the message graph, plain and weighted by the messages exchanged."""
-    pairs = message_pairs(read_table(spark, data_dir, "messages"))
-    weight = F.count_distinct("message_id").alias("weight")
-    return weighted_clustering(Graph(undirected_edges(pairs, weight, self_loops=False)))
+    return weighted_clustering(Graph(message_edges(read_table(spark, data_dir, "messages"))))
 
 
 _ORDERED_TOGETHER = """SELECT p.l_partkey AS src, q.l_partkey AS dst

@@ -155,6 +155,31 @@ def degree_assortativity(spark: SparkSession, data_dir: str) -> DataFrame:
     return degrees.degree_assortativity(simple_graph(spark, data_dir))
 
 
+RICH_CLUB_SQL = f"""
+WITH {SIMPLE_GRAPH},
+poorest AS (
+    SELECT len(members) AS size, min(degree) AS degree
+    FROM (SELECT members, unnest(members) AS vertex
+          FROM (SELECT [vertex] AS members FROM vertices
+                UNION ALL SELECT [a, b] FROM edges UNION ALL SELECT [a, b, c] FROM triples))
+    JOIN vertices USING (vertex) GROUP BY members
+)
+SELECT min_degree, count(*) FILTER (size = 1) AS vertices, count(*) FILTER (size = 2) AS edges,
+       count(*) FILTER (size = 3) AS triangles,
+       coalesce(2 * edges / nullif(vertices * (vertices - 1), 0), 0) AS density
+FROM (SELECT DISTINCT degree AS min_degree FROM poorest) JOIN poorest ON degree >= min_degree
+GROUP BY min_degree"""
+
+
+def rich_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the best-connected accounts form a tightly knit elite.
+
+    One row per degree that occurs, for the club of accounts with at least that degree: its size,
+    the edges and triangles inside it, and the linked share of its pairs as ``density``.
+    """
+    return degrees.rich_club(simple_graph(spark, data_dir))
+
+
 DEGREE_MESSAGES_SQL = f"WITH {FOLLOWS_AS_GIVEN} SELECT v, u, vd, ud FROM ranked"
 
 

@@ -83,6 +83,18 @@ def text_global_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_both_modes(pairs, global_clustering).drop("gcc_choose2")
 
 
+GCC_CHOOSE2_SQL = f"""
+WITH {as_given_tables(CONTACT_PAIRS)} SELECT triangles, n, 2 * {GCC} AS gcc_choose2 FROM totals"""
+
+
+def gcc_choose2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact files' triangles per unordered pair of vertices, with pairs taken as given.
+
+    The report line divides by the ordered pairs, so this figure is twice as large.
+    """
+    return global_clustering_of_lines(read_table(spark, data_dir, "edge_lines")).drop("gcc")
+
+
 def lcc_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``(vertex,lcc)`` lines of the clustering report on the contact files, unwritten."""
     vertices = local_clustering_of_lines(read_table(spark, data_dir, "edge_lines"))

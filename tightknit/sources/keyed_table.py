@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tightknit.functions.columns import total
 from tightknit.plans.lookups import fits_broadcast
 from tightknit.plans.scratch import materialize, scratch_scope
 from tightknit.sources.files import finished_folders, write_table
@@ -59,11 +60,16 @@ class KeyedTable:
         """The rows whose key occurs in the stored table ``keys``.
 
         A batch of keys that is small enough filters the scan, so that the table is not shuffled.
+        Where the first key column rises with time, its range also skips the older files.
         """
-        wanted = keys.select(*self.key)
-        if fits_broadcast(wanted, wanted.count()):
+        wanted, leading = keys.select(*self.key), self.key[0]
+        texts = (F.octet_length(name) for name, kind in wanted.dtypes if kind == "string")
+        count, text_bytes, low, high = wanted.agg(
+            F.count("*"), total(sum(texts, F.lit(0))), F.min(leading), F.max(leading)
+        ).first()
+        if fits_broadcast(wanted, count, text_bytes):
             wanted = F.broadcast(wanted)
-        history = self._scan(self._history(version))
+        history = self._scan(self._history(version)).where(F.col(leading).between(low, high))
         return self._present(self._newest(history.join(wanted, self.key, "semi")))
 
     def changes(self, version: int) -> DataFrame:
@@ -98,7 +104,8 @@ class KeyedTable:
         version = self.version + 1
         self._write(_CHANGES, version, rows, F.lit(False) if deleted is None else deleted)
         if version % self._snapshot_every == 0:
-            self._write(_SNAPSHOT, version, self.read(), F.lit(False))
+            snapshot = self.read().sortWithinPartitions(*self.key)
+            self._write(_SNAPSHOT, version, snapshot, F.lit(False))
 
     def put(self, rows: DataFrame) -> None:
         """Upsert rows that are copies where their keys are equal, without reading the table."""

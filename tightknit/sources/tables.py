@@ -31,8 +31,11 @@ def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_rows(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1000
 ) -> DataFrame:
-    """Watch a folder for arriving Parquet files that have the columns of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Watch a folder for arriving Parquet files that have the columns of the table ``name``.
+
+    A backlog is taken ``files_per_batch`` at a time, oldest first, or all at once with None.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(folder)

@@ -32,4 +32,4 @@ def start_updates(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
-    return writer.trigger(**trigger).start()
+    return writer.outputMode("update").trigger(**trigger).start()
