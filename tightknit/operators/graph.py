@@ -171,8 +171,9 @@ class DirectedGraph(RankedGraph):
 
     A vertex's neighbours are its sources and its degree is their number, so a vertex without
     sources gets no coefficient. A source outranks its target if its ``(out-degree, id)`` exceeds
-    the target's ``(in-degree, id)``. When every pair comes with its reverse, all results equal
-    those of :class:`Graph`.
+    the target's ``(in-degree, id)``. A triangle is two sources that outrank a vertex, of which the
+    one with the greater ``(out-degree, id)`` is also a source that outranks the other. When every
+    pair comes with its reverse, all results equal those of :class:`Graph`.
     """
 
     @classmethod

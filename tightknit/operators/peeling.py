@@ -102,7 +102,8 @@ class _Peeling:
     def run_pass(self, state: DataFrame) -> DataFrame:
         """Let the latest drops take effect on the items that share a cell with them."""
         nearby, items = self._cells_around(_has_dropped(), state.drop("backing"))
-        tallies = nearby.select(self._views).where(self._matters).groupBy("item").agg(*self._tallies)
+        views = nearby.select(self._views).where(self._matters)
+        tallies = views.groupBy("item").agg(*self._tallies)
         return items.join(state, tallies, "item", "left").select("item", *self._next_state)
 
     def follow_cascades(self, state: DataFrame, max_cells: int) -> DataFrame:

@@ -25,7 +25,10 @@ TRIANGLE_LIST_SQL = f"WITH {FOLLOWS_BOTH_WAYS} SELECT v, u, w FROM matches"
 
 
 def triangle_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every triangle once, with its corners in ascending order of degree and id."""
+    """Every triangle once, with its corners in ascending order of degree and id.
+
+    Follows count in either direction. ``v, u, w`` are three different accounts that are all linked.
+    """
     return triangles(follow_graph(spark, data_dir))
 
 
@@ -43,7 +46,11 @@ UNION ALL (WITH {FOLLOW_GRAPH} SELECT true, vertex, tc FROM vertices WHERE tc >
 
 
 def vertex_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangles at each account, with follows as given and with reverses added."""
+    """The triangles at each account, with follows as given and with reverses added.
+
+    ``add_reverse`` tells the two modes apart. Accounts in no triangle have no row, and in each mode
+    ``tc`` adds up to three times the triangles.
+    """
     return in_both_modes(follows(spark, data_dir), vertex_triangle_counts)
 
 
@@ -51,7 +58,11 @@ OVERALL_TRIANGLE_COUNT_SQL = f"WITH {FOLLOW_GRAPH} SELECT triangles FROM totals"
 
 
 def overall_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of triangles."""
+    """The exact number of triangles.
+
+    Follows count in either direction. The triangles are counted without being listed, and the one
+    row holds 0 for a graph that has none.
+    """
     return triangle_count(follow_graph(spark, data_dir))
 
 
@@ -59,7 +70,11 @@ LCC_SQL = f"WITH {FOLLOW_GRAPH} SELECT vertex, lcc::FLOAT AS lcc FROM vertices"
 
 
 def lcc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's local clustering coefficient, with reverses added."""
+    """Each account's local clustering coefficient, with reverses added.
+
+    ``lcc`` is the share of pairs of an account's neighbours that are linked themselves: 1 inside a
+    clique, 0 at the centre of a star. A self-follow counts as a neighbour, and so lowers it.
+    """
     return local_clustering(follow_graph(spark, data_dir)).select("vertex", "lcc")
 
 
@@ -68,7 +83,11 @@ WITH {FOLLOWS_AS_GIVEN} SELECT vertex, degree, tc, lcc::FLOAT AS lcc FROM vertic
 
 
 def lcc_directed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each followed account's coefficient with follows taken as given. It can exceed 1."""
+    """Each followed account's coefficient with follows taken as given. It can exceed 1.
+
+    An account's neighbours are its followers, and ``degree`` counts them. Which triples count as
+    triangles is set out at :class:`~tightknit.operators.graph.DirectedGraph`.
+    """
     return local_clustering(DirectedGraph.from_pairs(follows(spark, data_dir)))
 
 
@@ -77,7 +96,10 @@ WITH {FRIEND_GRAPH} SELECT vertex, degree, tc, lcc::FLOAT AS lcc FROM vertices""
 
 
 def mutual_follow_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local clustering among friends, where only returned follows count."""
+    """Local clustering among friends, where only returned follows count.
+
+    This leaves out the celebrities whom many follow and who follow few, and shows social circles.
+    """
     return local_clustering(friend_graph(spark, data_dir))
 
 
@@ -86,7 +108,11 @@ WITH {FOLLOW_GRAPH} SELECT triangles, n, {GCC} AS gcc, 2 * gcc AS gcc_choose2 FR
 
 
 def gcc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The global coefficient: triangles per ordered and per unordered pair of accounts."""
+    """The global coefficient: triangles per ordered and per unordered pair of accounts.
+
+    One row: the ``triangles``, the ``n`` accounts with any follow, ``gcc = triangles / (n * (n -
+    1))`` and twice that as ``gcc_choose2``. For the textbook transitivity, see ``graph_summary``.
+    """
     return global_clustering(follow_graph(spark, data_dir))
 
 
@@ -95,5 +121,8 @@ WITH {FOLLOWS_AS_GIVEN} SELECT triangles, n, {GCC} AS gcc, 2 * gcc AS gcc_choose
 
 
 def gcc_directed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The global coefficient with follows taken as given."""
+    """The global coefficient with follows taken as given.
+
+    ``n`` counts only the accounts that have a follower.
+    """
     return global_clustering(DirectedGraph.from_pairs(follows(spark, data_dir)))

@@ -19,27 +19,46 @@ FROM vertices LEFT JOIN members ON member = vertex WHERE tc > 0 GROUP BY vertex,
 
 
 def four_clique_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four-cliques at each account, and the clustering coefficient of that order."""
+    """The four-cliques at each account, and the clustering coefficient of that order.
+
+    One row per account in a triangle. ``coefficient`` is the chance that one of its triangles and
+    another of its neighbours make four accounts that are all linked.
+    """
     return cliques.four_clique_counts(simple_graph(spark, data_dir))
 
 
 def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of four or more accounts who all follow each other and whom nobody could join."""
+    """The groups of four or more accounts who all follow each other and whom nobody could join.
+
+    ``members`` lists a group's ids in ascending order. Groups can overlap, and have no upper size.
+    """
     return cliques.maximal_cliques(friend_graph(spark, data_dir))
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's core number, which separates the dense centre from the fringe."""
+    """Each account's core number, which separates the dense centre from the fringe.
+
+    ``core`` is the greatest k for which the account is in a set whose members all have k neighbours
+    within the set.
+    """
     return cohesion.core_numbers(simple_graph(spark, data_dir))
 
 
 def k_truss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subgraph in which every edge lies in at least three triangles."""
+    """The subgraph in which every edge lies in at least three triangles.
+
+    Only triangles of edges that are themselves kept count, and ``support`` is their number. What
+    remains are the cohesive groups, without the casual ties between them.
+    """
     return cohesion.k_truss(undirected_edges(follows(spark, data_dir), self_loops=False), k=5)
 
 
 def truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each edge graded by the most triangle-dense subgraph that holds it."""
+    """Each edge graded by the most triangle-dense subgraph that holds it.
+
+    ``truss`` is the greatest k for which the edge is in a subgraph whose edges all lie in k - 2 of
+    its triangles. An edge in no triangle has 2.
+    """
     return cohesion.truss_numbers(undirected_edges(follows(spark, data_dir), self_loops=False))
 
 
@@ -55,5 +74,9 @@ def follow_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triangle_dense_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A set of accounts with nearly the most triangles per member, such as a link farm."""
+    """A set of accounts with nearly the most triangles per member, such as a link farm.
+
+    One row per member, with its triangles inside the set. ``density``, the set's triangles per
+    member, is within a factor of 3.5 of the best possible.
+    """
     return cohesion.triangle_dense_subgraph(simple_graph(spark, data_dir))

@@ -35,12 +35,20 @@ FROM vertices JOIN reached USING (vertex) GROUP BY label"""
 
 
 def component_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, triangles and clustering of each connected component."""
+    """The size, triangles and clustering of each connected component.
+
+    A component is named by its smallest id. This tells the giant component from the islands, whose
+    coefficients would otherwise be averaged into it.
+    """
     return components.component_clustering(follow_graph(spark, data_dir))
 
 
 def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping communities of friends: chains of triangles that share edges."""
+    """Overlapping communities of friends: chains of triangles that share edges.
+
+    A community is named by its smallest edge. One row per community and member, with the member's
+    triangles in it; an account where two circles merely touch is in both.
+    """
     friendships = mutual_edges(edges_with_directions(follows(spark, data_dir)))
     return communities.triangle_communities(friendships)
 
@@ -68,7 +76,12 @@ FROM vertices LEFT JOIN members USING (vertex) LEFT JOIN bridges USING (vertex)"
 
 
 def structural_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts clustered by shared neighbours, with the bridges and outliers marked."""
+    """Accounts clustered by shared neighbours, with the bridges and outliers marked.
+
+    ``kind`` is ``core`` for an account with three neighbours much like itself, ``border`` for one
+    like a core, ``bridge`` for any other that touches two clusters, and else ``outlier``. A cluster
+    is named by its smallest core.
+    """
     return communities.structural_clusters(simple_graph(spark, data_dir))
 
 
@@ -92,7 +105,11 @@ FROM labels WHERE step = 10"""
 
 
 def triangle_label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One community per account with friends, by spreading labels along embedded friendships."""
+    """One community per account with friends, by spreading labels along embedded friendships.
+
+    Ten times over, every account takes the label with the most votes among its friends. A friend's
+    vote weighs 1 plus their common friends, so labels spread inside circles and seldom across.
+    """
     return communities.label_propagation(friend_graph(spark, data_dir))
 
 
@@ -112,7 +129,11 @@ SELECT vertex, score FROM scores WHERE step = 20"""
 
 
 def triangle_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts ranked by influence that flows only along ties embedded in triangles."""
+    """Accounts ranked by influence that flows only along ties embedded in triangles.
+
+    Twenty steps of PageRank, with each edge weighted by its triangles. Bought followers who know
+    nobody else add nothing. Only accounts in a triangle are scored, and the scores add up to 1.
+    """
     return influence.triangle_pagerank(simple_graph(spark, data_dir))
 
 
@@ -134,5 +155,9 @@ def triangle_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hierarchy of communities of high modularity, with the clustering inside each."""
+    """A hierarchy of communities of high modularity, with the clustering inside each.
+
+    One row per ``level`` and account. Level 1 has the finest communities, and each further level
+    merges whole ones. Every row also describes its community and gives its level's ``modularity``.
+    """
     return modularity.modularity_communities(simple_graph(spark, data_dir))

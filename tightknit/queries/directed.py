@@ -33,7 +33,11 @@ FROM types LEFT JOIN spellings USING (one, other, across)"""
 
 
 def triad_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each of the thirteen patterns of three connected accounts occurs."""
+    """How often each of the thirteen patterns of three connected accounts occurs.
+
+    The usual names count a pattern's mutual, one-way and unlinked couples: ``030T`` is a hierarchy,
+    ``030C`` a cycle and ``300`` three friends. Their mix is a fingerprint of the network.
+    """
     return directed.triad_census(follows(spark, data_dir))
 
 
@@ -64,5 +68,9 @@ FROM counted"""
 
 
 def directed_clustering_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's direction-aware coefficient, split into four kinds of triangle."""
+    """Each account's direction-aware coefficient, split into four kinds of triangle.
+
+    The account is part of a loop (``cycles``), stands between two that are also linked directly
+    (``middleman``), is followed by both others (``inward``) or follows both (``outward``).
+    """
     return directed.directed_clustering_patterns(follows(spark, data_dir))

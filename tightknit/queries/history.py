@@ -39,7 +39,11 @@ FROM vertices GROUP BY month_start"""
 
 
 def clustering_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The follow graph's size, triangles and clustering at the end of each month."""
+    """The follow graph's size, triangles and clustering at the end of each month.
+
+    An edge exists from its earliest dated follow in either direction. One row per UTC month in
+    which one appeared, all from a single listing of the triangles.
+    """
     graph = history.graph_with_births(follows(spark, data_dir), "followed_at")
     return history.clustering_growth(graph)
 
@@ -57,7 +61,11 @@ FROM delays GROUP BY month_start"""
 
 
 def triadic_closure_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how long paths of two edges stayed open before a third edge closed them."""
+    """Per month, how long paths of two edges stayed open before a third edge closed them.
+
+    A triangle belongs to the UTC month of its last edge, and its delay is the whole seconds since
+    its second. The median is exact, and the lower one of an even count.
+    """
     graph = history.graph_with_births(follows(spark, data_dir), "followed_at")
     return history.closure_delays(graph)
 
@@ -115,5 +123,9 @@ WHERE r.sent - p.sent <= 86400000000 GROUP BY p.sender"""
 
 
 def message_relay_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that pass around three accounts and return to the first within a day."""
+    """Messages that pass around three accounts and return to the first within a day.
+
+    One row per account that starts such a cycle: its ``cycles``, the different ``routes`` they took
+    and the duration of the fastest. Each message must be sent strictly after the one before.
+    """
     return relay_cycles(message_pairs(read_table(spark, data_dir, "messages")))

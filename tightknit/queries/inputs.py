@@ -26,7 +26,8 @@ def friend_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.from_mutual_pairs(follows(spark, data_dir))
 
 
-FOLLOW_PAIRS = "SELECT DISTINCT src, dst FROM follow_edges WHERE src IS NOT NULL AND dst IS NOT NULL"
+FOLLOW_PAIRS = """
+SELECT DISTINCT src, dst FROM follow_edges WHERE src IS NOT NULL AND dst IS NOT NULL"""
 SIMPLE_PAIRS = "SELECT DISTINCT src, dst FROM follow_edges WHERE src <> dst"
 FRIEND_PAIRS = f"{SIMPLE_PAIRS} INTERSECT SELECT dst, src FROM follow_edges"
 

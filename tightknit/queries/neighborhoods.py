@@ -14,7 +14,11 @@ FROM supports JOIN vertices p ON p.vertex = a JOIN vertices q ON q.vertex = b"""
 
 
 def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each edge's triangles and neighbourhood overlap, which tell embedded ties from bridges."""
+    """Each edge's triangles and neighbourhood overlap, which tell embedded ties from bridges.
+
+    ``support`` counts the neighbours that both ends share, and ``overlap`` is their share of all
+    the other neighbours of either end.
+    """
     return ties.edge_overlap(simple_graph(spark, data_dir)).select("a", "b", "support", "overlap")
 
 
@@ -29,7 +33,11 @@ SELECT a, b, support, count(*)::INTEGER AS chosen_by FROM chosen GROUP BY a, b,
 
 
 def overlap_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph thinned to the edges that lie in the most triangles at one of their ends."""
+    """The graph thinned to the edges that lie in the most triangles at one of their ends.
+
+    An account keeps about the square root of its degree, so hubs are thinned most and nobody is cut
+    off. ``chosen_by`` says whether one end or both kept the edge.
+    """
     return ties.overlap_backbone(simple_graph(spark, data_dir))
 
 
@@ -47,7 +55,11 @@ FROM shared ANTI JOIN follow_edges ON src = vertex AND dst = suggested QUALIFY p
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each account, the ten friends of friends whose link would close the most triangles."""
+    """For each account, the ten friends of friends whose link would close the most triangles.
+
+    Friends follow each other. Accounts already followed are left out, and ties go to the smaller
+    id.
+    """
     return suggestions.friend_suggestions(follows(spark, data_dir))
 
 
@@ -64,7 +76,11 @@ GROUP BY vertex, degree, tc"""
 
 
 def structural_holes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brokers: how far each account's contacts are unlinked among themselves."""
+    """Brokers: how far each account's contacts are unlinked among themselves.
+
+    ``effective_size`` is the degree less the contacts that are redundant. ``network_constraint`` is
+    high when an account's ties all lead back to the same few contacts.
+    """
     return neighborhoods.structural_holes(simple_graph(spark, data_dir))
 
 
@@ -81,7 +97,11 @@ FROM sets"""
 
 
 def neighborhood_conductance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's neighbourhood scored as a community, by the edge ends that lead outside."""
+    """Each account's neighbourhood scored as a community, by the edge ends that lead outside.
+
+    The set is the account and its neighbours, and ``volume`` adds up their degrees. Those with a
+    low ``conductance`` are good seeds for finding communities.
+    """
     return neighborhoods.neighborhood_conductance(simple_graph(spark, data_dir))
 
 
@@ -111,6 +131,10 @@ SELECT * FROM (
 
 
 def ego_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network around each watched account, which shows the triangles behind its coefficient."""
+    """The network around each watched account, which shows the triangles behind its coefficient.
+
+    One row per ``ego`` and edge: an edge that touches it for each neighbour, and one that does not
+    for each triangle.
+    """
     egos = read_table(spark, data_dir, "watchlist").withColumnRenamed("account_id", "ego")
     return neighborhoods.ego_networks(follows(spark, data_dir), egos)

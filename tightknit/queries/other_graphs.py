@@ -34,7 +34,11 @@ FROM vertices JOIN strengths USING (vertex)"""
 
 
 def weighted_message_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local clustering of the message graph, plain and weighted by the messages exchanged."""
+    """Local clustering of the message graph, plain and weighted by the messages exchanged.
+
+    ``strength`` counts an account's messages over all its contacts. Where ``weighted_lcc`` exceeds
+    ``lcc``, it writes most to the contacts who know each other.
+    """
     return weighted_clustering(Graph(message_edges(read_table(spark, data_dir, "messages"))))
 
 
@@ -46,15 +50,19 @@ SELECT vertex, degree, tc, lcc::FLOAT AS lcc FROM vertices"""
 
 
 def copurchase_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Local clustering of products, linked by having been ordered together."""
+    """Local clustering of products, linked by having been ordered together.
+
+    A triangle's three links may come from different orders. A product with a low coefficient is
+    bought with all sorts of things, and one with a high coefficient belongs to a set.
+    """
     return basket_clustering(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_partkey")
 
 
 GROUP_CLUSTERING_SQL = f"""
 WITH {SIMPLE_GRAPH}, members AS ({_MEMBERS}),
 inner_arcs AS (
-    SELECT p.group_id, x, y FROM arcs
-    JOIN members p ON p.account_id = x JOIN members q ON q.account_id = y AND q.group_id = p.group_id
+    SELECT p.group_id, x, y FROM arcs JOIN members p ON p.account_id = x
+    JOIN members q ON q.account_id = y AND q.group_id = p.group_id
 ),
 inner_degrees AS (SELECT group_id, x AS account_id, count(*) AS d FROM inner_arcs GROUP BY ALL),
 inner_triangles AS (
@@ -73,7 +81,11 @@ FROM sizes LEFT JOIN inner_triangles USING (group_id)"""
 
 
 def group_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Triangles and transitivity inside every group at once."""
+    """Triangles and transitivity inside every group at once.
+
+    Only links between members of the same group count. This tells real communities from groups
+    whose members are strangers.
+    """
     memberships = read_table(spark, data_dir, "memberships")
     return groups.group_clustering(read_table(spark, data_dir, "follow_edges"), memberships)
 
@@ -93,5 +105,9 @@ LEFT JOIN intersections USING (group_id) GROUP BY group_id, members"""
 
 
 def membership_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clustering of the two-sided membership graph, which has no triangles, by its four-cycles."""
+    """Clustering of the two-sided membership graph, which has no triangles, by its four-cycles.
+
+    A square is two members of a group who also share another group. ``coefficient`` is the share of
+    the ``paths`` that could form one and do.
+    """
     return groups.membership_squares(read_table(spark, data_dir, "memberships"))

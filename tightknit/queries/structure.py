@@ -39,7 +39,11 @@ FROM kinds"""
 
 
 def edge_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, repeats, self-loops and missing reverses, and whether reverses must be added."""
+    """Nulls, repeats, self-loops and missing reverses, and whether reverses must be added.
+
+    One row, in which ``null_rows``, ``repeat_rows``, ``self_loops``, ``mutual_pairs`` and
+    ``one_way_pairs`` add up to ``total_rows``.
+    """
     return audit_pairs(follows(spark, data_dir))
 
 
@@ -47,7 +51,10 @@ DISTINCT_EDGES_SQL = FOLLOW_PAIRS
 
 
 def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each directed follow once."""
+    """Each directed follow once.
+
+    Rows that lack an end are dropped, and self-follows stay.
+    """
     return edges.distinct_pairs(follows(spark, data_dir))
 
 
@@ -58,7 +65,10 @@ LEFT JOIN ({FOLLOW_PAIRS}) given ON given.src = every.src AND given.dst = every.
 
 
 def edge_symmetrize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each follow in both directions, marking the directions that had to be added."""
+    """Each follow in both directions, marking the directions that had to be added.
+
+    This is the undirected graph in the form that tools expect which take pairs as given.
+    """
     return edges.symmetrize(follows(spark, data_dir))
 
 
@@ -67,7 +77,10 @@ SELECT src AS vertex, list(dst ORDER BY dst) AS neighbors FROM ({FOLLOW_PAIRS})
 
 
 def neighbor_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account with the sorted list of all the accounts it follows."""
+    """Each account with the sorted list of all the accounts it follows.
+
+    Accounts that follow nobody have no row. No list is cut short.
+    """
     return adjacency.neighbor_lists(follows(spark, data_dir))
 
 
@@ -80,7 +93,8 @@ GROUP BY vertex, page"""
 
 def follower_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's sorted followers in pages of bounded size, which suits the largest hubs."""
-    return adjacency.neighbor_pages(follows(spark, data_dir).select("dst", "src").toDF("src", "dst"))
+    followed_by = follows(spark, data_dir).select("dst", "src").toDF("src", "dst")
+    return adjacency.neighbor_pages(followed_by)
 
 
 VERTEX_DEGREES_SQL = f"""
@@ -91,7 +105,10 @@ USING (vertex)"""
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many accounts each account follows and is followed by."""
+    """How many accounts each account follows and is followed by.
+
+    Repeated rows count once, and a self-follow adds 1 to both.
+    """
     return edges.directed_degrees(distinct_edges(spark, data_dir))
 
 
@@ -134,7 +151,10 @@ GROUP BY p.direction, p.degree, p.vertices"""
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many accounts have each in-degree and out-degree, and the share with at least that."""
+    """How many accounts have each in-degree and out-degree, and the share with at least that.
+
+    On logarithmic axes, ``tail_share`` shows how heavy the tail is.
+    """
     return degrees.degree_distribution(vertex_degrees(spark, data_dir))
 
 
@@ -151,7 +171,11 @@ FROM (SELECT degree, avg(other) AS around FROM ends GROUP BY x, degree) GROUP BY
 
 
 def degree_assortativity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether well-connected accounts link to each other, by degree and as one correlation."""
+    """Whether well-connected accounts link to each other, by degree and as one correlation.
+
+    ``assortativity``, the same on every row, correlates the degrees at the two ends of an edge. It
+    is negative where hubs mostly link to small accounts.
+    """
     return degrees.degree_assortativity(simple_graph(spark, data_dir))
 
 
@@ -184,7 +208,7 @@ DEGREE_MESSAGES_SQL = f"WITH {FOLLOWS_AS_GIVEN} SELECT v, u, vd, ud FROM ranked"
 
 
 def degree_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each follow from ``u`` to ``v`` with the following count of one and followers of the other."""
+    """Each follow with the following count ``ud`` of ``u`` and the followers ``vd`` of ``v``."""
     return DirectedGraph.from_pairs(follows(spark, data_dir)).degree_pairs
 
 
@@ -192,7 +216,11 @@ ORIENTED_EDGES_SQL = f"WITH {FOLLOWS_AS_GIVEN} SELECT v, u, vd, ud FROM higher"
 
 
 def oriented_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The follows whose source outranks their target, with the two degrees that decide it."""
+    """The follows whose source outranks their target, with the two degrees that decide it.
+
+    ``u`` follows ``ud`` accounts and ``v`` has ``vd`` followers; equal counts go by id. These are
+    the only pairs among which triangles are sought when follows are taken as given.
+    """
     return DirectedGraph.from_pairs(follows(spark, data_dir)).oriented
 
 
@@ -204,7 +232,11 @@ FROM ranked GROUP BY v, vd"""
 
 
 def fonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filtered ordered neighbour list: each account's degree and higher-ranked neighbours."""
+    """The filtered ordered neighbour list: each account's degree and higher-ranked neighbours.
+
+    Accounts rank by degree and then id, and ``higher`` is in that order. Each edge is in the list
+    of its lower end only, which keeps the lists of hubs short.
+    """
     return adjacency.fonl(follow_graph(spark, data_dir))
 
 
@@ -215,7 +247,11 @@ FROM higher p JOIN higher q ON q.v = p.v AND (p.ud, p.u) < (q.ud, q.u) GROUP BY
 
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each edge, the still higher-ranked neighbours of its lower end that could close it."""
+    """For each edge, the still higher-ranked neighbours of its lower end that could close it.
+
+    ``v`` is the lower end and ``u`` the higher. A candidate that is linked to ``u`` makes a
+    triangle.
+    """
     listed = triangles.candidates(follow_graph(spark, data_dir))
     return listed.select("u", "v", F.sort_array("candidates").alias("candidates"))
 

@@ -30,7 +30,11 @@ FROM sheet"""
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph's data sheet: size, largest degree, triangles, transitivity and mean clustering."""
+    """The graph's data sheet: size, largest degree, triangles, transitivity and mean clustering.
+
+    ``transitivity`` is the closed share of all ``wedges``, the paths of two edges, and is ruled by
+    the hubs. ``mean_lcc`` weighs every account alike.
+    """
     return summaries.graph_summary(follow_graph(spark, data_dir))
 
 
@@ -42,7 +46,10 @@ FROM vertices GROUP BY degree"""
 
 
 def clustering_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How local clustering falls as degree grows."""
+    """How local clustering falls as degree grows.
+
+    One row per degree that occurs. A steady fall is the mark of small tight circles joined by hubs.
+    """
     return summaries.clustering_by_degree(_vertices(spark, data_dir))
 
 
@@ -55,12 +62,18 @@ FROM range(20) buckets(bucket) LEFT JOIN placed ON slot <= bucket GROUP BY bucke
 
 
 def lcc_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of the local coefficient in twenty equal buckets."""
+    """The distribution of the local coefficient in twenty equal buckets.
+
+    Empty buckets have a row too, and a coefficient of 1 is in the last.
+    """
     return summaries.lcc_histogram(_vertices(spark, data_dir))
 
 
 def lcc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of degree, triangle count and local coefficient."""
+    """Approximate percentiles of degree, triangle count and local coefficient.
+
+    They come from mergeable sketches, so the accounts are never sorted.
+    """
     return summaries.clustering_quantiles(_vertices(spark, data_dir))
 
 
@@ -72,7 +85,11 @@ FROM vertices WHERE tc > 0 QUALIFY place <= 100"""
 
 
 def top_triangle_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 accounts in the most triangles, and their share of all triangles."""
+    """The 100 accounts in the most triangles, and their share of all triangles.
+
+    Ties go to the smaller id. A triangle counts for all three of its corners, so the shares can add
+    up to 3.
+    """
     return summaries.top_triangle_vertices(_vertices(spark, data_dir))
 
 
@@ -87,7 +104,10 @@ WHERE degree >= 10 AND territory IS NOT NULL QUALIFY place <= 10"""
 
 
 def top_clustered_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each territory's ten well-connected accounts with the most tightly knit neighbourhoods."""
+    """Each territory's ten well-connected accounts with the most tightly knit neighbourhoods.
+
+    Only accounts with ten or more neighbours compete, as a perfect coefficient is easy with fewer.
+    """
     accounts = read_table(spark, data_dir, "accounts")
     return summaries.top_clustered_by_territory(_vertices(spark, data_dir), accounts)
 
@@ -109,7 +129,11 @@ FROM grains GROUP BY grain, territory, signup_year"""
 
 
 def territory_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clustering across territories and sign-up years, with subtotals and a total."""
+    """Clustering across territories and sign-up years, with subtotals and a total.
+
+    ``grain`` is ``cohort``, ``territory`` or ``all``. Accounts whose territory or year is unknown
+    form groups of their own.
+    """
     accounts = read_table(spark, data_dir, "accounts")
     return summaries.territory_clustering(_vertices(spark, data_dir), accounts)
 
@@ -126,7 +150,11 @@ HUB_REMOVAL_CLUSTERING_SQL = " UNION ALL ".join(map(_without_hubs, (0, 1, 10, 10
 
 
 def hub_removal_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph's clustering without its 0, 1, 10 and 100 largest hubs."""
+    """The graph's clustering without its 0, 1, 10 and 100 largest hubs.
+
+    One row per scenario. Accounts left without any edge go too, and all coefficients are taken
+    anew.
+    """
     return clustering_without_hubs(follow_graph(spark, data_dir))
 
 

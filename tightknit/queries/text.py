@@ -45,7 +45,10 @@ EDGE_PARSE_SQL = f"SELECT file_name, line_no, src, dst FROM ({CONTACT_PAIRS})"
 
 
 def edge_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contact line as a typed pair, traceable to its file and line."""
+    """Each contact line as a typed pair, traceable to its file and line.
+
+    Comments are skipped, repeats and self-loops stay, and a malformed line fails the job.
+    """
     return parse_edges(read_table(spark, data_dir, "edge_lines"))
 
 
@@ -55,7 +58,10 @@ FROM ({judged_lines("crawl_lines")}) GROUP BY file_name, verdict"""
 
 
 def edge_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crawler file, its good lines, its comments and each kind of line that would fail."""
+    """Per crawler file, its good lines, its comments and each kind of line that would fail.
+
+    Run it before a long job. ``first_line_no`` points at an example of each ``verdict``.
+    """
     return audit_lines(read_table(spark, data_dir, "crawl_lines"))
 
 
@@ -64,7 +70,10 @@ WITH {undirected_tables(CONTACT_PAIRS)} SELECT vertex, lcc::FLOAT AS lcc FROM ve
 
 
 def text_local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vertex's local coefficient in the undirected contact graph."""
+    """Each vertex's local coefficient in the undirected contact graph.
+
+    All files form one graph, and a malformed line fails the job.
+    """
     lines = read_table(spark, data_dir, "edge_lines")
     return local_clustering_of_lines(lines, add_reverse=True).select("vertex", "lcc")
 
@@ -78,7 +87,10 @@ UNION ALL
 
 
 def text_global_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contact graph's triangles and global coefficient, as given and with reverses added."""
+    """The contact graph's triangles and global coefficient, as given and with reverses added.
+
+    The two rows agree if the files list every contact in both directions.
+    """
     pairs = parse_edges(read_table(spark, data_dir, "edge_lines"))
     return in_both_modes(pairs, global_clustering).drop("gcc_choose2")
 
