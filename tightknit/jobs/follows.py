@@ -4,6 +4,8 @@ Each pair remembers the event that decided it, even an unfollow, and only a late
 that. Merging is thus indifferent to order and repeats, whether it runs as a batch or in a stream.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,16 +134,18 @@ class FollowClustering:
         self.edges.catch_up(self.follows.pairs, self._apply_to_edges)
         self.table.catch_up(self.edges, self._apply_to_vertices)
 
-    def changes(self, version: int) -> DataFrame:
-        """The vertices that a version changed, with ``old_`` and ``new_`` values or nulls."""
-        measures = ("degree", "tc", "lcc")
-        exists = ~F.col("deleted")
-        new = self.table.changes(version).select(
-            "vertex", *(F.when(exists, F.col(name)).alias(f"new_{name}") for name in measures)
+    def changes(self, since: int) -> DataFrame:
+        """The vertices that changed after a version, with ``old_`` and ``new_`` values or nulls."""
+        last = self.table.version
+        touched = reduce(DataFrame.union, map(self.table.changes, range(since + 1, last + 1)))
+        old, new = (
+            self.table.lookup(touched, version).toDF(
+                "vertex", f"{age}_degree", f"{age}_tc", f"{age}_lcc"
+            )
+            for age, version in (("old", since), ("new", last))
         )
-        old = self.table.read(version - 1).join(new, "vertex", "semi")
-        renamed = old.withColumnsRenamed({name: f"old_{name}" for name in measures})
-        return renamed.join(new, "vertex", "right")
+        same = [F.equal_null(f"old_{name}", f"new_{name}") for name in ("degree", "tc")]
+        return old.join(new, "vertex", "full").where(~(same[0] & same[1]))
 
     def _apply_to_edges(self, version: int) -> None:
         flips = self.follows.flips(version)
@@ -180,11 +184,15 @@ class FollowClustering:
 
 
 def refresh_clustering(follows: FollowTable, events: DataFrame) -> DataFrame:
-    """Merge a batch of events, bring the clustering table up to date and return what changed."""
+    """Merge a batch of events, bring the clustering table up to date and return what changed.
+
+    That includes the effects of any events merged since the table was last refreshed.
+    """
     clustering = FollowClustering(follows)
+    since = max(clustering.table.version, 1)
     follows.merge(events)
     clustering.refresh()
-    return clustering.changes(clustering.table.version)
+    return clustering.changes(since)
 
 
 def _precedence(prefix: str = "") -> Column:

@@ -60,8 +60,8 @@ class NewTriangles(MessageJob):
         )
 
     def _merge_edges(self, pairs: DataFrame) -> None:
-        first_logged = F.min("logged_at").alias("first_logged")
-        self.edges.keep_least(undirected_edges(pairs, first_logged, self_loops=False), "first_logged")
+        seen = undirected_edges(pairs, F.min("logged_at").alias("first_logged"), self_loops=False)
+        self.edges.keep_least(seen, "first_logged")
 
     def _derive(self, version: int) -> None:
         touched = triangles_through(self.edges.read_with_changes(version), "first_logged")
