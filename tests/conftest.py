@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from tests.support import settings
+from tests.support import LARGE_GRAPH_PLANS, settings
 from tests.tables import odd_tables, write_tables
-from tightknit.plans.skew import HOT_KEY_ROWS
 from tightknit.session import get_session
 
 
@@ -15,7 +14,8 @@ def spark():
     session = get_session(
         "tightknit tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.driver.memory": "4g",
@@ -29,8 +29,7 @@ def spark():
 
 @pytest.fixture
 def large_graph_plans(spark):
-    """Plan as for a huge graph: nothing is broadcast, and all but the smallest keys are hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "6"}):
+    with settings(spark, LARGE_GRAPH_PLANS):
         yield
 
 

@@ -9,10 +9,14 @@ import pyarrow as pa
 import pytest
 
 from tightknit.operators.graph import Graph
+from tightknit.plans.skew import HOT_KEY_ROWS
 from tightknit.sources.tables import SCHEMAS
 
 MIN_ID, MAX_ID = -(2**63), 2**63 - 1
 
+# Plans as for a huge graph: nothing is broadcast, and all but the smallest keys are hot.
+LARGE_GRAPH_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "6"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
@@ -24,9 +28,8 @@ _ARROW_TYPES = {
 def arrow_table(rows, schema):
     fields = [field.split() for field in schema.split(",")]
     columns = list(zip(*rows)) or [[] for _ in fields]
-    return pa.table(
-        {name: pa.array(values, _ARROW_TYPES[kind]) for (name, kind), values in zip(fields, columns)}
-    )
+    arrays = [pa.array(values, _ARROW_TYPES[kind]) for (_, kind), values in zip(fields, columns)]
+    return pa.table(arrays, names=[name for name, _ in fields])
 
 
 def frame(spark, rows, schema):
@@ -46,8 +49,8 @@ def simple_graph(spark, pairs):
 
 
 def rows_of(result):
-    """A frame's rows as sorted tuples."""
-    return _ordered(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    """The rows of a frame or an Arrow table, as sorted tuples."""
+    return _ordered(zip(*(column.to_pylist() for column in _collected(result).columns)))
 
 
 def by_key(result):
@@ -77,8 +80,9 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(result, data_dir, sql):
     columns, expected = run_sql(data_dir, sql)
-    assert result.columns == columns
-    assert_rows(result, expected)
+    table = _collected(result)
+    assert table.column_names == columns
+    assert_rows(table, expected)
 
 
 def plan_of(result, capsys):
@@ -119,6 +123,10 @@ def tangled_pairs(seed, vertices=40, pairs=160):
     return rows + draw.sample(rows, 20)
 
 
+def _collected(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _ordered(rows):
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 

@@ -64,7 +64,7 @@ def test_an_existing_output_is_refused_and_left_alone(edge_list, tmp_path):
     assert list(tmp_path.iterdir()) == [edge_list]
 
 
-def test_a_malformed_line_fails_the_report_but_not_the_quarantine_report(spark, edge_list, tmp_path):
+def test_a_malformed_line_fails_the_report_unless_it_is_quarantined(spark, edge_list, tmp_path):
     # The last line is corrupted on purpose.
     edge_list.write_text(EDGE_LIST + "5,6\n")
     output = tmp_path / "report"

@@ -102,8 +102,9 @@ def test_symmetric_pairs_need_no_reverses(spark):
 def test_scoped_graphs_do_not_mix(spark):
     graphs = {seed: tangled_pairs(seed) for seed in (1, 2)}
     rows = [(seed, *pair) for seed, pairs in graphs.items() for pair in pairs]
-    edges = undirected_edges(frame(spark, rows, "net bigint, src bigint, dst bigint"), scope=["net"])
-    expected = [(net, *row) for net, pairs in graphs.items() for row in brute_force.clustering(pairs)]
+    scoped = frame(spark, rows, "net bigint, src bigint, dst bigint")
+    edges = undirected_edges(scoped, scope=["net"])
+    expected = [(net, *row) for net in graphs for row in brute_force.clustering(graphs[net])]
     assert_rows(local_clustering(Graph(edges, scope=["net"])), expected)
 
 

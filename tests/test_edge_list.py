@@ -28,7 +28,8 @@ def test_every_spelling_of_an_edge_is_parsed(spark):
 
 def test_each_line_gets_the_first_verdict_that_fits(spark):
     expected = MALFORMED_LINES | dict.fromkeys(GOOD_LINES, "edge") | {"#": "comment", None: "blank"}
-    assert by_key(validate_lines(lines_frame(spark, expected)).select("line", "verdict")) == expected
+    validated = validate_lines(lines_frame(spark, expected))
+    assert by_key(validated.select("line", "verdict")) == expected
 
 
 @pytest.mark.parametrize("line, verdict", MALFORMED_LINES.items())

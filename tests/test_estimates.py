@@ -7,8 +7,15 @@ from statistics import fmean
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, by_key, pairs_frame, rows_of, settings, simple_graph
-from tests.support import tangled_pairs
+from tests.support import (
+    assert_rows,
+    by_key,
+    pairs_frame,
+    rows_of,
+    settings,
+    simple_graph,
+    tangled_pairs,
+)
 from tightknit import Graph, local_clustering
 from tightknit.operators import sampling
 from tightknit.operators.reach import estimate_reachable_pairs
@@ -132,8 +139,9 @@ def test_rewiring_keeps_every_degree_and_the_graph_simple(spark):
 
 
 def test_cliques_are_far_more_clustered_than_chance(spark):
-    pairs = [pair for start in range(0, 400, 5) for pair in combinations(range(start, start + 5), 2)]
-    metrics = {row.metric: row for row in clustering_significance(simple_graph(spark, pairs)).collect()}
+    pairs = [pair for low in range(0, 400, 5) for pair in combinations(range(low, low + 5), 2)]
+    result = clustering_significance(simple_graph(spark, pairs))
+    metrics = {row.metric: row for row in result.collect()}
     observed = {metric: row.observed for metric, row in metrics.items()}
     assert observed == {"triangles": 800, "transitivity": 1, "mean_lcc": 1}
     assert all(row.ratio > 20 and row.z_score > 10 for row in metrics.values())

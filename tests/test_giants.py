@@ -22,7 +22,8 @@ def best_suggestions(pairs, k):
     friends = brute_force.adjacency(pair for pair in follows if pair[::-1] in follows)
     for vertex, near in friends.items():
         common = Counter(other for friend in near for other in friends[friend] - {vertex})
-        ranked = sorted((-n, other) for other, n in common.items() if (vertex, other) not in follows)
+        unfollowed = (other for other in common if (vertex, other) not in follows)
+        ranked = sorted((-common[other], other) for other in unfollowed)
         yield from ((vertex, place, other, -n) for place, (n, other) in enumerate(ranked[:k], 1))
 
 

@@ -6,8 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, frame, pairs_frame, rows_of
-from tests.support import tangled_pairs
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    pairs_frame,
+    rows_of,
+    tangled_pairs,
+)
 from tests.tables import MALFORMED_LINES, START, odd_tables
 from tightknit import Graph
 from tightknit.jobs.crawl import CrawledEdges
@@ -77,8 +83,8 @@ def test_renumbered_edges_map_back_to_the_graph(spark, tmp_path):
 
 @pytest.mark.usefixtures("either_plan")
 def test_triangle_changes_are_the_difference_of_two_full_listings(spark):
-    draw = random.Random(4)
-    fates = {e: draw.choice(("kept", "kept", "new", "gone")) for e in brute_force.edges(tangled_pairs(4))}
+    draw, every = random.Random(4), brute_force.edges(tangled_pairs(4))
+    fates = {edge: draw.choice(("kept", "kept", "new", "gone")) for edge in every}
     rows = [(*edge, fate != "kept", fate == "gone") for edge, fate in fates.items()]
     edges = frame(spark, rows, "a bigint, b bigint, changed boolean, deleted boolean")
     before = brute_force.triangles([edge for edge, fate in fates.items() if fate != "new"])

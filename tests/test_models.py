@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.support import assert_rows, frame, pairs_frame, rows_of, simple_graph, tangled_pairs
 from tightknit import Graph, local_clustering
 from tightknit.models.classifier import is_held_out
@@ -14,7 +15,6 @@ from tightknit.models.outliers import egonet_outliers
 from tightknit.models.roles import vertex_roles
 from tightknit.models.spam import fit_spam_model
 from tightknit.sources.tables import read_table
-from tests import brute_force
 
 
 def area_under_curve(scores, label):
@@ -47,7 +47,8 @@ def test_spam_is_recognised_without_the_held_out_labels(spark, medium_data, foll
 
 
 def test_one_class_gives_equal_scores(spark):
-    accounts = frame(spark, [(1, False), (2, None), (4, True)], "account_id bigint, is_spam boolean")
+    labels = [(1, False), (2, None), (4, True)]
+    accounts = frame(spark, labels, "account_id bigint, is_spam boolean")
     fitted = fit_spam_model(pairs_frame(spark, tangled_pairs(1)), accounts)
     assert fitted.model is None and fitted.auc is None
     assert rows_of(fitted.scores.select("score")) == [(0.5,)] * 3

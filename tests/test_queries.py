@@ -1,10 +1,15 @@
-"""Every ready-made query against the SQL that states its result."""
+"""Every ready-made query against the SQL that states its result.
+
+On tables this small a query mostly waits for Spark to schedule it. The queries are therefore
+submitted together, and each test picks up its own result.
+"""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import LARGE_GRAPH_PLANS, assert_matches_sql, rows_of
 from tightknit.queries import catalog
 
 QUERIES = catalog()
@@ -13,40 +18,43 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
-# The queries that return rows even when there is no input.
-REPORTS = (
-    "edge_table_audit",
-    "gcc",
-    "graph_summary",
-    "hub_removal_clustering",
-    "lcc_histogram",
-    "overall_triangle_count",
-    "text_global_clustering",
-    "triad_census",
-)
+SETTINGS = {
+    "small_data": {},
+    "odd_data": LARGE_GRAPH_PLANS | {"spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_data": {},
+}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_matches_sql(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), small_data, SQL[name])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The pending result of each selected test, by its data folder and query name."""
 
+    def run(name, folder, values):
+        session = spark.newSession()
+        for key, value in values.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folder).toArrow()
 
-@pytest.mark.usefixtures("large_graph_plans")
-@pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_odd_rows_with_salted_joins_outside_utc(spark, odd_data, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(QUERIES[name](spark, odd_data), odd_data, SQL[name])
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (data, name): pool.submit(run, name, request.getfixturevalue(data), SETTINGS[data])
+        for data, name in ((case["data"], case["name"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_reports_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), empty_data, SQL[name])
+@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("data", SETTINGS)
+def test_matches_sql(results, request, data, name):
+    assert_matches_sql(results[data, name].result(), request.getfixturevalue(data), SQL[name])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
-def test_queries_without_sql_on_empty_tables(spark, empty_data, name):
+@pytest.mark.parametrize("data", ["empty_data"])
+def test_queries_without_sql_on_empty_tables(results, data, name):
     expected = {
         "small_world_estimate": [(hops, 0, 0.0) for hops in range(1, 7)],
         "triangle_count_estimate": [(0, 0, 0.0, 0.0)],
     }
-    assert rows_of(QUERIES[name](spark, empty_data)) == expected.get(name, [])
+    assert rows_of(results[data, name].result()) == expected.get(name, [])

@@ -37,7 +37,7 @@ def follows(spark, state):
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Stream a table as two overlapping files; the second batch fails once before its last commit."""
+    """Stream a table as two overlapping files, of which the second fails once in mid-batch."""
 
     def fail(*_args, **_options):
         raise OSError("made-up outage")
@@ -62,7 +62,8 @@ def deliver(spark, tmp_path, monkeypatch):
 
 def earliest(sightings):
     """The least time of each undirected edge among ``src, dst, time``."""
-    return {tuple(sorted(ends)): time for *ends, time in sorted(sightings, key=lambda s: s[2])[::-1]}
+    latest_first = sorted(sightings, key=lambda sighting: sighting[2], reverse=True)
+    return {tuple(sorted(ends)): time for *ends, time in latest_first}
 
 
 def test_edge_ingest(spark, state, deliver):
@@ -92,7 +93,7 @@ def test_local_clustering(follows, deliver):
 
 def test_new_triangles(spark, state, deliver):
     job = NewTriangles(spark, state)
-    times = earliest((s, r, logged) for _, s, r, _, logged in TABLES["messages"] if None not in (s, r))
+    times = earliest((s, r, at) for _, s, r, _, at in TABLES["messages"] if None not in (s, r))
     expected = [
         (*triangle, max(times[side] for side in combinations(triangle, 2)))
         for triangle in brute_force.triangles(times)
