@@ -1,7 +1,10 @@
 """The command line, from input files to output files."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
 
 from tests import brute_force
 from tests.support import assert_rows, rows_of
@@ -9,6 +12,7 @@ from tests.tables import odd_tables
 from tightknit.cli import main
 from tightknit.jobs.crawl import CrawledEdges
 from tightknit.jobs.report import REPORT_FILE
+from tightknit.queries import catalog
 from tightknit.queries.text import lcc_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -107,3 +111,24 @@ def test_a_query_is_run_by_name(spark, odd_data, tmp_path):
     run("query", "overall_triangle_count", odd_data, tmp_path / "count")
     pairs = [(src, dst) for src, dst, _ in odd_tables()["follow_edges"]]
     assert spark.read.parquet(f"{tmp_path}/count").first()[0] == len(brute_force.triangles(pairs))
+
+
+def test_every_analysis_is_described_and_in_the_readme(capsys):
+    run("describe")
+    names = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert names == sorted(catalog())
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+    run("describe", "gcc")
+    assert "triangles / (n * (n - 1))" in capsys.readouterr().out
+
+
+def test_a_trained_model_is_kept_with_its_scores_and_accuracy(spark, small_data, tmp_path, capsys):
+    output = tmp_path / "unfollow"
+    run("train", small_data, output, "--model", "unfollow")
+    metrics = spark.read.parquet(f"{output}/metrics").first()
+    assert capsys.readouterr().out == f"held-out area under the ROC curve: {metrics.held_out_auc}\n"
+    assert metrics.held_out_auc > 0.5
+    assert not spark.read.parquet(f"{output}/scores").isEmpty()
+    assert "log_support" in PipelineModel.load(f"{output}/model").stages[0].getInputCols()

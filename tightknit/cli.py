@@ -12,6 +12,7 @@ from tightknit.jobs.exports import export_message_edge_list, export_renumbered_g
 from tightknit.jobs.follows import FollowClustering, FollowDegrees, FollowTable, refresh_clustering
 from tightknit.jobs.report import write_clustering_report, write_quarantine_report
 from tightknit.jobs.resumable import STAGES, StoppedEarly, resumable_clustering
+from tightknit.jobs.training import MODELS, train_model
 from tightknit.operators.graph import Graph
 from tightknit.queries import catalog
 from tightknit.session import get_session
@@ -80,6 +81,8 @@ def _parser() -> ArgumentParser:
     add("refresh", _refresh, "snapshot", "events", "state", "output")
     add("export-messages", _export_messages, "messages", "output").add_argument("--compression")
     add("renumber", _renumber, "edges", "output")
+    train = add("train", _train, "data_dir", "output")
+    train.add_argument("--model", choices=MODELS, required=True)
 
     add("stream-crawl", _stream_crawl, "inbox", "state").add_argument("--every", **interval)
     follows = add("stream-follows", _stream_follows, "snapshot", "inbox", "state")
@@ -150,6 +153,12 @@ def _renumber(spark: SparkSession, args: Namespace) -> None:
     export_renumbered_graph(graph, args.output)
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a classifier, write it with its scores, and print its held-out accuracy."""
+    fitted = train_model(spark, args.model, args.data_dir, args.output)
+    print(f"held-out area under the ROC curve: {fitted.auc}")
+
+
 def _stream_crawl(spark: SparkSession, args: Namespace) -> None:
     """Keep an undirected edge table current from arriving crawler lines."""
     lines = stream_rows(spark, args.inbox, "crawl_lines")
