@@ -55,7 +55,8 @@ class FollowTable:
             & F.col("event_time").isNotNull()
             & F.coalesce(F.col("kind").isin("follow", "unfollow"), F.lit(False))
         )
-        digest = F.sha2(F.to_json(F.struct("event_id", "src", "dst", "kind", "event_time")), 256)
+        content = F.struct("event_id", "src", "dst", "kind", F.unix_micros("event_time"))
+        digest = F.sha2(F.to_json(content), 256)
         latest = (
             events.where(is_usable)
             .withColumn("live", F.col("kind") == "follow")

@@ -45,12 +45,13 @@ def write_clustering_report(
     totals = global_clustering(graph, counts).select(
         "triangles", "n", "gcc", report_line().alias("report_line")
     )
-    closing_line = totals.first().report_line
+    figures = totals.first()
 
     vertices.select(coefficient_line()).write.text(output)
-    write_text_file(spark, f"{output}/{REPORT_FILE}", closing_line)
-    print(closing_line)
-    return with_totals(vertices, totals)
+    write_text_file(spark, f"{output}/{REPORT_FILE}", figures.report_line)
+    print(figures.report_line)
+    constants = {name: F.lit(figures[name]).cast(kind) for name, kind in totals.dtypes}
+    return vertices.withColumns(constants)
 
 
 def write_quarantine_report(lines: DataFrame, output: str) -> DataFrame:

@@ -6,6 +6,8 @@ number of passes is logarithmic however long its paths are. The last passes woul
 jobs, so one task finishes the remnant once its counted size is small.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from tightknit.operators.graph import Graph
 from tightknit.plans.lookups import KeyProfile, with_group_totals
 from tightknit.plans.scratch import Checkpoint, materialize
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> DataFrame:
     """``vertex, component`` for each end of the stored edges ``a, b``, named by its smallest id.
@@ -27,7 +31,8 @@ def connected_components(edges: DataFrame, remnant_edges: int = 100_000) -> Data
     """
     passes = [_choose_leaders(edges.select("a", "b"), seed=0)]
     remaining = Checkpoint(_contract(edges, passes[-1]))
-    while remaining.rows.count() > remnant_edges:
+    while (left := remaining.rows.count()) > remnant_edges:
+        log.info("%d edges left after %d passes", left, len(passes))
         passes.append(_choose_leaders(remaining.rows, seed=len(passes)))
         remaining = remaining.replace(_contract(remaining.rows, passes[-1]))
 

@@ -16,7 +16,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import fan_out
 from tightknit.operators.edges import (
     arcs,
     directed_degrees,

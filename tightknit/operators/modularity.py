@@ -6,6 +6,7 @@ the other half stays put (Hamann et al., 2018). Then each community becomes one
 level's graph.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from tightknit.operators.triangles import CORNERS, triangles
 from tightknit.plans.lookups import KeyProfile, balanced_join, with_group_totals
 from tightknit.plans.scratch import Checkpoint, materialize
 
+log = logging.getLogger(__name__)
+
 # Moves that still pay after this many sweeps are left to the next level.
 _SWEEPS_PER_LEVEL = 5
 _TIE_BREAK = 1e-6
@@ -47,6 +50,7 @@ def modularity_communities(graph: Graph, min_gain: float = 0.01, seed: int = 0)
         if modularities and level.modularity < modularities[-1] + min_gain:
             break
         modularities.append(level.modularity)
+        log.info("%d communities with modularity %.4f", level.nodes.count, level.modularity)
         membership = _add_level(membership, assignment, f"level{len(modularities)}")
     return _describe(graph, membership, modularities)
 

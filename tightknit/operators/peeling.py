@@ -15,6 +15,7 @@ The state has one row per item: its ``level``, its level ``before`` the last pas
 ``backing`` it at that earlier level.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from itertools import count
 
@@ -27,6 +28,8 @@ from tightknit.functions.columns import fan_out, is_among
 from tightknit.plans.lookups import KeyProfile, fits_broadcast
 from tightknit.plans.scratch import Checkpoint, materialize
 
+log = logging.getLogger(__name__)
+
 CASCADE_CELLS = 4_000_000
 
 _UNBOUNDED = 2**62
@@ -51,7 +54,9 @@ def peel(
     state = Checkpoint(peeling.start())
     for passes in count():
         current = state.rows
-        if current.where(_has_dropped()).isEmpty():
+        unsettled = current.where(_has_dropped()).count()
+        log.info("%d items unsettled after %d passes", unsettled, passes)
+        if not unsettled:
             return current.where(F.col("level") > 0).drop("before")
         if passes >= _PASSES_BEFORE_CASCADES:
             current = peeling.follow_cascades(current, cascade_cells)

@@ -36,10 +36,12 @@ def estimate_triangle_count(
     The rate rises until that bound is within ``tolerance``, or until the sample holds
     ``max_share`` of the edges. A graph of up to ``min_edges`` is counted exactly.
     """
-    budget = max(int(graph.edge_count * max_share), min_edges)
+    # The degrees add up to two per edge, but to one per self-loop.
+    edges = graph.vertices.rows - graph.edge_count
+    budget = max(int(edges * max_share), min_edges)
     wanted = (2 / tolerance) ** 2
     # The first rate is enough for one triangle per two edges.
-    rate = (2 * wanted / graph.edge_count) ** (1 / 3) if graph.edge_count > min_edges else 1.0
+    rate = (2 * wanted / edges) ** (1 / 3) if edges > min_edges else 1.0
     while True:
         sample, granted = _sample_edges(graph, rate, budget, seed)
         stands_for = 1 / (F.col("vu") * F.col("vw") * F.col("uw"))

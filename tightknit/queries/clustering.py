@@ -110,8 +110,9 @@ WITH {FOLLOW_GRAPH} SELECT triangles, n, {GCC} AS gcc, 2 * gcc AS gcc_choose2 FR
 def gcc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global coefficient: triangles per ordered and per unordered pair of accounts.
 
-    One row: the ``triangles``, the ``n`` accounts with any follow, ``gcc = triangles / (n * (n -
-    1))`` and twice that as ``gcc_choose2``. For the textbook transitivity, see ``graph_summary``.
+    One row: the ``triangles``, the ``n`` accounts with any follow,
+    ``gcc = triangles / (n * (n - 1))`` and twice that as ``gcc_choose2``. For the textbook
+    transitivity, see ``graph_summary``.
     """
     return global_clustering(follow_graph(spark, data_dir))
 

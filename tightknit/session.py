@@ -1,18 +1,21 @@
 """A Spark session with settings that suit graph jobs. Operators work on any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+_AT_START = {
+    "spark.ui.enabled": "false",
     # Iterative jobs build the same expressions and run the same generated code many times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.enabled": "false",
+}
+_UNLESS_CONFIGURED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # An edge is a few bytes but much work, so even small partitions are worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -21,4 +24,25 @@ def get_session(
 ) -> SparkSession:
     """The active session or a new one; master, memory and folders come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=_AT_START | dict(settings or {})).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _UNLESS_CONFIGURED.items():
+        if not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for the duration of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

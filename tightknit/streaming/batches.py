@@ -1,6 +1,6 @@
 """Running a stream as a series of table updates.
 
-The graph's state is as large as the graph and no row is ever too late, so it lives in keyed tables
+A graph's state is as large as the graph and no row is ever too late, so it lives in keyed tables
 and not in a watermarked state store. Spark replays the last batch after a stop; every update is
 written so that applying a batch again changes nothing.
 """

@@ -1,7 +1,7 @@
 """Each day's degrees in the message graph, to see hubs such as mass mailers as they form.
 
-Unlike the graph itself, a day ends. Its contacts therefore live in Spark's state store, and a
-watermark frees them. On a cluster, use the RocksDB state store so that they are kept off the heap.
+Unlike the graph itself, a day ends. Its contacts therefore live in Spark's state store, off the
+heap in RocksDB, and a watermark frees them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +11,34 @@ from pyspark.sql.streaming import StreamingQuery
 from tightknit.functions.calendar import utc_date
 from tightknit.functions.columns import edge_key
 from tightknit.operators.edges import complete_pairs, message_pairs
+from tightknit.session import temporary_settings
 from tightknit.sources.keyed_table import KeyedTable
 from tightknit.streaming.batches import start_updates
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class DailyContacts:
     """Keeps ``day, vertex, degree``: the accounts one wrote to or heard from in a UTC day.
 
     Days go by ``logged_at``, the order in which the log is written. A day is closed once the stream
     has read a row logged ``disorder`` after its end, so files must not arrive later than that.
+    The first run fixes the number of state ``partitions``, by default at one per core.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 day"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        disorder: str = "1 day",
+        partitions: int | None = None,
+    ):
         self.folder, self.disorder = folder, disorder
+        partitions = partitions or spark.sparkContext.defaultParallelism
+        self._state_settings = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.shuffle.partitions": str(partitions),
+        }
         self.table = KeyedTable(
             spark, f"{folder}/degrees", "day date, vertex bigint, degree bigint", ("day", "vertex")
         )
@@ -40,4 +55,5 @@ class DailyContacts:
             .agg(F.count("*").alias("degree"))
             .select(utc_date("window.start").alias("day"), "vertex", "degree")
         )
-        return start_updates(degrees, self.table.commit, f"{self.folder}/progress", every)
+        with temporary_settings(messages.sparkSession, self._state_settings):
+            return start_updates(degrees, self.table.commit, f"{self.folder}/progress", every)
