@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from tests.support import LARGE_GRAPH_PLANS, settings
+from tests.support import LARGE_GRAPH_PLANS
 from tests.tables import odd_tables, write_tables
-from tightknit.session import get_session
+from tightknit.session import get_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +29,7 @@ def spark():
 
 @pytest.fixture
 def large_graph_plans(spark):
-    with settings(spark, LARGE_GRAPH_PLANS):
+    with temporary_settings(spark, LARGE_GRAPH_PLANS):
         yield
 
 

@@ -1,7 +1,6 @@
 """Helpers for building small frames and comparing results."""
 
 import random
-from contextlib import contextmanager
 from itertools import combinations
 
 import duckdb
@@ -91,21 +90,6 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in reversed(before.items()):
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def odd_ids(count):
     """Ids that trip narrow integers, doubles and sentinels, followed by ordinary ones."""
     return [0, -1, MIN_ID, MAX_ID, 3_000_000_000, 2**53, 2**53 + 1, *range(1, count)][:count]

@@ -1,19 +1,26 @@
 """Cores, trusses, cliques and dense sets against brute force."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations, pairwise
 
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, by_key, rows_of, simple_graph, tangled_pairs
+from tests.support import assert_rows, by_key, frame, rows_of, simple_graph, tangled_pairs
+from tests.tables import START
 from tightknit.operators.cliques import maximal_cliques
 from tightknit.operators.cohesion import (
     core_numbers,
     k_truss,
     triangle_dense_subgraph,
+    truss_groups,
     truss_numbers,
 )
+from tightknit.operators.peeling import peel
+from tightknit.plans.lookups import BROADCAST_BYTES
+from tightknit.session import temporary_settings
+from tightknit.sources.tables import SCHEMAS, read_table
 
 PAIRS = tangled_pairs(3, vertices=50, pairs=130) + list(pairwise([1, *range(100, 106)]))
 
@@ -24,6 +31,31 @@ def test_core_numbers(spark):
     assert by_key(result) == brute_force.core_numbers(PAIRS)
 
 
+def test_core_numbers_of_a_follow_graph(spark, small_data):
+    pairs = rows_of(read_table(spark, small_data, "follow_edges").select("src", "dst"))
+    result = core_numbers(simple_graph(spark, pairs)).select("vertex", "core")
+    assert by_key(result) == brute_force.core_numbers(pairs)
+
+
+def test_passes_alone_settle_levels_too_large_for_a_task(spark):
+    levels = peel(simple_graph(spark, PAIRS).edges, cascade_cells=0)
+    assert by_key(levels.select("item", "level")) == brute_force.core_numbers(PAIRS)
+
+
+def test_a_long_tail_unravels_without_a_pass_per_vertex(spark):
+    pairs = [(0, 2), *pairwise(range(5000))]
+    result = core_numbers(simple_graph(spark, pairs)).select("vertex", "core")
+    assert by_key(result) == {vertex: 2 if vertex < 3 else 1 for vertex in range(5000)}
+
+
+def test_late_passes_work_on_the_surroundings_of_the_last_drops(spark):
+    # The limit admits a few dozen rows, but not one for every vertex.
+    pairs = PAIRS + [(vertex, vertex + 1) for vertex in range(1000, 1200, 2)]
+    with temporary_settings(spark, {BROADCAST_BYTES: "5000"}):
+        result = core_numbers(simple_graph(spark, pairs)).select("vertex", "core")
+        assert by_key(result) == brute_force.core_numbers(pairs)
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_truss_numbers(spark):
     expected = [(*edge, k) for edge, k in brute_force.truss_numbers(PAIRS).items()]
@@ -36,6 +68,17 @@ def test_k_truss(spark, k):
     assert_rows(k_truss(simple_graph(spark, PAIRS).edges, k), expected)
 
 
+def test_rings_joined_by_a_weak_tie_are_reported_apart(spark):
+    pairs = [*combinations(range(5), 2), (4, 10), *combinations(range(10, 16), 2)][:-1]
+    later = START + timedelta(days=1)
+    known = [(0, START, None, True), (1, later, None, False), (2, None, None, None)]
+    accounts = frame(spark, known, SCHEMAS["accounts"])
+    assert_rows(
+        truss_groups(simple_graph(spark, pairs).edges, accounts),
+        [(0, 5, 10, 1.0, 2, 1, START, later), (10, 6, 14, 14 / 15, 0, 0, None, None)],
+    )
+
+
 @pytest.mark.parametrize("min_size", [3, 4])
 def test_maximal_cliques(spark, min_size):
     pairs = tangled_pairs(5, vertices=25, pairs=200)

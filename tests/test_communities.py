@@ -21,10 +21,11 @@ def ring_of_cliques(cliques, size):
 
 
 @pytest.mark.usefixtures("either_plan")
-def test_components_of_a_long_path_a_star_and_loose_ends(spark):
+@pytest.mark.parametrize("remnant_edges", [0, 200])
+def test_components_of_a_long_path_a_star_and_loose_ends(spark, remnant_edges):
     pairs = [*pairwise(range(400, 0, -1)), *((-1, leaf) for leaf in range(500, 600))]
     pairs += [(700, 700), (800, 801), (801, 800)]
-    result = connected_components(frame(spark, pairs, "a bigint, b bigint"))
+    result = connected_components(frame(spark, pairs, "a bigint, b bigint"), remnant_edges)
     assert by_key(result) == brute_force.components(pairs)
 
 

@@ -5,8 +5,9 @@ import gzip
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import MAX_ID, MIN_ID, by_key, lines_frame, rows_of, settings
+from tests.support import MAX_ID, MIN_ID, by_key, lines_frame, rows_of
 from tests.tables import MALFORMED_LINES
+from tightknit.session import temporary_settings
 from tightknit.sources.edge_list import parse_edges, read_lines, read_numbered_lines, validate_lines
 
 GOOD_LINES = {
@@ -55,7 +56,7 @@ def test_files_folders_globs_and_comma_lists(spark, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, count in (("long.txt", 900), ("short.txt", 3)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, count + 1)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
         rows = rows_of(read_numbered_lines(spark, str(tmp_path)))
     assert len(rows) == 903
     assert all(line_no == int(line) for _, line_no, line, _ in rows)

@@ -7,20 +7,13 @@ from statistics import fmean
 import pytest
 
 from tests import brute_force
-from tests.support import (
-    assert_rows,
-    by_key,
-    pairs_frame,
-    rows_of,
-    settings,
-    simple_graph,
-    tangled_pairs,
-)
+from tests.support import assert_rows, by_key, pairs_frame, rows_of, simple_graph, tangled_pairs
 from tightknit import Graph, local_clustering
 from tightknit.operators import sampling
 from tightknit.operators.reach import estimate_reachable_pairs
 from tightknit.operators.significance import clustering_significance, rewire
 from tightknit.operators.summaries import clustering_quantiles
+from tightknit.session import temporary_settings
 from tightknit.sources.tables import read_table
 
 OTHER_PARTITIONS = {
@@ -49,7 +42,7 @@ def test_triangle_count_from_half_of_the_edges(spark, graph, exact):
     assert row.n == len(exact)
     assert 0.45 * graph.edge_count < row.sampled_edges <= graph.edge_count / 2
     assert row.estimate == pytest.approx(sum(tc for _, _, tc, _ in exact) / 3, rel=0.15)
-    with settings(spark, OTHER_PARTITIONS):
+    with temporary_settings(spark, OTHER_PARTITIONS):
         assert sampling.estimate_triangle_count(graph).first() == row
 
 
@@ -60,6 +53,14 @@ def test_triangle_count_when_one_edge_carries_every_triangle(spark, seed):
     assert row.estimate == pytest.approx(8000, rel=0.15)
 
 
+def test_a_graph_rich_in_triangles_needs_only_a_small_sample(spark):
+    cliques = range(0, 40_000, 5)
+    pairs = [pair for low in cliques for pair in combinations(range(low, low + 5), 2)]
+    row = sampling.estimate_triangle_count(simple_graph(spark, pairs), tolerance=0.2).first()
+    assert row.sampled_edges < len(pairs) / 4
+    assert row.estimate == pytest.approx(10 * len(cliques), rel=0.15)
+
+
 def test_local_estimates_are_close(graph, exact):
     estimates = by_key(sampling.estimate_local_clustering(graph))
     assert {v: d for v, (d, _) in estimates.items()} == {v: d for v, d, _, _ in exact}
@@ -121,14 +122,25 @@ def test_reachable_pairs_are_close_and_repeatable(spark, small_data, request):
         for hops in range(1, 5)
     ]
     request.getfixturevalue("large_graph_plans")
-    with settings(spark, OTHER_PARTITIONS):
+    with temporary_settings(spark, OTHER_PARTITIONS):
         assert rows_of(estimate_reachable_pairs(simple_graph(spark, pairs[::-1]), 4)) == rows
 
 
+def test_reachable_pairs_when_a_few_vertices_hold_most_of_them(spark):
+    tree = [(-child, -(child // 2)) for child in range(2, 400)]
+    star = [(-1000, -1000 - leaf) for leaf in range(1, 300)]
+    pairs = tree + star + [(vertex, vertex + 1) for vertex in range(0, 20_000, 2)]
+    result = estimate_reachable_pairs(simple_graph(spark, pairs)).drop("n")
+    exact = {hops: brute_force.pairs_within(pairs, hops) for hops in range(1, 7)}
+    assert by_key(result) == pytest.approx(exact, rel=0.1)
+
+
 @pytest.mark.usefixtures("either_plan")
-def test_rewiring_keeps_every_degree_and_the_graph_simple(spark):
+@pytest.mark.parametrize("block_edges", [200, 50_000])
+def test_rewiring_keeps_every_degree_and_the_graph_simple(spark, block_edges):
     pairs = tangled_pairs(8, vertices=150, pairs=301)
-    rows = rows_of(rewire(simple_graph(spark, pairs), replicas=2, passes=3))
+    graph = simple_graph(spark, pairs)
+    rows = rows_of(rewire(graph, replicas=2, passes=3, block_edges=block_edges))
     original = brute_force.edges(pairs)
     copies = [[(a, b) for replica, a, b in rows if replica == number] for number in (1, 2)]
     for edges in copies:

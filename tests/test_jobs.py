@@ -21,7 +21,7 @@ from tightknit.jobs.exports import export_renumbered_graph
 from tightknit.jobs.follows import FollowClustering, FollowTable, refresh_clustering
 from tightknit.jobs.resumable import STAGES, StoppedEarly, resumable_clustering
 from tightknit.operators.incremental import triangle_changes
-from tightknit.queries.jobs import EDGE_TABLE_LOAD_SQL
+from tightknit.queries.jobs import CLUSTERING_REFRESH_SQL, EDGE_TABLE_LOAD_SQL
 from tightknit.sources.tables import SCHEMAS, read_table
 
 
@@ -111,7 +111,11 @@ def test_a_refresh_equals_a_full_run_and_a_second_one_changes_nothing(spark, odd
     follows = FollowTable(spark, str(tmp_path))
     follows.start_from(read_table(spark, odd_data, "follow_edges"))
 
-    assert (900, 1, 0, 0.0, None, None, None) in rows_of(refresh_clustering(follows, events))
+    # An earlier run got as far as merging some of the events.
+    follows.merge(events.where(F.col("event_id") > 2))
+    changed = refresh_clustering(follows, events)
+    assert_matches_sql(changed, odd_data, CLUSTERING_REFRESH_SQL)
+    assert (900, 1, 0, 0.0, None, None, None) in rows_of(changed)
     assert rows_of(refresh_clustering(follows, events)) == []
     live = brute_force.live_pairs(tables["follow_edges"], tables["follow_events"])
     assert_rows(FollowClustering(follows).table.read(), brute_force.clustering(live))

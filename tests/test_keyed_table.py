@@ -1,6 +1,7 @@
 """Upserts, deletes, old versions and interrupted writes."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
@@ -47,3 +48,25 @@ def test_commits_hold_only_what_changed(spark, table):
     table.keep_least(frame(spark, [(1, 11), (2, 19), (3, 30), (4, 40)], SCHEMA), "value")
     assert by_key(table.changes(2)) == {3: (30, False)}
     assert by_key(table.changes(3)) == {2: (19, False), 4: (40, False)}
+
+
+def test_a_lookup_sees_updates_and_deletes_as_of_its_version(spark, table):
+    table.commit(frame(spark, [(1, 10), (2, 20), (3, 30)], SCHEMA))
+    table.commit(frame(spark, [(1, 11), (3, 0)], SCHEMA), deleted=F.col("value") == 0)
+    keys = frame(spark, [(1,), (1,), (3,), (4,)], "id bigint")
+    assert by_key(table.lookup(keys, version=1)) == {1: 10, 3: 30}
+    assert by_key(table.lookup(keys)) == {1: 11}
+    with pytest.raises(ValueError, match="no version 3"):
+        table.lookup(keys, version=3)
+
+
+def test_a_reader_follows_the_writer_and_needs_nothing_before_a_snapshot(spark, table, tmp_path):
+    reader = KeyedTable(spark, table.path, SCHEMA, ["id"])
+    for number in range(1, 6):
+        table.put(frame(spark, [(number % 3, number)] * 2, SCHEMA))
+    assert by_key(reader.read()) == {0: 3, 1: 4, 2: 5}
+
+    for folder in list(tmp_path.glob("*-00000000[45]-*")):
+        shutil.copytree(folder, tmp_path / "recent" / folder.name)
+    recent = KeyedTable(spark, f"{tmp_path}/recent", SCHEMA, ["id"])
+    assert by_key(recent.read()) == {0: 3, 1: 4, 2: 5}

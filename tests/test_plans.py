@@ -8,8 +8,8 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, frame, pairs_frame, plan_of, rows_of, settings, tangled_pairs
-from tightknit import Graph, local_clustering, triangles
+from tests.support import by_key, frame, pairs_frame, plan_of, rows_of, tangled_pairs
+from tightknit import DirectedGraph, Graph, local_clustering, triangles
 from tightknit.operators.edges import undirected_edges
 from tightknit.plans.lookups import BROADCAST_BYTES
 from tightknit.plans.ranking import (
@@ -21,6 +21,7 @@ from tightknit.plans.ranking import (
 )
 from tightknit.plans.scratch import Checkpoint, materialize, scratch_scope
 from tightknit.plans.skew import HOT_KEY_ROWS, HotKeys
+from tightknit.session import temporary_settings
 from tightknit.sources.tables import read_table
 
 MANY_PARTITIONS = {
@@ -35,7 +36,7 @@ MANY_PARTITIONS = {
 def skewed(spark):
     """3,000 rows, a third of them under the key 0, on a session with many partitions."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
-    with settings(spark, MANY_PARTITIONS):
+    with temporary_settings(spark, MANY_PARTITIONS):
         yield spark.range(3000).select(key.alias("key"), "id")
 
 
@@ -47,6 +48,27 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert rows_of(hot.join(skewed, other, ["key"], how)) == rows_of(skewed.join(other, "key", how))
 
 
+def test_a_salted_join_matches_keys_of_a_narrower_type(spark, skewed):
+    keys = spark.range(500).select(F.col("id").cast("int").alias("key"))
+    assert HotKeys.of(skewed, ["key"]).join(skewed, keys, ["key"]).count() == 3000
+
+
+def test_hot_keys_are_found_in_a_sample(spark):
+    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    hot = HotKeys.of(rows.toDF("id"), ["id"])
+    assert rows_of(spark.range(2).select("id", hot.pieces(["id"]))) == [(0, 16), (1, 1)]
+
+
+def test_a_hub_with_a_third_of_the_edges_fills_no_task(spark):
+    target = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    pairs = spark.range(6000).select(F.col("id").alias("src"), target.alias("dst"))
+    with temporary_settings(spark, MANY_PARTITIONS):
+        graph = DirectedGraph.from_pairs(pairs)
+        per_task = Counter(rows_of(graph.degree_pairs.select(F.spark_partition_id())))
+    assert per_task.total() == 6000
+    assert max(per_task.values()) < 2 * 6000 / 16
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
     joined = HotKeys.of(skewed, ["key"]).join(skewed, spark.range(500).toDF("key"), ["key"])
     per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
@@ -95,8 +117,10 @@ def test_the_edge_scan_reads_two_columns_and_skips_nulls(spark, small_data, caps
 def test_lists_are_broadcast_only_within_the_limit_and_candidates_never(spark, capsys):
     graph = Graph.from_pairs(pairs_frame(spark, tangled_pairs(1)))
     assert "Inner, BuildRight" in plan_of(triangles(graph), capsys)
-    with settings(spark, {BROADCAST_BYTES: "100"}):
-        assert "Broadcast" not in plan_of(triangles(graph), capsys)
+    for limit, join in (("2000", "ShuffledHashJoin"), ("100", "SortMergeJoin")):
+        with temporary_settings(spark, {BROADCAST_BYTES: limit}):
+            plan = plan_of(triangles(graph), capsys)
+        assert join in plan and "Broadcast" not in plan
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -115,7 +139,7 @@ def test_scratch_tables_live_in_the_checkpoint_folder_and_are_freed(spark, tmp_p
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
         "spark.checkpoint.dir": str(tmp_path),
     }
-    with settings(spark, shared_folder):
+    with temporary_settings(spark, shared_folder):
         step = Checkpoint(spark.range(3))
         step = step.replace(step.rows.where("id > 0"))
         with scratch_scope(spark):

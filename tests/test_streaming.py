@@ -13,9 +13,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.support import arrow_table, assert_rows, frame, rows_of
-from tests.tables import MALFORMED_LINES, odd_tables
+from tests.tables import MALFORMED_LINES, START, odd_tables
 from tightknit.jobs.follows import FollowClustering, FollowDegrees, FollowTable
 from tightknit.sources.tables import SCHEMAS, read_table, stream_rows
+from tightknit.streaming.contacts import DailyContacts
 from tightknit.streaming.crawl import EdgeIngest
 from tightknit.streaming.follows import follow_feed
 from tightknit.streaming.messages import NewTriangles, TriangleEstimate, WeeklyClustering
@@ -134,3 +135,23 @@ def test_the_estimate_evicts_edges_as_the_graph_grows(spark, state, medium_data)
     assert latest.kept_edges == len(sample) <= len(brute_force.edges(pairs)) / 2
     assert latest.kept_triangles == len(brute_force.triangles(sample))
     assert latest.estimate == pytest.approx(len(brute_force.triangles(pairs)), rel=0.2)
+
+
+def test_daily_contacts_carry_over_a_restart_and_free_closed_days(spark, state, tmp_path):
+    job, inbox = DailyContacts(spark, state), tmp_path / "inbox"
+    inbox.mkdir()
+    deliveries = (
+        [(1, 2, 0), (2, 1, 1), (1, 1, 2), (None, 3, 2), (1, 2, 30)],
+        [(1, 2, 3), (3, 1, 23), (4, 5, 240)],
+    )
+    for number, contacts in enumerate(deliveries):
+        rows = [(0, *ends, None, START + timedelta(hours=hour)) for *ends, hour in contacts]
+        pq.write_table(arrow_table(rows, SCHEMAS["messages"]), inbox / f"{number}.parquet")
+        query = job.start(stream_rows(spark, str(inbox), "messages"))
+        query.awaitTermination()
+
+    degrees = {0: {1: 2, 2: 1, 3: 1}, 1: {1: 1, 2: 1}, 10: {4: 1, 5: 1}}
+    assert rows_of(job.table.read()) == [
+        (START.date() + timedelta(day), *row) for day in degrees for row in degrees[day].items()
+    ]
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 2]
