@@ -8,6 +8,7 @@ from tightknit.operators.clustering import (
 )
 from tightknit.operators.graph import DirectedGraph, Graph, build_graph
 from tightknit.operators.triangles import triangle_count, triangles, vertex_triangle_counts
+from tightknit.plans.scratch import scratch_scope
 from tightknit.session import get_session
 from tightknit.sources.edge_list import parse_edges, read_lines
 
@@ -22,6 +23,7 @@ __all__ = [
     "local_clustering_of_lines",
     "parse_edges",
     "read_lines",
+    "scratch_scope",
     "triangle_count",
     "triangles",
     "vertex_triangle_counts",

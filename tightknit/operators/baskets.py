@@ -69,9 +69,11 @@ def _implied_counts(masks: DataFrame, listed: DataFrame) -> tuple[DataFrame, Dat
     for mask_a, mask_b, count in edge_counts:
         edges[mask_a, mask_b] = count
 
+    # Entry [m, k] counts the items of mask k that an item of mask m reaches, itself included.
     reached = linked * items
     common = reached @ linked
     degree = reached.sum(axis=1) - 1
+    # The edges among all that an item reaches, less those at the item itself, are its triangles.
     implied_edges = (reached * (common - 1)).sum(axis=1) // 2 - degree
     listed_edges = (linked @ edges * linked).sum(axis=1)
 

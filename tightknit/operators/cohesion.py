@@ -72,21 +72,18 @@ def triangle_dense_subgraph(graph: Graph) -> DataFrame:
     densest set on the way is kept (Tsourakakis, 2015). No triangle is listed twice.
     """
     remaining = Checkpoint(triangles(graph))
-    best, best_density = _count_corners(remaining.rows), 0.0
-    while not remaining.rows.isEmpty():
-        counts = materialize(_count_corners(remaining.rows))
-        vertices = KeyProfile(counts, "tc")
-        density = vertices.rows / (3 * vertices.count)
-        if density > best_density:
-            best, best_density = counts, density
-        median = counts.agg(F.percentile_approx("tc", 0.5)).first()[0]
+    best = vertices = KeyProfile.of(triangle_corners(remaining.rows), "vertex")
+    while vertices.count:
+        best = max(best, vertices, key=_density)
+        median = vertices.sizes.agg(F.percentile_approx("size", 0.5)).first()[0]
         # A vertex with no more triangles than the best density cannot be in a denser set.
-        cutoff = max(best_density, min(median, _DENSITY_FACTOR * density))
-        survivors = counts.where(F.col("tc") > cutoff).select("vertex")
+        cutoff = max(_density(best), min(median, _DENSITY_FACTOR * _density(vertices)))
+        survivors = vertices.sizes.where(F.col("size") > cutoff).select("vertex")
         remaining = remaining.replace(
             vertices.lookup(remaining.rows, survivors, *CORNERS, how="semi")
         )
-    return best.withColumn("density", F.lit(best_density))
+        vertices = KeyProfile.of(triangle_corners(remaining.rows), "vertex")
+    return best.sizes.toDF("vertex", "tc").withColumn("density", F.lit(_density(best)))
 
 
 def _numbered_sides(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,5 +92,5 @@ def _numbered_sides(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return graph.edges, materialize(labelled_triangles(graph, "item").select("vu", "vw", "uw"))
 
 
-def _count_corners(listed: DataFrame) -> DataFrame:
-    return triangle_corners(listed).groupBy("vertex").agg(F.count("*").alias("tc"))
+def _density(corners: KeyProfile) -> float:
+    return corners.rows / (3 * max(corners.count, 1))

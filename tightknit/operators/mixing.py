@@ -66,8 +66,8 @@ def traffic_by_support(graph: Graph, traffic: DataFrame) -> DataFrame:
 def sample_coverage(graph: Graph, seen_pairs: DataFrame) -> DataFrame:
     """What a partial view of the graph, such as a crawl, preserves in each doubling degree band.
 
-    Returns ``band, vertices, seen_vertices, edge_recall, triangle_recall, mean_lcc,
-    mean_seen_lcc``. The last is over the seen vertices, with only the seen edges.
+    Returns ``band, vertices, seen_vertices, edge_recall, triangle_recall, mean_lcc`` and
+    ``mean_seen_lcc``, which is over the seen vertices, with only the seen edges.
     """
     seen_edges = graph.edges.join(undirected_edges(seen_pairs), ["a", "b"], "semi")
     seen = local_clustering(Graph(seen_edges)).select(
