@@ -53,6 +53,16 @@ def test_a_salted_join_matches_keys_of_a_narrower_type(spark, skewed):
     assert HotKeys.of(skewed, ["key"]).join(skewed, keys, ["key"]).count() == 3000
 
 
+def test_rounding_differences_do_not_move_a_salted_row(spark, skewed):
+    hot, keys = HotKeys.of(skewed, ["key"]), spark.range(500).toDF("key")
+    attempts = (skewed.withColumn("sum", F.lit(value)) for value in (0.3, 0.1 + 0.2))
+    first, retried = (
+        rows_of(hot.join(rows, keys, ["key"]).select("id", "sum", F.spark_partition_id()))
+        for rows in attempts
+    )
+    assert [task for *_, task in first] == [task for *_, task in retried]
+
+
 def test_hot_keys_are_found_in_a_sample(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     hot = HotKeys.of(rows.toDF("id"), ["id"])

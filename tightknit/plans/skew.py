@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tightknit.functions.columns import ColumnOrName, column, is_among
 
@@ -98,8 +99,10 @@ def _salted_join(
 ) -> DataFrame:
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied rows of the right side")
-    # The salt is a function of the row alone, so a retried task sends each row to the same place.
-    salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
+    # A retried task must send each row to the same place. The salt therefore comes from the row's
+    # integers, and not from floats, whose last bits can depend on the order of a sum.
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    salt = F.when(pieces > 1, F.pmod(F.hash(*on, *integers), pieces)).otherwise(0)
     # A key's hash depends on its type, and both sides must agree on the pieces.
     alike = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
     copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
