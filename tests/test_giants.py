@@ -67,6 +67,25 @@ def test_a_basket_of_a_hundred_thousand_items(spark):
     assert rows_of(result) == [(99_999, 99_999 * 99_998 // 2, 1.0, 100_000)]
 
 
+def test_a_chain_of_forty_huge_baskets(spark):
+    size = 5000
+    orders = spark.range(40).select(
+        "id", F.explode(F.sequence(F.col("id") * size, (F.col("id") + 1) * size)).alias("item")
+    )
+    result = basket_clustering(orders, "id", "item").groupBy("degree", "tc").count()
+    inside = size * (size - 1) // 2
+    assert rows_of(result) == [(size, inside, 40 * size - 38), (2 * size, 2 * inside, 39)]
+
+
+def test_giant_baskets_that_overlap_in_too_many_ways(spark):
+    draw = random.Random(2)
+    baskets = [draw.sample(range(400), 30) for _ in range(45)]
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    orders = frame(spark, rows, "basket bigint, item bigint")
+    pairs = [pair for items in baskets for pair in combinations(items, 2)]
+    assert_rows(basket_clustering(orders, "basket", "item", 10), brute_force.clustering(pairs))
+
+
 def test_squares_of_two_huge_groups_and_of_two_accounts_in_very_many(spark):
     size = 30_000
     links = spark.range(size).select("id", F.explode(F.lit([-1, -2]).cast("array<bigint>")))

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import lcc
 from tightknit.functions.columns import int_div, total
-from tightknit.operators.circles import Circles
+from tightknit.operators.circles import MAX_GIANTS, Circles
 from tightknit.operators.clustering import local_clustering
 from tightknit.operators.graph import Graph
 from tightknit.plans.literals import literal_table
 from tightknit.plans.scratch import materialize
 from tightknit.plans.skew import HotKeys
 
-# Eight giants give at most 255 masks, which bounds every table collected or broadcast here.
-_MAX_GIANT_BASKETS = 8
+# The number of different masks bounds every table that is collected or broadcast here.
+_MAX_MASKS = 255
 
 
 def basket_clustering(rows: DataFrame, basket: str, item: str, giant_size: int = 256) -> DataFrame:
@@ -29,7 +29,7 @@ def basket_clustering(rows: DataFrame, basket: str, item: str, giant_size: int =
     """
     members = materialize(rows.select(basket, item).toDF("circle", "member").dropna().distinct())
     sizes = materialize(members.groupBy("circle").agg(F.count("*").alias("size")))
-    baskets = Circles(members, sizes, max(giant_size, 1), _MAX_GIANT_BASKETS)
+    baskets = _split_off_giants(members, sizes, max(giant_size, 1))
     ordinary = Graph(baskets.ordinary_pairs().select("a", "b").distinct())
     if not baskets.giants:
         return local_clustering(ordinary)
@@ -52,6 +52,15 @@ def basket_clustering(rows: DataFrame, basket: str, item: str, giant_size: int =
     )
 
 
+def _split_off_giants(members: DataFrame, sizes: DataFrame, giant_size: int) -> Circles:
+    """As many giants as give few enough masks: the less they overlap the more, and always eight."""
+    for max_giants in (MAX_GIANTS, 32, 16, 8):
+        baskets = Circles(members, sizes, giant_size, max_giants)
+        if not baskets.giants or baskets.masks.select("mask").distinct().count() <= _MAX_MASKS:
+            break
+    return baskets
+
+
 def _implied_counts(masks: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What depends on masks alone, from the number of items per mask and of edges per two masks.
 
@@ -62,12 +71,12 @@ def _implied_counts(masks: DataFrame, listed: DataFrame) -> tuple[DataFrame, Dat
     between_giants = listed.where((F.col("mask_a") > 0) & (F.col("mask_b") > 0))
     edge_counts = between_giants.groupBy("mask_a", "mask_b").count().collect()
 
-    every_mask = np.arange(max(sizes) + 1)
+    every_mask, items = np.array(list(sizes)), np.array(list(sizes.values()))
+    place = {mask: index for index, mask in enumerate(sizes)}
     linked = (every_mask[:, None] & every_mask != 0).astype(np.int64)
-    items = np.array([sizes.get(mask, 0) for mask in every_mask])
     edges = np.zeros_like(linked)
     for mask_a, mask_b, count in edge_counts:
-        edges[mask_a, mask_b] = count
+        edges[place[mask_a], place[mask_b]] = count
 
     # Entry [m, k] counts the items of mask k that an item of mask m reaches, itself included.
     reached = linked * items
@@ -78,8 +87,8 @@ def _implied_counts(masks: DataFrame, listed: DataFrame) -> tuple[DataFrame, Dat
     listed_edges = (linked @ edges * linked).sum(axis=1)
 
     spark = masks.sparkSession
-    by_mask = [(m, int(degree[m]), int(implied_edges[m] + listed_edges[m])) for m in sizes]
-    by_mask_pair = [(a, b, int(common[a, b])) for a, b, _ in edge_counts]
+    by_mask = zip(sizes, degree.tolist(), (implied_edges + listed_edges).tolist())
+    by_mask_pair = [(a, b, int(common[place[a], place[b]])) for a, b, _ in edge_counts]
     return (
         literal_table(spark, by_mask, "mask bigint, degree bigint, tc bigint"),
         literal_table(spark, by_mask_pair, "mask_a bigint, mask_b bigint, tc bigint"),
