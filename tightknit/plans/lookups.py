@@ -10,10 +10,12 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tightknit.functions.columns import ColumnOrName, total
 from tightknit.plans.scratch import materialize
 from tightknit.plans.skew import HotKeys, hot_key_rows
+from tightknit.session import shuffle_partitions
 
 BROADCAST_BYTES = "spark.tightknit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -40,10 +42,8 @@ def shuffled(rows: DataFrame, count: int, extra_bytes: int = 0) -> DataFrame:
     them on the strength of the small files they come from.
     """
     spark = rows.sparkSession
-    partitions = spark.conf.get(
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", None
-    ) or spark.conf.get("spark.sql.shuffle.partitions")
-    fits_tasks = _hashed_bytes(rows, count, extra_bytes) <= int(partitions) * _byte_limit(spark)
+    room = shuffle_partitions(spark) * _byte_limit(spark)
+    fits_tasks = _hashed_bytes(rows, count, extra_bytes) <= room
     return rows.hint("shuffle_hash" if fits_tasks else "merge")
 
 
@@ -139,7 +139,15 @@ class KeyProfile:
 
 
 def _hashed_bytes(rows: DataFrame, count: int, extra_bytes: int) -> int:
-    return count * (ROW_OVERHEAD_BYTES + VALUE_BYTES * len(rows.columns)) + extra_bytes
+    values = sum(_fixed_bytes(field.dataType) for field in rows.schema)
+    return count * (ROW_OVERHEAD_BYTES + values) + extra_bytes
+
+
+def _fixed_bytes(kind: DataType) -> int:
+    """A struct takes a pointer and a word of null flags besides its fields."""
+    if isinstance(kind, StructType):
+        return 2 * VALUE_BYTES + sum(_fixed_bytes(field.dataType) for field in kind)
+    return VALUE_BYTES
 
 
 def _byte_limit(spark: SparkSession) -> int:

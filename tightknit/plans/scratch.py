@@ -9,15 +9,18 @@ when it exits. Results that operators return may read from it: write them out be
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tightknit.session import temporary_settings
 from tightknit.sources.files import locate, write_table
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,6 +30,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{parent}/{uuid4().hex}"
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block whose writes free their shuffle files at once, as a stored table never needs them."""
+    return temporary_settings(spark, _FREE_SHUFFLES)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a scan of the stored result."""
     return Checkpoint(rows).rows
@@ -37,7 +45,8 @@ class Checkpoint:
 
     def __init__(self, rows: DataFrame):
         self._path = scratch_path(rows.sparkSession)
-        self.rows = write_table(rows, self._path, marked=False)
+        with freeing_shuffles(rows.sparkSession):
+            self.rows = write_table(rows, self._path, marked=False)
 
     def replace(self, rows: DataFrame) -> "Checkpoint":
         """Store the next step, which may be computed from this one, and then free this one."""

@@ -11,19 +11,23 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from tightknit.functions.columns import ColumnOrName, column, is_among
+from tightknit.session import shuffle_partitions
 
 HOT_KEY_ROWS = "spark.tightknit.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
-# Only this many keys are ever collected. Any key after them holds under 1/4096 of the rows.
-MAX_HOT_KEYS = 4096
+# So many of the largest keys are collected per shuffle partition. Any key after them holds less
+# than this fraction of an average partition.
+_HOT_KEYS_PER_PARTITION = 4
+_MIN_HOT_KEYS = 4096
 # The numbers of pieces that a hot key can be split into.
 _PIECE_TIERS = (16, 64, 256, 1024, 4096)
 # When hot keys are sought in a sample, a key that is just hot has this many rows in it.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_EXACT_TYPES = (IntegralType, StringType)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -48,11 +52,12 @@ class HotKeys:
     def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: ColumnOrName) -> "HotKeys":
         """Find the hot keys in a table that has one row per key, such as a degree table."""
         limit = hot_key_rows(sizes.sparkSession)
+        wanted = _HOT_KEYS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
         largest = (
             sizes.select(F.xxhash64(*keys).alias("hash"), column(size).alias("size"))
             .where(F.col("size") > limit)
             .orderBy(F.desc("size"))
-            .take(MAX_HOT_KEYS)
+            .take(max(wanted, _MIN_HOT_KEYS))
         )
         if largest:
             limit = max(limit, largest[0].size // _PIECE_TIERS[-1] + 1)
@@ -100,9 +105,9 @@ def _salted_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the copied rows of the right side")
     # A retried task must send each row to the same place. The salt therefore comes from the row's
-    # integers, and not from floats, whose last bits can depend on the order of a sum.
-    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    salt = F.when(pieces > 1, F.pmod(F.hash(*on, *integers), pieces)).otherwise(0)
+    # integers and strings, and not from floats, whose last bits can depend on the order of a sum.
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    salt = F.when(pieces > 1, F.pmod(F.hash(*on, *exact), pieces)).otherwise(0)
     # A key's hash depends on its type, and both sides must agree on the pieces.
     alike = other.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
     copies = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
