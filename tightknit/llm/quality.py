@@ -6,13 +6,14 @@ lists. Once the references are known, judging is one projection in built-in func
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import ratio
+from tightknit.functions.columns import evaluated_once, ratio
 from tightknit.llm.documents import array_total, has_word, let, lines, words
 from tightknit.llm.staging import Table
 from tightknit.plans.ranking import top_per_group
@@ -21,6 +22,8 @@ SYMBOL = "[#*$%&|<>]"
 # The character classes are small or caseless letters, these, all other signs, and word gaps.
 _PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，]")
+_CLASSES = len(_MARKED_CLASSES) + 3
+_SHARE_DECIMALS = 3
 _REPEAT_WINDOW = 3
 
 # A document adds at most this many words' worth to a reference, so that none can dominate it.
@@ -45,7 +48,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.2
-    max_word_distance: float = 0.35
+    max_word_distance: float = 0.34
     class_guard_chars: int = 200
     word_guard_words: int = 80
 
@@ -61,45 +64,36 @@ class Reference:
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 24, min_words: int = 1000, max_languages: int = 256
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    common_words: int = 24,
+    min_documents: int = 5,
+    max_languages: int = 256,
 ) -> list[Reference]:
     """Learn a reference for each ``lang`` from all of its documents, in which null is a language.
 
-    A language needs ``min_words`` words, and to be among the ``max_languages`` largest.
+    The class shares are medians, which a minority of junk cannot move. The documents that are near
+    them then vote for the common words. A language needs ``min_documents`` that pass the length
+    guard, and to be among the ``max_languages`` largest.
     """
-    split = docs.select("lang", words("text").alias("words"))
-    length = F.greatest(F.size("words"), F.lit(_WORDS_PER_VOTE))
-    vote = F.ceil(_VOTE_UNITS * _WORDS_PER_VOTE / length).alias("vote")
-    votes = split.select("lang", vote, "words").withColumn("word", F.explode_outer("words"))
-    counts = Table(votes.groupBy("lang", "word").agg(F.sum("vote").alias("votes")))
-    known = counts.rows.where(F.isnotnull("word"))
-
-    classes = known.select("lang", "votes", _class_counts(F.col("word"), F.lit(1)).alias("classes"))
-    sums = [F.sum(F.col("classes")[at] * F.col("votes")) for at in range(len(_MARKED_CLASSES) + 3)]
-    totals = classes.groupBy("lang").agg(F.sum("votes").alias("all"), F.array(*sums).alias("chars"))
-    lower = known.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn("word", F.lower("word"))
-    ranked = lower.groupBy("lang", "word").agg(F.sum("votes").alias("votes"))
-    common = (
-        top_per_group(ranked, ["lang"], [F.desc("votes"), "word"], common_words)
-        .groupBy(F.col("lang").alias("of"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "votes"))).alias("common"))
-    )
+    split = docs.select("lang", evaluated_once(words("text")).alias("words"))
+    split = split.withColumn("chars", evaluated_once(F.concat_ws("", "words")))
+    shares = evaluated_once(_class_shares(F.col("chars"), F.size("words")))
+    split = split.where(F.length("chars") >= rules.class_guard_chars).withColumn("shares", shares)
+    # Rounded shares have few distinct values, so their exact median needs little memory.
+    medians = [F.median(F.round(F.col("shares")[at], _SHARE_DECIMALS)) for at in range(_CLASSES)]
     languages = (
-        totals.where(F.col("all") >= min_words * _VOTE_UNITS)
-        .join(common, F.col("lang").eqNullSafe(F.col("of")))
-        .orderBy(F.desc("all"), "lang")
+        split.groupBy("lang")
+        .agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
+        .where(F.col("documents") >= min_documents)
+        .orderBy(F.desc("documents"), "lang")
         .take(max_languages)
     )
-    counts.release()
-    return [
-        Reference(
-            language.lang,
-            [count / sum(language.chars) for count in language.chars],
-            [entry.word for entry in language.common],
-            [entry.votes / language.all for entry in language.common],
-        )
-        for language in languages
-    ]
+    drafts = [Reference(row.lang, _smoothed(row.medians), [], []) for row in languages]
+
+    is_typical = _class_distance(F.col("shares"), _literal(drafts)) <= rules.max_class_distance
+    common = _common_words(split.where(_is_judged(drafts) & is_typical), common_words)
+    return [replace(draft, **common[draft.lang]) for draft in drafts if draft.lang in common]
 
 
 def assess_quality(
@@ -145,21 +139,50 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(array_total(terms, "double") / 2, F.lit(0.0)))
 
 
+def _smoothed(medians: Sequence[float]) -> list[float]:
+    raised = [median + 10**-_SHARE_DECIMALS for median in medians]
+    return [share / sum(raised) for share in raised]
+
+
+def _common_words(voters: DataFrame, wanted: int) -> dict[str | None, dict[str, list]]:
+    """By language, its ``common`` words of letters only, and their ``word_shares``."""
+    length = F.greatest(F.size("words"), F.lit(_WORDS_PER_VOTE))
+    vote = F.ceil(_VOTE_UNITS * _WORDS_PER_VOTE / length).alias("vote")
+    votes = voters.select("lang", vote, "words").withColumn("word", F.explode("words"))
+    counted = votes.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("vote").alias("votes"))
+    counts = Table(counted)
+    totals = dict(counts.rows.groupBy("lang").sum("votes").collect())
+    spelled = counts.rows.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
+    leaders = top_per_group(spelled, ["lang"], [F.desc("votes"), "word"], wanted).collect()
+    counts.release()
+    found = defaultdict(lambda: {"common": [], "word_shares": []})
+    for leader in sorted(leaders, key=lambda row: row.place):
+        found[leader.lang]["common"].append(leader.word)
+        found[leader.lang]["word_shares"].append(leader.votes / totals[leader.lang])
+    return found
+
+
+def _literal(references: Sequence[Reference]) -> Column:
+    fields = "class_shares array<double>, common array<string>, word_shares array<double>"
+    spelled = json.dumps([asdict(reference) for reference in references])
+    return F.from_json(F.lit(spelled), f"array<struct<{fields}>>")
+
+
+def _is_judged(references: Sequence[Reference]) -> Column:
+    named = [reference.lang for reference in references if reference.lang is not None]
+    return F.isnull("lang") | F.col("lang").isin(named)
+
+
 def _assessment(
     docs: DataFrame, references: Sequence[Reference] | None, rules: QualityRules
 ) -> Column:
-    references = language_references(docs) if references is None else references
-    table = F.from_json(
-        F.lit(json.dumps([asdict(reference) for reference in references])),
-        "array<struct<class_shares array<double>, common array<string>, word_shares array<double>>>",
-    )
-    named = [reference.lang for reference in references if reference.lang is not None]
-    judged = F.isnull("lang") | F.col("lang").isin(named)
+    references = language_references(docs, rules) if references is None else references
+    table, judged = _literal(references), _is_judged(references)
     vocabulary = sorted({word for reference in references for word in reference.common})
 
     def measures(tokens: Column, chars: Column) -> Column:
         n_words = F.size(tokens).cast("bigint")
-        by_class = _class_distance(chars, n_words, table)
+        by_class = _class_distance(_class_shares(chars, n_words), table)
         by_word = _word_distance(tokens, vocabulary, table)
         return F.struct(
             n_words.alias("n_words"),
@@ -216,25 +239,24 @@ def _repeated_words(tokens: Column) -> Column:
     return F.when(last > 0, let(windows, covered)).otherwise(0)
 
 
-def _class_counts(chars: Column, n_words: Column) -> Column:
-    """How many characters of each class there are in ``n_words`` words that spell ``chars``."""
+def _class_shares(chars: Column, n_words: Column) -> Column:
+    """The share of each character class in ``n_words`` words that spell ``chars``."""
 
     def counts(rest: Column) -> Column:
+        def completed(marked: Column) -> Column:
+            plain, signs = F.length(chars) - F.length(rest), F.length(rest) - array_total(marked)
+            return F.concat(F.array(plain), marked, F.array(signs, n_words))
+
         marked = F.array(*(F.regexp_count(rest, F.lit(pattern)) for pattern in _MARKED_CLASSES))
-        plain = F.length(chars) - F.length(rest)
-        return let(
-            marked,
-            lambda found: F.concat(
-                F.array(plain), found, F.array(F.length(rest) - array_total(found), n_words)
-            ),
-        )
+        return let(marked, completed)
+
+    def shares(found: Column) -> Column:
+        return F.transform(found, lambda count: ratio(count, array_total(found)))
 
-    return let(F.regexp_replace(chars, _PLAIN_LETTERS, ""), counts)
+    return let(let(F.regexp_replace(chars, _PLAIN_LETTERS, ""), counts), shares)
 
 
-def _class_distance(chars: Column, n_words: Column, table: Column) -> Column:
-    size = F.length(chars) + n_words
-    shares = F.transform(_class_counts(chars, n_words), lambda count: ratio(count, size))
+def _class_distance(shares: Column, table: Column) -> Column:
     return _nearest(shares, table, lambda own, to: jensen_shannon_distance(own, to.class_shares))
 
 
