@@ -1,7 +1,7 @@
 """What all operators agree on: words, ids, and how a document's other columns are carried along."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def words(text: ColumnOrName) -> Column:
 
 def has_word(text: Column) -> Column:
     """Whether a text is more than white space."""
-    return text.rlike(rf"[^{WHITESPACE}]")
+    return F.ltrim(text, F.lit(whitespace)) != ""
 
 
 def lines(text: ColumnOrName) -> Column:

@@ -16,10 +16,10 @@ from tightknit.llm.documents import has_word, identified, let, lines, packed, un
 from tightknit.llm.linking import shared_buckets, similarity_classes
 from tightknit.llm.staging import Table
 
-# Lines are cut as UTF-32, where finding a character takes no scan from the start of the line.
-_CHAR_BYTES = 4
+# Lines are cut as UTF-16, where finding a character takes no scan from the start of the line.
+_CHAR_BYTES = 2
 # One update of a signature takes in this many shingles, which spreads the cost of finding it.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 24
 # A bucket with more lines does not list its pairs.
 _CROWDED_LINES = 32
 
@@ -29,7 +29,8 @@ class LineSimilarity:
     """When two lines count as the same, and how such lines are sought.
 
     Attributes:
-        shingle_chars: The characters in a shingle. A shorter line is one shingle.
+        shingle_chars: The characters in a shingle, where those beyond U+FFFF count as two. A
+            shorter line is one shingle.
         threshold: The least Jaccard similarity of two lines' shingle sets.
         bands: The number of chances that two lines have to meet.
         band_rows: The number of MinHash values in a band.
@@ -130,7 +131,7 @@ def _signed(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     width, carried = similarity.shingle_chars * _CHAR_BYTES, ("copies", "doc_id", "line_no")
     stride = F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES)
     shingles = {
-        f"shingle_{step}": F.hash(
+        f"shingle_{step}": F.xxhash64(
             F.substring("chars", F.least(F.col("start") + step * _CHAR_BYTES, "last"), width)
         )
         for step in range(_SHINGLES_PER_ROW)
@@ -138,8 +139,8 @@ def _signed(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     draw = Random(similarity.seed)
 
     def min_hash() -> Column:
-        mask = draw.randrange(-(2**31), 2**31)
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in shingles)}))")
+        mask = draw.randrange(-(2**63), 2**63)
+        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in shingles)}))")
 
     bands = (
         F.xxhash64(*(min_hash() for _ in range(similarity.band_rows))).alias(f"band_{band}")
@@ -192,7 +193,7 @@ def _shingle_set(shingle_chars: int, line: Column) -> Column:
 
 
 def _fixed_width(line: Column) -> Column:
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
+    return F.encode(F.make_valid_utf8(line), "UTF-16LE")
 
 
 def _last_start(chars: Column, width: int) -> Column:
