@@ -53,9 +53,11 @@ _NO_WORD = 0
 def maximal_repeats(docs: DataFrame, window: int = 50, group_suffixes: int = 250_000) -> DataFrame:
     """``doc_id, repeats`` for the documents that repeat ``window`` words of one with a smaller id.
 
-    ``repeats`` lists ``start, stop, source_id`` in order: each longest run of such windows, as word
-    positions from 0 without ``stop``, and the first document that has its opening window. Two runs
-    may overlap. Words are compared as they are, and repeats within one document do not count.
+    ``repeats`` lists ``start, stop, source_id`` in order: word positions from 0 without ``stop``,
+    and the first document that has the opening window. A repeat goes on while some earlier document
+    continues its last window with the same word, so two may overlap. A window that occurs more than
+    ``group_suffixes`` times is listed on its own. Words are compared as they are, and repeats
+    within one document do not count.
 
     A task holds a few times ``group_suffixes`` suffixes at once; the result does not depend on it.
     """
