@@ -4,7 +4,8 @@ Writing a reused or iterated DataFrame as Parquet cuts its lineage, survives the
 executor, and gives the planner a measured size, so that it broadcasts only what really is small.
 
 Every table lives in a folder that this process creates under ``spark.checkpoint.dir`` and removes
-when it exits. Results that operators return may read from it: write them out before then.
+when it exits. Results that operators return may read from it: write them out before then. Only a
+local master, whose tasks all run in one process, may do without that setting.
 """
 
 import tempfile
@@ -44,9 +45,15 @@ class Checkpoint:
     """One step of an iteration, stored until the next replaces it. ``rows`` scans it."""
 
     def __init__(self, rows: DataFrame):
-        self._path = scratch_path(rows.sparkSession)
-        with freeing_shuffles(rows.sparkSession):
-            self.rows = write_table(rows, self._path, marked=False)
+        self._store(rows, scratch_path(rows.sparkSession))
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Become ``step(rows)``, and free the old rows and all that the step stored on its way."""
+        spark = self.rows.sparkSession
+        earlier, path = self._path, scratch_path(spark)
+        with scratch_scope(spark):
+            self._store(step(self.rows), path)
+        _remove(spark, earlier)
 
     def replace(self, rows: DataFrame) -> "Checkpoint":
         """Store the next step, which may be computed from this one, and then free this one."""
@@ -58,6 +65,10 @@ class Checkpoint:
         """Free the table's files. Its rows cannot be read afterwards."""
         _remove(self.rows.sparkSession, self._path)
 
+    def _store(self, rows: DataFrame, unused_path: str) -> None:
+        with freeing_shuffles(rows.sparkSession):
+            self.rows, self._path = write_table(rows, unused_path, marked=False), unused_path
+
 
 def iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 5
@@ -92,10 +103,9 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tightknit-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 @cache
