@@ -1,5 +1,6 @@
 """Estimates and samples against the exact values."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
@@ -140,7 +141,7 @@ def test_reachable_pairs_when_a_few_vertices_hold_most_of_them(spark):
 def test_rewiring_keeps_every_degree_and_the_graph_simple(spark, block_edges):
     pairs = tangled_pairs(8, vertices=150, pairs=301)
     graph = simple_graph(spark, pairs)
-    rows = rows_of(rewire(graph, replicas=2, passes=3, block_edges=block_edges))
+    rows = rows_of(rewire(graph, replicas=2, block_edges=block_edges))
     original = brute_force.edges(pairs)
     copies = [[(a, b) for replica, a, b in rows if replica == number] for number in (1, 2)]
     for edges in copies:
@@ -157,3 +158,26 @@ def test_cliques_are_far_more_clustered_than_chance(spark):
     observed = {metric: row.observed for metric, row in metrics.items()}
     assert observed == {"triangles": 800, "transitivity": 1, "mean_lcc": 1}
     assert all(row.ratio > 20 and row.z_score > 10 for row in metrics.values())
+
+
+def swapped_in_sequence(pairs, tries_per_edge):
+    draw, edges = random.Random(0), sorted(brute_force.edges(pairs))
+    live = set(edges)
+    for _ in range(tries_per_edge * len(edges)):
+        i, j = draw.randrange(len(edges)), draw.randrange(len(edges))
+        (a, b), (c, d) = edges[i], edges[j][:: draw.choice((1, -1))]
+        one, other = (min(a, d), max(a, d)), (min(c, b), max(c, b))
+        if a != d and c != b and one not in live and other not in live:
+            live ^= {edges[i], edges[j], one, other}
+            edges[i], edges[j] = one, other
+    return edges
+
+
+@pytest.mark.parametrize("hub_degree", [1500, 6000])
+def test_a_graph_that_is_random_already_is_not_significant(spark, hub_degree):
+    draw, vertices = random.Random(1), range(4 * hub_degree)
+    pairs = [(hub, other) for hub in (-1, -2, -3) for other in draw.sample(vertices, hub_degree)]
+    pairs += [draw.sample(vertices, 2) for _ in vertices]
+    graph = simple_graph(spark, swapped_in_sequence(pairs, tries_per_edge=10))
+    result = clustering_significance(graph, replicas=8).where("metric = 'triangles'").first()
+    assert result.ratio == pytest.approx(1, abs=0.04) and abs(result.z_score) < 4
