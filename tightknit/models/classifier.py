@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tightknit.models.limits import MAX_ITERATIONS, warn_if_unsettled
 from tightknit.plans.scratch import Checkpoint, materialize
 
 log = logging.getLogger(__name__)
@@ -79,5 +80,7 @@ def _with_target(examples: DataFrame, label: str) -> DataFrame:
 
 def _fit(training: DataFrame, features: list[str]) -> PipelineModel:
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    regression = LogisticRegression(labelCol="target", regParam=0.001, maxIter=50, tol=1e-5)
-    return PipelineModel([assembler, regression.fit(assembler.transform(training))])
+    fitter = LogisticRegression(labelCol="target", regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-5)
+    regression = fitter.fit(assembler.transform(training))
+    warn_if_unsettled("logistic regression", regression.summary.totalIterations)
+    return PipelineModel([assembler, regression])

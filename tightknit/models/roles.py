@@ -1,5 +1,7 @@
 """Structural roles, such as leaves, brokers and clique members, by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -7,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import lcc_fraction
 from tightknit.functions.columns import ratio
+from tightknit.models.limits import MAX_ITERATIONS, warn_if_unsettled
 from tightknit.plans.lookups import balanced_join
 from tightknit.plans.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _POINT = ["degree", "tc"]
 _MAX_STARTS = 10
 
@@ -44,8 +49,11 @@ def _cluster(points: DataFrame, position: Column, roles: int, seed: int) -> Data
             predictionCol="role_id",
             seed=seed + start,
             initSteps=2 + start,
-            maxIter=100,
+            maxIter=MAX_ITERATIONS,
         ).fit(placed)
+        warn_if_unsettled("k-means", model.summary.numIter)
         if sum(size > 0 for size in model.summary.clusterSizes) == roles:
             break
+    else:
+        log.warning("a role is still empty after %d starts", _MAX_STARTS)
     return model.transform(placed)

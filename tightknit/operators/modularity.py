@@ -8,6 +8,9 @@ level's graph.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
+from itertools import count
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +28,6 @@ from tightknit.plans.scratch import Checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
-# Moves that still pay after this many sweeps are left to the next level.
-_SWEEPS_PER_LEVEL = 5
 _TIE_BREAK = 1e-6
 
 
@@ -73,20 +74,23 @@ class _Level:
     def optimise(self, min_gain: float, seed: int) -> tuple[DataFrame, float]:
         """Each ``vertex`` in its ``community``, and the gain that the moves promised.
 
-        In a sweep each half moves in turn. Sweeps end when one promises less than ``min_gain``.
+        In a sweep each half moves in turn. Sweeps end when one promises less than ``min_gain``, or
+        when the one before did not raise the modularity, as moves made at once may undo each other.
         """
         strengths = self.nodes.sizes.select("vertex", "strength")
         links = Checkpoint(self.nodes.join(self.links, strengths, "vertex"))
-        placed, gains = Checkpoint(strengths.withColumn("community", F.col("vertex"))), []
-        for sweep in range(_SWEEPS_PER_LEVEL):
+        placed = Checkpoint(strengths.withColumn("community", F.col("vertex")))
+        gains, standings = [], [-inf, -inf]
+        for sweep in count():
             in_first_half = uniform(seed, "vertex", F.lit(sweep)) < 0.5
             for may_move in (in_first_half, ~in_first_half):
-                placed = placed.replace(self._move(links.rows, placed.rows, may_move))
-                gains.append(placed.rows.agg(total("gain")).first()[0])
-            if sum(gains[-2:]) < min_gain:
-                break
-        links.release()
-        return placed.rows, sum(gains)
+                placed.advance(partial(self._move, links.rows, may_move=may_move))
+                gain, standing = placed.rows.agg(total("gain"), total("standing")).first()
+                gains.append(gain)
+                standings.append(standing)
+            if sum(gains[-2:]) < min_gain or standings[-1] <= standings[-3]:
+                links.release()
+                return placed.rows, sum(gains)
 
     def contract(self, assignment: DataFrame) -> "_Level":
         """The level whose vertices are these communities."""
@@ -100,6 +104,7 @@ class _Level:
     def _move(self, links: DataFrame, placed: DataFrame, may_move: Column) -> DataFrame:
         """Each vertex's next community, and the ``gain`` in modularity if it alone had moved.
 
+        ``standing`` is its part in the modularity before the move, up to a constant.
         A vertex learns of its own community through its loop, which is all that an idle one hears.
         """
         volume = F.sum("strength").alias("volume")
@@ -118,9 +123,11 @@ class _Level:
         others = F.col("volume") - F.when(is_home, strength).otherwise(0)
         worth = F.col("pull") - strength / self.weight * others
         preference = worth + _TIE_BREAK * F.when(is_home, 1).otherwise(uniform(0, "community"))
-        gain = 2 * (F.max(worth) - F.max(F.when(is_home, worth))) / self.weight
+        standing = F.max(F.when(is_home, worth)) / self.weight
         return pulls.groupBy("vertex", "strength").agg(
-            F.max_by("community", preference).alias("community"), gain.alias("gain")
+            F.max_by("community", preference).alias("community"),
+            (2 * (F.max(worth) / self.weight - standing)).alias("gain"),
+            standing.alias("standing"),
         )
 
 
