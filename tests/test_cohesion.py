@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
+from math import log2
 
 import pytest
 
@@ -17,7 +18,6 @@ from tightknit.operators.cohesion import (
     truss_groups,
     truss_numbers,
 )
-from tightknit.operators.peeling import peel
 from tightknit.plans.lookups import BROADCAST_BYTES
 from tightknit.session import temporary_settings
 from tightknit.sources.tables import SCHEMAS, read_table
@@ -37,15 +37,12 @@ def test_core_numbers_of_a_follow_graph(spark, small_data):
     assert by_key(result) == brute_force.core_numbers(pairs)
 
 
-def test_passes_alone_settle_levels_too_large_for_a_task(spark):
-    levels = peel(simple_graph(spark, PAIRS).edges, cascade_cells=0)
-    assert by_key(levels.select("item", "level")) == brute_force.core_numbers(PAIRS)
-
-
-def test_a_long_tail_unravels_without_a_pass_per_vertex(spark):
+def test_a_long_tail_unravels_in_a_logarithmic_number_of_passes(spark, caplog):
     pairs = [(0, 2), *pairwise(range(5000))]
-    result = core_numbers(simple_graph(spark, pairs)).select("vertex", "core")
+    with caplog.at_level("INFO", "tightknit.operators.peeling"):
+        result = core_numbers(simple_graph(spark, pairs)).select("vertex", "core")
     assert by_key(result) == {vertex: 2 if vertex < 3 else 1 for vertex in range(5000)}
+    assert 1 < caplog.text.count("unsettled") <= log2(5000)
 
 
 def test_late_passes_work_on_the_surroundings_of_the_last_drops(spark):
@@ -107,3 +104,8 @@ def test_the_dense_subgraph_reports_its_own_triangles(spark):
     counts = Counter(corner for triangle in inside for corner in triangle)
     assert rows == [(v, counts[v], len(inside) / len(members)) for v in sorted(members)]
     assert len(inside) / len(members) >= len(every) / len(set().union(*every))
+
+
+def test_a_ring_of_five_hundred_is_reported_once(spark):
+    ring = list(range(500))
+    assert rows_of(maximal_cliques(simple_graph(spark, combinations(ring, 2)))) == [(ring, 500)]

@@ -1,9 +1,13 @@
 """Cliques of more than three vertices."""
 
-import pandas as pd
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from tightknit.functions.columns import ratio
 from tightknit.operators.graph import Graph
@@ -15,6 +19,8 @@ from tightknit.operators.triangles import (
 )
 from tightknit.plans.scratch import materialize
 
+_IDS_PER_BATCH = 100_000
+
 
 def four_clique_counts(graph: Graph) -> DataFrame:
     """``vertex, degree, tc, cliques, coefficient`` for the vertices in a triangle.
@@ -46,47 +52,70 @@ def maximal_cliques(graph: Graph, min_size: int = 4) -> DataFrame:
     """
     if min_size < 3:
         raise ValueError("cliques are grown from triangles, so min_size must be at least 3")
-    neighborhoods = (
-        closed_edges(graph)
-        .groupBy("v")
-        .agg(F.collect_list(F.concat(F.array("u"), "common")).alias("links"))
-        .where(F.size("links") >= min_size - 2)
-    )
-    found = materialize(
-        neighborhoods.select("v", F.explode(_cliques_within("links")).alias("tail")).where(
-            F.size("tail") >= min_size - 1
-        )
-    )
+    neighborhoods = closed_edges(graph).repartition("v").sortWithinPartitions("v")
+    search = _clique_search(min_size - 1)
+    found = materialize(neighborhoods.mapInArrow(search, "v bigint, tail array<bigint>"))
     cliques = found.select(F.sort_array(F.array_append("tail", F.col("v"))).alias("members"))
     extensible = found.select(F.sort_array("tail").alias("members")).distinct()
     return cliques.join(extensible, "members", "anti").withColumn("member_count", F.size("members"))
 
 
-@F.pandas_udf(ArrayType(ArrayType(LongType())))
-def _cliques_within(neighborhoods: pd.Series) -> pd.Series:
-    """The maximal cliques of small graphs, each given as lists of a vertex and some neighbours.
+def _clique_search(min_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from rows ``v, u, common`` sorted by ``v`` to the maximal cliques of each ``v``.
 
-    This is Bron-Kerbosch with pivoting, on an explicit stack so that cliques may have any size.
+    It holds one neighbourhood at a time, as bit sets, and sends cliques on as it finds them.
     """
 
-    def search(links):
-        adjacent = {}
-        for vertex, *neighbors in (ids.tolist() for ids in links):
-            adjacent.setdefault(vertex, set()).update(neighbors)
-            for neighbor in neighbors:
-                adjacent.setdefault(neighbor, set()).add(vertex)
-        stack = [([], set(adjacent), set())]
+    def places(bits: int) -> Iterator[int]:
+        while bits:
+            yield (place := bits.bit_length() - 1)
+            bits ^= 1 << place
+
+    def maximal(adjacent: list[int]) -> Iterator[int]:
+        """Bron-Kerbosch with pivoting, on an explicit stack so that cliques may have any size."""
+        stack = [(0, (1 << len(adjacent)) - 1, 0)]
         while stack:
             clique, untried, tried = stack.pop()
-            if not untried:
-                if not tried:
-                    yield clique
+            if (clique | untried).bit_count() < min_size:
                 continue
-            covered = max((untried & adjacent[pivot] for pivot in untried | tried), key=len)
-            for vertex in untried - covered:
+            # A candidate that is linked to all others is in every clique here, so it joins at once.
+            for vertex in places(untried):
+                if untried & ~adjacent[vertex] == 1 << vertex:
+                    clique, untried = clique | 1 << vertex, untried ^ 1 << vertex
+                    tried &= adjacent[vertex]
+            if not untried | tried:
+                yield clique
+                continue
+            options = (untried & adjacent[pivot] for pivot in places(untried | tried))
+            for vertex in places(untried & ~max(options, key=int.bit_count)):
                 near = adjacent[vertex]
-                stack.append(([*clique, vertex], untried & near, tried & near))
-                untried.remove(vertex)
-                tried.add(vertex)
+                stack.append((clique | 1 << vertex, untried & near, tried & near))
+                untried, tried = untried ^ 1 << vertex, tried | 1 << vertex
+
+    def cliques_among(heads: tuple[int, ...], lists: tuple[np.ndarray, ...]) -> Iterator[np.ndarray]:
+        ends = np.concatenate([np.repeat(heads, [len(ids) for ids in lists]), *lists])
+        ids, rows = np.unique(ends, return_inverse=True)
+        columns = np.roll(rows, len(rows) // 2)
+        matrix = np.zeros((len(ids), len(ids) // 8 + 1), np.uint8)
+        np.bitwise_or.at(matrix, (rows, columns // 8), (1 << columns % 8).astype(np.uint8))
+        for clique in maximal([int.from_bytes(row, "little") for row in matrix]):
+            yield ids[list(places(clique))]
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        for batch in batches:
+            lists = batch["common"].to_numpy(zero_copy_only=False)
+            yield from zip(batch["v"].to_pylist(), batch["u"].to_pylist(), lists)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for vertex, rows in groupby(rows_of(batches), itemgetter(0)):
+            _, heads, lists = zip(*rows)
+            for tail in cliques_among(heads, lists) if len(heads) >= min_size - 1 else ():
+                found.append({"v": vertex, "tail": tail})
+                if (size := size + len(tail)) >= _IDS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(found)
+                    found, size = [], 0
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
 
-    return pd.Series([list(search(links)) for links in neighborhoods], dtype=object)
+    return search

@@ -8,59 +8,50 @@ while its other items have at least that item's level, and an item with fewer ba
 level must drop. A *pass* aggregates only the cells around the items that dropped in the one before.
 
 Passes alone reach the exact result, but they end in long chains in which each drop causes just one
-more. Such a *cascade* stays within one level, so where a level is small enough, one task follows
-its cascades to their end between two passes.
+more. Such a *cascade* stays within one level, and runs through items with no cell to spare. Those
+that share cells stand or fall together, so every few passes their connected components are found,
+and each one that holds a dropped item falls at once.
 
 The state has one row per item: its ``level``, its level ``before`` the last pass, and the cells
 ``backing`` it at that earlier level.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import fan_out, is_among
-from tightknit.plans.lookups import KeyProfile, fits_broadcast
+from tightknit.functions.columns import fan_out
+from tightknit.operators.components import connected_components
+from tightknit.plans.lookups import KeyProfile, fits_broadcast, with_group_totals
 from tightknit.plans.scratch import Checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
-CASCADE_CELLS = 4_000_000
-
+# Finding components costs about as much as this many passes, so neither takes most of the time.
+_PASSES_PER_CASCADE = 5
 _UNBOUNDED = 2**62
-# The first passes lower most items by more than one level, which cascades cannot do.
-_PASSES_BEFORE_CASCADES = 3
-# Any further unsettled levels just wait for the next pass.
-_CASCADES_PER_PASS = 1000
 
 
-def peel(
-    cells: DataFrame, only_level: int | None = None, cascade_cells: int = CASCADE_CELLS
-) -> DataFrame:
+def peel(cells: DataFrame, only_level: int | None = None) -> DataFrame:
     """``item, level, backing`` for the items in the columns of the stored table ``cells``.
 
     Args:
         cells: One row per cell and one bigint column per member.
         only_level: Return just the items that reach this level, which takes less work.
-        cascade_cells: The most cells that one task may hold to follow a level's cascades. The
-            result is the same for any value.
     """
     peeling = _Peeling(cells, only_level)
     state = Checkpoint(peeling.start())
     for passes in count():
-        current = state.rows
-        unsettled = current.where(_has_dropped()).count()
+        unsettled = state.rows.where(_has_dropped()).count()
         log.info("%d items unsettled after %d passes", unsettled, passes)
         if not unsettled:
-            return current.where(F.col("level") > 0).drop("before")
-        if passes >= _PASSES_BEFORE_CASCADES:
-            current = peeling.follow_cascades(current, cascade_cells)
-        state = state.replace(peeling.run_pass(current))
+            return state.rows.where(F.col("level") > 0).drop("before")
+        if passes and passes % _PASSES_PER_CASCADE == 0:
+            state.advance(peeling.follow_cascades)
+        state.advance(peeling.run_pass)
 
 
 class _Peeling:
@@ -111,36 +102,27 @@ class _Peeling:
         tallies = views.groupBy("item").agg(*self._tallies)
         return items.join(state, tallies, "item", "left").select("item", *self._next_state)
 
-    def follow_cascades(self, state: DataFrame, max_cells: int) -> DataFrame:
+    def follow_cascades(self, state: DataFrame) -> DataFrame:
         """Also drop the items that the latest drops would bring down within their own level."""
-        # A cell that ties two items of a level backs them both, so half the backing bounds those.
-        small_levels = (
-            state.groupBy("before")
-            .agg(F.bool_or(_has_dropped()).alias("unsettled"), F.sum("backing").alias("backing"))
-            .where(F.col("unsettled") & (F.col("backing") <= 2 * max_cells))
-            .take(_CASCADES_PER_PASS)
-        )
-        if not small_levels:
-            return state
-        levels = [row.before for row in small_levels]
-        nearby, items = self._cells_around(is_among("before", levels), state.drop("level"))
-
-        floor = F.col("floor")
-        on_floor = {member: F.col(f"before_{member}") == floor for member in self._members}
-        spares = [
-            F.when(is_on, F.col(f"backing_{m}") - floor).otherwise(_UNBOUNDED).alias(f"spare_{m}")
-            for m, is_on in on_floor.items()
+        is_tight = (F.col("before") > 0) & (F.col("backing") <= F.col("before"))
+        nearby, _ = self._cells_around(is_tight, state.drop("level"))
+        floor = F.least(*(f"before_{member}" for member in self._members))
+        chained = [
+            F.when((F.col(f"before_{m}") == floor) & (F.col(f"backing_{m}") <= floor), F.col(m))
+            for m in self._members
         ]
-        fallen = materialize(
-            nearby.withColumn("floor", F.least(*(f"before_{m}" for m in self._members)))
-            .where(is_among("floor", levels))
-            .where(sum(is_on.cast("int") for is_on in on_floor.values()) >= 2)
-            .select("floor", *self._members, *spares)
-            .groupBy("floor")
-            .applyInArrow(_cascade(self._members), "item bigint")
+        links = materialize(
+            nearby.where(floor > 0)
+            .select(F.least(*chained).alias("a"), F.explode(F.array(*chained)).alias("b"))
+            .where("a < b")
         )
+        marks = state.select(F.col("item").alias("vertex"), _has_dropped().alias("dropped"))
+        chains = materialize(connected_components(links).join(marks, "vertex"))
+        falls = F.bool_or("dropped").alias("falls")
+        fates = with_group_totals(chains, self._items.count, "component", falls)
+        fallen = fates.where("falls").select(F.col("vertex").alias("item"), "falls")
         level = F.least("level", F.when(F.col("falls"), self._below(F.col("before"))))
-        marked = items.join(state, fallen.withColumn("falls", F.lit(True)), "item", "left")
+        marked = self._items.join(state, fallen, "item", "left")
         return marked.withColumn("level", level).drop("falls")
 
     def _below(self, level: Column) -> Column:
@@ -192,27 +174,3 @@ def _view_from(member: str, members: Sequence[str]) -> dict[str, Column]:
         "peers": lowest("level"),
         "peers_before": lowest("before"),
     }
-
-
-def _cascade(members: Sequence[str]) -> Callable[[pa.Table], pa.Table]:
-    """A function from one level's cells to the items that lose more of them than they can spare."""
-
-    def follow(cells: pa.Table) -> pa.Table:
-        ids = np.column_stack([cells[member] for member in members])
-        items, first, slots = np.unique(ids.ravel(), return_index=True, return_inverse=True)
-        spare = np.column_stack([cells[f"spare_{m}"] for m in members]).ravel()[first].tolist()
-        cells_by_item = np.argsort(slots) // len(members)
-        starts = np.concatenate([[0], np.bincount(slots).cumsum()])
-        slots, intact = slots.reshape(ids.shape), np.ones(len(ids), bool)
-
-        falling = [item for item, left in enumerate(spare) if left < 0]
-        for item in falling:
-            around = cells_by_item[starts[item] : starts[item + 1]]
-            for other in slots[around[intact[around]]].ravel().tolist():
-                spare[other] -= 1
-                if spare[other] == -1:
-                    falling.append(other)
-            intact[around] = False
-        return pa.table({"item": items[falling]})
-
-    return follow
