@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_rows, by_key, frame, pairs_frame, rows_of, tangled_pairs
 from tests.tables import START
+from tightknit.operators import suggestions
 from tightknit.operators.baskets import basket_clustering
 from tightknit.operators.groups import membership_squares
 from tightknit.operators.relays import relay_cycles
@@ -35,6 +36,22 @@ def test_suggestions_are_exact_however_many_vertices_count_as_hubs(spark, hub_de
     assert_rows(result, best_suggestions(pairs, k=4))
 
 
+@pytest.mark.parametrize("hubs", [20, 100])
+def test_suggestions_among_overlapping_hubs_store_only_short_rankings(spark, monkeypatch, hubs):
+    def checked(classes, seats):
+        ranking = rank(classes, seats)
+        lengths = ranking.groupBy("hub", "leader").count().join(classes, ["hub", "leader"])
+        assert lengths.where("count > depth").isEmpty()
+        return ranking
+
+    rank, draw = suggestions.rank_by_common_hubs, random.Random(hubs)
+    monkeypatch.setattr(suggestions, "rank_by_common_hubs", checked)
+    pairs = [(-1 - hub, friend) for hub in range(hubs) for friend in draw.sample(range(500), 60)]
+    pairs += [pair[::-1] for pair in pairs]
+    result = friend_suggestions(pairs_frame(spark, pairs), hub_degree=40)
+    assert rows_of(result) == sorted(best_suggestions(pairs, k=10))
+
+
 def test_suggestions_among_fifty_thousand_friends_of_two_hubs(spark):
     spokes = spark.range(50_000).select("id", F.explode(F.lit([-1, -2]).cast("array<bigint>")))
     pairs = spokes.union(spokes.select("col", "id")).toDF("src", "dst")
@@ -67,17 +84,17 @@ def test_a_basket_of_a_hundred_thousand_items(spark):
     assert rows_of(result) == [(99_999, 99_999 * 99_998 // 2, 1.0, 100_000)]
 
 
-def test_a_chain_of_forty_huge_baskets(spark):
+def test_a_chain_of_two_hundred_huge_baskets(spark):
     size = 5000
-    orders = spark.range(40).select(
+    orders = spark.range(200).select(
         "id", F.explode(F.sequence(F.col("id") * size, (F.col("id") + 1) * size)).alias("item")
     )
     result = basket_clustering(orders, "id", "item").groupBy("degree", "tc").count()
     inside = size * (size - 1) // 2
-    assert rows_of(result) == [(size, inside, 40 * size - 38), (2 * size, 2 * inside, 39)]
+    assert rows_of(result) == [(size, inside, 200 * size - 198), (2 * size, 2 * inside, 199)]
 
 
-def test_giant_baskets_that_overlap_in_too_many_ways(spark):
+def test_giant_baskets_that_overlap_in_many_ways(spark):
     draw = random.Random(2)
     baskets = [draw.sample(range(400), 30) for _ in range(45)]
     rows = [(number, item) for number, items in enumerate(baskets) for item in items]

@@ -104,3 +104,18 @@ def test_every_role_that_can_occur_does(spark, points):
 def test_no_outliers_are_scored_when_all_degrees_are_equal(spark):
     vertices = local_clustering(simple_graph(spark, list(combinations(range(4), 2))))
     assert rows_of(egonet_outliers(vertices)) == [(v, 3, 6, None, None, None) for v in range(4)]
+
+
+@pytest.mark.parametrize("fit", [fit_closure_model, fit_unfollow_model])
+def test_held_out_events_never_reach_the_scores(spark, small_data, fit):
+    follows, events = (read_table(spark, small_data, f"follow_{n}") for n in ("edges", "events"))
+    owner = F.least("src", "dst") if fit is fit_closure_model else F.col("src")
+    known, hidden = (fit(follows, feed).scores for feed in (events, events.where(owner % 4 != 0)))
+    label = known.columns[3]
+    assert hidden.where(label).isEmpty() and not known.where(label).isEmpty()
+    assert_rows(hidden.drop(label), rows_of(known.drop(label)))
+
+
+def test_a_bounded_training_set_still_predicts_closures(follows, events):
+    bounded = fit_closure_model(follows, events, training_pairs=30_000).scores
+    assert area_under_curve(bounded, "closed") >= 0.62

@@ -1,11 +1,16 @@
 """Predicting which links will form and which will be given up."""
 
+from math import sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import ratio
+from tightknit.functions.coefficients import unordered_pairs
+from tightknit.functions.columns import ratio, total
+from tightknit.functions.draws import uniform
 from tightknit.models.classifier import Fitted, fit_and_score, is_held_out
 from tightknit.models.features import follow_profile
+from tightknit.operators.circles import pair_up
 from tightknit.operators.edges import (
     directed_arcs,
     distinct_pairs,
@@ -14,20 +19,22 @@ from tightknit.operators.edges import (
     undirected_edges,
 )
 from tightknit.operators.graph import Graph
-from tightknit.operators.suggestions import friend_circles
 from tightknit.operators.ties import edge_overlap
 from tightknit.plans.scratch import materialize
 
 
-def fit_closure_model(pairs: DataFrame, events: DataFrame) -> Fitted:
+def fit_closure_model(
+    pairs: DataFrame, events: DataFrame, training_pairs: int = 2_000_000, seed: int = 0
+) -> Fitted:
     """Learn which unlinked accounts ``a < b`` with a common friend are ``closed`` by a follow.
 
-    Every such pair is an example, so the work grows with the squares of the friend counts. The
-    pairs of a well-connected friend are spread over many tasks.
+    Every held-out pair is scored, so that work grows with the squares of the friend counts; the
+    pairs of a well-connected friend are spread over many tasks. Of the other pairs, about
+    ``training_pairs`` at most are ever formed: those between accounts drawn beforehand.
     """
     graph = Graph(edges_with_directions(pairs))
     friends = Graph(mutual_edges(graph.edges))
-    paths = friend_circles(friends).ordinary_pairs(with_size=True)
+    paths = _example_paths(friends, training_pairs, seed)
     candidates = (
         paths.groupBy("a", "b")
         .agg(
@@ -82,6 +89,19 @@ def fit_unfollow_model(pairs: DataFrame, events: DataFrame) -> Fitted:
     return fit_and_score(examples, features, "unfollowed", ["src", "dst", "support"])
 
 
+def _example_paths(friends: Graph, training_pairs: int, seed: int) -> DataFrame:
+    """``a, b, size``: for the pairs that serve as examples, each common friend's friend count."""
+    sizes = friends.degrees.toDF("vertex", "size")
+    all_paths = sizes.agg(total(unordered_pairs("size"))).first()[0]
+    share = sqrt(training_pairs / max(all_paths, 1))
+    is_drawn = {end: uniform(seed, F.lit(end), end) < share for end in ("a", "b")}
+    firsts = friends.vertices.join(friends.arcs.toDF("vertex", "a"), sizes, "vertex")
+    seconds = friends.arcs.toDF("vertex", "b")
+    judged = pair_up(firsts.where(is_held_out("a")), seconds, sizes)
+    drawn = firsts.where(~is_held_out("a") & is_drawn["a"]), seconds.where(is_drawn["b"])
+    return judged.union(pair_up(*drawn, sizes)).where(F.col("a") < F.col("b"))
+
+
 def _with_label(examples: DataFrame, positives: DataFrame, label: str) -> DataFrame:
     marked = positives.withColumn(label, F.lit(True))
     return examples.join(marked, positives.columns, "left").fillna(False, [label])

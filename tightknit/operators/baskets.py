@@ -1,26 +1,27 @@
 """Clustering of the graph that links items which share a basket.
 
 A giant basket is a clique with quadratically many edges and cubically many triangles, so its edges
-stay *implied*: two items are linked if their masks of giant baskets share a bit. Only the other
-edges are *listed*. Triangles with implied edges are counted per mask instead of being enumerated.
+stay *implied*. Items in the same giants form a class, and two classes that share a giant have all
+their items linked. Only the other edges are *listed*. Triangles with implied edges are counted
+between classes, weighted by their sizes, instead of being enumerated.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import lcc
-from tightknit.functions.columns import int_div, total
-from tightknit.operators.circles import MAX_GIANTS, Circles
+from tightknit.functions.columns import edge_key, fan_out, int_div, total
+from tightknit.operators.circles import Circles, classify, pair_up
 from tightknit.operators.clustering import local_clustering
+from tightknit.operators.edges import arcs
 from tightknit.operators.graph import Graph
-from tightknit.plans.literals import literal_table
+from tightknit.operators.triangles import CORNERS, labelled_triangles
+from tightknit.plans.lookups import KeyProfile, balanced_join
 from tightknit.plans.scratch import materialize
 from tightknit.plans.skew import HotKeys
 
-# The number of different masks bounds every table that is collected or broadcast here.
-_MAX_MASKS = 255
-
 
 def basket_clustering(rows: DataFrame, basket: str, item: str, giant_size: int = 256) -> DataFrame:
     """``vertex, degree, tc, lcc`` for each item that shares a basket with another.
@@ -29,86 +30,111 @@ def basket_clustering(rows: DataFrame, basket: str, item: str, giant_size: int =
     """
     members = materialize(rows.select(basket, item).toDF("circle", "member").dropna().distinct())
     sizes = materialize(members.groupBy("circle").agg(F.count("*").alias("size")))
-    baskets = _split_off_giants(members, sizes, max(giant_size, 1))
+    baskets = Circles(members, sizes, max(giant_size, 1))
     ordinary = Graph(baskets.ordinary_pairs().select("a", "b").distinct())
-    if not baskets.giants:
+    if not baskets.giant_count:
         return local_clustering(ordinary)
 
-    masked = baskets.with_masks(ordinary.edges, ordinary.vertices, "a", "b")
-    listed = Graph(masked.where(F.col("mask_a").bitwiseAND(F.col("mask_b")) == 0))
-    by_mask, by_mask_pair = _implied_counts(baskets.masks, listed.edges)
-    beside_listed_edges = listed.edges.join(F.broadcast(by_mask_pair), ["mask_a", "mask_b"]).select(
-        F.explode(F.array("a", "b")).alias("vertex"), "tc"
+    classes, items = classify(baskets.giant_sets, ["giants"])
+    items = items.select("vertex", "leader")
+    implied = materialize(_overlapping(classes, []).where("a < b").select("a", "b"))
+    ends = ordinary.vertices.lookup(ordinary.edges, items, "a", "b", how="left", count=items.count())
+    low, high = F.least("leader_a", "leader_b"), F.greatest("leader_a", "leader_b")
+    ends = ends.where("(leader_a = leader_b) IS NOT TRUE").withColumns({"low": low, "high": high})
+    listed = Graph(balanced_join(ends, implied.toDF("low", "high"), ["low", "high"], "anti"))
+
+    by_class, by_class_pair = _implied_counts(classes.drop("giants"), implied, listed.edges)
+    beside_listed_edges = balanced_join(listed.edges, by_class_pair, ["low", "high"])
+    parts = (
+        local_clustering(listed).drop("lcc"),
+        balanced_join(items, by_class, ["leader"]).drop("leader"),
+        beside_listed_edges.select(F.explode(F.array("a", "b")).alias("vertex"), "tc"),
+        _closed_by_implied_edge(listed, classes),
     )
     return (
-        local_clustering(listed)
-        .drop("lcc")
-        .unionByName(baskets.masks.join(F.broadcast(by_mask), "mask").drop("mask"))
-        .unionByName(beside_listed_edges, allowMissingColumns=True)
-        .unionByName(_closed_by_implied_edge(listed), allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("vertex")
         .agg(total("degree").alias("degree"), total("tc").alias("tc"))
         .withColumn("lcc", lcc())
     )
 
 
-def _split_off_giants(members: DataFrame, sizes: DataFrame, giant_size: int) -> Circles:
-    """As many giants as give few enough masks: the less they overlap the more, and always eight."""
-    for max_giants in (MAX_GIANTS, 32, 16, 8):
-        baskets = Circles(members, sizes, giant_size, max_giants)
-        if not baskets.giants or baskets.masks.select("mask").distinct().count() <= _MAX_MASKS:
-            break
-    return baskets
+def _overlapping(classes: DataFrame, scope: list[str]) -> DataFrame:
+    """``a, b, members_b``: once, the leaders of any two classes in a scope that share a giant."""
+    seats = classes.withColumn("giant", F.explode("giants"))
+    key = [*scope, "giant"]
+    seats = seats.select(*key, "leader", "members", "giants")
+    sides = (seats.toDF(*key, end, f"members_{end}", f"giants_{end}") for end in ("a", "b"))
+    pairs = pair_up(*sides, seats.groupBy(*key).agg(F.count("*").alias("size")))
+    return pairs.where(F.col("giant") == F.get(F.array_intersect("giants_a", "giants_b"), 0))
 
 
-def _implied_counts(masks: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What depends on masks alone, from the number of items per mask and of edges per two masks.
+def _implied_counts(
+    classes: DataFrame, implied: DataFrame, listed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What depends on classes alone, from the triangles of the graph between them.
 
-    Returns ``mask, degree, tc``: an item's implied neighbours and the edges among them; and
-    ``mask_a, mask_b, tc``: the implied neighbours that the ends of a listed edge share.
+    Returns ``leader, degree, tc``: an item's implied neighbours and the edges among them; and
+    ``low, high, tc``: the implied neighbours that the ends of a listed edge share.
     """
-    sizes = dict(masks.groupBy("mask").count().collect())
-    between_giants = listed.where((F.col("mask_a") > 0) & (F.col("mask_b") > 0))
-    edge_counts = between_giants.groupBy("mask_a", "mask_b").count().collect()
-
-    every_mask, items = np.array(list(sizes)), np.array(list(sizes.values()))
-    place = {mask: index for index, mask in enumerate(sizes)}
-    linked = (every_mask[:, None] & every_mask != 0).astype(np.int64)
-    edges = np.zeros_like(linked)
-    for mask_a, mask_b, count in edge_counts:
-        edges[place[mask_a], place[mask_b]] = count
-
-    # Entry [m, k] counts the items of mask k that an item of mask m reaches, itself included.
-    reached = linked * items
-    common = reached @ linked
-    degree = reached.sum(axis=1) - 1
-    # The edges among all that an item reaches, less those at the item itself, are its triangles.
-    implied_edges = (reached * (common - 1)).sum(axis=1) // 2 - degree
-    listed_edges = (linked @ edges * linked).sum(axis=1)
-
-    spark = masks.sparkSession
-    by_mask = zip(sizes, degree.tolist(), (implied_edges + listed_edges).tolist())
-    by_mask_pair = [(a, b, int(common[place[a], place[b]])) for a, b, _ in edge_counts]
+    bundles = listed.where("low < high").groupBy("low", "high").count().toDF("a", "b", "listed")
+    graph = Graph(bundles.union(implied.select("a", "b", F.lit(0))))
+    weights = classes.toDF("vertex", "n")
+    weigh = partial(graph.vertices.lookup, count=classes.count())
+
+    def seen_from(apex: str, one: str, other: str, opposite: str) -> dict[str, Column]:
+        low, high = edge_key(one, other)
+        return {
+            "leader": F.col(apex),
+            "n": F.col(f"n_{apex}"),
+            "low": low,
+            "high": high,
+            "listed": F.col(opposite),
+            "all_pairs": F.col(f"n_{one}") * F.col(f"n_{other}"),
+            "is_implied": F.col("vu") + F.col("vw") + F.col("uw") == F.col(opposite),
+        }
+
+    views = seen_from(*"vuw", "uw"), seen_from(*"uvw", "vw"), seen_from(*"wvu", "vu")
+    corners = weigh(labelled_triangles(graph, "listed"), weights, *CORNERS).select(fan_out(*views))
+    corners, is_listed = corners.where("is_implied"), F.col("listed") > 0
+    between = F.when(is_listed, F.col("listed")).otherwise(F.col("all_pairs"))
+    reached = weigh(arcs(implied), weights, "neighbor")
+    totals = (
+        classes.select("leader", (F.col("members") - 1).alias("own"), F.lit(0), F.lit(0))
+        .union(reached.select("vertex", F.lit(0), "n_neighbor", _pairs(F.col("n_neighbor"))))
+        .union(corners.select("leader", F.lit(0), F.lit(0), between))
+        .toDF("leader", "own", "others", "among_others")
+        .groupBy("leader")
+        .agg(*(F.sum(name).alias(name) for name in ("own", "others", "among_others")))
+    )
+    own, others = F.col("own"), F.col("others")
+    tc = _pairs(own) + own * others + F.col("among_others")
     return (
-        literal_table(spark, by_mask, "mask bigint, degree bigint, tc bigint"),
-        literal_table(spark, by_mask_pair, "mask_a bigint, mask_b bigint, tc bigint"),
+        materialize(totals.select("leader", (own + others).alias("degree"), tc.alias("tc"))),
+        materialize(corners.where(is_listed).groupBy("low", "high").agg(F.sum("n").alias("tc"))),
     )
 
 
-def _closed_by_implied_edge(listed: Graph) -> DataFrame:
+def _closed_by_implied_edge(listed: Graph, classes: DataFrame) -> DataFrame:
     """``vertex, tc`` for triangles of two listed edges and one implied edge."""
-    mask = F.when(F.col("vertex") < F.col("neighbor"), F.col("mask_b")).otherwise(F.col("mask_a"))
-    spokes = listed.arcs.select("vertex", "neighbor", mask.alias("mask")).where(F.col("mask") > 0)
-    bundles = materialize(spokes.groupBy("vertex", "mask").agg(F.count("*").alias("spokes")))
+    leader = F.when(F.col("vertex") < F.col("neighbor"), F.col("leader_b"))
+    spokes = listed.arcs.withColumn("leader", leader.otherwise(F.col("leader_a")))
+    key = ["vertex", "leader"]
+    spokes = spokes.select(*key, "neighbor").dropna()
+    bundles = materialize(spokes.groupBy(*key).agg(F.count("*").alias("members")))
+    popular = KeyProfile.of(bundles, "leader").hot
+    seated = materialize(popular.join(bundles, classes.drop("members"), ["leader"]))
     partners = materialize(
-        bundles.join(bundles.toDF("vertex", "other_mask", "other_spokes"), "vertex")
-        .where(F.col("mask").bitwiseAND(F.col("other_mask")) != 0)
-        .groupBy("vertex", "mask", "spokes")
-        .agg((F.sum("other_spokes") - 1).alias("partners"))
+        _overlapping(seated, ["vertex"])
+        .groupBy("vertex", F.col("a").alias("leader"), "members_a")
+        .agg((F.sum("members_b") - 1).alias("partners"))
     )
     at_centres = partners.groupBy("vertex").agg(
-        int_div(F.sum(F.col("spokes") * F.col("partners")), 2).alias("tc")
+        int_div(F.sum(F.col("members_a") * F.col("partners")), 2).alias("tc")
     )
-    key = ["vertex", "mask"]
-    at_ends = HotKeys.from_sizes(bundles, key, "spokes").join(spokes, partners, key)
+    at_ends = HotKeys.from_sizes(bundles, key, "members").join(spokes, partners, key)
     return at_centres.union(at_ends.select("neighbor", "partners"))
+
+
+def _pairs(count: Column) -> Column:
+    return int_div(count * (count - 1), 2)

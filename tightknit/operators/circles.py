@@ -1,13 +1,14 @@
 """Members that have a *circle* in common, such as the items of a basket or the friends of a friend.
 
-A circle of ``s`` members implies ``s * s`` pairs. The few giant circles are therefore never paired
-up: each is one bit of a mask on its members, and two members share as many giants as their masks
-share bits. The other circles are paired by a join that splits the larger ones over many tasks.
+A circle of ``s`` members implies ``s * s`` pairs, so the members of giant circles are never paired
+up. Those that lie in the same giants form a class instead, and only classes are paired. Ordinary
+circles, and the classes of a giant, are paired by a join that splits the larger over many tasks.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.plans.lookups import KeyProfile
@@ -16,7 +17,6 @@ from tightknit.plans.skew import HotKeys
 
 # A task emits about this many pairs in the time it takes to receive and sort one shuffled row.
 _PAIRS_PER_ROW = 25
-MAX_GIANTS = 62
 
 
 class Circles:
@@ -26,45 +26,49 @@ class Circles:
         members: The stored rows.
         sizes: ``circle, size``, stored as well.
         giant_size: Circles up to this size are ordinary.
-        max_giants: At most this many of the largest circles above that size are giants.
     """
 
-    def __init__(
-        self, members: DataFrame, sizes: DataFrame, giant_size: int = 0, max_giants: int = 0
-    ):
-        if max_giants > MAX_GIANTS:
-            raise ValueError(f"a mask has room for {MAX_GIANTS} giants")
-        self._members, self._sizes = members, sizes
-        largest = sizes.where(F.col("size") > giant_size).orderBy(F.desc("size"), "circle")
-        self.giants = [row.circle for row in largest.take(max_giants)]
-
-    def ordinary_pairs(self, with_size: bool = False) -> DataFrame:
-        """``circle, a, b`` with ``a < b``: two members of an ordinary circle, and its ``size``."""
-        ordinary = ~F.col("circle").isin(self.giants)
-        work = F.ceil(F.pow("size", 2) / _PAIRS_PER_ROW)
-        large = HotKeys.from_sizes(self._sizes.where(ordinary), ["circle"], work)
-        members = self._members.where(ordinary).select("circle", "member")
-        firsts = members.toDF("circle", "a")
-        if with_size:
-            firsts = large.join(firsts, self._sizes, ["circle"])
-        # A large circle's members are copied for each of its pieces, unseen by the planner.
-        seconds = (members.hint("merge") if large else members).toDF("circle", "b")
-        return large.join(firsts, seconds, ["circle"]).where(F.col("a") < F.col("b"))
-
-    @property
-    def giant_members(self) -> DataFrame:
-        """``bit, vertex``: the members of each giant; the larger the giant, the lower its bit."""
-        position = F.array_position(F.lit(self.giants).cast("array<bigint>"), F.col("circle"))
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position - 1).cast("int"))
-        in_giants = self._members.where(F.col("circle").isin(self.giants))
-        return in_giants.select(bit.alias("bit"), F.col("member").alias("vertex"))
+    def __init__(self, members: DataFrame, sizes: DataFrame, giant_size: int):
+        self._members, self._profile = members, KeyProfile(sizes, "size", "circle")
+        self._ordinary = sizes.where(F.col("size") <= giant_size)
+        self._giants = sizes.where(F.col("size") > giant_size)
+        self.giant_count = self._giants.count()
+
+    def ordinary_pairs(self) -> DataFrame:
+        """``circle, a, b`` with ``a < b``: two members of an ordinary circle."""
+        members = self._with_giants("anti") if self.giant_count else self._members
+        ends = (members.toDF("circle", end) for end in ("a", "b"))
+        return pair_up(*ends, self._ordinary).where(F.col("a") < F.col("b"))
 
     @cached_property
-    def masks(self) -> DataFrame:
-        """``vertex, mask`` for the members of at least one giant."""
-        return materialize(self.giant_members.groupBy("vertex").agg(F.bit_or("bit").alias("mask")))
-
-    def with_masks(self, rows: DataFrame, vertices: KeyProfile, *ends: str) -> DataFrame:
-        """Add ``mask_<end>`` for each column of ``vertices`` in ``ends``; 0 outside all giants."""
-        masked = vertices.lookup(rows, self.masks, *ends, how="left", count=self.masks.count())
-        return masked.fillna(0, [f"mask_{end}" for end in ends])
+    def giant_sets(self) -> DataFrame:
+        """``vertex, giants, sizes`` for the members of any giant, from the smallest giant up."""
+        entries = F.sort_array(F.collect_list(F.struct("size", "circle"))).alias("entries")
+        by_member = self._with_giants("inner").groupBy("member").agg(entries)
+        sets = by_member.select("member", "entries.circle", "entries.size")
+        return materialize(sets.toDF("vertex", "giants", "sizes"))
+
+    def _with_giants(self, how: str) -> DataFrame:
+        return self._profile.join(self._members, self._giants, "circle", how, self.giant_count)
+
+
+def pair_up(firsts: DataFrame, seconds: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Join two sides on the key of ``sizes``, whose column ``size`` bounds a key's rows in each."""
+    key = [name for name in sizes.columns if name != "size"]
+    large = HotKeys.from_sizes(sizes, key, F.ceil(F.pow("size", 2) / _PAIRS_PER_ROW))
+    # A large key's rows are copied for each of its pieces, unseen by the planner.
+    return large.join(firsts, seconds.hint("merge") if large else seconds, key)
+
+
+def classify(
+    rows: DataFrame, alike_in: Sequence[str], *aggregates: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The classes of stored ``rows`` that are alike in some columns, and the rows by class.
+
+    A class has those columns, its smallest ``vertex`` as ``leader``, its number of ``members`` and
+    the ``aggregates``. The rows gain the column ``leader``. Both tables are stored.
+    """
+    summary = F.min("vertex").alias("leader"), F.count("*").alias("members"), *aggregates
+    classes = materialize(rows.groupBy(*alike_in).agg(*summary))
+    large = HotKeys.from_sizes(classes, alike_in, "members")
+    return classes, materialize(large.join(rows, classes.select(*alike_in, "leader"), alike_in))

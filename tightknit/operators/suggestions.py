@@ -1,21 +1,18 @@
 """Friend suggestions: the links that would close the most triangles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tightknit.operators.circles import MAX_GIANTS, Circles
+from tightknit.functions.columns import total
+from tightknit.operators.circles import Circles, classify, pair_up
 from tightknit.operators.edges import arcs, directed_arcs, edges_with_directions, mutual_edges
 from tightknit.operators.graph import Graph
-from tightknit.plans.lookups import balanced_join
+from tightknit.plans.lookups import VALUE_BYTES, balanced_join
 from tightknit.plans.ranking import one_row_per_place, top_per_group, with_place_in_group
 from tightknit.plans.scratch import materialize
 from tightknit.plans.skew import HotKeys
 
-
-def friend_circles(friends: Graph, hub_degree: int = 0, max_hubs: int = 0) -> Circles:
-    """Each vertex's friends as a circle."""
-    members = friends.arcs.select("vertex", "neighbor").toDF("circle", "member")
-    return Circles(members, friends.degrees.toDF("circle", "size"), hub_degree, max_hubs)
+_CLASS = ["hub", "leader"]
 
 
 def friend_suggestions(pairs: DataFrame, k: int = 10, hub_degree: int = 500) -> DataFrame:
@@ -23,23 +20,18 @@ def friend_suggestions(pairs: DataFrame, k: int = 10, hub_degree: int = 500) ->
 
     Friends follow each other. The friends of a hub are not paired up: hubs add to the score of
     candidates found otherwise, and contribute a shortlist that provably holds every other winner.
-    The result is exact for any ``hub_degree``.
+    The result is exact for any ``hub_degree`` and any number of hubs.
     """
     edges = materialize(edges_with_directions(pairs))
     friends = Graph(mutual_edges(edges))
     follows = directed_arcs(edges).where("outgoing").select("vertex", "neighbor")
-    circles = friend_circles(friends, hub_degree, MAX_GIANTS)
+    sizes = friends.degrees.toDF("circle", "size")
+    circles = Circles(friends.arcs.toDF("circle", "member"), sizes, hub_degree)
     scored = arcs(circles.ordinary_pairs().groupBy("a", "b").agg(F.count("*").alias("common")))
-    if circles.giants:
-        shortlist = _hub_shortlist(circles, follows, k).withColumn("common", F.lit(0))
-        merged = (
-            scored.unionByName(shortlist)
-            .groupBy("vertex", "neighbor")
-            .agg(F.sum("common").alias("common"))
-        )
-        common_hubs = F.bit_count(F.col("mask_vertex").bitwiseAND(F.col("mask_neighbor")))
-        masked = circles.with_masks(merged, friends.vertices, "vertex", "neighbor")
-        scored = masked.withColumn("common", F.col("common") + common_hubs)
+    if circles.giant_count:
+        shortlist = _hub_shortlist(circles.giant_sets, follows, k).withColumn("common", F.lit(0))
+        merged = scored.unionByName(shortlist).groupBy("vertex", "neighbor").sum("common")
+        scored = _add_common_hubs(merged.toDF(*scored.columns), circles.giant_sets, friends)
     unfollowed = scored.join(follows, ["vertex", "neighbor"], "anti")
     return top_per_group(unfollowed, ["vertex"], [F.desc("common"), "neighbor"], k).select(
         "vertex",
@@ -49,51 +41,57 @@ def friend_suggestions(pairs: DataFrame, k: int = 10, hub_degree: int = 500) ->
     )
 
 
-def _hub_shortlist(circles: Circles, follows: DataFrame, k: int) -> DataFrame:
+def _add_common_hubs(scored: DataFrame, hub_sets: DataFrame, friends: Graph) -> DataFrame:
+    count, entries = hub_sets.agg(F.count("*"), total(F.size("giants"))).first()
+    for end in ("vertex", "neighbor"):
+        hubs = hub_sets.select("vertex", "giants").toDF(end, f"hubs_{end}")
+        scored = friends.vertices.join(scored, hubs, end, "left", count, entries * VALUE_BYTES)
+    common_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs_vertex", "hubs_neighbor")))
+    return scored.select("vertex", "neighbor", (F.col("common") + common_hubs).alias("common"))
+
+
+def _hub_shortlist(hub_sets: DataFrame, follows: DataFrame, k: int) -> DataFrame:
     """``vertex, neighbor``: every candidate that could win on common hubs alone.
 
-    Order all accounts by the hubs they share with a vertex, then by id. Ordinary common friends
-    only move an account up, so one without any must be among the first ``k`` that are neither the
-    vertex itself nor followed by it.
+    Take the smallest hub that a vertex shares with such a winner, and order that hub's friends by
+    the larger hubs they share with the vertex, then by id. Other common friends only move an
+    account up, so the winner is among the first ``k`` that are not the vertex or followed by it.
+
+    That order is the same for all friends of a hub who have the same larger hubs. They form a
+    class, and the largest hubs have the fewest classes, because few hubs are larger still.
     """
-    depths = materialize(
-        follows.groupBy("vertex")
-        .agg((F.count("*") + k + 1).alias("depth"))
-        .join(circles.masks, "vertex")
-    )
-    deepest = depths.groupBy("mask").agg(F.max("depth").alias("depth"))
-    ranking = _rank_by_common_hubs(circles, deepest)
-    wanted = one_row_per_place(depths, "depth")
-    shortlist = balanced_join(wanted, ranking, ["mask", "place"])
+    depths = follows.groupBy("vertex").agg((F.count("*") + k + 1).alias("depth"))
+    seats = depths.join(hub_sets, "vertex").select("*", F.posexplode("giants").alias("index", "hub"))
+    larger = F.slice("giants", F.col("index") + 2, F.size("giants")).alias("larger")
+    depth = F.least("depth", F.get("sizes", "index")).alias("depth")
+    seats = materialize(seats.select("vertex", "hub", larger, depth))
+    classes, seats = classify(seats, ["hub", "larger"], F.max("depth").alias("depth"))
+    ranking = rank_by_common_hubs(classes, seats.select(*_CLASS, "vertex"))
+    wanted = one_row_per_place(seats.drop("larger"), "depth")
+    shortlist = balanced_join(wanted, ranking, [*_CLASS, "place"])
     return shortlist.where(F.col("vertex") != F.col("neighbor")).select("vertex", "neighbor")
 
 
-def _rank_by_common_hubs(circles: Circles, depths: DataFrame) -> DataFrame:
-    """``mask, place, neighbor``: that order, down to ``depth``, once for all holders of a mask.
+def rank_by_common_hubs(classes: DataFrame, seats: DataFrame) -> DataFrame:
+    """``hub, leader, place, neighbor``: each class's order of its hub's friends, down to ``depth``.
 
-    Accounts that share only the mask's largest hub all tie, so just its first friends are needed.
+    Classes are ranked first. The one in place ``r`` comes after ``r - 1`` other leaders, so only
+    that many fewer than ``depth`` of its members can be needed.
     """
-    members = materialize(
-        circles.giant_members.join(circles.masks, "vertex").toDF("neighbor", "bit", "neighbor_mask")
-    )
-    hubs = HotKeys.of(members, ["bit"])
-    mask = F.col("mask")
-    largest = mask.bitwiseAND(-mask)
-    first_friends = materialize(one_row_per_place(depths, "depth").withColumn("bit", largest))
-    through_largest = HotKeys.of(first_friends, ["bit", "place"]).join(
-        first_friends, with_place_in_group(members, ["bit"], ["neighbor"], hubs), ["bit", "place"]
-    )
-    bits = F.lit([1 << index for index in range(len(circles.giants))]).cast("array<bigint>")
-    other_bits = F.filter(bits, lambda bit: (mask - largest).bitwiseAND(bit) != 0)
-    through_others = hubs.join(
-        members, depths.select("mask", F.explode(other_bits).alias("bit")), ["bit"]
-    )
-    common = F.bit_count(mask.bitwiseAND(F.col("neighbor_mask"))).alias("common")
-    pool = materialize(
-        through_largest.select("mask", "neighbor", common)
-        .union(through_others.select("mask", "neighbor", common))
-        .distinct()
+    rivals = classes.select("hub", "leader", "larger", "members")
+    rivals = rivals.toDF("hub", "rival", "rival_larger", "rival_members")
+    per_hub = classes.groupBy("hub").agg(F.count("*").alias("size"))
+    rank = F.row_number().over(Window.partitionBy(*_CLASS).orderBy(F.desc("common"), "rival"))
+    needed = F.least(F.col("depth") + 1 - rank, "rival_members").alias("needed")
+    best = (
+        pair_up(classes, rivals, per_hub)
+        .withColumn("common", F.size(F.array_intersect("larger", "rival_larger")))
+        .select(*_CLASS, "depth", "common", "rival", needed)
+        .where("needed > 0")
     )
-    order = [F.desc("common"), "neighbor"]
-    ranked = with_place_in_group(pool, ["mask"], order, HotKeys.of(pool, ["mask"]))
-    return materialize(ranked.drop("common"))
+    large, deep = (HotKeys.from_sizes(classes, _CLASS, size) for size in ("members", "depth"))
+    members = materialize(with_place_in_group(seats, _CLASS, ["vertex"], large))
+    members = members.toDF("hub", "rival", "neighbor", "place")
+    pool = balanced_join(one_row_per_place(best, "needed"), members, ["hub", "rival", "place"])
+    ranked = with_place_in_group(pool.drop("place"), _CLASS, [F.desc("common"), "neighbor"], deep)
+    return materialize(ranked.where("place <= depth").select(*_CLASS, "place", "neighbor"))
