@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import gcc, lcc, lcc_fraction
 from tightknit.functions.columns import int_div, total
+from tightknit.operators.edges import directed_arcs, edges_with_directions
 from tightknit.operators.graph import DirectedGraph, Graph, RankedGraph, build_graph
 from tightknit.operators.triangles import triangle_count, vertex_triangle_counts
 from tightknit.sources.edge_list import parse_edges
@@ -61,9 +62,10 @@ def clustering_totals(vertices: DataFrame, *groups: str) -> DataFrame:
 
 
 def in_both_modes(pairs: DataFrame, measure: Callable[[RankedGraph], DataFrame]) -> DataFrame:
-    """``measure`` of the pairs as given and with ``add_reverse``, reading the input once."""
-    as_given = DirectedGraph.from_pairs(pairs)
-    undirected = Graph.from_pairs(as_given.edges)
+    """``measure`` of the pairs as given and with ``add_reverse``, shuffling the input once."""
+    undirected = Graph(edges_with_directions(pairs, self_loops=True))
+    given = directed_arcs(undirected.edges).where("outgoing").select("vertex", "neighbor")
+    as_given = DirectedGraph(given.toDF("src", "dst"))
     plain = measure(as_given).select(F.lit(False).alias("add_reverse"), "*")
     return plain.union(measure(undirected).select(F.lit(True), "*"))
 
