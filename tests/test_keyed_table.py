@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import by_key, frame
-from tightknit.sources.keyed_table import KeyedTable
+from tests.support import by_key, frame, plan_of, rows_of
+from tightknit.session import temporary_settings
+from tightknit.sources.keyed_table import EdgeTable, KeyedTable
 
 SCHEMA = "id bigint, value bigint"
 
@@ -70,3 +71,26 @@ def test_a_reader_follows_the_writer_and_needs_nothing_before_a_snapshot(spark,
         shutil.copytree(folder, tmp_path / "recent" / folder.name)
     recent = KeyedTable(spark, f"{tmp_path}/recent", SCHEMA, ["id"])
     assert by_key(recent.read()) == {0: 3, 1: 4, 2: 5}
+
+
+def rows_scanned(result):
+    """How many rows the files gave to a result that has been collected."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (leaves.apply(at).metrics() for at in range(leaves.size()))
+    return sum(own.apply("numOutputRows").value() for own in metrics if own.contains("numFiles"))
+
+
+def test_a_small_commit_reads_only_the_pages_around_it(spark, tmp_path, capsys):
+    size, edges = 4_000_000, EdgeTable(spark, str(tmp_path))
+    edges.commit(spark.range(size).selectExpr("id AS a", "id + 1 AS b"))
+    edges.commit(frame(spark, [(2, 3)], "a bigint, b bigint"), deleted=F.lit(True))
+    batch = [(start, start + 2) for start in range(1, size, size // 10)]
+    edges.commit(frame(spark, batch, "a bigint, b bigint"))
+
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        around = edges.around_changes(3).select("a", "b", "changed")
+        found = rows_of(around)
+    beside = {(a + step, a + step + 1) for a, _ in batch for step in range(-1, 3)} - {(2, 3)}
+    assert found == sorted([(*edge, False) for edge in beside] + [(*edge, True) for edge in batch])
+    assert len(found) < rows_scanned(around) < size / 8
+    assert "Exchange hashpartitioning" not in plan_of(around, capsys)

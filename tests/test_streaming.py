@@ -137,12 +137,25 @@ def test_the_estimate_evicts_edges_as_the_graph_grows(spark, state, medium_data)
     assert latest.estimate == pytest.approx(len(brute_force.triangles(pairs)), rel=0.2)
 
 
-def test_daily_contacts_carry_over_a_restart_and_free_closed_days(spark, state, tmp_path):
+@pytest.mark.parametrize("seed, batches", [(0, 1), (1, 1), (2, 3), (3, 4)])
+def test_the_estimate_when_one_edge_carries_every_triangle(spark, state, seed, batches):
+    book = [(-1, -2), *((hub, page) for hub in (-1, -2) for page in range(8000))]
+    random.Random(seed).shuffle(book)
+    job = TriangleEstimate(spark, state, seed=seed)
+    for batch in range(batches):
+        job.update(frame(spark, book[batch::batches], "sender bigint, recipient bigint"))
+    latest = job.latest().first()
+    assert latest.estimate == pytest.approx(8000, rel=0.1)
+    assert latest.kept_edges <= len(book) / 2
+
+
+def test_daily_contacts_survive_restarts_and_set_late_rows_aside(spark, state, tmp_path):
     job, inbox = DailyContacts(spark, state), tmp_path / "inbox"
     inbox.mkdir()
     deliveries = (
         [(1, 2, 0), (2, 1, 1), (1, 1, 2), (None, 3, 2), (1, 2, 30)],
         [(1, 2, 3), (3, 1, 23), (4, 5, 240)],
+        [(7, 1, 5), (1, 7, 6), (5, 4, 241)],
     )
     for number, contacts in enumerate(deliveries):
         rows = [(0, *ends, None, START + timedelta(hours=hour)) for *ends, hour in contacts]
@@ -154,4 +167,6 @@ def test_daily_contacts_carry_over_a_restart_and_free_closed_days(spark, state,
     assert rows_of(job.table.read()) == [
         (START.date() + timedelta(day), *row) for day in degrees for row in degrees[day].items()
     ]
-    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 2]
+    held = sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+    assert held == [1, 1, 2]
+    assert rows_of(job.late.read()) == [(START.date(), 1, 7)]

@@ -16,7 +16,7 @@ from tightknit.operators.edges import arcs, complete_pairs, directed_degrees, un
 from tightknit.operators.graph import Graph
 from tightknit.operators.incremental import triangle_changes
 from tightknit.plans.scratch import materialize, scratch_scope
-from tightknit.sources.keyed_table import KeyedTable
+from tightknit.sources.keyed_table import EdgeTable, KeyedTable
 from tightknit.sources.tables import SCHEMAS
 
 
@@ -122,7 +122,7 @@ class FollowClustering:
     def __init__(self, follows: FollowTable):
         spark, folder = follows.spark, follows.folder
         self.follows = follows
-        self.edges = KeyedTable(spark, f"{folder}/edges", "a bigint, b bigint", ("a", "b"))
+        self.edges = EdgeTable(spark, f"{folder}/edges")
         self.table = KeyedTable(
             spark,
             f"{folder}/clustering",
@@ -138,7 +138,8 @@ class FollowClustering:
     def changes(self, since: int) -> DataFrame:
         """The vertices that changed after a version, with ``old_`` and ``new_`` values or nulls."""
         last = self.table.version
-        touched = reduce(DataFrame.union, map(self.table.changes, range(since + 1, last + 1)))
+        commits = (self.table.changes(at).select("vertex") for at in range(since + 1, last + 1))
+        touched = reduce(DataFrame.union, commits, self.table.read(0).select("vertex"))
         old, new = (
             self.table.lookup(touched, version).toDF(
                 "vertex", f"{age}_degree", f"{age}_tc", f"{age}_lcc"
@@ -171,7 +172,7 @@ class FollowClustering:
             return
         step = F.when(F.col("deleted"), -1).otherwise(1)
         degree_steps = arcs(self.edges.changes(version)).select("vertex", step.alias("degree"))
-        tc_steps = triangle_changes(self.edges.read_with_changes(version)).select(
+        tc_steps = triangle_changes(self.edges.around_changes(version)).select(
             F.explode(F.array("a", "b", "c")).alias("vertex"), F.col("step").alias("tc")
         )
         steps = (

@@ -25,6 +25,8 @@ def triangles_through(edges: DataFrame, label: ColumnOrName) -> DataFrame:
     )
     changed = edges.where("changed").drop("changed")
     ends = materialize(arcs(changed).select("vertex").distinct())
+    if fits_broadcast(ends, ends.count()):
+        ends = F.broadcast(ends)
     degrees = materialize(arcs(edges).groupBy("vertex").count().join(ends, "vertex", "semi"))
     touched = KeyProfile(degrees, "count")
 
@@ -39,7 +41,7 @@ def triangles_through(edges: DataFrame, label: ColumnOrName) -> DataFrame:
     # Of several changed sides, the one opposite the greatest id reports the triangle.
     vertex, far, neighbor = F.col("vertex"), F.col("far"), F.col("neighbor")
     wedges = materialize(
-        touched.hot.join(arcs(edges), pivots, ["vertex"])
+        touched.join(arcs(edges), pivots, "vertex", count=pivots.count())
         .where((neighbor != far) & ~(F.col("changed") & (far > neighbor)))
         .select(
             "vertex",

@@ -2,10 +2,16 @@
 
 A commit writes only the rows it changes, to a new folder that counts once its success marker is
 there. A stopped write is never read, nothing is overwritten, and a reader takes each key's newest
-row. Every few commits, a snapshot spares readers the older folders. A table has one writer.
+row. Now and then, a snapshot spares readers the older folders. A table has one writer.
+
+Every folder is sorted by the leading key column across its files, so Parquet's statistics lead a
+lookup of a few keys straight to their pages.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,10 +24,21 @@ from tightknit.plans.scratch import materialize, scratch_scope
 from tightknit.sources.files import finished_folders, write_table
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+# Up to this many keys are sought one by one in the files. More are sought by their range.
+_SOUGHT_KEYS = 200
+# Spark hands Parquet a longer list as a mere range.
+_KEYS_PER_LIST = 10
 
 
 class KeyedTable:
-    """A stored table with one row per ``key``, whose commits are numbered from 1."""
+    """A stored table with one row per ``key``, whose commits are numbered from 1.
+
+    A snapshot is considered at every ``snapshot_every`` commits, and written once the newer commits
+    have as many files as the folder that they amend. A commit thus pays for about its own size.
+    """
+
+    # Rows are stored once for each of so many key columns, sorted by it.
+    _ORDERS = 1
 
     def __init__(
         self,
@@ -32,8 +49,8 @@ class KeyedTable:
         snapshot_every: int = 8,
     ):
         self.spark, self.path, self.key = spark, path, list(key)
-        self._stored_schema = StructType.fromDDL(f"{schema}, deleted boolean, _commit int")
-        self.schema = StructType(self._stored_schema.fields[:-2])
+        self._stored_schema = StructType.fromDDL(f"{schema}, deleted boolean, _commit int, _by int")
+        self.schema = StructType(self._stored_schema.fields[:-3])
         self._snapshot_every = snapshot_every
         self._folders: dict[str, dict[int, str]] = {_CHANGES: {}, _SNAPSHOT: {}}
         self._discover("*")
@@ -57,20 +74,15 @@ class KeyedTable:
         return self._present(rows)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose key occurs in the stored table ``keys``.
+        """The rows whose key, or leading key columns, occur in the stored table ``keys``.
 
         A batch of keys that is small enough filters the scan, so that the table is not shuffled.
         Where the first key column rises with time, its range also skips the older files.
         """
-        wanted, leading = keys.select(*self.key), self.key[0]
-        texts = (F.octet_length(name) for name, kind in wanted.dtypes if kind == "string")
-        count, text_bytes, low, high = wanted.agg(
-            F.count("*"), total(sum(texts, F.lit(0))), F.min(leading), F.max(leading)
-        ).first()
-        if fits_broadcast(wanted, count, text_bytes):
-            wanted = F.broadcast(wanted)
-        history = self._scan(self._history(version)).where(F.col(leading).between(low, high))
-        return self._present(self._newest(history.join(wanted, self.key, "semi")))
+        history = self._scan(self._history(version))
+        given = [name for name in self.key if name in keys.columns]
+        found = _Wanted(keys.select(*given)).selected(history, *given)
+        return self._present(self._newest(found))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one commit wrote, with the flag ``deleted``."""
@@ -78,15 +90,6 @@ class KeyedTable:
             raise ValueError(f"{self.path} has no version {version}")
         return self._scan([self._folders[_CHANGES][version]]).drop("_commit")
 
-    def read_with_changes(self, version: int) -> DataFrame:
-        """The rows as of a commit and those it deleted, flagged ``changed`` and ``deleted``."""
-        changes = self.changes(version).withColumn("changed", F.lit(True))
-        if version == 1:
-            return changes
-        unchanged = self.read(version - 1).join(changes, self.key, "anti")
-        flags = {"deleted": F.lit(False), "changed": F.lit(False)}
-        return changes.unionByName(unchanged.withColumns(flags))
-
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the struct ``stored`` to rows with distinct keys: their present row, or null."""
         if self.version == 0:
@@ -104,8 +107,9 @@ class KeyedTable:
         version = self.version + 1
         self._write(_CHANGES, version, rows, F.lit(False) if deleted is None else deleted)
         if version % self._snapshot_every == 0:
-            snapshot = self.read().sortWithinPartitions(*self.key)
-            self._write(_SNAPSHOT, version, snapshot, F.lit(False))
+            base, *newer = self._history(version)
+            if len(self._scan(newer).inputFiles()) >= len(self._scan([base]).inputFiles()):
+                self._write(_SNAPSHOT, version, self.read(), F.lit(False))
 
     def put(self, rows: DataFrame) -> None:
         """Upsert rows that are copies where their keys are equal, without reading the table."""
@@ -149,8 +153,9 @@ class KeyedTable:
         newer = [changes[number] for number in range(base + 1, version + 1)]
         return [snapshots[base], *newer] if base else newer
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+    def _scan(self, folders: Sequence[str], by: int = 0) -> DataFrame:
+        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
+        return rows.where(F.col("_by") == by).drop("_by")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
@@ -162,5 +167,63 @@ class KeyedTable:
     def _write(self, kind: str, version: int, rows: DataFrame, deleted: Column) -> None:
         folder = f"{self.path}/{kind}-{version:09d}-{uuid4().hex}"
         stamped = rows.withColumns({"deleted": deleted, "_commit": F.lit(version)})
-        write_table(stamped.to(self._stored_schema), folder)
+        copies = stamped.withColumn("_by", F.explode(F.lit(list(range(self._ORDERS)))))
+        order = ["_by", F.get(F.array(*self.key[: self._ORDERS]), "_by"), *self.key]
+        ranged = copies.to(self._stored_schema).repartitionByRange(*order)
+        write_table(ranged.sortWithinPartitions(*order), folder)
         self._folders[kind][version] = folder
+
+
+class EdgeTable(KeyedTable):
+    """A table of edges ``a, b`` that is stored by either end, so that a vertex's are easily found."""
+
+    _ORDERS = 2
+
+    def __init__(self, spark: SparkSession, path: str, *attributes: str):
+        super().__init__(spark, path, ", ".join(["a bigint, b bigint", *attributes]), ("a", "b"))
+
+    def around_changes(self, version: int) -> DataFrame:
+        """The edges that a commit wrote or deleted, and all others at their ends as of then.
+
+        They are flagged ``changed`` and ``deleted``. The bulk of the table is not shuffled unless
+        the commit is too large to broadcast, and is not even read if the commit is small.
+        """
+        base, *newer = [*self._history(version - 1), self._folders[_CHANGES][version]]
+        changed_ends = self.changes(version).select(F.explode(F.array("a", "b")).alias("end"))
+        ends = _Wanted(materialize(changed_ends.distinct()))
+
+        def at_ends(folders: Sequence[str]) -> DataFrame:
+            at_b_only = ends.rejected(ends.selected(self._scan(folders, by=1), "b"), "a")
+            return ends.selected(self._scan(folders), "a").unionByName(at_b_only)
+
+        rows = self._scan([base])
+        if newer:
+            recent = materialize(self._newest(at_ends(newer)))
+            older = _Wanted(recent.select("a", "b")).rejected(at_ends([base]), "a", "b")
+            rows = older.unionByName(recent)
+        flagged = rows.withColumn("changed", F.col("_commit") == version).drop("_commit")
+        return flagged.where(F.col("changed") | ~F.col("deleted"))
+
+
+class _Wanted:
+    """A stored batch of keys that filters scans, by broadcast if its counted size allows."""
+
+    def __init__(self, keys: DataFrame):
+        leading = keys.columns[0]
+        texts = (F.octet_length(name) for name, kind in keys.dtypes if kind == "string")
+        count, text_bytes, *self._range = keys.agg(
+            F.count("*"), total(sum(texts, F.lit(0))), F.min(leading), F.max(leading)
+        ).first()
+        self._keys = F.broadcast(keys) if fits_broadcast(keys, count, text_bytes) else keys
+        few = keys.select(leading).collect() if 0 < count <= _SOUGHT_KEYS else []
+        self._sought = list(batched(sorted({row[0] for row in few}), _KEYS_PER_LIST))
+
+    def selected(self, rows: DataFrame, *key: str) -> DataFrame:
+        """The rows that have one of these keys in the columns ``key``."""
+        lists = [F.col(key[0]).isin(*values) for values in self._sought]
+        is_near = reduce(or_, lists) if lists else F.col(key[0]).between(*self._range)
+        return rows.where(is_near).join(self._keys.toDF(*key), list(key), "semi")
+
+    def rejected(self, rows: DataFrame, *key: str) -> DataFrame:
+        """The other rows."""
+        return rows.join(self._keys.toDF(*key), list(key), "anti")

@@ -4,6 +4,8 @@ Unlike the graph itself, a day ends. Its contacts therefore live in Spark's stat
 heap in RocksDB, and a watermark frees them.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,8 @@ from tightknit.session import temporary_settings
 from tightknit.sources.keyed_table import KeyedTable
 from tightknit.streaming.batches import start_updates
 
+log = logging.getLogger(__name__)
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -22,7 +26,9 @@ class DailyContacts:
     """Keeps ``day, vertex, degree``: the accounts one wrote to or heard from in a UTC day.
 
     Days go by ``logged_at``, the order in which the log is written. A day is closed once the stream
-    has read a row logged ``disorder`` after its end, so files must not arrive later than that.
+    has read a row logged ``disorder`` after its end. Contacts that arrive for a closed day are
+    set aside in the table ``late``, as ``day, a, b``, and their number is logged.
+
     The first run fixes the number of state ``partitions``, by default at one per core.
     """
 
@@ -42,18 +48,38 @@ class DailyContacts:
         self.table = KeyedTable(
             spark, f"{folder}/degrees", "day date, vertex bigint, degree bigint", ("day", "vertex")
         )
+        self.late = KeyedTable(
+            spark, f"{folder}/late", "day date, a bigint, b bigint", ("day", "a", "b")
+        )
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``sender, recipient, logged_at``."""
-        degrees = (
+        contacts = (
             complete_pairs(message_pairs(messages), self_loops=False)
             .withWatermark("logged_at", self.disorder)
             .select(F.window("logged_at", "1 day"), *edge_key("src", "dst"))
-            .dropDuplicates()
+        )
+        degrees = (
+            contacts.dropDuplicates()
             .select("window", F.explode(F.array("a", "b")).alias("vertex"))
             .groupBy("window", "vertex")
             .agg(F.count("*").alias("degree"))
-            .select(utc_date("window.start").alias("day"), "vertex", "degree")
+        )
+        # Spark drops late rows silently. A day whose count it still updates is an open one.
+        open_days = contacts.groupBy("window").agg(F.count("*").alias("accepted"))
+        updates = (
+            degrees.unionByName(open_days, allowMissingColumns=True)
+            .unionByName(contacts, allowMissingColumns=True)
+            .withColumn("day", utc_date("window.start"))
+            .drop("window")
         )
         with temporary_settings(messages.sparkSession, self._state_settings):
-            return start_updates(degrees, self.table.commit, f"{self.folder}/progress", every)
+            return start_updates(updates, self._record, f"{self.folder}/progress", every)
+
+    def _record(self, updates: DataFrame) -> None:
+        open_days = [row.day for row in updates.where(F.isnotnull("accepted")).collect()]
+        late = updates.where(F.isnotnull("a") & ~F.col("day").isin(open_days))
+        if count := late.count():
+            log.warning("%d rows came after their day was closed; see %s", count, self.late.path)
+            self.late.put(late)
+        self.table.commit(updates.where(F.isnotnull("vertex")))

@@ -5,23 +5,28 @@ Each job merges a batch into its own edge table, and derives ``table`` from that
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from math import prod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tightknit.functions.calendar import utc_week
-from tightknit.functions.columns import total
+from tightknit.functions.columns import ratio, total
 from tightknit.functions.draws import uniform
 from tightknit.operators.clustering import clustering_totals, local_clustering
 from tightknit.operators.edges import message_pairs, undirected_edges
 from tightknit.operators.graph import Graph
-from tightknit.operators.incremental import triangle_changes, triangles_through
+from tightknit.operators.incremental import triangles_through
+from tightknit.plans.lookups import KeyProfile
 from tightknit.plans.scratch import materialize
 from tightknit.plans.totals import with_totals
-from tightknit.sources.keyed_table import KeyedTable
+from tightknit.sources.keyed_table import EdgeTable, KeyedTable
 from tightknit.streaming.batches import start_updates
 
+# The share of all edges, those between the best-connected accounts, that is never sampled out.
+_HEAVY_SHARE = 0.03
+
 
 class MessageJob(ABC):
     """A result ``table`` that follows the message log through a stored table of ``edges``."""
@@ -51,11 +56,10 @@ class NewTriangles(MessageJob):
     """``a, b, c, closed_at``: every triangle, with the time at which its last edge was logged."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        edges = "a bigint, b bigint, first_logged timestamp"
         triangles = "a bigint, b bigint, c bigint, closed_at timestamp"
         super().__init__(
             folder,
-            KeyedTable(spark, f"{folder}/edges", edges, ("a", "b")),
+            EdgeTable(spark, f"{folder}/edges", "first_logged timestamp"),
             KeyedTable(spark, f"{folder}/triangles", triangles, ("a", "b", "c")),
         )
 
@@ -64,7 +68,7 @@ class NewTriangles(MessageJob):
         self.edges.keep_least(seen, "first_logged")
 
     def _derive(self, version: int) -> None:
-        touched = triangles_through(self.edges.read_with_changes(version), "first_logged")
+        touched = triangles_through(self.edges.around_changes(version), "first_logged")
         self.table.commit(touched.withColumn("closed_at", F.array_max("labels")))
 
 
@@ -103,23 +107,29 @@ class WeeklyClustering(MessageJob):
 class TriangleEstimate(MessageJob):
     """A running estimate of the number of triangles, from a sample of the distinct edges.
 
-    An edge is kept if its hash is below ``rate`` or among the ``min_edges`` smallest, so a small
-    graph is counted exactly, and neither repeats nor arrival order affect the sample. ``table``
-    gains a row per batch: ``version, estimate, kept_edges, kept_triangles``.
+    An edge is kept while its hash is below its ``chance``, and a triangle weighs the inverse of its
+    edges' chances. The chance starts at 1 and falls no further than to ``rate``, as needed to keep
+    ``min_edges``, so a small graph is counted exactly. Repeats add nothing.
+
+    An edge can carry as many triangles as its smaller end has contacts. The edges where that number
+    is greatest are *heavy*: they arrive with chance 1, which does not fall while they stay heavy.
+    No sampler can know to keep an edge whose ends will only later become hubs, though.
+
+    ``table`` gains a row per batch: ``version, estimate, kept_edges, kept_triangles``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        rate: float = 0.47,
+        rate: float = 0.46,
         min_edges: int = 5000,
         seed: int = 0,
     ):
         estimates = "version int, estimate double, kept_edges bigint, kept_triangles bigint"
         super().__init__(
             folder,
-            KeyedTable(spark, f"{folder}/sample", "a bigint, b bigint, draw double", ("a", "b")),
+            EdgeTable(spark, f"{folder}/sample", "chance double", "chance_before double"),
             KeyedTable(spark, f"{folder}/estimates", estimates, ["version"]),
         )
         self.rate, self.min_edges, self.seed = rate, min_edges, seed
@@ -131,35 +141,53 @@ class TriangleEstimate(MessageJob):
         return newest.agg(*(total(name).alias(name) for name in figures))
 
     def _merge_edges(self, pairs: DataFrame) -> None:
-        draw = F.col("draw")
-        kept = self.edges.read()
-        drawn = undirected_edges(pairs, self_loops=False).withColumn(
-            "draw", uniform(self.seed, "a", "b")
-        )
-        admitted = drawn.where(draw <= self._threshold(kept))
-        arrivals = materialize(self.edges.missing(admitted))
-        threshold = self._threshold(kept.unionByName(arrivals))
-        changes = arrivals.where(draw <= threshold).unionByName(kept.where(draw > threshold))
-        self.edges.commit(changes, deleted=draw > threshold)
-
-    def _threshold(self, edges: DataFrame) -> float:
-        """The chance of being kept, for a sample that is or will be cut from these edges."""
-        smallest = edges.select("draw").orderBy("draw").limit(self.min_edges)
-        count, largest = smallest.agg(F.count("*"), F.max("draw")).first()
-        return 1.0 if count < self.min_edges else max(self.rate, largest)
+        stored = self.edges.read().select("a", "b", F.col("chance").alias("chance_before"))
+        arrived = undirected_edges(pairs, self_loops=False).withColumn("on_arrival", F.lit(1.0))
+        known = stored.join(arrived, ["a", "b"], "full")
+        known = self._with_heavy(Graph(known.withColumn("draw", uniform(self.seed, "a", "b"))))
+        held = F.when(F.col("heavy"), F.coalesce("on_arrival", "chance_before"))
+        known = known.withColumn("chance", held.otherwise(self._ordinary_chance(known)))
+        is_kept = F.col("draw") < F.col("chance")
+        is_same = F.when(is_kept, F.col("chance")).eqNullSafe(F.col("chance_before"))
+        self.edges.commit(known.where(~is_same), deleted=~is_kept)
+
+    def _with_heavy(self, known: Graph) -> DataFrame:
+        """Flag edges by their ends' other contacts among those that are always sampled."""
+        is_sampled = F.col("draw") < self.rate
+        ends = KeyProfile.of(known.arcs, "vertex", F.count_if(is_sampled).alias("contacts"))
+        contacts = F.least("contacts_a", "contacts_b") - is_sampled.cast("int")
+        edges = materialize(ends.lookup(known.edges, ends.sizes.drop("size"), "a", "b"))
+        ordinary = edges.where(is_sampled).agg(F.percentile(contacts, 1 - _HEAVY_SHARE)).first()[0]
+        return edges.withColumn("heavy", contacts > (ordinary or 0))
+
+    def _ordinary_chance(self, known: DataFrame) -> float:
+        """The chance at which ``min_edges`` are left. It never rises, and ends at ``rate``."""
+        priority = F.when(F.col("heavy"), 0.0).otherwise(F.col("draw")).alias("priority")
+        first = known.select(priority).orderBy("priority").limit(self.min_edges + 1)
+        count, first_out = first.agg(F.count("*"), F.max("priority")).first()
+        so_far = known.agg(F.min("chance_before")).first()[0] or 1.0
+        return max(self.rate, min(so_far, first_out if count > self.min_edges else 1.0))
 
     def _derive(self, version: int) -> None:
-        step = F.when(F.col("deleted"), -1).otherwise(1)
-        edge_steps = self.edges.changes(version).agg(total(step).alias("edge_steps"))
-        triangle_steps = triangle_changes(self.edges.read_with_changes(version)).agg(
-            total("step").alias("triangle_steps")
+        chances = {
+            "old": F.when(F.col("changed"), F.col("chance_before")).otherwise(F.col("chance")),
+            "new": F.when(~F.col("deleted"), F.col("chance")),
+        }
+        weights = F.struct(*(ratio(F.lit(1), chance).alias(age) for age, chance in chances.items()))
+        old, new = (prod(F.col(f"labels.{age}")[side] for side in range(3)) for age in chances)
+        triangle_steps = triangles_through(self.edges.around_changes(version), weights).agg(
+            total(new - old).alias("estimate_step"),
+            (F.count_if(new > 0) - F.count_if(old > 0)).alias("triangle_step"),
         )
-        triangles = F.col("kept_triangles") + F.col("triangle_steps")
+        edge_step = F.count_if(~F.col("deleted")) - F.count("chance_before")
+        edge_steps = self.edges.changes(version).agg(edge_step.alias("edge_step"))
+        triangles = F.col("kept_triangles") + F.col("triangle_step")
+        estimate = F.when(triangles > 0, F.col("estimate") + F.col("estimate_step")).otherwise(0.0)
         self.table.commit(
             with_totals(with_totals(triangle_steps, edge_steps), self.latest()).select(
                 F.lit(version).alias("version"),
-                (triangles / self._threshold(self.edges.read(version)) ** 3).alias("estimate"),
-                (F.col("kept_edges") + F.col("edge_steps")).alias("kept_edges"),
+                estimate.alias("estimate"),
+                (F.col("kept_edges") + F.col("edge_step")).alias("kept_edges"),
                 triangles.alias("kept_triangles"),
             )
         )
