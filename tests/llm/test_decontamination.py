@@ -69,6 +69,13 @@ def test_spelling_costs_nothing_and_odd_rows_match_nothing(spark):
     assert rows_of(drop_contaminated(docs, items)) == rows_of(docs.where("doc_id > 1").distinct())
 
 
+def test_a_long_line_of_an_item_is_a_leak_on_its_own(spark):
+    long, short = " ".join(prose(1, 13)), " ".join(prose(2, 12))
+    docs = documents(spark, {1: f"{long}\n{short}", 2: long, 3: short})
+    found = benchmark_matches(docs, benchmark(spark, [f"{long}\n{short}"]))
+    assert rows_of(found) == [(1, 0, 0, 25), (2, 0, 0, 13)]
+
+
 def test_empty_tables(spark):
     assert rows_of(contamination_report(documents(spark, {}), benchmark(spark, [QUESTION]))) == []
     assert rows_of(benchmark_matches(documents(spark, {1: QUESTION}), benchmark(spark, []))) == []

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.columns import total
 from tightknit.functions.draws import random_index
-from tightknit.llm.documents import identified
+from tightknit.llm.documents import identified, lines, words
 from tightknit.llm.staging import Table
 from tightknit.llm.tokens import Tokens, chunks, run_fingerprints, split_words, with_valid_text
+from tightknit.plans.lookups import ROW_OVERHEAD_BYTES
 
 _MATCH_COLUMNS = ("doc_id", "item_id", "edits", "item_words")
 
@@ -38,13 +39,16 @@ class Matching:
     Attributes:
         error_percent: The edits allowed, as a percentage of the item's words, rounded down.
         min_words: A shorter item could turn up anywhere by chance, and matches nothing.
+        line_words: A line of an item with this many words is a leak on its own, as is left when
+            line deduplication has torn the item apart.
         block_bytes: About this much of the benchmark is broadcast at a time. A larger benchmark
             takes one scan of the documents per block; the result does not depend on it.
     """
 
     error_percent: int = 20
     min_words: int = 6
-    block_bytes: int = 16 << 20
+    line_words: int = 13
+    block_bytes: int = 4 << 20
 
     def __post_init__(self):
         if not 0 <= self.error_percent < 100 or self.min_words < 1:
@@ -56,7 +60,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """``doc_id, item_id, edits, item_words`` for each item of ``item_id, text`` in each document.
 
-    ``edits`` is the smallest distance between the item and any passage of the document.
+    ``edits`` is the smallest distance between the item and any passage of the document. If only
+    lines of the item match, it and ``item_words`` are those of the longest.
 
     Null and empty texts match nothing. Long texts and items count in full. Rows without an id are
     left out, a repeated id is one document or item, and other columns are ignored.
@@ -117,11 +122,15 @@ def passage_distance(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> i
 
 def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = with_valid_text(identified(benchmark.select("item_id", "text"), "item_id"))
-    size = items.agg(total(F.octet_length("text") + 16)).first()[0]
+    long_lines = F.filter(lines("text"), lambda line: F.size(words(line)) >= matching.line_words)
+    items = items.withColumn("text", F.explode(F.array_union(F.array("text"), long_lines)))
+    size = items.agg(total(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0]
     blocks = max(1, ceil(size / matching.block_bytes))
     block = random_index(0, F.lit(blocks), "item_id")
     scans = (_scan(texts, items.where(block == at).toArrow(), matching) for at in range(blocks))
-    return reduce(DataFrame.union, scans)
+    edits = F.min_by("edits", F.struct(-F.col("item_words"), "edits")).alias("edits")
+    by_item = reduce(DataFrame.union, scans).groupBy("doc_id", "item_id")
+    return by_item.agg(edits, F.max("item_words").alias("item_words"))
 
 
 def _scan(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
@@ -170,9 +179,9 @@ class _PieceIndex:
     def matches(self, chunk: pa.RecordBatch) -> Iterator[tuple[int, int, int, int]]:
         """The verified matches in a chunk of documents."""
         tokens = _folded_words(chunk["text"])
-        words, doc_ids = tokens.fingerprints(), chunk["doc_id"].to_pylist()
-        for (owner, item), starts in self._alignments(tokens, words).items():
-            text = words[tokens.offsets[owner] : tokens.offsets[owner + 1]]
+        hashes, doc_ids = tokens.fingerprints(), chunk["doc_id"].to_pylist()
+        for (owner, item), starts in self._alignments(tokens, hashes).items():
+            text = hashes[tokens.offsets[owner] : tokens.offsets[owner + 1]]
             pattern = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
             budget = self._budget(len(pattern))
             areas = _merged_areas(sorted(starts), budget, len(pattern) + budget)
@@ -180,11 +189,11 @@ class _PieceIndex:
             if edits <= budget:
                 yield doc_ids[owner], self._ids[item], edits, len(pattern)
 
-    def _alignments(self, tokens: Tokens, words: np.ndarray) -> dict[tuple[int, int], set[int]]:
+    def _alignments(self, tokens: Tokens, hashes: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """By document and item: where the item would start, going by each hit of a piece."""
         starts, owners = defaultdict(set), tokens.owners
         for length, (fingerprints, holders) in self._pieces.items():
-            found = fingerprints.get_indexer(run_fingerprints(words, length))
+            found = fingerprints.get_indexer(run_fingerprints(hashes, length))
             for hit in np.flatnonzero(found >= 0).tolist():
                 owner = int(owners[hit])
                 for item, left in holders[found[hit]]:
