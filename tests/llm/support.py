@@ -10,7 +10,7 @@ from tightknit.plans.literals import literal_table
 
 # Columns that a caller may have under the names that the operators use for themselves.
 CLASHING = "doc id size kept words lines count root bucket repeats rule host payload offset".split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two\x0bwords", "no\u00a0break É \U0001f600 \x00 x"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two\x0bwords", "no\u00a0break É \U0001f600 \x00"]
 
 
 def words_of(text):
@@ -23,8 +23,8 @@ def lowered(text):
 
 def prose(seed, count):
     """Words that no other seed shares in the same order."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnoprstué", k=draw.randint(2, 8))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghijklmnoprstué"
+    return ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(count)]
 
 
 def edited(words, edits, draw):

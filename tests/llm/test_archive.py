@@ -45,10 +45,12 @@ def test_foreign_records_come_back_exactly(spark, tmp_path):
 def test_large_payloads_are_exported_once(spark, tmp_path):
     large, small = "é" * 500, "e" * 999
     htmls = [large] * 9 + [small, small, None, "", "other" * 300]
-    rows = [(key, [None, "http://a/\r\nPage-ID: 99"][key % 2], html) for key, html in enumerate(htmls)]
+    urls = [None, "http://a/\r\nPage-ID: 99"]
+    rows = [(key, urls[key % 2], html) for key, html in enumerate(htmls)]
     records = response_records(untidy(frame(spark, rows, SCHEMAS["pages"]), "page_id"), DATE)
     page_id = field("Page-ID").cast("bigint")
-    Archive.create(records, f"{tmp_path}/archive").export(f"{tmp_path}/warc", page_id, file_bytes=4000)
+    archive = Archive.create(records, f"{tmp_path}/archive")
+    archive.export(f"{tmp_path}/warc", page_id, file_bytes=4000)
 
     exported = read_warc(spark, f"{tmp_path}/warc")
     assert exported.where(F.col("payload") == large.encode()).count() == 1

@@ -52,9 +52,9 @@ def test_no_match_within_the_budget_is_missed(spark):
         if (edits := table_distance(item, text)) <= len(item) // 5
     ]
     assert 40 < len(expected) < len(texts)
+    docs = documents(spark, numbered(texts))
     for matching in (Matching(), Matching(block_bytes=1500)):
-        found = benchmark_matches(documents(spark, numbered(texts)), benchmark(spark, items), matching)
-        assert rows_of(found) == expected
+        assert rows_of(benchmark_matches(docs, benchmark(spark, items), matching)) == expected
 
 
 def test_spelling_costs_nothing_and_odd_rows_match_nothing(spark):

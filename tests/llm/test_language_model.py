@@ -15,7 +15,7 @@ from tightknit.llm.queries import language_scores, read_table
 
 
 def decisions(text, depth):
-    """Each bit of a text with the bits of its byte before it, and its context, nearest byte first."""
+    """Each bit of a text with the earlier bits of its byte, and the bytes before, nearest first."""
     data = b"\xff" * depth + lowered(text).encode() + b"\xff"
     for at in range(depth, len(data)):
         bits = f"{data[at]:08b}"
@@ -32,7 +32,9 @@ def weighted_probability(events):
     for context, bit in events:
         if context:
             children[context[0]].append((context[1:], bit))
-    return (estimate + prod(map(weighted_probability, children.values()))) / 2 if children else estimate
+    if not children:
+        return estimate
+    return (estimate + prod(map(weighted_probability, children.values()))) / 2
 
 
 def tree_score(text, training, depth):
@@ -64,7 +66,8 @@ def test_scores_equal_the_definition(spark, depth, head_size):
         (*row, tree_score(texts[row[0]], training, depth))
         for row in baseline(texts, lambda key: key % 3 == 0)
     ]
-    scores = score_documents(untidy(documents(spark, texts)), F.expr("doc_id % 3 = 0"), depth, head_size)
+    docs = untidy(documents(spark, texts))
+    scores = score_documents(docs, F.expr("doc_id % 3 = 0"), depth, head_size)
     assert_rows(scores.drop("bits_per_byte"), expected)
 
 

@@ -17,7 +17,7 @@ def shared_out(sizes, weights):
     while True:
         free = {source: weights[source] for source in sizes if source not in targets}
         rate = (budget - sum(targets.values())) / sum(free.values())
-        full = {source: 3 * sizes[source] for source in free if rate * free[source] > 3 * sizes[source]}
+        full = {name: 3 * sizes[name] for name in free if rate * free[name] > 3 * sizes[name]}
         if not full:
             return targets | {source: rate * weight for source, weight in free.items()}
         targets |= full

@@ -7,7 +7,7 @@ import pytest
 from tests.support import arrow_table, assert_rows, rows_of
 from tightknit.llm import queries
 
-STATED = [name for name in dir(queries) if name.islower() and hasattr(queries, f"{name.upper()}_SQL")]
+STATED = [name for name in dir(queries) if hasattr(queries, f"{name.upper()}_SQL")]
 
 
 @pytest.mark.parametrize("name", STATED)

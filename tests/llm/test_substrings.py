@@ -30,7 +30,7 @@ def removed(docs, *settings):
 def test_shared_passages_whatever_the_size_of_a_subtree(spark, group_suffixes):
     draw, passage = random.Random(0), prose(0, 130)
     variants = (edited(passage, draw.randint(0, 2), draw) for _ in range(50))
-    texts = numbered(prose(n + 1, n % 7) + text + prose(n % 3, 20) for n, text in enumerate(variants))
+    texts = numbered(prose(n + 1, n % 7) + own + prose(n % 3, 20) for n, own in enumerate(variants))
     texts |= {MIN_ID: "la " * 70, MAX_ID: "la " * 300 + "end", 60: " ".join(prose(99, 60) * 2)}
     assert removed(documents(spark, texts), 50, group_suffixes) == brute_force(texts, 50)
 

@@ -37,7 +37,8 @@ def test_a_long_chain_is_one_class(spark):
 def test_long_values_count_against_the_broadcast_limit(spark, capsys):
     def plan(length):
         values = F.array(F.struct(F.repeat(F.lit("x"), length).alias("line"))).alias("values")
-        return plan_of(Table(spark.range(10).select("id", values)).attach(spark.range(9), "id"), capsys)
+        table = Table(spark.range(10).select("id", values))
+        return plan_of(table.attach(spark.range(9), "id"), capsys)
 
     with temporary_settings(spark, {BROADCAST_BYTES: "10000"}):
         assert "Broadcast" in plan(10)

@@ -27,7 +27,7 @@ def canonical(url):
 
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
-        "HTTP://Sub.Example.NET/en/x?q=/#f": ("sub.example.net", "/en/x", "example.net/en/", "allow"),
+        "HTTP://M.Example.NET/en/x?q=/#f": ("m.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://net/": ("net", "/", "net/", "block"),

@@ -57,7 +57,7 @@ def _mask(depth: int) -> int:
 
 
 def _mix_to_root(grams: DataFrame, count: int, depth: int, is_bottom: bool) -> DataFrame:
-    """For each bit of each gram, the root predicts ``own + passed * p`` if ``depth`` predicts ``p``.
+    """For each bit of a gram, the root predicts ``own + passed * p`` if ``depth`` predicts ``p``.
 
     At the bottom of the tree ``own`` is the whole prediction. Further up, ``below`` has the
     weighted log probabilities of the nodes at ``depth`` along the gram's bits.

@@ -205,7 +205,7 @@ class _PieceIndex:
 
 
 def _merged_areas(starts: Sequence[int], before: int, after: int) -> Iterator[slice]:
-    """The surroundings of sorted starts, joined where they overlap so that no word is read twice."""
+    """The surroundings of sorted starts, joined where they overlap, to read no word twice."""
     first = starts[0]
     for start, following in pairwise([*starts, None]):
         if following is None or following - before > start + after:

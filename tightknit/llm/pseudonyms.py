@@ -112,7 +112,7 @@ def _replace(docs: DataFrame, key: str, inverse: bool) -> DataFrame:
 
 
 def _pseudonym(value: Column, key: str, inverse: bool) -> Column:
-    """``kind, written`` by the first format that accepts the value, or null and the value itself."""
+    """``kind, written`` by the first format that accepts the value, else null and the value."""
 
     def attempt(index: int, known: _Format) -> Column:
         row = known.read(value).withField("index", F.lit(index))

@@ -181,16 +181,16 @@ def _assessment(
     vocabulary = sorted({word for reference in references for word in reference.common})
 
     def measures(tokens: Column, chars: Column) -> Column:
-        n_words = F.size(tokens).cast("bigint")
+        n_words, n_chars = F.size(tokens).cast("bigint"), F.length(chars).cast("bigint")
         by_class = _class_distance(_class_shares(chars, n_words), table)
         by_word = _word_distance(tokens, vocabulary, table)
         return F.struct(
             n_words.alias("n_words"),
-            F.length(chars).cast("bigint").alias("word_chars"),
+            n_chars.alias("word_chars"),
             F.regexp_count(chars, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
             _repeated_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
             _repeated_words(tokens).cast("bigint").alias("n_repeat_words"),
-            F.when(judged & (F.length(chars) >= rules.class_guard_chars), by_class).alias("classes"),
+            F.when(judged & (n_chars >= rules.class_guard_chars), by_class).alias("classes"),
             F.when(judged & (n_words >= rules.word_guard_words), by_word).alias("common"),
         )
 

@@ -55,7 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their three-word shingles, and keep each group's first."""
+    """Group documents that share 85% of their three-word shingles, and keep each group's first."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_classes(docs, shingle_words=3, threshold=0.85)
 

@@ -60,11 +60,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def _parts(url: Column) -> list[Column]:
-    return [host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address")]
+    parts = {"host": host_of, "path": path_of, "address": address_of}
+    return [part(url).alias(name) for name, part in parts.items()]
 
 
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the winning ``rule`` and whether it has ``allowed`` the URL, by a join on host suffixes."""
+    """Add the winning ``rule`` and whether the URL is ``allowed``, by a join on host suffixes."""
     usable = rules.where(F.col("verdict").isin("allow", "block") & (F.col("host") != ""))
     table = Table(
         usable.select(

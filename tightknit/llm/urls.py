@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tightknit.llm.documents import let, lower_ascii, or_empty
+from tightknit.llm.documents import lower_ascii, or_empty
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Query parameters that say where a visitor came from, not which page is meant.
@@ -13,7 +13,7 @@ _LINK_OR_META = r"<(?is:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|met
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lowered; else empty."""
     return lower_ascii(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
 
 
