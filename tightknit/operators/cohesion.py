@@ -72,25 +72,27 @@ def triangle_dense_subgraph(graph: Graph) -> DataFrame:
     densest set on the way is kept (Tsourakakis, 2015). No triangle is listed twice.
     """
     remaining = Checkpoint(triangles(graph))
-    best = vertices = KeyProfile.of(triangle_corners(remaining.rows), "vertex")
-    while vertices.count:
-        best = max(best, vertices, key=_density)
-        median = vertices.sizes.agg(F.percentile_approx("size", 0.5)).first()[0]
+    best, best_density = None, -1.0
+    while True:
+        counts = Checkpoint(triangle_corners(remaining.rows).groupBy("vertex").count())
+        vertices = KeyProfile(counts.rows, "count")
+        median = counts.rows.agg(F.percentile_approx("count", 0.5)).first()[0] or 0
+        density = vertices.rows / (3 * max(vertices.count, 1))
         # A vertex with no more triangles than the best density cannot be in a denser set.
-        cutoff = max(_density(best), min(median, _DENSITY_FACTOR * _density(vertices)))
-        survivors = vertices.sizes.where(F.col("size") > cutoff).select("vertex")
+        cutoff = max(best_density, density, min(median, _DENSITY_FACTOR * density))
+        survivors = counts.rows.where(F.col("count") > cutoff).select("vertex")
         remaining = remaining.replace(
             vertices.lookup(remaining.rows, survivors, *CORNERS, how="semi")
         )
-        vertices = KeyProfile.of(triangle_corners(remaining.rows), "vertex")
-    return best.sizes.toDF("vertex", "tc").withColumn("density", F.lit(_density(best)))
+        if density > best_density:
+            best, best_density, counts = counts, density, best
+        if counts:
+            counts.release()
+        if remaining.rows.isEmpty():
+            return best.rows.toDF("vertex", "tc").withColumn("density", F.lit(best_density))
 
 
 def _numbered_sides(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges with an id in ``item``, and each triangle as the ids of its three sides."""
     graph = Graph(edges.withColumn("item", F.monotonically_increasing_id()))
     return graph.edges, materialize(labelled_triangles(graph, "item").select("vu", "vw", "uw"))
-
-
-def _density(corners: KeyProfile) -> float:
-    return corners.rows / (3 * max(corners.count, 1))
