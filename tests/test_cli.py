@@ -1,5 +1,6 @@
 """The command line, from input files to output files."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,16 +9,23 @@ from pyspark.ml import PipelineModel
 
 from tests import brute_force
 from tests.support import assert_rows, rows_of
-from tests.tables import odd_tables
+from tests.tables import START, odd_tables
 from tightknit.cli import main
 from tightknit.jobs.crawl import CrawledEdges
+from tightknit.jobs.follow_history import FollowHistory
+from tightknit.jobs.follows import FollowTable
 from tightknit.jobs.report import REPORT_FILE
 from tightknit.queries import catalog
 from tightknit.queries.text import lcc_lines
+from tightknit.streaming.contacts import DailyContacts
+from tightknit.streaming.crawl import EdgeIngest
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 EDGE_LIST = "# two triangles and a tail\n1 2\n1 3\n2 3\n2 4\n3 4\n4 5\n"
+TABLES = odd_tables()
+FOLLOWS = [(src, dst) for src, dst, _ in TABLES["follow_edges"]]
+LIVE_PAIRS = brute_force.live_pairs(TABLES["follow_edges"], TABLES["follow_events"])
 
 
 @pytest.fixture
@@ -31,6 +39,11 @@ def run(*arguments):
     main([str(argument) for argument in arguments])
 
 
+def inbox_with(table, data_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    return Path(shutil.copy(f"{data_dir}/{table}.parquet", tmp_path / "inbox")).parent
+
+
 def report_lines(output):
     return sorted(line for part in output.glob("part-*") for line in part.read_text().splitlines())
 
@@ -132,3 +145,89 @@ def test_a_trained_model_is_kept_with_its_scores_and_accuracy(spark, small_data,
     assert metrics.held_out_auc > 0.5
     assert not spark.read.parquet(f"{output}/scores").isEmpty()
     assert "log_support" in PipelineModel.load(f"{output}/model").stages[0].getInputCols()
+
+
+def test_a_carriage_return_can_be_read_as_a_separator(tmp_path):
+    (tmp_path / "edges.txt").write_bytes(b"1\r2\n")
+    run("report", tmp_path / "edges.txt", tmp_path / "report", "--lf-only")
+    assert report_lines(tmp_path / "report") == ["(2,0.0)"]
+
+
+def test_a_staged_run_is_resumed_by_the_same_command(spark, odd_data, tmp_path):
+    output = tmp_path / "table"
+    command = "staged", f"{odd_data}/follow_edges.parquet", tmp_path / "state", output
+    run(*command, "--add-reverse", "--stop-after", "degrees")
+    assert not output.exists()
+    run(*command, "--add-reverse")
+    table = spark.read.parquet(str(output)).select("vertex", "degree", "tc", "lcc")
+    assert_rows(table, brute_force.clustering(FOLLOWS))
+
+
+def test_a_refresh_reports_what_an_earlier_merge_changed(spark, odd_data, tmp_path):
+    paths = f"{odd_data}/follow_edges.parquet", f"{odd_data}/follow_events.parquet", tmp_path / "s"
+    run("merge", *paths)
+    run("refresh", *paths, tmp_path / "changes")
+    old, new = ({row[:3] for row in brute_force.clustering(p)} for p in (FOLLOWS, LIVE_PAIRS))
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    assert rows_of(changes.select("vertex", "old_degree", "old_tc").dropna()) == sorted(old - new)
+    assert rows_of(changes.select("vertex", "new_degree", "new_tc").dropna()) == sorted(new - old)
+
+
+def test_the_history_gives_the_graph_of_a_past_moment(spark, odd_data, tmp_path):
+    events, state = f"{odd_data}/follow_events.parquet", tmp_path / "state"
+    for _ in range(2):
+        run("history", f"{odd_data}/follow_edges.parquet", events, state)
+    assert FollowHistory(spark, str(state)).periods.changes(3).isEmpty()
+
+    run("as-of", state, tmp_path / "then", "2024-01-01T00:00:00")
+    by_then = [event for event in TABLES["follow_events"] if event[4] and event[4] <= START]
+    expected = brute_force.live_pairs(TABLES["follow_edges"], by_then)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/then")) == sorted(expected)
+
+
+def test_a_renumbered_graph_has_the_same_edges(spark, odd_data, tmp_path):
+    run("renumber", f"{odd_data}/follow_edges.parquet", tmp_path / "copy")
+    old = dict(rows_of(spark.read.parquet(f"{tmp_path}/copy/mapping").select("new_id", "vertex")))
+    edges = rows_of(spark.read.parquet(f"{tmp_path}/copy/edges"))
+    assert list(old) == list(range(len(old)))
+    assert brute_force.edges([(old[a], old[b]) for a, b in edges]) == brute_force.edges(FOLLOWS)
+
+
+def test_a_synthetic_graph_is_like_the_real_one(spark, medium_data, tmp_path):
+    run("synthesize", f"{medium_data}/follow_edges.parquet", tmp_path / "made")
+    pairs = [tuple(map(int, line.split())) for line in report_lines(tmp_path / "made" / "edges")]
+    real = spark.read.parquet(f"{tmp_path}/made/profile").toPandas()
+    vertices, degrees, counts, _ = zip(*brute_force.clustering(pairs))
+    assert 0 <= min(vertices) and max(vertices) < real.vertices.sum() < len(vertices) / 0.95
+    assert len(pairs) == sum(degrees) == pytest.approx(real.vertices @ real.degree, rel=0.08)
+    assert sum(counts) == pytest.approx(real.tc.sum(), rel=0.25)
+    assert max(degrees) > real.degree.max() / 2.5
+
+    bands = {row[:2]: row[2:] for row in rows_of(spark.read.parquet(f"{tmp_path}/made/bands"))}
+    for (graph, band), (size, mean_lcc) in bands.items():
+        if graph == "real" and size >= 500:
+            close = pytest.approx(size, rel=0.15), pytest.approx(mean_lcc, abs=0.06)
+            assert bands["synthetic", band] == close
+
+
+def test_streamed_crawler_lines(spark, odd_data, tmp_path):
+    run("stream-crawl", inbox_with("crawl_lines", odd_data, tmp_path), tmp_path / "state")
+    loaded = catalog()["edge_table_load"](spark, odd_data).select("src", "dst")
+    streamed = EdgeIngest(spark, f"{tmp_path}/state").table.read().select("a", "b")
+    assert brute_force.edges(rows_of(streamed)) == brute_force.edges(rows_of(loaded))
+
+
+def test_streamed_follows(spark, odd_data, tmp_path):
+    inbox, state = inbox_with("follow_events", odd_data, tmp_path), tmp_path / "state"
+    run("stream-follows", f"{odd_data}/follow_edges.parquet", inbox, state, "--keep", "degrees")
+    live = FollowTable(spark, str(state)).live_pairs().select("src", "dst")
+    assert rows_of(live) == sorted(LIVE_PAIRS)
+
+
+def test_streamed_messages(spark, odd_data, tmp_path):
+    inbox, state = inbox_with("messages", odd_data, tmp_path), tmp_path / "state"
+    run("stream-messages", inbox, state, "--keep", "contacts", "--disorder", "3 days")
+    sent = [row[1:3] for row in TABLES["messages"] if row[4].date() == START.date()]
+    degrees = DailyContacts(spark, f"{state}/contacts").table.read()
+    expected = [(START.date(), *row[:2]) for row in brute_force.clustering(brute_force.edges(sent))]
+    assert_rows(degrees.where(degrees.day == START.date()), expected)

@@ -3,14 +3,17 @@
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, by_key, frame, rows_of, simple_graph, tangled_pairs
-from tightknit.models.spectral import spectral_clusters
+from tightknit.models.spectral import leading_eigenvectors, spectral_clusters
 from tightknit.operators.communities import triangle_communities
 from tightknit.operators.components import connected_components
 from tightknit.operators.modularity import modularity_communities
+from tightknit.operators.strong_components import bow_tie
+from tightknit.sources.tables import read_table
 
 
 def ring_of_cliques(cliques, size):
@@ -69,3 +72,26 @@ def test_spectral_clusters_cut_only_the_triangles_between_cliques(spark):
     assert len({(vertex // 8, cluster) for vertex, cluster, _, _ in rows}) == 4
     assert {cluster for _, cluster, _, _ in rows} == {0, 1, 2, 3}
     assert rows[0][3] == pytest.approx(4 / len(brute_force.triangles(pairs)))
+
+
+def test_the_spectral_subspace_is_that_of_a_dense_decomposition(spark, small_data):
+    pairs = rows_of(read_table(spark, small_data, "follow_edges").select("src", "dst"))
+    found = by_key(leading_eigenvectors(simple_graph(spark, pairs), wanted=8, tolerance=1e-3))
+    place = {vertex: index for index, vertex in enumerate(found)}
+    weights = np.zeros((len(place), len(place)))
+    for triangle in brute_force.triangles(pairs):
+        for one, other in combinations(triangle, 2):
+            weights[[place[one], place[other]], [place[other], place[one]]] += 1
+    scales = np.sqrt(weights.sum(axis=1) + weights.sum(axis=1).mean())
+    exact = np.linalg.eigh(weights / np.outer(scales, scales))[1][:, -8:]
+    cosines = np.linalg.svdvals(exact.T @ np.array(list(found.values())))
+    assert cosines == pytest.approx(1, abs=1e-3)
+
+
+def test_a_long_cycle_with_ways_in_and_out(spark):
+    pairs = [*pairwise(range(-3, 103)), (99, 0), (-3, 900), (901, 901)]
+    expected = {vertex: (vertex, 1, "in") for vertex in range(-3, 0)}
+    expected |= dict.fromkeys(range(100), (0, 100, "core"))
+    expected |= {vertex: (vertex, 1, "out") for vertex in range(100, 103)}
+    expected |= {vertex: (vertex, 1, "other") for vertex in (900, 901)}
+    assert by_key(bow_tie(frame(spark, pairs, "src bigint, dst bigint"))) == expected

@@ -3,12 +3,18 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from inspect import getdoc
 
 from pyspark.sql import SparkSession
 
 from tightknit.jobs.crawl import CrawledEdges
-from tightknit.jobs.exports import export_message_edge_list, export_renumbered_graph
+from tightknit.jobs.exports import (
+    export_message_edge_list,
+    export_renumbered_graph,
+    export_synthetic_graph,
+)
+from tightknit.jobs.follow_history import FollowHistory
 from tightknit.jobs.follows import FollowClustering, FollowDegrees, FollowTable, refresh_clustering
 from tightknit.jobs.report import write_clustering_report, write_quarantine_report
 from tightknit.jobs.resumable import STAGES, StoppedEarly, resumable_clustering
@@ -71,7 +77,9 @@ def _parser() -> ArgumentParser:
     undirected = {"action": "store_true", "help": "treat every pair as an undirected edge"}
     interval = {"metavar": "INTERVAL", "help": "keep running, with a batch this often: '1 minute'"}
 
-    add("report", _report, "input", "output").add_argument("--add-reverse", **undirected)
+    report = add("report", _report, "input", "output")
+    report.add_argument("--add-reverse", **undirected)
+    report.add_argument("--lf-only", action="store_true", help="a carriage return ends no line")
     add("quarantine-report", _quarantine_report, "input", "output")
     staged = add("staged", _staged, "edges", "state", "output")
     staged.add_argument("--add-reverse", **undirected)
@@ -79,8 +87,12 @@ def _parser() -> ArgumentParser:
     add("load", _load, "input", "state")
     add("merge", _merge, "snapshot", "events", "state")
     add("refresh", _refresh, "snapshot", "events", "state", "output")
+    add("history", _history, "snapshot", "events", "state")
+    as_of = add("as-of", _as_of, "state", "output")
+    as_of.add_argument("instant", type=datetime.fromisoformat, help="ISO 8601; UTC without a zone")
     add("export-messages", _export_messages, "messages", "output").add_argument("--compression")
     add("renumber", _renumber, "edges", "output")
+    add("synthesize", _synthesize, "edges", "output").add_argument("--seed", type=int, default=0)
     train = add("train", _train, "data_dir", "output")
     train.add_argument("--model", choices=MODELS, required=True)
 
@@ -91,6 +103,7 @@ def _parser() -> ArgumentParser:
     messages = add("stream-messages", _stream_messages, "inbox", "state")
     messages.add_argument("--keep", choices=_MESSAGE_JOBS, default="triangles")
     messages.add_argument("--every", **interval)
+    messages.add_argument("--disorder", default="1 day", help="how late contacts may still arrive")
 
     analysis = {"choices": sorted(catalog()), "metavar": "name", "help": "an analysis"}
     add("describe", _describe).add_argument("name", nargs="?", **analysis)
@@ -103,7 +116,8 @@ def _parser() -> ArgumentParser:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write every vertex's local clustering coefficient and the global report line."""
-    write_clustering_report(spark, args.input, args.output, args.add_reverse)
+    ending = "\n" if args.lf_only else None
+    write_clustering_report(spark, args.input, args.output, args.add_reverse, line_ending=ending)
 
 
 def _quarantine_report(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +155,19 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_clustering(_follow_table(spark, args), events).write.parquet(args.output)
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Load follows and unfollows into the stored history of every follow."""
+    snapshot = read_rows(spark, args.snapshot, "follow_edges")
+    history = FollowHistory(spark, args.state).start_from(snapshot)
+    history.load(read_rows(spark, args.events, "follow_events"))
+
+
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Write the follows that were in force at an instant, from the stored history."""
+    instant = args.instant.replace(tzinfo=args.instant.tzinfo or UTC)
+    FollowHistory(spark, args.state).as_of(instant).write.parquet(args.output)
+
+
 def _export_messages(spark: SparkSession, args: Namespace) -> None:
     """Write a message log as a text edge list with every contact in both directions."""
     messages = read_rows(spark, args.messages, "messages")
@@ -153,6 +180,12 @@ def _renumber(spark: SparkSession, args: Namespace) -> None:
     export_renumbered_graph(graph, args.output)
 
 
+def _synthesize(spark: SparkSession, args: Namespace) -> None:
+    """Write a random graph with the same degrees and clustering, without using the real links."""
+    graph = Graph.from_pairs(read_rows(spark, args.edges, "follow_edges"), self_loops=False)
+    export_synthetic_graph(graph, args.output, args.seed)
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a classifier, write it with its scores, and print its held-out accuracy."""
     fitted = train_model(spark, args.model, args.data_dir, args.output)
@@ -174,7 +207,8 @@ def _stream_follows(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_messages(spark: SparkSession, args: Namespace) -> None:
     """Keep triangles, weekly clustering, a triangle estimate or daily degrees of messages."""
-    job = _MESSAGE_JOBS[args.keep](spark, f"{args.state}/{args.keep}")
+    options = {"disorder": args.disorder} if args.keep == "contacts" else {}
+    job = _MESSAGE_JOBS[args.keep](spark, f"{args.state}/{args.keep}", **options)
     job.start(stream_rows(spark, args.inbox, "messages"), args.every).awaitTermination()
 
 

@@ -38,7 +38,8 @@ def basket_clustering(rows: DataFrame, basket: str, item: str, giant_size: int =
     classes, items = classify(baskets.giant_sets, ["giants"])
     items = items.select("vertex", "leader")
     implied = materialize(_overlapping(classes, []).where("a < b").select("a", "b"))
-    ends = ordinary.vertices.lookup(ordinary.edges, items, "a", "b", how="left", count=items.count())
+    in_giants = items.count()
+    ends = ordinary.vertices.lookup(ordinary.edges, items, "a", "b", how="left", count=in_giants)
     low, high = F.least("leader_a", "leader_b"), F.greatest("leader_a", "leader_b")
     ends = ends.where("(leader_a = leader_b) IS NOT TRUE").withColumns({"low": low, "high": high})
     listed = Graph(balanced_join(ends, implied.toDF("low", "high"), ["low", "high"], "anti"))

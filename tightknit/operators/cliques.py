@@ -1,6 +1,6 @@
 """Cliques of more than three vertices."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -92,7 +92,7 @@ def _clique_search(min_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 stack.append((clique | 1 << vertex, untried & near, tried & near))
                 untried, tried = untried ^ 1 << vertex, tried | 1 << vertex
 
-    def cliques_among(heads: tuple[int, ...], lists: tuple[np.ndarray, ...]) -> Iterator[np.ndarray]:
+    def cliques_among(heads: Sequence[int], lists: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         ends = np.concatenate([np.repeat(heads, [len(ids) for ids in lists]), *lists])
         ids, rows = np.unique(ends, return_inverse=True)
         columns = np.roll(rows, len(rows) // 2)

@@ -61,7 +61,8 @@ def _hub_shortlist(hub_sets: DataFrame, follows: DataFrame, k: int) -> DataFrame
     class, and the largest hubs have the fewest classes, because few hubs are larger still.
     """
     depths = follows.groupBy("vertex").agg((F.count("*") + k + 1).alias("depth"))
-    seats = depths.join(hub_sets, "vertex").select("*", F.posexplode("giants").alias("index", "hub"))
+    each_hub = F.posexplode("giants").alias("index", "hub")
+    seats = depths.join(hub_sets, "vertex").select("*", each_hub)
     larger = F.slice("giants", F.col("index") + 2, F.size("giants")).alias("larger")
     depth = F.least("depth", F.get("sizes", "index")).alias("depth")
     seats = materialize(seats.select("vertex", "hub", larger, depth))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tightknit.operators import communities, components, influence, modularity
 from tightknit.operators.edges import edges_with_directions, mutual_edges
+from tightknit.operators.ego_circles import neighbor_circles
 from tightknit.queries.inputs import (
     FOLLOW_GRAPH,
     FRIEND_GRAPH,
@@ -161,3 +162,27 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     merges whole ones. Every row also describes its community and gives its level's ``modularity``.
     """
     return modularity.modularity_communities(simple_graph(spark, data_dir))
+
+
+EGO_CIRCLES_SQL = f"""
+WITH RECURSIVE {FRIEND_GRAPH},
+inside AS (
+    SELECT p.x AS ego, q.x, q.y
+    FROM arcs p JOIN arcs q ON q.x = p.y JOIN arcs r ON r.x = p.x AND r.y = q.y
+),
+joined(ego, friend, other) AS (
+    SELECT x, y, y FROM arcs
+    UNION SELECT ego, friend, y FROM joined JOIN inside USING (ego) WHERE x = other
+),
+placed AS (SELECT ego, friend, min(other) AS circle_id FROM joined GROUP BY ALL)
+SELECT placed.ego AS vertex, circle_id, count(DISTINCT friend) AS members, count(y) // 2 AS edges
+FROM placed LEFT JOIN inside ON inside.ego = placed.ego AND x = friend GROUP BY ALL"""
+
+
+def ego_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate circles that each account's friends form among themselves.
+
+    A circle is named by its smallest member. Two accounts with the same coefficient may differ
+    here: one has a single loose neighbourhood, the other several tight ones.
+    """
+    return neighbor_circles(mutual_edges(edges_with_directions(follows(spark, data_dir))))

@@ -1,9 +1,10 @@
-"""Queries on the direction of the follows within triangles."""
+"""Queries on the direction of the follows, within triangles and along paths."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tightknit.operators import directed
-from tightknit.queries.inputs import SIMPLE_PAIRS, follows
+from tightknit.operators.strong_components import bow_tie
+from tightknit.queries.inputs import FOLLOW_PAIRS, SIMPLE_PAIRS, follows
 
 # Each row spells a triad from a corner that is linked to both others: that corner's ties to them,
 # the tie between them, and in how many ways the triad can be spelled like that.
@@ -74,3 +75,31 @@ def directed_clustering_patterns(spark: SparkSession, data_dir: str) -> DataFram
     (``middleman``), is followed by both others (``inward``) or follows both (``outward``).
     """
     return directed.directed_clustering_patterns(follows(spark, data_dir))
+
+
+STRONG_COMPONENTS_SQL = f"""
+WITH RECURSIVE pairs AS ({FOLLOW_PAIRS}),
+paths(x, y) AS (
+    SELECT vertex, vertex FROM (SELECT unnest([src, dst]) AS vertex FROM pairs)
+    UNION SELECT x, dst FROM paths JOIN pairs ON src = y
+),
+members AS (
+    SELECT x AS vertex, min(y) AS component, count(*) OVER (PARTITION BY min(y)) AS component_size
+    FROM (FROM paths INTERSECT SELECT y, x FROM paths) GROUP BY x
+),
+core AS (SELECT component AS core FROM members ORDER BY component_size DESC, component LIMIT 1)
+SELECT members.*,
+       CASE WHEN component = core THEN 'core'
+            WHEN EXISTS (FROM paths WHERE x = vertex AND y = core) THEN 'in'
+            WHEN EXISTS (FROM paths WHERE x = core AND y = vertex) THEN 'out'
+            ELSE 'other' END AS region
+FROM members, core"""
+
+
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of accounts that all reach each other along follows, and each account's region.
+
+    The largest set is the ``core``. An account outside it is ``in`` if its follows lead there,
+    ``out`` if the core's lead to it, and else ``other``. This shows how far anything can travel.
+    """
+    return bow_tie(follows(spark, data_dir))

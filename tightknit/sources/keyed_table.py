@@ -175,7 +175,7 @@ class KeyedTable:
 
 
 class EdgeTable(KeyedTable):
-    """A table of edges ``a, b`` that is stored by either end, so that a vertex's are easily found."""
+    """Edges ``a, b`` stored by either end, so that those of a vertex are easily found."""
 
     _ORDERS = 2
 
