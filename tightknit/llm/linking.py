@@ -21,7 +21,6 @@ from tightknit.functions.draws import random_index
 from tightknit.llm.staging import Table
 from tightknit.llm.union_find import UnionFind
 from tightknit.plans.skew import HotKeys
-from tightknit.session import shuffle_partitions
 
 # A larger bucket is dealt into pieces of about this many members, which are sorted separately.
 PIECE_ROWS = 256
@@ -65,26 +64,26 @@ def similarity_classes(
     crowd = _Crowd(sets, least)
 
     first = Table(pairs.rows.where("nearest").select("a", "b").union(crowd.spokes()).distinct())
-    classes = UnionFind().union(_confirmed(first.rows, items, shingles, least))
+    classes = UnionFind().union(_confirmed(first, items, shingles, least))
 
     others = pairs.rows.where(~F.col("nearest"))
     others = classes.find(classes.find(others, "a", "root_a"), "b", "root_b")
     apart = others.where(F.col("root_a") != F.col("root_b")).select("a", "b")
     rest = Table(apart.union(crowd.pairs_across(classes)).distinct())
     if rest.count:
-        classes.union(_confirmed(rest.rows, items, shingles, least))
+        classes.union(_confirmed(rest, items, shingles, least))
     for finished in (pairs, items, crowd, first, rest):
         finished.release()
     return classes
 
 
 def _confirmed(
-    pairs: DataFrame, items: Table, shingles: Callable[[Column], Column], least: Fraction
+    chosen: Table, items: Table, shingles: Callable[[Column], Column], least: Fraction
 ) -> DataFrame:
-    # A pair is a few bytes but much work, so its tasks must not be sized by bytes.
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
+    hubs = HotKeys.of(chosen.compact.select(F.explode(F.array("a", "b")).alias("id")), ["id"])
+    pairs = chosen.rows
     for end in ("a", "b"):
-        pairs = items.lookup(pairs, end, id=end, content=f"content_{end}").drop("crowded")
+        pairs = hubs.join(pairs, items.shuffled.toDF(end, f"content_{end}"), [end])
     one, other = shingles(F.col("content_a")), shingles(F.col("content_b"))
     sets = pairs.select("a", "b", F.inline(F.array(F.struct(one.alias("x"), other.alias("y")))))
     common = F.size(F.array_intersect("x", "y")).cast("bigint")

@@ -38,10 +38,14 @@ class Table(Checkpoint):
         """The rows in no more partitions than their number warrants, for cheap repeated passes."""
         return self.rows.coalesce(max(1, ceil(self.count / _NARROW_ROWS_PER_TASK)))
 
+    @property
+    def shuffled(self) -> DataFrame:
+        """The rows as the right side of a join that broadcasts neither side."""
+        return shuffled(self.rows, *self._measures)
+
     def attach(self, rows: DataFrame, on: str, how: str = "left") -> DataFrame:
         """Join this table onto ``rows``, in which no key is hot."""
-        side = F.broadcast(self.rows) if self._is_small else shuffled(self.rows, *self._measures)
-        return rows.join(side, on, how)
+        return rows.join(F.broadcast(self.rows) if self._is_small else self.shuffled, on, how)
 
     def lookup(self, rows: DataFrame, on: str, how: str = "inner", **renamed: str) -> DataFrame:
         """Join this table, with its columns ``renamed``, onto ``rows`` whose keys may be hot.
@@ -53,7 +57,7 @@ class Table(Checkpoint):
         if self._is_small:
             return rows.join(F.broadcast(values), on, how)
         hot = HotKeys.from_sizes(values, [on], self._size) if self._size else HotKeys.of(rows, [on])
-        return hot.join(rows, shuffled(values, *self._measures), [on], how)
+        return hot.join(rows, self.shuffled.withColumnsRenamed(renamed), [on], how)
 
     @property
     def _is_small(self) -> bool:
