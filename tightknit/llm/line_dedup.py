@@ -20,8 +20,8 @@ from tightknit.llm.staging import Table
 _CHAR_BYTES = 2
 # One update of a signature takes in this many shingles, which spreads the cost of finding it.
 _SHINGLES_PER_ROW = 24
-# A bucket with more lines does not list its pairs.
-_CROWDED_LINES = 32
+# In a bucket with more lines, prefix filtering costs less than listing the pairs.
+_CROWDED_LINES = 12
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,8 @@ def _kept_lines(texts: DataFrame, similarity: LineSimilarity) -> Table:
     members = shared_buckets(distinct.rows.select("id", "copies", F.explode(bands).alias("bucket")))
     classes = similarity_classes(
         _bucket_mates(members),
-        partial(_with_lines, texts, places),
+        members.where(F.col("size") > _CROWDED_LINES),
+        partial(_fetch_lines, texts, places),
         partial(_shingle_set, similarity.shingle_chars),
         similarity.threshold,
     )
@@ -165,20 +166,20 @@ def _bucket_mates(members: DataFrame) -> DataFrame:
     mates = F.slice("before", 1, F.when(crowded, 1).otherwise(_CROWDED_LINES))
     return (
         members.withColumn("before", before)
-        .select("id", crowded.alias("crowded"), F.posexplode(mates).alias("rank", "b"))
-        .select(F.col("id").alias("a"), "b", (F.col("rank") == 0).alias("nearest"), "crowded")
+        .select("id", F.posexplode(mates).alias("rank", "b"))
+        .select(F.col("id").alias("a"), "b", (F.col("rank") == 0).alias("nearest"))
     )
 
 
-def _with_lines(texts: DataFrame, places: DataFrame, ids: DataFrame) -> DataFrame:
-    """Fetch the lines with these ids from their documents, as ``content``."""
-    wanted = F.collect_list(F.struct("id", "crowded", "line_no")).alias("wanted")
-    by_document = Table(Table(ids).attach(places, "id", "inner").groupBy("doc_id").agg(wanted))
+def _fetch_lines(texts: DataFrame, places: DataFrame, ids: Table) -> DataFrame:
+    """``id, content``: the lines with these ids, taken from their documents."""
+    wanted = F.collect_list(F.struct("id", "line_no")).alias("wanted")
+    by_document = Table(ids.attach(places, "id", "inner").groupBy("doc_id").agg(wanted))
     return (
         by_document.attach(texts, "doc_id", "inner")
         .select(lines("text").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
-        .select("id", "crowded", F.get("lines", "line_no").alias("content"))
+        .select("id", F.get("lines", "line_no").alias("content"))
     )
 
 

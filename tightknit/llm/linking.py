@@ -27,19 +27,20 @@ PIECE_ROWS = 256
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries ``id, bucket`` that have company, with the bucket's ``size`` and their ``piece``.
+    """The entries ``id, bucket`` that have company, stored. They may have further columns.
 
-    ``entries`` is read twice and may have further columns.
+    Each gains its ``piece``, and the bucket's ``size`` and ``first`` id. ``entries`` is read twice.
     """
-    counted = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    counted = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first"))
     members = Table(counted.where(F.col("size") > 1), size="size").lookup(entries, "bucket")
     pieces = F.ceil(F.col("size") / PIECE_ROWS)
-    return members.withColumn("piece", random_index(0, pieces, "bucket", "id"))
+    return Table(members.withColumn("piece", random_index(0, pieces, "bucket", "id"))).rows
 
 
 def similarity_classes(
     candidates: DataFrame,
-    with_content: Callable[[DataFrame], DataFrame],
+    crowded: DataFrame,
+    contents: Callable[[Table], DataFrame],
     shingles: Callable[[Column], Column],
     threshold: float,
 ) -> UnionFind:
@@ -47,32 +48,30 @@ def similarity_classes(
 
     Args:
         candidates: Pairs of ids ``a, b``, repeats allowed. ``nearest`` marks those to try first.
-            ``crowded`` marks those from a bucket that has not listed all of its pairs; every member
-            of such a bucket must be in one.
-        with_content: Adds the column ``content`` to rows with a distinct ``id``.
+        crowded: The rows of ``shared_buckets`` whose buckets have not listed all their pairs. Each
+            must be in some candidate pair all the same.
+        contents: Gives ``id, content`` for a table of distinct ids.
         shingles: Turns a content into the array of its distinct shingles, which is never empty.
         threshold: Read as a decimal fraction and compared in integers, so that ties are links.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    least = Fraction(str(threshold))
-    crowded, nearest = (F.bool_or(name).alias(name) for name in ("crowded", "nearest"))
-    pairs = Table(candidates.groupBy(*edge_key("a", "b")).agg(crowded, nearest))
-    ends = pairs.rows.select(F.explode(F.array("a", "b")).alias("id"), "crowded")
-    items = Table(with_content(ends.groupBy("id").agg(crowded)))
-    sets = items.rows.where("crowded").select("id", shingles(F.col("content")).alias("shingles"))
-    crowd = _Crowd(sets, least)
-
-    first = Table(pairs.rows.where("nearest").select("a", "b").union(crowd.spokes()).distinct())
+    least, nearest = Fraction(str(threshold)), F.bool_or("nearest").alias("nearest")
+    pairs = Table(candidates.groupBy(*edge_key("a", "b")).agg(nearest))
+    ends = pairs.rows.select(F.explode(F.array("a", "b")).alias("id"))
+    items = Table(contents(Table(ends.distinct())))
+    crowds = _Crowds(_deltas(crowded, items, shingles), least)
+
+    first = Table(pairs.rows.where("nearest").select("a", "b").union(crowds.spokes()).distinct())
     classes = UnionFind().union(_confirmed(first, items, shingles, least))
 
     others = pairs.rows.where(~F.col("nearest"))
     others = classes.find(classes.find(others, "a", "root_a"), "b", "root_b")
     apart = others.where(F.col("root_a") != F.col("root_b")).select("a", "b")
-    rest = Table(apart.union(crowd.pairs_across(classes)).distinct())
+    rest = Table(apart.union(crowds.pairs_across(classes)).distinct())
     if rest.count:
         classes.union(_confirmed(rest, items, shingles, least))
-    for finished in (pairs, items, crowd, first, rest):
+    for finished in (pairs, items, crowds, first, rest):
         finished.release()
     return classes
 
@@ -92,32 +91,53 @@ def _confirmed(
     return sets.where(similar).select("a", "b")
 
 
-class _Crowd:
-    """The prefixes of the sets ``id, shingles``, with the shingles ordered from rare to common.
+def _deltas(crowded: DataFrame, items: Table, shingles: Callable[[Column], Column]) -> Table:
+    """``id, crowd, size, extras``: each crowded set as the shingles that its crowd's pivot lacks.
 
-    If a shingle is the rarest that two sets share, they overlap at most in the shingles from it on.
+    Crowded buckets with a common member form a crowd. Its pivot is the member with most company.
+    """
+    crowds = UnionFind().union(crowded.select("id", "first").toDF("a", "b"))
+    company = crowded.groupBy("id").agg(F.sum("size").alias("company"))
+    members = Table(crowds.find(company, "id", "crowd")).attach(items.rows, "id", "inner")
+    central = F.max_by("content", F.struct("company", "id")).alias("content")
+    pivots = members.groupBy("crowd").agg(F.count("*").alias("members"), central)
+    pivots = pivots.select("crowd", "members", shingles(F.col("content")).alias("pivot"))
+    sets = Table(pivots, size="members").lookup(members, "crowd")
+    sets = sets.withColumn("own", evaluated_once(shingles(F.col("content"))))
+    size, extras = F.size("own").cast("bigint"), F.array_except("own", "pivot")
+    return Table(sets.select("id", "crowd", size.alias("size"), extras.alias("extras")))
+
+
+class _Crowds:
+    """The prefixes of crowded sets: their extras from rare to common, then the pivot's part as one.
+
+    If a token is the first that two sets share, they overlap at most in the shingles from it on.
     That limits the size of a similar partner: its ``reach``. A variant of a much-copied text that
     has too many edits of its own thus reaches nobody, and is never paired with the other variants.
     """
 
-    def __init__(self, sets: DataFrame, least: Fraction):
-        sized = sets.select("id", evaluated_once(F.col("shingles")).alias("shingles"))
-        sized = sized.withColumn("size", F.size("shingles").cast("bigint"))
-        held = sized.select("id", "size", F.explode("shingles").alias("shingle"))
-        shared = Table(held.groupBy("shingle").count().where(F.col("count") > 1), size="count")
-        common_first = Window.partitionBy("id").orderBy(F.desc("count"), "shingle")
+    def __init__(self, deltas: Table, least: Fraction):
         room, size = F.col("room"), F.col("size")
+        sets = deltas.rows.withColumn("room", size - F.size("extras"))
+        cores = sets.select("id", "size", "room", F.xxhash64("crowd").alias("token"))
+        extras = sets.withColumn("shingle", F.explode("extras"))
+        extras = extras.select("id", "size", "room", F.xxhash64("crowd", "shingle").alias("token"))
+        shared = Table(extras.groupBy("token").count().where(F.col("count") > 1), size="count")
+        common_first = Window.partitionBy("id").orderBy(F.desc("count"), "token")
         reach = int_div(room * (least.numerator + least.denominator), least.numerator) - size
         self._prefixes = Table(
-            shared.lookup(held, "shingle")
-            .withColumn("room", F.row_number().over(common_first).cast("bigint"))
+            shared.lookup(extras, "token")
+            .withColumn("room", room + F.row_number().over(common_first))
+            .select(cores.columns)
+            .union(cores)
             .where(room * least.denominator >= size * least.numerator)
-            .select("shingle", "id", "size", reach.alias("reach"))
+            .select("token", "id", "size", reach.alias("reach"))
         )
         shared.release()
+        deltas.release()
 
         member = F.struct((F.col("reach") - size).alias("slack"), "id", "size", "reach")
-        groups = self._prefixes.rows.groupBy("shingle").agg(
+        groups = self._prefixes.compact.groupBy("token").agg(
             F.count("*").alias("members"),
             F.min("size").alias("smallest"),
             F.max(member).alias("hub"),
@@ -125,7 +145,7 @@ class _Crowd:
         self._groups = Table(groups.where(F.col("members") > 1), size="members")
 
     def spokes(self) -> DataFrame:
-        """Pair each set with the hub of each of its prefix shingles: the set with most to spare."""
+        """Pair each set with the hub of each of its prefix tokens: the set with most to spare."""
         hub = F.col("hub")
         return self._members().where(_in_reach(hub)).select(*edge_key("id", hub["id"]))
 
@@ -138,11 +158,11 @@ class _Crowd:
         outsiders = (
             classes.find(members.withColumn("hub_id", F.col("hub.id")), "hub_id", "hub_root")
             .where(F.col("root") != F.col("hub_root"))
-            .select("shingle", F.struct("id", "size", "reach", "root").alias("other"))
+            .select("token", F.struct("id", "size", "reach", "root").alias("other"))
         )
-        hot, other = HotKeys.from_sizes(self._groups.rows, ["shingle"], "members"), F.col("other")
+        hot, other = HotKeys.from_sizes(self._groups.rows, ["token"], "members"), F.col("other")
         return (
-            hot.join(members, outsiders.hint("merge"), ["shingle"])
+            hot.join(members, outsiders.hint("merge"), ["token"])
             .where(_in_reach(other) & (F.col("root") != other["root"]))
             .select(*edge_key("id", other["id"]))
         )
@@ -153,7 +173,7 @@ class _Crowd:
         self._groups.release()
 
     def _members(self) -> DataFrame:
-        members = self._groups.lookup(self._prefixes.rows, "shingle")
+        members = self._groups.lookup(self._prefixes.rows, "token")
         return members.where("id != hub.id AND reach >= smallest")
 
 

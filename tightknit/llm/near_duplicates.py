@@ -101,13 +101,14 @@ def _classes(texts: DataFrame, shingle_words: int, threshold: float, forest: For
     distinct = signed.where("n_shingles > 0 AND id = doc_id")
     labels = distinct.select("id", F.inline(F.arrays_zip("bucket", "tail")))
 
-    def with_sets(ids: DataFrame) -> DataFrame:
-        wanted = Table(ids).attach(texts.withColumnRenamed("doc_id", "id"), "id", "inner")
-        schema = "id bigint, crowded boolean, content array<bigint>"
-        return map_chunks(wanted, partial(_with_sets, shingle_words), schema)
-
-    candidates = _neighbours(shared_buckets(labels), forest.region_size)
-    classes = similarity_classes(candidates, with_sets, lambda content: content, threshold)
+    def sets(ids: Table) -> DataFrame:
+        wanted = ids.attach(texts.withColumnRenamed("doc_id", "id"), "id", "inner")
+        return map_chunks(wanted, partial(_sets, shingle_words), "id bigint, content array<bigint>")
+
+    members = shared_buckets(labels)
+    candidates = _neighbours(members, forest.region_size)
+    crowded = members.where(F.col("size") > forest.region_size)
+    classes = similarity_classes(candidates, crowded, sets, lambda content: content, threshold)
     kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
     found = classes.find(signed.select("doc_id", "n_shingles", "id"), "id", "component_id")
     return found.select("doc_id", "n_shingles", "component_id", kept)
@@ -125,14 +126,9 @@ def _neighbours(members: DataFrame, region_size: int) -> DataFrame:
     return (
         members.withColumn("too_large", too_large)
         .withColumns({"depth": F.coalesce(depth, F.lit(0)), "ahead": ahead})
-        .select("id", "tail", "size", "depth", F.posexplode("ahead").alias("gap", "other"))
+        .select("id", "tail", "depth", F.posexplode("ahead").alias("gap", "other"))
         .where(nearest | (_common_digits(tail, F.col("other.tail")) >= F.col("depth")))
-        .select(
-            F.col("id").alias("a"),
-            F.col("other.id").alias("b"),
-            nearest.alias("nearest"),
-            (F.col("size") > region_size).alias("crowded"),
-        )
+        .select(F.col("id").alias("a"), F.col("other.id").alias("b"), nearest.alias("nearest"))
     )
 
 
@@ -155,9 +151,9 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield own[run_starts(own)]
 
 
-def _with_sets(shingle_words: int, chunk: pa.RecordBatch) -> dict:
+def _sets(shingle_words: int, chunk: pa.RecordBatch) -> dict:
     sets = [own.view(np.int64) for own in _shingle_sets(chunk["text"], shingle_words)]
-    return {"id": chunk["id"], "crowded": chunk["crowded"], "content": sets}
+    return {"id": chunk["id"], "content": sets}
 
 
 def _sign(shingle_words: int, forest: Forest, chunk: pa.RecordBatch) -> dict:
