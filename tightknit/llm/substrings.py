@@ -48,6 +48,7 @@ _TRUNK_PREFIXES = 1 << 20
 # keeps the shuffle files on disk to about the size of the text.
 _WAVE_SHARE = 1 / 8
 _NO_WORD = 0
+_ENDS = "doc_id bigint, start int, source_id bigint, opens boolean, closes boolean"
 
 
 def maximal_repeats(docs: DataFrame, window: int = 50, group_suffixes: int = 250_000) -> DataFrame:
@@ -55,9 +56,9 @@ def maximal_repeats(docs: DataFrame, window: int = 50, group_suffixes: int = 250
 
     ``repeats`` lists ``start, stop, source_id`` in order: word positions from 0 without ``stop``,
     and the first document that has the opening window. A repeat goes on while some earlier document
-    continues its last window with the same word, so two may overlap. A window that occurs more than
-    ``group_suffixes`` times is listed on its own. Words are compared as they are, and repeats
-    within one document do not count.
+    continues its last window with the same word, so two may overlap. A run of windows that occur more
+    than ``group_suffixes`` times is a repeat of its own. Words are compared as they are, and
+    repeats within one document do not count.
 
     A task holds a few times ``group_suffixes`` suffixes at once; the result does not depend on it.
     """
@@ -107,11 +108,13 @@ def _maximal_repeats(texts: DataFrame, window: int, group_suffixes: int) -> Data
     waves = max(1, min(groups, ceil(suffixes / max(1, all_suffixes * _WAVE_SHARE))))
 
     ends = []
-    for wave in range(waves):
-        route = partial(_route, window, trunk, groups, range(wave, groups, waves))
-        parcels = map_chunks(stretches, route, "group bigint, leaves binary", bulk="words")
-        schema = "doc_id bigint, start int, source_id bigint, opens boolean, closes boolean"
-        ends.append(Table(parcels.groupBy("group").applyInArrow(_subtrees(window), schema)).rows)
+    for wave in (range(first, groups, waves) for first in range(waves)):
+        route = partial(_route, window, trunk, wave)
+        parcels = map_chunks(stretches, route, "group int, leaves binary", bulk="words")
+        subtrees = parcels.repartitionById(len(wave), "group").groupBy("group")
+        ends.append(Table(subtrees.applyInArrow(_subtrees(window), _ENDS)).rows)
+    if any(depth == window and len(heavy) for depth, heavy, _ in trunk.value):
+        ends.append(Table(map_chunks(stretches, partial(_trunk_ends, trunk), _ENDS, "words")).rows)
 
     opened = F.sort_array(F.collect_list(F.when(F.col("opens"), F.struct("start", "source_id"))))
     closed = F.sort_array(F.collect_list(F.when(F.col("closes"), F.col("start") + window)))
@@ -133,11 +136,15 @@ def _sieve(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
     runs = Table(map_chunks(texts, partial(_minimizer_runs, window), schema))
     spread = runs.rows.groupBy("minimizer").agg((F.min("doc_id") < F.max("doc_id")).alias("shared"))
     shared = Table(spread.where("shared").select("minimizer"))
+    # Runs that touch are merged, as one's stop cancels the other's start.
+    starts, stops = F.collect_list("start"), F.collect_list(F.col("start") + F.col("windows"))
     suspects = Table(
         shared.lookup(runs.rows, "minimizer", "semi")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("runs"))
-        .select("doc_id", "runs.start", "runs.windows")
+        .agg(
+            F.sort_array(F.array_except(starts, stops)).alias("starts"),
+            F.sort_array(F.array_except(stops, starts)).alias("stops"),
+        )
     )
     all_windows = runs.rows.agg(total("windows")).first()[0]
     runs.release()
@@ -163,19 +170,17 @@ def _minimizer_runs(window: int, chunk: pa.RecordBatch) -> dict:
 
 
 def _stretches(window: int, chunk: pa.RecordBatch) -> dict:
-    """Merge each document's adjacent runs, and cut out the fingerprints of their words."""
+    """Cut out the fingerprints of the words under each document's runs of windows."""
     tokens = split_words(chunk["text"])
     words = tokens.fingerprints()
-    owners = np.repeat(np.arange(len(chunk)), chunk["start"].value_lengths())
-    starts, windows = (chunk[name].flatten().to_numpy() for name in ("start", "windows"))
-    firsts = run_starts(owners, starts + windows - np.cumsum(windows))
-    suffixes = np.add.reduceat(windows, firsts)
-    places = tokens.offsets[owners[firsts]] + starts[firsts]
+    owners = np.repeat(np.arange(len(chunk)), chunk["starts"].value_lengths())
+    starts, stops = (chunk[name].flatten().to_numpy() for name in ("starts", "stops"))
+    bounds = zip(tokens.offsets[owners] + starts, tokens.offsets[owners] + stops + window - 1)
     return {
-        "doc_id": chunk["doc_id"].take(owners[firsts]),
-        "start": starts[firsts],
-        "suffixes": suffixes,
-        "words": [words[at : at + n + window - 1].tobytes() for at, n in zip(places, suffixes)],
+        "doc_id": chunk["doc_id"].take(owners),
+        "start": starts,
+        "suffixes": stops - starts,
+        "words": [words[start:stop].tobytes() for start, stop in bounds],
     }
 
 
@@ -185,9 +190,8 @@ def _depths(window: int) -> list[int]:
 
 
 def _leaf_type(window: int) -> np.dtype:
-    places = [("doc_id", "i8"), ("start", "i4"), ("source_id", "i8")]
     labels = [("before", "u8"), ("edges", "u8", (len(_depths(window)),)), ("after", "u8")]
-    return np.dtype(places + labels)
+    return np.dtype([("doc_id", "i8"), ("start", "i4"), *labels])
 
 
 @dataclass(frozen=True)
@@ -258,33 +262,42 @@ def _count_prefixes(trunk: Broadcast, depth: int, chunk: pa.RecordBatch) -> dict
     return {"prefix": tally.index, "n": tally["size"], "first_id": tally["min"]}
 
 
-def _route(window: int, trunk: Broadcast, groups: int, wave: range, chunk: pa.RecordBatch) -> dict:
+def _route(window: int, trunk: Broadcast, wave: range, chunk: pa.RecordBatch) -> dict:
     """Pack the suffixes as leaves, in one parcel for each group of subtrees in this wave."""
     suffixes = _Suffixes.of(chunk)
-    prefixes, inside, sources = suffixes.descend(trunk.value)
+    prefixes, inside, _ = suffixes.descend(trunk.value)
     leaves = np.empty(len(prefixes), _leaf_type(window))
-    leaves["doc_id"] = leaves["source_id"] = suffixes.doc_ids
-    leaves["start"] = suffixes.starts
+    leaves["doc_id"], leaves["start"] = suffixes.doc_ids, suffixes.starts
     leaves["before"], leaves["after"] = suffixes.label(-1, 0), suffixes.label(window, window + 1)
     for level, (top, bottom) in enumerate(pairwise([0, *_depths(window)])):
         leaves["edges"][:, level] = suffixes.label(top, bottom)
 
+    group, turn = np.divmod(pd.util.hash_array(prefixes) % wave.stop, wave.step)
+    is_chosen = turn == wave.start
     if len(trunk.value) == len(_depths(window)):
-        # A window that is itself on the trunk has too many leaves for one task. They know their
-        # first document already, so they are scattered, each cut off from the leaves beside it.
-        leaves["source_id"][inside] = sources
-        prefixes[inside] += (suffixes.doc_ids + suffixes.starts)[inside].view(np.uint64)
-        leaves["before"][np.r_[inside, inside + 1] % len(leaves)] = _NO_WORD
-        leaves["after"][np.r_[inside, inside - 1]] = _NO_WORD
-
-    group = (pd.util.hash_array(prefixes) % groups).view(np.int64)
-    chosen = np.flatnonzero(group % wave.step == wave.start)
-    chosen = chosen[np.argsort(group[chosen], kind="stable")]
+        # A window on the trunk has no subtree, and the repeats beside it end there.
+        is_chosen[inside] = False
+        leaves["before"][(inside + 1) % len(leaves)] = leaves["after"][inside - 1] = _NO_WORD
+
+    chosen = np.flatnonzero(is_chosen)[np.argsort(group[is_chosen], kind="stable")]
     firsts, leaves = run_starts(group[chosen]), leaves[chosen]
     parcels = [leaves[start:stop].tobytes() for start, stop in pairwise([*firsts, len(leaves)])]
     return {"group": group[chosen[firsts]], "leaves": parcels}
 
 
+def _trunk_ends(trunk: Broadcast, chunk: pa.RecordBatch) -> dict:
+    """The ends of runs of windows so frequent that the trunk has them, and their first document."""
+    suffixes = _Suffixes.of(chunk)
+    _, inside, sources = suffixes.descend(trunk.value)
+    is_repeat = sources < suffixes.doc_ids[inside]
+    inside, sources = inside[is_repeat], sources[is_repeat]
+    opens = np.diff(suffixes.places[inside], prepend=-1) != 1
+    closes = np.roll(opens, -1)
+    ends = {"doc_id": suffixes.doc_ids[inside], "start": suffixes.starts[inside]}
+    ends |= {"source_id": sources, "opens": opens, "closes": closes}
+    return {name: values[opens | closes] for name, values in ends.items()}
+
+
 def _subtrees(window: int):
     """A function from a group's parcels to the leaves at which maximal repeats open or close."""
 
@@ -296,7 +309,7 @@ def _subtrees(window: int):
         branching_depths = np.r_[0, _depths(window)][np.r_[0, alike.cumprod(axis=1).sum(axis=1)]]
         deep_nodes = np.cumsum(branching_depths < window)
 
-        sources = _smallest_of_run(leaves["source_id"], deep_nodes)
+        sources = _smallest_of_run(leaves["doc_id"], deep_nodes)
         repeated = sources < leaves["doc_id"]
         opens = repeated & ~_extends(leaves, deep_nodes, "before")
         closes = repeated & ~_extends(leaves, deep_nodes, "after")
