@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.columns import doubling_band
+from tightknit.llm.staging import Table
 from tightknit.llm.tokens import Tokens, chunks
-from tightknit.plans.scratch import materialize
 
 Tokenizer = Callable[[pa.Array], Tokens]
 
@@ -77,7 +77,7 @@ def token_terms(
     token_type = table.schema["token"].dataType.simpleString()
     heads = ", ".join(f"head_{name} double" for name in values)
     schema = f"doc_id bigint, rare array<{token_type}>, {heads}"
-    scanned = materialize(texts.select("doc_id", "text").mapInArrow(scan, schema))
+    scanned = Table(texts.select("doc_id", "text").mapInArrow(scan, schema)).rows
     shared.destroy()
     frequent = scanned.select("doc_id", *(F.col(f"head_{name}").alias(name) for name in values))
     rare = scanned.select("doc_id", F.explode("rare").alias("token"))

@@ -11,8 +11,11 @@ from tightknit.functions.columns import total
 from tightknit.plans.lookups import ROW_OVERHEAD_BYTES, VALUE_BYTES, fits_broadcast, shuffled
 from tightknit.plans.scratch import Checkpoint
 from tightknit.plans.skew import HotKeys
+from tightknit.session import temporary_settings
 
 _NARROW_ROWS_PER_TASK = 250_000
+# Rows that hold whole texts make Spark's usual batches for Python far larger than they need be.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 class Table(Checkpoint):
@@ -25,7 +28,8 @@ class Table(Checkpoint):
     """
 
     def __init__(self, rows: DataFrame, size: str | None = None):
-        super().__init__(rows)
+        with temporary_settings(rows.sparkSession, _SMALL_BATCHES):
+            super().__init__(rows)
         self._size = size
 
     @property
