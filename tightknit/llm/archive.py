@@ -41,9 +41,9 @@ class Archive:
         keyed = filled.withColumn("digest", F.sha2("payload", 256))
         with freeing_shuffles(spark):
             payloads = keyed.select("digest", "payload").dropDuplicates(["digest"])
-            payloads.write.parquet(f"{folder}/payloads")
+            payloads.write.parquet(f"{folder}/payloads", compression="zstd")
         headers = keyed.withColumn("payload_bytes", F.length("payload").cast("bigint"))
-        headers.drop("payload").write.parquet(f"{folder}/headers")
+        headers.drop("payload").write.parquet(f"{folder}/headers", compression="zstd")
         return cls(spark, folder)
 
     @property
