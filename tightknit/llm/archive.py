@@ -1,7 +1,7 @@
 """A content-addressed web archive: every payload once, and every record's exact headers beside.
 
 An archive is a folder with two Parquet tables. ``payloads`` has ``digest, payload``, keyed by the
-SHA-256 of the bytes. ``headers`` has ``header, http_header, digest, payload_bytes`` for each record.
+SHA-256 of the bytes. ``headers`` has ``header, http_header, digest, payload_bytes`` per record.
 Joining them gives back the original records, as ``warc`` describes them, byte for byte.
 """
 

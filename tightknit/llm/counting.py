@@ -19,7 +19,7 @@ _PENDING_COUNTS = 1 << 20
 
 
 def count_tokens(texts: DataFrame, tokenize: Tokenizer, token_type: str) -> DataFrame:
-    """``token, seen, trained``: how often each occurs in all ``text``, and in the ``training`` rows."""
+    """``token, seen, trained``: how often each is in all ``text``, and in ``training`` rows."""
 
     def merged(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         groups = pa.Table.from_batches(pending).group_by("token", use_threads=False)

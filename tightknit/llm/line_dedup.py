@@ -73,14 +73,15 @@ def drop_duplicate_lines(
 
 
 def _cleaned(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The packed documents with their ``lines``, the numbers of the ``kept_lines``, and ``text``."""
+    """The packed documents with their ``lines``, the numbers of ``kept_lines``, and ``text``."""
     docs = identified(docs)
     kept = _kept_lines(docs.select("doc_id", "text"), similarity)
     numbers = F.coalesce("kept_lines", F.array().cast("array<int>"))
     rows = kept.attach(packed(docs, "doc_id"), "doc_id")
     rows = rows.withColumns({"lines": lines("doc.text"), "kept_lines": numbers})
     blank = F.array_compact(F.transform("lines", lambda line, at: F.when(~has_word(line), at)))
-    staying = F.transform(F.sort_array(F.concat("kept_lines", blank)), lambda at: F.get("lines", at))
+    places = F.sort_array(F.concat("kept_lines", blank))
+    staying = F.transform(places, lambda at: F.get("lines", at))
     return rows.withColumn("text", F.when(F.isnotnull("doc.text"), F.array_join(staying, "\n")))
 
 

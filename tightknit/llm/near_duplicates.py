@@ -115,7 +115,7 @@ def _classes(texts: DataFrame, shingle_words: int, threshold: float, forest: For
 
 
 def _neighbours(members: DataFrame, region_size: int) -> DataFrame:
-    """Candidate pairs among the labels ``bucket, tail``, where a bucket is a node at least depth."""
+    """Candidate pairs among the labels ``bucket, tail``; a bucket is a node at least depth."""
     order = Window.partitionBy("bucket", "piece").orderBy("tail", "id")
     tail = F.col("tail")
     # A node is too large if two of its leaves lie ``region_size`` places apart.
@@ -159,7 +159,8 @@ def _sets(shingle_words: int, chunk: pa.RecordBatch) -> dict:
 def _sign(shingle_words: int, forest: Forest, chunk: pa.RecordBatch) -> dict:
     """Each text's set size, set digest, and label in every tree."""
     length = forest.trees * forest.least_depth
-    multipliers = np.random.default_rng(forest.seed).integers(2**32, size=length, dtype=np.uint32) | 1
+    draw = np.random.default_rng(forest.seed)
+    multipliers = draw.integers(2**32, size=length, dtype=np.uint32) | 1
     sets = list(_shingle_sets(chunk["text"], shingle_words))
     signatures = np.full((len(sets), length), 2**32 - 1, np.uint32)
     for signature, own in zip(signatures, sets):

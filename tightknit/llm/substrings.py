@@ -56,8 +56,8 @@ def maximal_repeats(docs: DataFrame, window: int = 50, group_suffixes: int = 250
 
     ``repeats`` lists ``start, stop, source_id`` in order: word positions from 0 without ``stop``,
     and the first document that has the opening window. A repeat goes on while some earlier document
-    continues its last window with the same word, so two may overlap. A run of windows that occur more
-    than ``group_suffixes`` times is a repeat of its own. Words are compared as they are, and
+    continues its last window with the same word, so two may overlap. A run of windows that occur
+    more than ``group_suffixes`` times is a repeat of its own. Words are compared as they are, and
     repeats within one document do not count.
 
     A task holds a few times ``group_suffixes`` suffixes at once; the result does not depend on it.
@@ -157,7 +157,8 @@ def _sieve(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
 def _minimizer_runs(window: int, chunk: pa.RecordBatch) -> dict:
     """The runs of consecutive windows with the same smallest half-window."""
     tokens, gram = split_words(chunk["text"]), ceil(window / 2)
-    minimizers = sliding(run_fingerprints(tokens.fingerprints(), gram), window - gram + 1, np.minimum)
+    grams = run_fingerprints(tokens.fingerprints(), gram)
+    minimizers = sliding(grams, window - gram + 1, np.minimum)
     places = ranges(tokens.offsets[:-1], np.maximum(np.diff(tokens.offsets) - window + 1, 0))
     owners = tokens.owners[places]
     firsts = run_starts(owners, minimizers[places])
@@ -320,7 +321,7 @@ def _subtrees(window: int):
 
 
 def _extends(leaves: np.ndarray, nodes: np.ndarray, side: str) -> np.ndarray:
-    """Whether a leaf of an earlier document, under the same node, has the same word on this side."""
+    """Whether an earlier document's leaf under the same node has the same word on this side."""
     order = np.lexsort([leaves[side], nodes])
     earliest = np.empty(len(leaves), np.int64)
     earliest[order] = _smallest_of_run(leaves["doc_id"][order], nodes, leaves[side][order])
