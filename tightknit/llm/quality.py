@@ -9,12 +9,14 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.columns import evaluated_once, ratio
-from tightknit.llm.documents import array_total, has_word, let, lines, words
+from tightknit.llm.documents import array_total, has_word, let, lines, packed, words
 from tightknit.llm.staging import Table
 from tightknit.plans.ranking import top_per_group
 
@@ -24,7 +26,7 @@ _PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，]")
 _CLASSES = len(_MARKED_CLASSES) + 3
 _SHARE_DECIMALS = 3
-_REPEAT_WINDOW = 3
+_WINDOW = ("first", "second", "third")
 
 # A document adds at most this many words' worth to a reference, so that none can dominate it.
 _WORDS_PER_VOTE = 200
@@ -76,8 +78,7 @@ def language_references(
     them then vote for the common words. A language needs ``min_documents`` that pass the length
     guard, and to be among the ``max_languages`` largest.
     """
-    split = docs.select("lang", evaluated_once(words("text")).alias("words"))
-    split = split.withColumn("chars", evaluated_once(F.concat_ws("", "words")))
+    split = _split(docs.select("lang", "text"))
     shares = evaluated_once(_class_shares(F.col("chars"), F.size("words")))
     split = split.where(F.length("chars") >= rules.class_guard_chars).withColumn("shares", shares)
     # Rounded shares have few distinct values, so their exact median needs little memory.
@@ -117,7 +118,8 @@ def assess_quality(
     A null text is an empty one and fails. Long texts count in full. Every row is judged on its
     own, so repeated rows and null ids come back as they are. Other columns are ignored.
     """
-    return docs.select("doc_id", F.inline(F.array(_assessment(docs, references, rules))))
+    assessed = _assessed(docs.select("doc_id", "text", "lang"), references, rules)
+    return assessed.select("doc.doc_id", "verdict.*")
 
 
 def drop_low_quality(
@@ -126,7 +128,7 @@ def drop_low_quality(
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    return docs.where(_assessment(docs, references, rules)["kept"].eqNullSafe(True))
+    return _assessed(docs, references, rules).where("verdict.kept").select("doc.*")
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
@@ -173,26 +175,31 @@ def _is_judged(references: Sequence[Reference]) -> Column:
     return F.isnull("lang") | F.col("lang").isin(named)
 
 
-def _assessment(
+def _split(docs: DataFrame) -> DataFrame:
+    """Add a text's ``words``, and their ``chars`` as one string."""
+    split = docs.withColumn("words", evaluated_once(words("text")))
+    return split.withColumn("chars", evaluated_once(F.concat_ws("", "words")))
+
+
+def _assessed(
     docs: DataFrame, references: Sequence[Reference] | None, rules: QualityRules
-) -> Column:
+) -> DataFrame:
+    """The packed documents with the struct ``verdict``."""
     references = language_references(docs, rules) if references is None else references
     table, judged = _literal(references), _is_judged(references)
     vocabulary = sorted({word for reference in references for word in reference.common})
-
-    def measures(tokens: Column, chars: Column) -> Column:
-        n_words, n_chars = F.size(tokens).cast("bigint"), F.length(chars).cast("bigint")
-        by_class = _class_distance(_class_shares(chars, n_words), table)
-        by_word = _word_distance(tokens, vocabulary, table)
-        return F.struct(
-            n_words.alias("n_words"),
-            n_chars.alias("word_chars"),
-            F.regexp_count(chars, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
-            _repeated_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
-            _repeated_words(tokens).cast("bigint").alias("n_repeat_words"),
-            F.when(judged & (n_chars >= rules.class_guard_chars), by_class).alias("classes"),
-            F.when(judged & (n_words >= rules.word_guard_words), by_word).alias("common"),
-        )
+    n_words, n_chars = F.size("words").cast("bigint"), F.length("chars").cast("bigint")
+    by_class = _class_distance(_class_shares(F.col("chars"), n_words), table)
+    by_word = _word_distance(F.col("words"), vocabulary, table)
+    measures = F.struct(
+        n_words.alias("n_words"),
+        n_chars.alias("word_chars"),
+        F.regexp_count("chars", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
+        _repeated_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
+        _repeated_words(F.col("windows")).cast("bigint").alias("n_repeat_words"),
+        F.when(judged & (n_chars >= rules.class_guard_chars), by_class).alias("classes"),
+        F.when(judged & (n_words >= rules.word_guard_words), by_word).alias("common"),
+    )
 
     def verdict(found: Column) -> Column:
         repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
@@ -207,10 +214,11 @@ def _assessment(
             found.common.alias("word_distance"),
         )
 
-    def measured(tokens: Column) -> Column:
-        return let(F.concat_ws("", tokens), lambda chars: measures(tokens, chars))
-
-    return let(let(words("text"), measured), verdict)
+    # Outside a lambda, the sort is compiled.
+    windows = evaluated_once(_sorted_windows(F.col("words")))
+    split = _split(packed(docs, "lang", "text")).withColumn("windows", windows)
+    verdicts = F.array(F.struct(let(measures, verdict).alias("verdict")))
+    return split.select("doc", F.inline(verdicts))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -218,25 +226,26 @@ def _repeated_lines(text: Column) -> Column:
     return let(filled, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Sort a text's windows, and count the words under those that equal a neighbour."""
+def _sorted_windows(tokens: Column) -> Column:
+    """Every run of three words with its ``start``, so that equal runs are neighbours."""
+    count = F.size(tokens) - len(_WINDOW) + 1
+    shifted = (F.slice(tokens, at + 1, count).alias(name) for at, name in enumerate(_WINDOW))
+    starts = F.sequence(F.lit(1), count).alias("start")
+    return F.when(count > 0, F.sort_array(F.arrays_zip(*shifted, starts)))
+
 
-    def window(start: Column) -> Column:
-        parts = (F.get(tokens, start + step) for step in range(_REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", *parts).alias("words"), start.alias("start"))
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie under the sorted windows that equal a neighbour."""
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(windows, at + step).words for step in (-1, 1))
-            return (own.words == before) | (own.words == after)
+    def equals(one: Column, other: Column) -> Column:
+        return reduce(and_, (one[name] == other[name] for name in reversed(_WINDOW)))
 
-        repeated = F.filter(windows, has_twin).start
-        places = F.transform(repeated, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def has_twin(own: Column, at: Column) -> Column:
+        return equals(own, F.get(windows, at - 1)) | equals(own, F.get(windows, at + 1))
 
-    last = F.size(tokens) - _REPEAT_WINDOW
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last), window))
-    return F.when(last > 0, let(windows, covered)).otherwise(0)
+    starts = F.filter(windows, has_twin).start
+    places = F.transform(starts, lambda start: F.sequence(start, start + len(_WINDOW) - 1))
+    return F.zeroifnull(F.array_size(F.array_distinct(F.flatten(places))))
 
 
 def _class_shares(chars: Column, n_words: Column) -> Column:
@@ -262,11 +271,17 @@ def _class_distance(shares: Column, table: Column) -> Column:
 
 def _word_distance(tokens: Column, vocabulary: Sequence[str], table: Column) -> Column:
     def tally(hits: Column) -> Column:
-        def entry(word: Column) -> Column:
-            count = F.size(hits) - F.size(F.array_remove(hits, word))
-            return F.struct(word, count / F.size(tokens))
+        """Each word's share, from where its run ends among the sorted hits."""
+
+        def shares(ends: Column) -> Column:
+            runs = F.transform(ends, lambda end, at: end - F.zeroifnull(F.get(ends, at - 1)))
+            return F.transform(runs, lambda run: run / F.size(tokens))
+
+        def end_of_run(word: Column, at: Column) -> Column:
+            return F.when(~word.eqNullSafe(F.get(hits, at + 1)), at + 1)
 
-        return F.map_from_entries(F.transform(F.array_distinct(hits), entry))
+        ends = F.array_compact(F.transform(hits, end_of_run))
+        return F.map_from_arrays(F.array_distinct(hits), let(ends, shares))
 
     def with_rest(shares: Column) -> Column:
         return F.array_append(shares, F.greatest(1 - array_total(shares, "double"), F.lit(0.0)))
@@ -276,7 +291,7 @@ def _word_distance(tokens: Column, vocabulary: Sequence[str], table: Column) ->
         return jensen_shannon_distance(let(shares, with_rest), with_rest(reference.word_shares))
 
     lower = F.transform(tokens, lambda word: F.lower(word))
-    hits = F.filter(lower, lambda word: word.isin(vocabulary))
+    hits = F.sort_array(F.filter(lower, lambda word: word.isin(vocabulary)))
     return _nearest(let(hits, tally), table, distance)
 
 
