@@ -155,7 +155,8 @@ class KeyedTable:
 
     def _scan(self, folders: Sequence[str], by: int = 0) -> DataFrame:
         rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        return rows.where(F.col("_by") == by).drop("_by")
+        # A folder without this column holds each row once, which then serves for every order.
+        return rows.where((F.col("_by") == by) | F.isnull("_by")).drop("_by")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
