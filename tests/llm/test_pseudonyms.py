@@ -23,8 +23,10 @@ VALUES = {
     "ip": ["192.0.2.17"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024"],
     "email": ["Ada.Quill7@example.com", "ada.quill7@example.org"],
+    "credential": [f"token = '{'0a1b2c3d' * 5}'", f"API_KEY:{'0A1B2C3D' * 5}"],
 }
 INVALID = "4111111111111112 2023-02-29 256.1.1.1 1.2.3.4.5 666-12-3456 115-555-0134 v4.0 a@b 1999"
+INVALID += f" commit {'0a1b2c3d' * 5} key=0a1b2c3d"
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,7 @@ def test_pseudonyms_keep_their_layout_and_are_valid(replaced):
         assert sum(value // 10 + value % 10 for value in doubled) % 10 == 0
     assert all(re.fullmatch(r"(?!000|666|9)\d+-(?!00)\d+-(?!0000)\d+", n) for n in replaced["ssn"])
     assert re.fullmatch(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}", replaced["phone"][0])
+    assert re.fullmatch(r"token = '[0-9a-f]{40}'", replaced["credential"][0])
     IPv4Address(replaced["ip"][0])
 
 
@@ -62,10 +65,20 @@ def test_equal_values_stay_linked_across_spellings(replaced):
     assert digits(replaced["card"][0]) == digits(replaced["card"][1])
     assert len({digits(phone)[-10:] for phone in replaced["phone"]}) == 1
     assert len({email.split("@")[0].lower() for email in replaced["email"]}) == 1
+    assert replaced["credential"][1][-40:].lower() in replaced["credential"][0]
     layouts = ("%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y")
     assert len(set(map(datetime.strptime, replaced["date"], layouts))) == 1
 
 
+def test_unassigned_phone_codes_after_the_country_code_are_replaced_by_their_like(spark):
+    phones = numbered(f"+1 ({code:03}) {999 - code:03}-0134" for code in range(0, 1000, 8))
+    hidden = pseudonymize(documents(spark, phones), KEY)
+    for key, pseudonym in by_key(hidden.select("doc_id", "text")).items():
+        assert pseudonym != phones[key] and layout(pseudonym) == layout(phones[key])
+        assert all((pseudonym[at] < "2") == (phones[key][at] < "2") for at in (4, 9))
+    assert by_key(reidentify(hidden, KEY).select("doc_id", "text")) == phones
+
+
 def test_the_network_is_a_permutation_that_depends_on_the_key(spark):
     row = F.expr("array(id % 4, id div 4 % 5, id div 20)")
     images = (feistel(row, F.lit([4, 5, 6]), F.lit("t"), key, False) for key in (KEY, "another"))

@@ -25,6 +25,9 @@ _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
 # The area that social security numbers skip.
 _UNUSED_AREA = 666
+# North American area and exchange codes are assigned from here to 999.
+_FIRST_PHONE_CODE = 200
+_TRAILING_HEX = r"[0-9A-Fa-f]+\z"
 
 
 @dataclass(frozen=True)
@@ -46,11 +49,13 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     These ``kinds`` are replaced, and all else is left as it is:
 
     - ``card``: payment card numbers with a right Luhn digit. The first digit stays.
-    - ``phone``: North American numbers. ``international_phone``: others that start with ``+``.
+    - ``phone``: North American numbers, after ``+1`` even those with an unassigned code.
+    - ``international_phone``: other numbers that start with ``+``.
     - ``ssn``: US social security numbers that could be issued.
     - ``ip``: IPv4 addresses.
     - ``date``: real days from 1900 to 2099, as 2024-02-29, 29.02.2024 or 02/29/2024.
     - ``email``: the ASCII letters and digits before the ``@``.
+    - ``credential``: 32 to 256 hexadecimal digits assigned to a token, key, secret or password.
 
     A null text stays null. Long texts count in full. Every row is treated on its own, so repeated
     rows and null ids come back as they are. Other columns are ignored.
@@ -92,8 +97,9 @@ def feistel(values: Column, radices: Column, tweak: Column, key: str, inverse: b
 def _replace(docs: DataFrame, key: str, inverse: bool) -> DataFrame:
     if not key:
         raise ValueError("the key must not be empty")
-    numbers = "|".join(known.pattern for known in _FORMATS if known is not _EMAIL)
-    pattern = rf"{_EMAIL.pattern}|(?=[\d+(]){_BEFORE_NUMBER}(?:{numbers}){_AFTER_NUMBER}"
+    worded = "|".join(known.pattern for known in _WORDED_FORMATS)
+    numbers = "|".join(known.pattern for known in _NUMBER_FORMATS)
+    pattern = rf"{worded}|(?=[\d+(]){_BEFORE_NUMBER}(?:{numbers}){_AFTER_NUMBER}"
     text = F.col("text")
 
     def rewritten(found: Column) -> Column:
@@ -188,15 +194,32 @@ def _write_card(value: Column, numbers: Column) -> Column:
     return _with_last_digits(value, _spelled(F.array_append(numbers, check)))
 
 
+def _phone_parts(value: Column) -> tuple[Column, Column, Column]:
+    """The area code, the exchange code and the line number."""
+    number = F.right(F.regexp_replace(value, r"\D", ""), F.lit(10)).cast("bigint")
+    return int_div(number, 10**7), int_div(number, 10**4) % 1000, number % 10**4
+
+
+def _code_floor(code: Column) -> Column:
+    return F.when(code < _FIRST_PHONE_CODE, 0).otherwise(_FIRST_PHONE_CODE)
+
+
+def _code_radix(code: Column) -> Column:
+    return F.when(code < _FIRST_PHONE_CODE, _FIRST_PHONE_CODE).otherwise(1000 - _FIRST_PHONE_CODE)
+
+
 def _read_phone(value: Column) -> Column:
-    """Area and exchange codes run from 200 to 999."""
-    number = F.right(_spelled(_digits(value)), F.lit(10)).cast("bigint")
-    area, exchange = int_div(number, 10**7), int_div(number, 10**4) % 1000
-    return _row(F.array(area - 200, exchange - 200, number % 10**4), F.lit([800, 800, 10**4]))
+    """Assigned and unassigned codes are permuted apart, so that a pseudonym is just as valid."""
+    *codes, line = _phone_parts(value)
+    numbers = F.array(*(code - _code_floor(code) for code in codes), line)
+    radices = F.array(*map(_code_radix, codes), F.lit(10**4))
+    is_phone = value.startswith("+") | (F.least(*codes) >= _FIRST_PHONE_CODE)
+    return F.when(is_phone, _row(numbers, radices))
 
 
 def _write_phone(value: Column, numbers: Column) -> Column:
-    parts = numbers[0] + 200, numbers[1] + 200, numbers[2]
+    area, exchange, _ = _phone_parts(value)
+    parts = numbers[0] + _code_floor(area), numbers[1] + _code_floor(exchange), numbers[2]
     return _with_last_digits(value, F.format_string("%03d%03d%04d", *parts))
 
 
@@ -245,36 +268,59 @@ def _date_format(pattern: str, order: str, layout: str) -> _Format:
     return _Format("date", pattern, read, write)
 
 
-def _mailbox(value: Column) -> Column:
-    return _found(F.substring_index(value, "@", 1), _LETTER_OR_DIGIT)
+def _read_chars(part: Column, letters: int) -> Column:
+    """A number for each digit, and for each letter of an alphabet of so many ``letters``."""
+    chars = _found(part, _LETTER_OR_DIGIT)
+    numbers = F.transform(chars, lambda char: F.ascii(char) - _first_code(char))
+    radices = F.transform(chars, lambda char: F.when(char <= "9", 10).otherwise(letters))
+    return _row(numbers, radices)
+
+
+def _write_chars(part: Column, numbers: Column) -> Column:
+    old = _found(part, _LETTER_OR_DIGIT)
+    chars = F.zip_with(old, numbers, lambda char, number: F.char(_first_code(char) + number))
+    return _weave(F.split(part, _LETTER_OR_DIGIT), chars)
 
 
 def _read_email(value: Column) -> Column:
-    chars = _mailbox(value)
-    numbers = F.transform(chars, lambda char: F.ascii(char) - _first_code(char))
-    return _row(numbers, F.transform(chars, lambda char: F.when(char <= "9", 10).otherwise(26)))
+    return _read_chars(F.substring_index(value, "@", 1), letters=26)
 
 
 def _write_email(value: Column, numbers: Column) -> Column:
-    chars = F.zip_with(_mailbox(value), numbers, lambda old, new: F.char(_first_code(old) + new))
-    mailbox = _weave(F.split(F.substring_index(value, "@", 1), _LETTER_OR_DIGIT), chars)
+    mailbox = _write_chars(F.substring_index(value, "@", 1), numbers)
     return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
 
 
+def _read_credential(value: Column) -> Column:
+    return _read_chars(F.regexp_extract(value, _TRAILING_HEX, 0), letters=6)
+
+
+def _write_credential(value: Column, numbers: Column) -> Column:
+    digits = _write_chars(F.regexp_extract(value, _TRAILING_HEX, 0), numbers)
+    return F.concat(F.regexp_replace(value, _TRAILING_HEX, ""), digits)
+
+
 def _first_code(char: Column) -> Column:
     """The code of the first character of the same sort: a digit, a capital or a small letter."""
     return F.when(char <= "9", ord("0")).when(char <= "Z", ord("A")).otherwise(ord("a"))
 
 
 _OCTET = r"(?:0|[1-9]\d{0,2})"
-_EMAIL = _Format(
-    "email",
-    r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+@[\p{L}\w-]++(?:\.[\p{L}\w-]++){1,8}",
-    _read_email,
-    _write_email,
+_WORDED_FORMATS = (
+    _Format(
+        "email",
+        r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+@[\p{L}\w-]++(?:\.[\p{L}\w-]++){1,8}",
+        _read_email,
+        _write_email,
+    ),
+    _Format(
+        "credential",
+        r"""(?i:token|key|secret|password)["']? ?[=:] ?["']?[0-9A-Fa-f]{32,256}+(?![0-9A-Za-z])""",
+        _read_credential,
+        _write_credential,
+    ),
 )
-_FORMATS = (
-    _EMAIL,
+_NUMBER_FORMATS = (
     _Format(
         "card",
         r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})",
@@ -299,3 +345,4 @@ _FORMATS = (
     _date_format(rf"\d\d\.\d\d\.{_YEAR}", "$3-$2-$1", "%3$02d.%2$02d.%1$04d"),
     _date_format(rf"\d\d/\d\d/{_YEAR}", "$3-$1-$2", "%2$02d/%3$02d/%1$04d"),
 )
+_FORMATS = _WORDED_FORMATS + _NUMBER_FORMATS
