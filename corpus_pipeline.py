@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns of their input. The operators' docstrings say what becomes of nulls,
-empty texts and repeated rows.
+the last return the columns of their input; the last adds each row's place in the training stream.
+The operators' docstrings say what becomes of nulls, empty texts and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tightknit.llm.decontamination import drop_contaminated
 from tightknit.llm.documents import has_word
 from tightknit.llm.line_dedup import drop_duplicate_lines
-from tightknit.llm.mixing import mix_sources, rotating_weights
+from tightknit.llm.mixing import mix_sources, mixed_documents, rotating_weights
 from tightknit.llm.near_duplicates import drop_near_duplicates
 from tightknit.llm.quality import drop_low_quality
 from tightknit.llm.queries import SOURCE_WEIGHTS, read_table
@@ -40,8 +40,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say how many words of each document the mix takes, with sources weighted 1, 2, 3 in turn."""
-    return mix_sources(docs, rotating_weights(docs, SOURCE_WEIGHTS)).usage
+    """Repeat, drop and order the documents so that the sources weigh 1, 2, 3 in turn."""
+    return mixed_documents(docs, mix_sources(docs, rotating_weights(docs, SOURCE_WEIGHTS)))
 
 
 STAGES = [

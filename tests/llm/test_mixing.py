@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, numbered, untidy, words_of
+from tests.llm.support import ODD_TEXTS, documents, numbered, prose, untidy, words_of
 from tests.support import by_key, frame, rows_of
-from tightknit.llm.mixing import mix_sources, rotating_weights
+from tightknit.llm.mixing import mix_sources, mixed_documents, rotating_weights
 
 WEIGHTS = "source string, weight bigint"
 
@@ -53,7 +53,7 @@ def test_the_stream_is_gapless_fair_and_repeatable(spark):
     stream = rows_of(mix_sources(docs, weights, budget=1000).stream)
     assert [row[0] for row in stream] == list(range(0, 1000, 10))
     served = Counter()
-    for _, key, epoch, _, _ in stream:
+    for _, key, epoch, *_ in stream:
         assert epoch == served[key % 3] // 40
         served[key % 3] += 1
         assert abs(3 * served[0] - served[1]) <= 3 and not served[2]
@@ -66,6 +66,30 @@ def test_a_budget_beyond_the_supply_takes_every_epoch(spark):
     assert rows_of(usage) == [(1, 2, 3, 6.0, 4, "web"), (2, 1, 3, 6.0, 2, "web")]
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_the_mixed_documents_spell_the_stream_in_order(spark):
+    spaced = (" " + " \n".join(prose(seed, 7 + seed)) + "\t" for seed in range(30))
+    texts = numbered([*ODD_TEXTS, *spaced, prose(30, 20_000)])
+    docs = untidy(documents(spark, texts, source=lambda key: ["a", "b", None][key % 3]))
+    mix = mix_sources(docs, frame(spark, [("a", 1), (None, 2)], WEIGHTS), budget=5000)
+    mixed = mixed_documents(docs, mix)
+    own = ["offset", "epoch", "first_word", "n_words"]
+    assert mixed.columns == [name for name in docs.columns if name not in own] + own
+
+    taken, cut = Counter(), 0
+    for row in mixed.collect():
+        original = words_of(texts[row.doc_id])
+        assert (row.offset, row.n_chars) == (taken.total(), len(row.text))
+        assert words_of(row.text) == original[row.first_word :][: row.n_words]
+        assert row.text in texts[row.doc_id]
+        assert (row.text == texts[row.doc_id]) == (row.n_words == len(original))
+        taken[row.doc_id] += row.n_words
+        cut += row.n_words < len(original)
+    assert cut and taken.total() == 5000
+    assert dict(taken) == by_key(mix.usage.where("taken > 0").select("doc_id", "taken"))
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, {})
-    assert rows_of(mix_sources(docs, rotating_weights(docs, (1, 2, 3))).usage) == []
+    mix = mix_sources(docs, rotating_weights(docs, (1, 2, 3)))
+    assert rows_of(mix.usage) == rows_of(mixed_documents(docs, mix)) == []

@@ -1,11 +1,13 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, documents, numbered, untidy
+from tests.llm.support import ODD_TEXTS, documents, numbered, untidy, words_of
 from tests.llm.test_quality import ENGLISH, sentences
-from tests.support import arrow_table, by_key, rows_of
+from tests.support import arrow_table, rows_of
 from tightknit.llm.queries import SCHEMAS
 from tightknit.plans.scratch import materialize
 
@@ -34,14 +36,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     docs = untidy(documents(spark, texts, source=lambda key: [None, "web"][key % 2]))
     columns, left = docs.dtypes, set(texts)
-    for name, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
+    *filters, (_, mixing) = corpus_pipeline.STAGES
+    for name, stage in filters:
         docs = materialize(stage(spark, docs, str(tmp_path)))
+        assert docs.dtypes == columns
         left -= planted.get(name, {}).keys()
         assert {key for key, in rows_of(docs.select("doc_id").dropna())} == left
-    sizes = by_key(docs.select("doc_id", "size"))
+    sizes = {key: len(words_of(text)) for key, text in rows_of(docs.select("doc_id", "text"))}
     assert sizes == dict.fromkeys(left, 200) | {12: 30_000}
-    assert sum(by_key(docs.select("doc_id", "taken")).values()) == sum(sizes.values())
+
+    served = Counter()
+    for row in mixing(spark, docs, str(tmp_path)).collect():
+        served[row.doc_id] += len(words_of(row.text))
+    assert served.keys() <= left and served.total() == sum(sizes.values())
+    # The odd documents are far short of their source's share, so all three epochs are served.
+    assert all(served[key] == 3 * sizes[key] for key in left if key % 2)
 
 
 def test_empty_tables(spark, tmp_path):

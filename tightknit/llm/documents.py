@@ -65,9 +65,14 @@ def packed(docs: DataFrame, *beside: ColumnOrName) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), *beside)
 
 
-def unpacked(rows: DataFrame, text: Column) -> DataFrame:
-    """The packed documents with a new ``text``, and ``n_chars`` to match if they have it."""
-    docs = rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+def unpacked(rows: DataFrame, text: Column, *beside: str) -> DataFrame:
+    """The packed documents with a new ``text``, and ``n_chars`` to match if they have it.
+
+    The columns ``beside`` follow, and replace those of the documents that have the same names.
+    """
+    doc = F.col("doc").withField("text", text)
+    doc = doc.dropFields(*beside) if beside else doc
+    docs = rows.select(doc.alias("doc"), *beside).select("doc.*", *beside)
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

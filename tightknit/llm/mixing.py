@@ -8,26 +8,30 @@ mix, and the stream is cut at the budget. A queue that runs dry leaves its share
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import ColumnOrName, fan_out, total
+from tightknit.functions.columns import ColumnOrName, fan_out, int_div, total
 from tightknit.functions.draws import random_key
-from tightknit.llm.documents import WORD, identified, or_empty
+from tightknit.llm.documents import WHITESPACE, WORD, identified, or_empty, packed, unpacked
 from tightknit.llm.staging import Table
 from tightknit.plans.ranking import with_place
 from tightknit.session import shuffle_partitions
 
+# A partition of the mixed texts holds no more words than this, apart from its last document.
+_WORDS_PER_SHARD = 8_000_000
+
 
 @dataclass(frozen=True)
 class Mix:
     """A training stream and what it takes from each document.
 
     Attributes:
-        stream: ``offset, doc_id, epoch, first_word, n_words``: the words of a document that stand
-            in the stream from ``offset`` on. Documents are whole, but for the one in which a
-            source reaches its target and the one in which the budget ends.
+        stream: ``offset, doc_id, epoch, first_word, n_words, whole``: the words of a document that
+            stand in the stream from ``offset`` on. Documents are ``whole``, but for the one in
+            which a source reaches its target and the one in which the budget ends.
         usage: ``doc_id, size, source_size, target, taken, source`` for every document. ``target``
             is the source's, and ``taken`` counts the document's words in the stream.
     """
@@ -83,6 +87,27 @@ def mix_sources(
     return Mix(stream, usage.select(*columns))
 
 
+def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The training corpus of a mix that was made from ``docs``: a row each time one is served.
+
+    A row has the document's columns, then ``offset, epoch, first_word, n_words``, which replace any
+    columns of those names. A text that is not served whole is cut between words. The partitions are
+    consecutive parts of the stream with equally many words, so writing them gives ordered shards.
+
+    Null and blank texts and rows without an id are never served, and a repeated id is one document.
+    """
+    stream = Table(mix.stream)
+    length = stream.rows.agg(total("n_words")).first()[0]
+    shards = max(shuffle_partitions(docs.sparkSession), ceil(length / _WORDS_PER_SHARD))
+    # Offsets have no gaps, so the ranges are known without sampling the texts.
+    shard = int_div("offset", length // shards + 1).cast("int")
+    served = stream.attach(packed(identified(docs), "doc_id"), "doc_id", "inner")
+    ordered = served.repartitionById(shards, shard).sortWithinPartitions("offset")
+    part = _word_span(F.col("doc.text"), F.col("first_word"), F.col("n_words"))
+    text = F.when(F.col("whole"), F.col("doc.text")).otherwise(part)
+    return unpacked(ordered, text, "offset", "epoch", "first_word", "n_words")
+
+
 def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the ``cycle`` dealt over the sources by code point, with null last."""
     sources = with_place(docs.select("source").distinct(), [F.asc_nulls_last("source")])
@@ -120,9 +145,9 @@ def _queued(members: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     finish = (F.col("offset") + F.col("first_word") + F.col("n_words")) / F.col("weight")
     return (
         _with_offsets(copies, "size", ["queue"], shuffle)
-        .select("doc_id", "epoch", "offset", "weight", parts)
+        .select("doc_id", "epoch", "size", "offset", "weight", parts)
         .where("n_words > 0")
-        .select("doc_id", "epoch", "first_word", "n_words", finish.alias("finish"))
+        .select("doc_id", "epoch", "size", "first_word", "n_words", finish.alias("finish"))
     )
 
 
@@ -130,7 +155,14 @@ def _served(queued: DataFrame, budget: int) -> DataFrame:
     stream = _with_offsets(queued, "n_words", [], ["finish", "doc_id", "epoch", "first_word"])
     n_words = F.least("n_words", budget - F.col("offset")).alias("n_words")
     served = stream.where(F.col("offset") < budget)
-    return served.select("offset", "doc_id", "epoch", "first_word", n_words)
+    whole = (n_words == F.col("size")).alias("whole")
+    return served.select("offset", "doc_id", "epoch", "first_word", n_words, whole)
+
+
+def _word_span(text: Column, first_word: Column, n_words: Column) -> Column:
+    """Some consecutive words with their white space, so that adjoining spans restore the text."""
+    spaced = F.regexp_extract_all(text, F.lit(f"[{WHITESPACE}]*+{WORD}[{WHITESPACE}]*+"), 0)
+    return F.array_join(F.slice(spaced, first_word.cast("int") + 1, n_words.cast("int")), "")
 
 
 def _with_offsets(
