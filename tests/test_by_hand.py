@@ -24,6 +24,11 @@ KITE = {
     + mutual([(4, 5)], LATER + timedelta(minutes=1)),
     "memberships": [(7, member, None) for member in (1, 3, 4, 5, 99)] + [(8, 6, None)],
     "watchlist": [(5, START), (99, START)],
+    "accounts": [(key, START, "north" if key < 4 else "south", False) for key in range(1, 6)],
+    "crawl_lines": [
+        ("crawl", number, line, START)
+        for number, line in enumerate(["1 2", "2 3", "3 1", "5 6", "1 6", "# 3 4"])
+    ],
     "messages": [
         (number, *pair, START, START)
         for number, pair in enumerate([(1, 2)] * 3 + [(3, 1), (2, 3)] + [(1, 4)] * 4)
@@ -95,6 +100,56 @@ ON_KITE = {
         *[(1, 3, 8, 1 / 3, 4 / 16), (2, 2, 4, 1, 1)],
         *[(3, 2, 2, 1, 1), (4, 1, 4, 0, 0)],
     ],
+    "wedges": [(1, 3, 3), (2, 2, 1), (3, 1, 0), (5, 2, 1), (6, 1, 0)],
+    "lcc_histogram": [
+        *((bucket, int(bucket == 0), 1 / 6) for bucket in range(6)),
+        *((bucket, int(bucket == 6), 2 / 6) for bucket in range(6, 13)),
+        *((bucket, 2 * (bucket == 13), 4 / 6) for bucket in range(13, 19)),
+        (19, 2, 1),
+    ],
+    "messages_by_support": [(0, 1, 0, 0, 0), (1, 2, 0, 0, 0), (2, 6, 4, 9, 4 / 6)],
+    # The north holds two thirds of the corners of the five triangles.
+    "territory_homophily": [("north", 5, 1, 5 * 8 / 27, 27 / 40), ("south", 4, 0, 5 / 27, 0)],
+    "territory_clustering": [
+        *[("cohort", "north", 2024, 3, 10 / 3, 8 / 9), ("cohort", "south", 2024, 2, 3.5, 0.5)],
+        *[("cohort", None, None, 1, 1, 0), ("territory", "north", None, 3, 10 / 3, 8 / 9)],
+        *[("territory", "south", None, 2, 3.5, 0.5), ("territory", None, None, 1, 1, 0)],
+        ("all", None, None, 6, 3, 11 / 18),
+    ],
+    "crawl_coverage": [
+        (1, 1, 1, 1, None, 0, 0),
+        (2, 3, 3, 5 / 9, 2 / 7, 7 / 9, 2 / 3),
+        (4, 2, 1, 2 / 8, 1 / 8, 2 / 3, 1),
+    ],
+}
+
+
+def after(**span):
+    return START + timedelta(**span)
+
+
+# A triangle of friends with a fan, and a path apart from them.
+ISLANDS = {
+    "follow_edges": mutual([(1, 2), (1, 3), (2, 3), (7, 8), (8, 9)]) + [(4, 3, START)],
+    "follow_events": [
+        (number, *pair, "follow", after(days=day), after(days=day))
+        for number, (*pair, day) in enumerate([(4, 1, 0), (2, 1, 1), (4, 7, 2), (2, 4, 8)])
+    ],
+    "messages": [
+        (number, *pair, after(hours=hour), after(hours=hour))
+        for number, (*pair, hour) in enumerate(
+            [(1, 2, 0), (2, 3, 1), (3, 1, 2), (3, 1, 24), (3, 1, 25)]
+        )
+    ],
+}
+ON_ISLANDS = {
+    "component_clustering": [(1, 4, 1, 1 / 12, 7 / 12), (7, 3, 0, 0, 0)],
+    "mutual_follow_clustering": [
+        *((vertex, 2, 1, 1) for vertex in (1, 2, 3)),
+        *[(7, 1, 0, 0), (8, 2, 0, 0), (9, 1, 0, 0)],
+    ],
+    "closing_follows": [(JANUARY, 2, 1, 1, 0.5), (date(2024, 1, 8), 1, 1, 2, 1)],
+    "message_relay_cycles": [(1, 2, 1, 7200)],
 }
 
 # A cycle 1, 2, 3, whose first two members point at 4, which points at 5 and back.
@@ -136,6 +191,7 @@ ON_CLIQUES = {
 
 CASES = [
     (KITE, ON_KITE),
+    (ISLANDS, ON_ISLANDS),
     ({"follow_edges": [(*pair, START) for pair in ARROWS]}, ON_ARROWS),
     ({"follow_edges": mutual(DIAMOND)}, ON_DIAMOND),
     ({"follow_edges": mutual(CLIQUES)}, ON_CLIQUES),
