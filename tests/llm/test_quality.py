@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, numbered, prose, untidy
-from tests.support import by_key, plan_of, rows_of
+from tests.support import by_key, frame, plan_of, rows_of
 from tightknit.llm.quality import (
     QualityRules,
     Reference,
@@ -27,6 +27,12 @@ def sentences(seed, common, count=200):
     return [draw.choice(common) if draw.random() < 0.35 else word for word in prose(seed, count)]
 
 
+def tagged(spark, rows):
+    """Documents from pairs of a language and words, numbered in order."""
+    rows = [(key, " ".join(words), lang) for key, (lang, words) in enumerate(rows)]
+    return frame(spark, rows, "doc_id bigint, text string, lang string")
+
+
 def distance(one, other):
     pairs = [*zip(one, other), *zip(other, one)]
     return sqrt(sum(p * log2(2 * p / (p + q)) for p, q in pairs if p) / 2)
@@ -75,6 +81,29 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark):
     assert rows_of(kept.where("doc_id IS NOT NULL")) == rows_of(docs.where("doc_id >= 0"))
 
 
+def test_every_language_of_a_long_tail_is_judged(spark):
+    common = {f"l{n:03}": prose(-n - 0.5, 4) for n in range(300)}
+    good = [(lang, sentences(n, common[lang], 100)) for n, lang in enumerate([*common] * 5)]
+    good.append(("l000", sentences(2000, common["l299"])))
+    # Deliberately corrupted for the test: shouting in every language.
+    junk = [(lang, [word.upper() for word in words]) for lang, words in good[:300]]
+    kept = drop_low_quality(tagged(spark, good + junk)).select("doc_id")
+    assert rows_of(kept) == [(key,) for key in range(len(good))]
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_rare_tag_does_not_shield_junk(spark):
+    good = [(lang, sentences(n, ENGLISH)) for n, lang in enumerate(["en"] * 9 + ["EN", "rare"])]
+    # Made up for the test: a script without spaces, which has no common words.
+    good += [("zh", ["山川日月星辰风雨雷电。" * 4 + str(n) for n in range(90)])] * 5
+    # Deliberately corrupted for the test: shouting, symbol spam and a keyword list.
+    shouting = [word.upper() for word in sentences(30, ENGLISH)]
+    spam = [f"{word}###" for word in sentences(31, ENGLISH)]
+    junk = [("rare", shouting), ("rare", spam), ("EN", prose(32, 200))]
+    kept = drop_low_quality(tagged(spark, good + junk)).select("doc_id")
+    assert rows_of(kept) == [(key,) for key in range(len(good))]
+
+
 def test_agreement_with_the_labels(spark, medium_data):
     labels = spark.read.parquet(f"{medium_data}/labels.parquet")
     judged = document_quality(spark, medium_data).join(labels, "doc_id").where("n_words >= 50")

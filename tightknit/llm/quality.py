@@ -1,22 +1,26 @@
 """Quality rules that compare a document's histograms with those of real languages.
 
 Two histograms are taken: of character classes, and of a language's most common words. Their
-Jensen-Shannon distances to the nearest language reference expose shouting, symbol spam and keyword
-lists. Once the references are known, judging is one projection in built-in functions.
+Jensen-Shannon distances to a language reference expose shouting, symbol spam and keyword lists.
+The references are a table that is joined on the language. Only the documents that do not fit their
+own reference are compared with all the others. Everything runs in built-in functions.
 """
 
-import json
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import reduce
+from math import ceil
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tightknit.functions.columns import evaluated_once, ratio
-from tightknit.llm.documents import array_total, has_word, let, lines, packed, words
+from tightknit.functions.draws import random_index
+from tightknit.llm.documents import array_total, has_word, let, lines, or_empty, words
 from tightknit.llm.staging import Table
 from tightknit.plans.ranking import top_per_group
 
@@ -33,6 +37,12 @@ _WORDS_PER_VOTE = 200
 # Votes are summed as integers, in units of one part in so many of a word.
 _VOTE_UNITS = 4096
 
+_REFERENCE_SCHEMA = (
+    "lang string, class_shares array<double>, common array<string>, word_shares array<double>"
+)
+# A text's words are tallied once for about this many references; no result depends on it.
+_REFERENCES_PER_BLOCK = 128
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -65,41 +75,54 @@ class Reference:
     word_shares: Sequence[float]
 
 
-def language_references(
+def reference_table(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
     common_words: int = 24,
     min_documents: int = 5,
-    max_languages: int = 256,
-) -> list[Reference]:
-    """Learn a reference for each ``lang`` from all of its documents, in which null is a language.
+) -> DataFrame:
+    """Learn a row with the fields of ``Reference`` for each ``lang``, from all of its documents.
 
-    The class shares are medians, which a minority of junk cannot move. The documents that are near
-    them then vote for the common words. A language needs ``min_documents`` that pass the length
-    guard, and to be among the ``max_languages`` largest.
+    Tags are compared without case and padding, and null or blank is a language too. The class
+    shares are medians, which a minority of junk cannot move. The documents that are near them then
+    vote for the common words. A language needs ``min_documents`` that pass the length guard, or
+    junk would be its own standard. There may be any number of languages.
     """
-    split = _split(docs.select("lang", "text"))
-    shares = evaluated_once(_class_shares(F.col("chars"), F.size("words")))
-    split = split.where(F.length("chars") >= rules.class_guard_chars).withColumn("shares", shares)
+    tagged = docs.select(_tag(), "text")
     # Rounded shares have few distinct values, so their exact median needs little memory.
     medians = [F.median(F.round(F.col("shares")[at], _SHARE_DECIMALS)) for at in range(_CLASSES)]
     languages = (
-        split.groupBy("lang")
+        _with_shares(tagged, rules)
+        .groupBy("tag")
         .agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
         .where(F.col("documents") >= min_documents)
-        .orderBy(F.desc("documents"), "lang")
-        .take(max_languages)
     )
-    drafts = [Reference(row.lang, _smoothed(row.medians), [], []) for row in languages]
+    drafts = Table(languages.select("tag", _smoothed(F.col("medians")).alias("class_shares")))
+
+    distance = jensen_shannon_distance(F.col("shares"), F.col("class_shares"))
+    voters = _with_shares(drafts.lookup(tagged, "tag"), rules)
+    common = _common_words(voters.where(distance <= rules.max_class_distance), common_words)
+    return common.attach(drafts.rows, "tag").select(
+        F.nullif("tag", F.lit("")).alias("lang"),
+        "class_shares",
+        *(F.coalesce(name, F.array()).alias(name) for name in ("common", "word_shares")),
+    )
+
 
-    is_typical = _class_distance(F.col("shares"), _literal(drafts)) <= rules.max_class_distance
-    common = _common_words(split.where(_is_judged(drafts) & is_typical), common_words)
-    return [replace(draft, **common[draft.lang]) for draft in drafts if draft.lang in common]
+def language_references(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    common_words: int = 24,
+    min_documents: int = 5,
+) -> list[Reference]:
+    """All rows of ``reference_table`` as a list, to look at or to keep."""
+    table = reference_table(docs, rules, common_words, min_documents)
+    return [Reference(*row) for row in table.orderBy("lang").collect()]
 
 
 def assess_quality(
     docs: DataFrame,
-    references: Sequence[Reference] | None = None,
+    references: DataFrame | Sequence[Reference] | None = None,
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The measures and the verdict of each row of ``doc_id, text, lang``.
@@ -111,24 +134,24 @@ def assess_quality(
     - ``n_repeat_words``: words in three-word windows that the text has more than once;
     - ``base_failed``: whether it is too short or too repetitive;
     - ``kept``: whether it passes the base rules and both distances;
-    - ``class_distance`` and ``word_distance`` to the nearest reference, so that a wrong or null
-      language does no harm. A distance is null, and passes, below its guard and for a named
-      language without a reference.
+    - ``class_distance`` and ``word_distance``: to the language's own reference if both are within
+      their limits, and otherwise to the nearest of all, so that a wrong or null language does no
+      harm. A distance is null, and passes, below its guard. A named language without a reference
+      is judged by its character classes, as its common words are unknown.
 
     A null text is an empty one and fails. Long texts count in full. Every row is judged on its
     own, so repeated rows and null ids come back as they are. Other columns are ignored.
     """
-    assessed = _assessed(docs.select("doc_id", "text", "lang"), references, rules)
-    return assessed.select("doc.doc_id", "verdict.*")
+    return _assessed(docs, "doc_id", references, rules).select("doc.doc_id", "verdict.*")
 
 
 def drop_low_quality(
     docs: DataFrame,
-    references: Sequence[Reference] | None = None,
+    references: DataFrame | Sequence[Reference] | None = None,
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
-    return _assessed(docs, references, rules).where("verdict.kept").select("doc.*")
+    return _assessed(docs, "*", references, rules).where("verdict.kept").select("doc.*")
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
@@ -141,38 +164,52 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(array_total(terms, "double") / 2, F.lit(0.0)))
 
 
-def _smoothed(medians: Sequence[float]) -> list[float]:
-    raised = [median + 10**-_SHARE_DECIMALS for median in medians]
-    return [share / sum(raised) for share in raised]
+def _tag() -> Column:
+    """The join key of ``lang``, which is empty for an unnamed language."""
+    return F.lower(F.trim(or_empty("lang"))).alias("tag")
+
+
+def _smoothed(medians: Column) -> Column:
+    raised = F.transform(medians, lambda median: median + 10**-_SHARE_DECIMALS)
+    return F.transform(raised, lambda share: share / array_total(raised, "double"))
 
 
-def _common_words(voters: DataFrame, wanted: int) -> dict[str | None, dict[str, list]]:
-    """By language, its ``common`` words of letters only, and their ``word_shares``."""
+def _with_shares(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """The split documents that pass the length guard, with the ``shares`` of their classes."""
+    shares = evaluated_once(_class_shares(F.col("chars"), F.size("words")))
+    long = _split(docs).where(F.length("chars") >= rules.class_guard_chars)
+    return long.withColumn("shares", shares)
+
+
+def _common_words(voters: DataFrame, wanted: int) -> Table:
+    """By ``tag``, the language's ``common`` words of letters only, and their ``word_shares``."""
     length = F.greatest(F.size("words"), F.lit(_WORDS_PER_VOTE))
     vote = F.ceil(_VOTE_UNITS * _WORDS_PER_VOTE / length).alias("vote")
-    votes = voters.select("lang", vote, "words").withColumn("word", F.explode("words"))
-    counted = votes.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("vote").alias("votes"))
+    votes = voters.select("tag", vote, "words").withColumn("word", F.explode("words"))
+    counted = votes.groupBy("tag", F.lower("word").alias("word")).agg(F.sum("vote").alias("votes"))
     counts = Table(counted)
-    totals = dict(counts.rows.groupBy("lang").sum("votes").collect())
+    totals = counts.rows.groupBy("tag").agg(F.sum("votes").alias("total"))
     spelled = counts.rows.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
-    leaders = top_per_group(spelled, ["lang"], [F.desc("votes"), "word"], wanted).collect()
+    shares = F.transform("leaders.votes", lambda votes: votes / F.col("total"))
+    common = Table(
+        top_per_group(spelled, ["tag"], [F.desc("votes"), "word"], wanted)
+        .groupBy("tag")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "votes"))).alias("leaders"))
+        .join(totals, "tag")
+        .select("tag", F.col("leaders.word").alias("common"), shares.alias("word_shares"))
+    )
     counts.release()
-    found = defaultdict(lambda: {"common": [], "word_shares": []})
-    for leader in sorted(leaders, key=lambda row: row.place):
-        found[leader.lang]["common"].append(leader.word)
-        found[leader.lang]["word_shares"].append(leader.votes / totals[leader.lang])
-    return found
-
+    return common
 
-def _literal(references: Sequence[Reference]) -> Column:
-    fields = "class_shares array<double>, common array<string>, word_shares array<double>"
-    spelled = json.dumps([asdict(reference) for reference in references])
-    return F.from_json(F.lit(spelled), f"array<struct<{fields}>>")
 
-
-def _is_judged(references: Sequence[Reference]) -> Column:
-    named = [reference.lang for reference in references if reference.lang is not None]
-    return F.isnull("lang") | F.col("lang").isin(named)
+def _by_tag(spark: SparkSession, references: DataFrame | Sequence[Reference]) -> Table:
+    """One row per ``tag``, with the array of its ``references``."""
+    if not isinstance(references, DataFrame):
+        schema = to_arrow_schema(StructType.fromDDL(_REFERENCE_SCHEMA))
+        listed = pa.Table.from_pylist([asdict(reference) for reference in references], schema)
+        references = spark.createDataFrame(listed)
+    fields = F.struct("class_shares", "common", "word_shares")
+    return Table(references.groupBy(_tag()).agg(F.collect_list(fields).alias("references")))
 
 
 def _split(docs: DataFrame) -> DataFrame:
@@ -182,43 +219,89 @@ def _split(docs: DataFrame) -> DataFrame:
 
 
 def _assessed(
-    docs: DataFrame, references: Sequence[Reference] | None, rules: QualityRules
+    docs: DataFrame,
+    carried: str,
+    references: DataFrame | Sequence[Reference] | None,
+    rules: QualityRules,
 ) -> DataFrame:
-    """The packed documents with the struct ``verdict``."""
-    references = language_references(docs, rules) if references is None else references
-    table, judged = _literal(references), _is_judged(references)
-    vocabulary = sorted({word for reference in references for word in reference.common})
-    n_words, n_chars = F.size("words").cast("bigint"), F.length("chars").cast("bigint")
-    by_class = _class_distance(_class_shares(F.col("chars"), n_words), table)
-    by_word = _word_distance(F.col("words"), vocabulary, table)
-    measures = F.struct(
-        n_words.alias("n_words"),
-        n_chars.alias("word_chars"),
+    """The ``carried`` columns as the struct ``doc``, with the struct ``verdict``."""
+    references = reference_table(docs, rules) if references is None else references
+    languages = _by_tag(docs.sparkSession, references)
+    tagged = docs.select(F.struct(carried).alias("doc"), _tag(), "text")
+    rows = Table(_measured(languages.lookup(tagged, "tag", "left"), rules)).rows
+    if languages.count:
+        misfits = _with_nearest(rows.where("misfit"), languages, rules)
+        rows = rows.where(~F.col("misfit")).unionByName(misfits)
+
+    counts, fit = F.col("counts"), F.col("fit")
+    repetitive = 100 * counts.n_repeat_words > rules.max_repeat_percent * counts.n_words
+    base_failed = (counts.n_words < rules.min_words) | repetitive
+    verdict = F.struct(
+        "counts.*",
+        base_failed.alias("base_failed"),
+        (~base_failed & ~_is_far(fit, rules)).alias("kept"),
+        fit.classes.alias("class_distance"),
+        fit.common.alias("word_distance"),
+    )
+    return rows.select("doc", verdict.alias("verdict"))
+
+
+def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each ``row`` with its ``counts`` and the ``fit`` to its own reference.
+
+    A ``misfit`` is far from that reference or has none, and keeps its ``text`` for a second look.
+    """
+    counts = F.struct(
+        F.size("words").cast("bigint").alias("n_words"),
+        F.length("chars").cast("bigint").alias("word_chars"),
         F.regexp_count("chars", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         _repeated_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
         _repeated_words(F.col("windows")).cast("bigint").alias("n_repeat_words"),
-        F.when(judged & (n_chars >= rules.class_guard_chars), by_class).alias("classes"),
-        F.when(judged & (n_words >= rules.word_guard_words), by_word).alias("common"),
+    )
+    has_common = F.exists("references", lambda reference: F.size(reference.common) > 0)
+    split = _split(docs.withColumn("by_words", (F.col("tag") == "") | has_common))
+    # Outside a lambda, the sort is compiled.
+    split = split.withColumn("windows", evaluated_once(_sorted_windows(F.col("words"))))
+    measures = F.inline(F.array(F.struct(counts.alias("counts"), _fit(rules).alias("fit"))))
+    misfit = F.isnull("references") | _is_far(F.col("fit"), rules)
+    return (
+        split.select("doc", "text", "references", "by_words", measures)
+        .withColumns({"misfit": misfit, "text": F.when(misfit, F.col("text"))})
+        .withColumn("row", F.monotonically_increasing_id())
+        .drop("references")
     )
 
-    def verdict(found: Column) -> Column:
-        repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
-        base_failed = (found.n_words < rules.min_words) | repetitive
-        far = (found.classes > rules.max_class_distance) | (found.common > rules.max_word_distance)
-        counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        return F.struct(
-            *(found[name].alias(name) for name in counts),
-            base_failed.alias("base_failed"),
-            (~base_failed & ~far.eqNullSafe(True)).alias("kept"),
-            found.classes.alias("class_distance"),
-            found.common.alias("word_distance"),
-        )
 
-    # Outside a lambda, the sort is compiled.
-    windows = evaluated_once(_sorted_windows(F.col("words")))
-    split = _split(packed(docs, "lang", "text")).withColumn("windows", windows)
-    verdicts = F.array(F.struct(let(measures, verdict).alias("verdict")))
-    return split.select("doc", F.inline(verdicts))
+def _with_nearest(misfits: DataFrame, languages: Table, rules: QualityRules) -> DataFrame:
+    """The stored ``misfits`` with the best ``fit`` among all languages."""
+    block = random_index(0, F.lit(ceil(languages.count / _REFERENCES_PER_BLOCK)), "tag")
+    gathered = F.flatten(F.collect_list("references")).alias("references")
+    blocks = Table(languages.rows.groupBy(block.alias("block")).agg(gathered))
+    best = F.struct(*(F.min(f"fit.{name}").alias(name) for name in ("classes", "common")))
+    nearest = Table(
+        _split(misfits.select("row", "by_words", "text").crossJoin(blocks.rows))
+        .select("row", evaluated_once(_fit(rules)).alias("fit"))
+        .groupBy("row")
+        .agg(best.alias("fit"))
+    )
+    blocks.release()
+    return nearest.attach(misfits.drop("fit"), "row")
+
+
+def _fit(rules: QualityRules) -> Column:
+    """The distances of a split text to the nearest of its row's ``references``."""
+    n_words, table = F.size("words").cast("bigint"), F.col("references")
+    by_class = _class_distance(_class_shares(F.col("chars"), n_words), table)
+    by_word = _word_distance(F.col("words"), table)
+    return F.struct(
+        F.when(F.length("chars") >= rules.class_guard_chars, by_class).alias("classes"),
+        F.when(F.col("by_words") & (n_words >= rules.word_guard_words), by_word).alias("common"),
+    )
+
+
+def _is_far(fit: Column, rules: QualityRules) -> Column:
+    far = (fit.classes > rules.max_class_distance) | (fit.common > rules.max_word_distance)
+    return far.eqNullSafe(True)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -269,7 +352,7 @@ def _class_distance(shares: Column, table: Column) -> Column:
     return _nearest(shares, table, lambda own, to: jensen_shannon_distance(own, to.class_shares))
 
 
-def _word_distance(tokens: Column, vocabulary: Sequence[str], table: Column) -> Column:
+def _word_distance(tokens: Column, table: Column) -> Column:
     def tally(hits: Column) -> Column:
         """Each word's share, from where its run ends among the sorted hits."""
 
@@ -288,11 +371,17 @@ def _word_distance(tokens: Column, vocabulary: Sequence[str], table: Column) ->
 
     def distance(own: Column, reference: Column) -> Column:
         shares = F.transform(reference.common, lambda word: F.coalesce(own[word], F.lit(0.0)))
-        return jensen_shannon_distance(let(shares, with_rest), with_rest(reference.word_shares))
+        found = jensen_shannon_distance(let(shares, with_rest), with_rest(reference.word_shares))
+        return F.when(F.size(reference.common) > 0, found)
+
+    def sorted_hits(lower: Column) -> Column:
+        def hits(present: Column) -> Column:
+            return F.filter(lower, lambda word: F.array_contains(present, word))
+
+        return F.sort_array(let(F.array_intersect(lower, F.flatten(table.common)), hits))
 
     lower = F.transform(tokens, lambda word: F.lower(word))
-    hits = F.sort_array(F.filter(lower, lambda word: word.isin(vocabulary)))
-    return _nearest(let(hits, tally), table, distance)
+    return _nearest(let(let(lower, sorted_hits), tally), table, distance)
 
 
 def _nearest(own: Column, table: Column, distance: Callable[[Column, Column], Column]) -> Column:
