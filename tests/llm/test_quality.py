@@ -22,9 +22,10 @@ pytestmark = pytest.mark.usefixtures("no_python")
 ENGLISH, GERMAN = ("the", "of", "and", "to"), ("der", "die", "und", "zu")
 
 
-def sentences(seed, common, count=200):
+def sentences(seed, common, count=200, coverage=0.35):
     draw = random.Random(seed)
-    return [draw.choice(common) if draw.random() < 0.35 else word for word in prose(seed, count)]
+    words = prose(seed, count)
+    return [draw.choice(common) if draw.random() < coverage else word for word in words]
 
 
 def tagged(spark, rows):
@@ -104,6 +105,23 @@ def test_a_rare_tag_does_not_shield_junk(spark):
     assert rows_of(kept) == [(key,) for key in range(len(good))]
 
 
+def test_a_language_with_few_common_words_lets_no_keyword_list_pass(spark):
+    good = [("en", sentences(seed, ENGLISH)) for seed in range(10)]
+    good += [("thin", sentences(seed, GERMAN, coverage=0.12)) for seed in range(10, 20)]
+    good.append(("en", sentences(20, GERMAN, coverage=0.12)))
+    # Made up for the test: phrases in a script without spaces, none of which comes twice.
+    draw, signs = random.Random(0), "山川日月星辰风雨雷电"
+    for lang in ["zh"] * 20 + ["en", None]:
+        good.append((lang, ["".join(draw.choices(signs, k=90)) for _ in range(100)]))
+    # Deliberately corrupted for the test: keyword lists.
+    junk = [(lang, prose(seed, 200)) for seed, lang in enumerate(["en", "thin", None], 30)]
+    docs = tagged(spark, good + junk)
+    references = language_references(docs.where(F.col("doc_id") < len(good)))
+    assert 0.1 < {each.lang: sum(each.word_shares) for each in references}["thin"] < 0.2
+    kept = drop_low_quality(docs, references).select("doc_id")
+    assert rows_of(kept) == [(key,) for key in range(len(good))]
+
+
 def test_agreement_with_the_labels(spark, medium_data):
     labels = spark.read.parquet(f"{medium_data}/labels.parquet")
     judged = document_quality(spark, medium_data).join(labels, "doc_id").where("n_words >= 50")

@@ -52,17 +52,22 @@ class QualityRules:
         min_words: A shorter document fails the base rules.
         max_repeat_percent: So does one with more of its words in repeated three-word windows.
         max_class_distance: The limit for the character classes. Distances run from 0 to 1.
-        max_word_distance: The limit for the common words.
+        max_word_fraction: The limit for the common words, as a fraction of the distance that a
+            text with none of a reference's common words has from it. The default makes a distance
+            of 0.34 where they cover a quarter of all words.
         class_guard_chars: With fewer characters, the classes are too noisy to be judged.
         word_guard_words: With fewer words, the common words are too noisy to be judged.
+        word_guard_hits: So they are if ordinary text of that language and length has fewer of
+            them, as in scripts without spaces.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.2
-    max_word_distance: float = 0.34
+    max_word_fraction: float = 0.915
     class_guard_chars: int = 200
     word_guard_words: int = 80
+    word_guard_hits: int = 10
 
 
 @dataclass(frozen=True)
@@ -137,7 +142,8 @@ def assess_quality(
     - ``class_distance`` and ``word_distance``: to the language's own reference if both are within
       their limits, and otherwise to the nearest of all, so that a wrong or null language does no
       harm. A distance is null, and passes, below its guard. A named language without a reference
-      is judged by its character classes, as its common words are unknown.
+      is judged by its character classes, as its common words are unknown. For the common words,
+      the nearest reference is the one whose own limit the text keeps best.
 
     A null text is an empty one and fails. Long texts count in full. Every row is judged on its
     own, so repeated rows and null ids come back as they are. Other columns are ignored.
@@ -239,9 +245,9 @@ def _assessed(
     verdict = F.struct(
         "counts.*",
         base_failed.alias("base_failed"),
-        (~base_failed & ~_is_far(fit, rules)).alias("kept"),
+        (~base_failed & ~_is_far(rules)).alias("kept"),
         fit.classes.alias("class_distance"),
-        fit.common.alias("word_distance"),
+        _word_fit(rules).distance.alias("word_distance"),
     )
     return rows.select("doc", verdict.alias("verdict"))
 
@@ -263,7 +269,7 @@ def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
     # Outside a lambda, the sort is compiled.
     split = split.withColumn("windows", evaluated_once(_sorted_windows(F.col("words"))))
     measures = F.inline(F.array(F.struct(counts.alias("counts"), _fit(rules).alias("fit"))))
-    misfit = F.isnull("references") | _is_far(F.col("fit"), rules)
+    misfit = F.isnull("references") | _is_far(rules)
     return (
         split.select("doc", "text", "references", "by_words", measures)
         .withColumns({"misfit": misfit, "text": F.when(misfit, F.col("text"))})
@@ -277,7 +283,11 @@ def _with_nearest(misfits: DataFrame, languages: Table, rules: QualityRules) ->
     block = random_index(0, F.lit(ceil(languages.count / _REFERENCES_PER_BLOCK)), "tag")
     gathered = F.flatten(F.collect_list("references")).alias("references")
     blocks = Table(languages.rows.groupBy(block.alias("block")).agg(gathered))
-    best = F.struct(*(F.min(f"fit.{name}").alias(name) for name in ("classes", "common")))
+    best = F.struct(
+        F.min("fit.classes").alias("classes"),
+        F.max("fit.coverage").alias("coverage"),
+        F.min("fit.common").alias("common"),
+    )
     nearest = Table(
         _split(misfits.select("row", "by_words", "text").crossJoin(blocks.rows))
         .select("row", evaluated_once(_fit(rules)).alias("fit"))
@@ -289,19 +299,37 @@ def _with_nearest(misfits: DataFrame, languages: Table, rules: QualityRules) ->
 
 
 def _fit(rules: QualityRules) -> Column:
-    """The distances of a split text to the nearest of its row's ``references``."""
+    """The distances of a split text to the nearest of its row's ``references``.
+
+    ``coverage`` is the largest share of common words in a language whose classes the text has.
+    """
     n_words, table = F.size("words").cast("bigint"), F.col("references")
-    by_class = _class_distance(_class_shares(F.col("chars"), n_words), table)
-    by_word = _word_distance(F.col("words"), table)
-    return F.struct(
-        F.when(F.length("chars") >= rules.class_guard_chars, by_class).alias("classes"),
-        F.when(F.col("by_words") & (n_words >= rules.word_guard_words), by_word).alias("common"),
-    )
+    by_class = _class_distances(_class_shares(F.col("chars"), n_words), table)
+    by_words = F.col("by_words") & (n_words >= rules.word_guard_words)
+
+    def coverage(distance: Column, reference: Column) -> Column:
+        covered = array_total(reference.word_shares, "double")
+        return F.when(distance <= rules.max_class_distance, covered)
+
+    def fit(distances: Column) -> Column:
+        return F.struct(
+            F.array_min(distances).alias("classes"),
+            F.array_max(F.zip_with(distances, table, coverage)).alias("coverage"),
+            F.when(by_words, _word_distance(F.col("words"), table)).alias("common"),
+        )
 
+    return let(F.when(F.length("chars") >= rules.class_guard_chars, by_class), fit)
 
-def _is_far(fit: Column, rules: QualityRules) -> Column:
-    far = (fit.classes > rules.max_class_distance) | (fit.common > rules.max_word_distance)
-    return far.eqNullSafe(True)
+
+def _word_fit(rules: QualityRules) -> Column:
+    """The fit of the common words, or null if even ordinary text might have none of them."""
+    too_few = F.col("fit.coverage") * F.col("counts.n_words") < rules.word_guard_hits
+    return F.when(~too_few.eqNullSafe(True), F.col("fit.common"))
+
+
+def _is_far(rules: QualityRules) -> Column:
+    by_class = F.col("fit.classes") > rules.max_class_distance
+    return (by_class | (_word_fit(rules).fraction > rules.max_word_fraction)).eqNullSafe(True)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -348,11 +376,13 @@ def _class_shares(chars: Column, n_words: Column) -> Column:
     return let(let(F.regexp_replace(chars, _PLAIN_LETTERS, ""), counts), shares)
 
 
-def _class_distance(shares: Column, table: Column) -> Column:
-    return _nearest(shares, table, lambda own, to: jensen_shannon_distance(own, to.class_shares))
+def _class_distances(shares: Column, table: Column) -> Column:
+    return _to_each(shares, table, lambda own, to: jensen_shannon_distance(own, to.class_shares))
 
 
 def _word_distance(tokens: Column, table: Column) -> Column:
+    """The ``distance`` that is the least ``fraction`` of that of a text without common words."""
+
     def tally(hits: Column) -> Column:
         """Each word's share, from where its run ends among the sorted hits."""
 
@@ -371,8 +401,15 @@ def _word_distance(tokens: Column, table: Column) -> Column:
 
     def distance(own: Column, reference: Column) -> Column:
         shares = F.transform(reference.common, lambda word: F.coalesce(own[word], F.lit(0.0)))
-        found = jensen_shannon_distance(let(shares, with_rest), with_rest(reference.word_shares))
-        return F.when(F.size(reference.common) > 0, found)
+        usual = with_rest(reference.word_shares)
+        none = F.array_append(F.array_repeat(F.lit(0.0), F.size(reference.common)), 1.0)
+
+        def scaled(found: Column) -> Column:
+            fraction = found / jensen_shannon_distance(none, usual)
+            return F.struct(fraction.alias("fraction"), found.alias("distance"))
+
+        found = jensen_shannon_distance(let(shares, with_rest), usual)
+        return F.when(F.array_max(reference.word_shares) > 0, let(found, scaled))
 
     def sorted_hits(lower: Column) -> Column:
         def hits(present: Column) -> Column:
@@ -381,8 +418,8 @@ def _word_distance(tokens: Column, table: Column) -> Column:
         return F.sort_array(let(F.array_intersect(lower, F.flatten(table.common)), hits))
 
     lower = F.transform(tokens, lambda word: F.lower(word))
-    return _nearest(let(let(lower, sorted_hits), tally), table, distance)
+    return F.array_min(_to_each(let(let(lower, sorted_hits), tally), table, distance))
 
 
-def _nearest(own: Column, table: Column, distance: Callable[[Column, Column], Column]) -> Column:
-    return let(own, lambda fixed: F.array_min(F.transform(table, lambda to: distance(fixed, to))))
+def _to_each(own: Column, table: Column, distance: Callable[[Column, Column], Column]) -> Column:
+    return let(own, lambda fixed: F.transform(table, lambda to: distance(fixed, to)))
