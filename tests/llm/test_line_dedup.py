@@ -48,6 +48,14 @@ def test_recall_at_the_threshold(spark):
     assert removed / len(lines) >= LineSimilarity().recall(0.8) - 0.01
 
 
+def test_short_lines_at_the_threshold_meet(spark):
+    # The lines of a pair have 15 and 12 shingles. Of 5,000 pairs, 0.13 are expected to be missed.
+    lines = ["".join(prose(seed, 12))[:23] for seed in range(5000)]
+    texts = numbered(f"{line}\n{line[:20]}" for line in lines)
+    removed = sum(row[2] for row in rows_of(deduplicate_lines(documents(spark, texts))))
+    assert len(lines) - 2 <= removed <= len(lines)
+
+
 def test_dropping_changes_only_the_text_and_its_length(spark):
     docs = untidy(documents(spark, {1: "first\n\nshared", 2: "shared\nsecond\nsecond", 3: None}))
     cleaned = drop_duplicate_lines(docs)

@@ -39,12 +39,12 @@ class LineSimilarity:
 
     shingle_chars: int = 9
     threshold: float = 0.8
-    bands: int = 10
+    bands: int = 20
     band_rows: int = 4
     seed: int = 0
 
     def recall(self, similarity: float) -> float:
-        """The chance that lines this similar meet: by default 0.995 at 0.8 and 0.99998 at 0.9."""
+        """The chance that lines this similar meet: by default 0.99997 at 0.8."""
         return 1 - (1 - similarity**self.band_rows) ** self.bands
 
 
@@ -142,7 +142,9 @@ def _signed(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     def min_hash() -> Column:
         mask = draw.randrange(-(2**63), 2**63)
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in shingles)}))")
+        # Masks alone would rank the shingles in related orders, so each is hashed again.
+        hashes = ", ".join(f"xxhash64({name} ^ {mask}L)" for name in shingles)
+        return F.expr(f"min(least({hashes}))")
 
     bands = (
         F.xxhash64(*(min_hash() for _ in range(similarity.band_rows))).alias(f"band_{band}")
