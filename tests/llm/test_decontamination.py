@@ -76,6 +76,23 @@ def test_a_long_line_of_an_item_is_a_leak_on_its_own(spark):
     assert rows_of(found) == [(1, 0, 0, 25), (2, 0, 0, 13)]
 
 
+def test_items_of_few_words_are_sought_by_characters(spark, caplog):
+    # Questions and pages made up for the test.
+    chinese, terse = "哪一条河流经过伊兰古城的中心？", "Define photosynthetic phosphorylation briefly"
+    items = [chinese, terse, QUESTION, "Is it so?", "你好"]
+    texts = [
+        f"今天的问题是{chinese}请回答",
+        "请问哪一条河，流过伊兰老城的中心",
+        f"Q: {terse.upper()}! {QUESTION}",
+        "你好，哪一条河流经过",
+        "伊兰古城的中心 Is it so?",
+    ]
+    docs = documents(spark, numbered([*texts, *ODD_TEXTS]))
+    found = rows_of(benchmark_matches(docs, benchmark(spark, items)))
+    assert found == [(0, 0, 0, 14), (1, 0, 2, 14), (2, 1, 0, 42), (2, 2, 0, 9)]
+    assert "too short to be searched for: 2" in caplog.text
+
+
 def test_empty_tables(spark):
     assert rows_of(contamination_report(documents(spark, {}), benchmark(spark, [QUESTION]))) == []
     assert rows_of(benchmark_matches(documents(spark, {1: QUESTION}), benchmark(spark, []))) == []

@@ -5,11 +5,13 @@ unchanged. Documents are scanned for those pieces, and the words around each hit
 the bit-parallel edit distance of Myers (1999). No match within the budget is missed.
 
 An edit inserts, deletes or replaces one word. Words are compared by their letters and digits alone,
-in lower case, so spacing, case and punctuation cost nothing.
+in lower case, so spacing, case and punctuation cost nothing. An item of few words, as in scripts
+without spaces, is sought in the same way with characters in the place of words.
 """
 
+import logging
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -30,6 +32,12 @@ from tightknit.llm.tokens import Tokens, chunks, run_fingerprints, split_words,
 from tightknit.plans.lookups import ROW_OVERHEAD_BYTES
 
 _MATCH_COLUMNS = ("doc_id", "item_id", "edits", "item_words")
+_IGNORED = r"[^\pL\pM\pN]+"
+# A character of these scripts is a syllable, and says about as much as so many letters.
+_SYLLABLE = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}]"
+_SYLLABLE_LETTERS = 3
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -38,21 +46,25 @@ class Matching:
 
     Attributes:
         error_percent: The edits allowed, as a percentage of the item's words, rounded down.
-        min_words: A shorter item could turn up anywhere by chance, and matches nothing.
+        min_words: A shorter item is sought by characters, and its edits are counted in them.
         line_words: A line of an item with this many words is a leak on its own, as is left when
             line deduplication has torn the item apart.
         block_bytes: About this much of the benchmark is broadcast at a time. A larger benchmark
             takes one scan of the documents per block; the result does not depend on it.
+        min_letters: An item below ``min_words`` that also has fewer letters and digits than this
+            could turn up anywhere by chance. It matches nothing, and a warning counts such items.
+            A Chinese, Japanese or Korean character counts as three letters.
     """
 
     error_percent: int = 20
     min_words: int = 6
     line_words: int = 13
     block_bytes: int = 4 << 20
+    min_letters: int = 30
 
     def __post_init__(self):
-        if not 0 <= self.error_percent < 100 or self.min_words < 1:
-            raise ValueError("error_percent must be from 0 to 99, and min_words at least 1")
+        if not 0 <= self.error_percent < 100 or min(self.min_words, self.min_letters) < 1:
+            raise ValueError("error_percent must be from 0 to 99, and both minimums at least 1")
 
 
 def benchmark_matches(
@@ -61,7 +73,8 @@ def benchmark_matches(
     """``doc_id, item_id, edits, item_words`` for each item of ``item_id, text`` in each document.
 
     ``edits`` is the smallest distance between the item and any passage of the document. If only
-    lines of the item match, it and ``item_words`` are those of the longest.
+    lines of the item match, it and ``item_words`` are those of the longest. For an item below
+    ``min_words``, both count characters.
 
     Null and empty texts match nothing. Long texts and items count in full. Rows without an id are
     left out, a repeated id is one document or item, and other columns are ignored.
@@ -127,19 +140,40 @@ def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     size = items.agg(total(F.octet_length("text") + ROW_OVERHEAD_BYTES)).first()[0]
     blocks = max(1, ceil(size / matching.block_bytes))
     block = random_index(0, F.lit(blocks), "item_id")
-    scans = (_scan(texts, items.where(block == at).toArrow(), matching) for at in range(blocks))
+    scans, left_out = [], 0
+    for at in range(blocks):
+        by_words, by_chars, too_short = _by_unit(items.where(block == at).toArrow(), matching)
+        scans.append(_scan(texts, by_words, by_chars, matching))
+        left_out += too_short
+    if left_out:
+        _log.warning("Benchmark items too short to be searched for: %d", left_out)
     edits = F.min_by("edits", F.struct(-F.col("item_words"), "edits")).alias("edits")
     by_item = reduce(DataFrame.union, scans).groupBy("doc_id", "item_id")
     return by_item.agg(edits, F.max("item_words").alias("item_words"))
 
 
-def _scan(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(items)
+def _by_unit(items: pa.Table, matching: Matching) -> tuple[pa.Table, pa.Table, int]:
+    """The rows to seek by words, those to seek by characters, and how many items have neither."""
+    sizes = np.diff(_folded_words(items["text"].combine_chunks()).offsets)
+    is_wordy = sizes >= matching.min_words
+    by_words, short = items.filter(is_wordy), items.filter(~is_wordy)
+    spelled = pc.replace_substring_regex(_folded(short["text"]), _SYLLABLE, "x" * _SYLLABLE_LETTERS)
+    by_chars = short.filter(pc.greater_equal(pc.utf8_length(spelled), matching.min_letters))
+    sought = {*by_words["item_id"].to_pylist(), *by_chars["item_id"].to_pylist()}
+    return by_words, by_chars, len(items["item_id"].unique()) - len(sought)
+
+
+def _scan(
+    texts: DataFrame, by_words: pa.Table, by_chars: pa.Table, matching: Matching
+) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast((by_words, by_chars))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = _PieceIndex(shared.value, matching)
+        units = zip(shared.value, (_folded_words, _folded_chars))
+        indexes = [_PieceIndex(items, split, matching) for items, split in units if len(items)]
         for chunk in chunks(batches):
-            found = np.array(list(index.matches(chunk)), np.int64).reshape(-1, len(_MATCH_COLUMNS))
+            rows = [match for index in indexes for match in index.matches(chunk)]
+            found = np.array(rows, np.int64).reshape(-1, len(_MATCH_COLUMNS))
             yield pa.record_batch(list(found.T), names=_MATCH_COLUMNS)
 
     schema = ", ".join(f"{name} bigint" for name in _MATCH_COLUMNS)
@@ -148,27 +182,40 @@ def _scan(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     return matches.rows
 
 
+def _folded(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string())), _IGNORED, "")
+
+
 def _folded_words(texts: pa.Array) -> Tokens:
     tokens = split_words(texts)
-    lower = pc.utf8_lower(tokens.vocabulary.cast(pa.string()))
-    bare = pc.replace_substring_regex(lower, r"[^\pL\pM\pN]+", "").cast(pa.binary())
+    bare = _folded(tokens.vocabulary).cast(pa.binary())
     return Tokens(bare, tokens.codes, tokens.offsets).without_empty()
 
 
+def _folded_chars(texts: pa.Array) -> Tokens:
+    bare = _folded(texts).to_pylist()
+    points = pa.array(np.frombuffer("".join(bare).encode("utf-32-le"), "<u4")).dictionary_encode()
+    vocabulary = pa.array([chr(point) for point in points.dictionary.to_pylist()], pa.binary())
+    return Tokens(vocabulary, points.indices.to_numpy(), np.cumsum([0, *map(len, bare)]))
+
+
 class _PieceIndex:
-    """The pieces of a block of items, by their length and fingerprint."""
+    """The pieces of a block of items, by their length and fingerprint.
+
+    ``split`` says what the words of items and documents are.
+    """
 
-    def __init__(self, items: pa.Table, matching: Matching):
-        tokens = _folded_words(items["text"].combine_chunks())
+    def __init__(self, items: pa.Table, split: Callable[[pa.Array], Tokens], matching: Matching):
+        self._split, tokens = split, split(items["text"].combine_chunks())
         self._ids, self._offsets = items["item_id"].to_pylist(), tokens.offsets.tolist()
         self._words, self._error_percent = tokens.fingerprints(), matching.error_percent
 
         cuts = defaultdict(list)
         for item, (start, stop) in enumerate(pairwise(self._offsets)):
-            if (size := stop - start) >= matching.min_words:
-                pieces = self._budget(size) + 1
-                for left, right in pairwise(size * cut // pieces for cut in range(pieces + 1)):
-                    cuts[right - left].append((item, left))
+            size = stop - start
+            pieces = self._budget(size) + 1
+            for left, right in pairwise(size * cut // pieces for cut in range(pieces + 1)):
+                cuts[right - left].append((item, left))
         self._pieces = {}
         for length, places in cuts.items():
             runs, holders = run_fingerprints(self._words, length), defaultdict(list)
@@ -178,7 +225,7 @@ class _PieceIndex:
 
     def matches(self, chunk: pa.RecordBatch) -> Iterator[tuple[int, int, int, int]]:
         """The verified matches in a chunk of documents."""
-        tokens = _folded_words(chunk["text"])
+        tokens = self._split(chunk["text"])
         hashes, doc_ids = tokens.fingerprints(), chunk["doc_id"].to_pylist()
         for (owner, item), starts in self._alignments(tokens, hashes).items():
             text = hashes[tokens.offsets[owner] : tokens.offsets[owner + 1]]
