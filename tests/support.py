@@ -1,11 +1,13 @@
 """Helpers for building small frames and comparing results."""
 
 import random
+from contextlib import contextmanager
 from itertools import combinations
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tightknit.operators.graph import Graph
 from tightknit.plans.skew import HOT_KEY_ROWS
@@ -90,6 +92,20 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+@contextmanager
+def stored_plans(capsys):
+    """A list that gains the plan of every Parquet table written inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, capsys))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting)
+        yield plans
+
+
 def odd_ids(count):
     """Ids that trip narrow integers, doubles and sentinels, followed by ordinary ones."""
     return [0, -1, MIN_ID, MAX_ID, 3_000_000_000, 2**53, 2**53 + 1, *range(1, count)][:count]
