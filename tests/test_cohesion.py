@@ -8,7 +8,15 @@ from math import log2
 import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, by_key, frame, rows_of, simple_graph, tangled_pairs
+from tests.support import (
+    assert_rows,
+    by_key,
+    frame,
+    rows_of,
+    simple_graph,
+    stored_plans,
+    tangled_pairs,
+)
 from tests.tables import START
 from tightknit.operators.cliques import maximal_cliques
 from tightknit.operators.cohesion import (
@@ -109,3 +117,12 @@ def test_the_dense_subgraph_reports_its_own_triangles(spark):
 def test_a_ring_of_five_hundred_is_reported_once(spark):
     ring = list(range(500))
     assert rows_of(maximal_cliques(simple_graph(spark, combinations(ring, 2)))) == [(ring, 500)]
+
+
+@pytest.mark.usefixtures("large_graph_plans")
+def test_passes_shuffle_only_their_parcels(spark, capsys, monkeypatch):
+    monkeypatch.setattr("tightknit.operators.peeling._PASSES_PER_CASCADE", 1000)
+    with stored_plans(capsys) as plans:
+        result = core_numbers(simple_graph(spark, PAIRS)).select("vertex", "core")
+    assert by_key(result) == brute_force.core_numbers(PAIRS)
+    assert {plan.count("Exchange") for plan in plans if "CoGroups" in plan} == {1}

@@ -22,7 +22,7 @@ _DENSITY_FACTOR = 3.5
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``vertex, degree, core``: the greatest ``k`` whose ``k``-core holds the vertex."""
-    levels = peel(graph.edges.select("a", "b"))
+    levels = peel(graph.oriented.select("v", "u"), graph.edge_count)
     return graph.degrees.join(levels.select("item", "level").toDF("vertex", "core"), "vertex")
 
 
@@ -30,7 +30,8 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     """``a, b, truss``: the greatest ``k`` whose ``k``-truss holds the edge; 2 outside triangles."""
     numbered, sides = _numbered_sides(edges)
     truss = F.coalesce("level", F.lit(0)) + 2
-    return numbered.join(peel(sides), "item", "left").select("a", "b", truss.alias("truss"))
+    levels = peel(sides, sides.count())
+    return numbered.join(levels, "item", "left").select("a", "b", truss.alias("truss"))
 
 
 def k_truss(edges: DataFrame, k: int = 5) -> DataFrame:
@@ -38,7 +39,7 @@ def k_truss(edges: DataFrame, k: int = 5) -> DataFrame:
     if k < 3:
         raise ValueError("every edge is in the 2-truss, so k must be at least 3")
     numbered, sides = _numbered_sides(edges)
-    kept = peel(sides, only_level=k - 2)
+    kept = peel(sides, sides.count(), only_level=k - 2)
     return numbered.join(kept, "item").select("a", "b", F.col("backing").alias("support"))
 
 

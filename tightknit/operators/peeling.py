@@ -3,174 +3,273 @@
 *Items* are held together by *cells*: vertices by edges, or edges by triangles. An item's *level* is
 the greatest ``k`` for which it belongs to a set in which every item has ``k`` cells inside the set.
 
-All levels are found at once, by lowering upper bounds until they agree. A cell *backs* an item
-while its other items have at least that item's level, and an item with fewer backing cells than its
-level must drop. A *pass* aggregates only the cells around the items that dropped in the one before.
-
-Passes alone reach the exact result, but they end in long chains in which each drop causes just one
-more. Such a *cascade* stays within one level, and runs through items with no cell to spare. Those
-that share cells stand or fall together, so every few passes their connected components are found,
-and each one that holds a dropped item falls at once.
-
-The state has one row per item: its ``level``, its level ``before`` the last pass, and the cells
-``backing`` it at that earlier level.
+All levels are found at once, by lowering upper bounds until they agree. A cell's *floor* is the
+lowest level among its items, and it *backs* those that are at the floor. An item with fewer backing
+cells than its level must drop. The cells stay in their blocks, where each item tallies them by
+floor, so a *pass* shuffles only the levels and floors that fell in the one before.
+
+Passes alone reach the exact result, but they may end in long chains in which each drop causes just
+one more. Such a *cascade* stays within one level, and runs through items with no cell to spare.
+Those that share cells stand or fall together, so now and then their connected components are found,
+and each one that holds an item with too few cells falls at once.
 """
 
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tightknit.functions.columns import fan_out
+from tightknit.functions.columns import total
 from tightknit.operators.components import connected_components
-from tightknit.plans.lookups import KeyProfile, fits_broadcast, with_group_totals
+from tightknit.plans.blocks import KEPT, PARCELS, Block, Blocks, Bucketed, pack, received, sent
+from tightknit.plans.lookups import KeyProfile, with_group_totals
 from tightknit.plans.scratch import Checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BLOCK_CELLS = 1_000_000
 # Finding components costs about as much as this many passes, so neither takes most of the time.
 _PASSES_PER_CASCADE = 5
-_UNBOUNDED = 2**62
+# Unlike a pass it shuffles the cells, so it costs one more pass for so many of them, up to a limit.
+_CELLS_PER_PASS = 5_000
+_MOST_PASSES_PER_CASCADE = 300
+# How often in a pass a block acts on what it has to tell itself. The rest waits for the next pass.
+_TURNS_PER_PASS = 3
+# The sender of the levels that a cascade has lowered.
+_CASCADE = -2
 
 
-def peel(cells: DataFrame, only_level: int | None = None) -> DataFrame:
-    """``item, level, backing`` for the items in the columns of the stored table ``cells``.
+def peel(
+    cells: DataFrame, size: int, only_level: int | None = None, run_bits: int = 0
+) -> DataFrame:
+    """``item, level, backing`` for the items in the columns of ``cells``.
 
     Args:
-        cells: One row per cell and one bigint column per member.
+        cells: One row per cell and one bigint column per member. No item is the first member of
+            very many cells, and two items share one cell at most.
+        size: The number of cells.
         only_level: Return just the items that reach this level, which takes less work.
+        run_bits: Ids that differ only in this many low bits are kept together.
     """
-    peeling = _Peeling(cells, only_level)
-    state = Checkpoint(peeling.start())
-    for passes in count():
-        unsettled = state.rows.where(_has_dropped()).count()
-        log.info("%d items unsettled after %d passes", unsettled, passes)
+    peeling = _Peeling(Blocks(cells, size, _BLOCK_CELLS, run_bits), size, only_level)
+    interval = min(_PASSES_PER_CASCADE + size // _CELLS_PER_PASS, _MOST_PASSES_PER_CASCADE)
+    is_kept = F.col("sender") == KEPT
+    state, carried = Checkpoint(peeling.start()), 0
+    for passes in count(1):
+        kept_bytes = total(F.when(is_kept, F.length("data")))
+        unsettled, kept = state.rows.agg(F.count_if(~is_kept), kept_bytes).first()
+        log.info("%d parcels unsettled after %d passes", unsettled, passes)
         if not unsettled:
-            return state.rows.where(F.col("level") > 0).drop("before")
-        if passes and passes % _PASSES_PER_CASCADE == 0:
-            state.advance(peeling.follow_cascades)
-        state.advance(peeling.run_pass)
+            levels = state.replace(peeling.levels(state.rows).drop("size"))
+            peeling.release()
+            return levels.rows
+        if passes % interval == 0:
+            state.advance(lambda rows: peeling.follow_cascades(rows, cells))
+        parcels, carried = state.rows, carried + kept
+        # All tallies take about a byte per cell, which carrying their changes has cost by now.
+        if carried > size:
+            parcels, carried = peeling.save(parcels), 0
+        state = state.replace(peeling.run_pass(parcels))
 
 
 class _Peeling:
-    """The steps that lead from one state to the next."""
-
-    def __init__(self, cells: DataFrame, only_level: int | None):
-        self._cells, self._members, self._only_level = cells, cells.columns, only_level
-        self._items = _profile(cells)
-        self._views = fan_out(*(_view_from(member, self._members) for member in self._members))
-
-        level, peers, dropped = F.col("level"), F.col("peers"), _has_dropped()
-        withdrawn = (F.col("peers_before") >= level) & (peers < level)
-        self._matters = dropped | withdrawn
-        # An item that dropped is counted anew, also at some lower levels so that it can fall fast.
-        # Any other item sees just the cells withdrawn from it, and falls by one level at most.
-        probes = [level] if only_level else _probe_levels(level)
-        self._tallies = [
-            *(F.count_if(peers >= probe).alias(f"at_{i}") for i, probe in enumerate(probes)),
-            F.count_if(withdrawn).alias("withdrawn"),
-        ]
-        refuted = [F.when(dropped & (F.col(f"at_{i}") < at), at) for i, at in enumerate(probes)]
-        backing = F.when(dropped, F.col("at_0")).otherwise(
-            F.col("backing") - F.coalesce("withdrawn", F.lit(0))
-        )
-        lowered = self._below(F.least(level, *refuted))
-        self._next_state = [
-            F.when(backing < level, lowered).otherwise(level).alias("level"),
-            level.alias("before"),
-            backing.alias("backing"),
-        ]
+    """The steps that lead from one state, which is a table of parcels, to the next."""
+
+    def __init__(self, blocks: Blocks, size: int, only_level: int | None):
+        self._blocks, self._saved = blocks, None
+        # A set of level k has more than k * k / 2 cells.
+        self._range = (only_level or 1, only_level or isqrt(2 * size))
 
     def start(self) -> DataFrame:
         """Every item, as if it had just dropped to the highest level that its cells allow."""
-        level = F.col("size")
-        if self._only_level:
-            level = F.when(level >= self._only_level, self._only_level).otherwise(0).cast("bigint")
-        return self._items.sizes.select(
-            "item",
-            level.alias("level"),
-            F.lit(_UNBOUNDED).alias("before"),
-            F.col("size").alias("backing"),
-        )
+        return self.run_pass(self._blocks.nothing)
 
     def run_pass(self, state: DataFrame) -> DataFrame:
         """Let the latest drops take effect on the items that share a cell with them."""
-        nearby, items = self._cells_around(_has_dropped(), state.drop("backing"))
-        views = nearby.select(self._views).where(self._matters)
-        tallies = views.groupBy("item").agg(*self._tallies)
-        return items.join(state, tallies, "item", "left").select("item", *self._next_state)
+        return self._step(state, _Tallies.run_pass)
+
+    def levels(self, state: DataFrame) -> DataFrame:
+        """``item, level, backing, size`` for the items that have a level."""
+        return self._step(state, _Tallies.listed, "item long, level long, backing long, size long")
 
-    def follow_cascades(self, state: DataFrame) -> DataFrame:
+    def save(self, state: DataFrame) -> DataFrame:
+        """Store the tallies beside the blocks, and return the state without their changes."""
+        tallies = self._step(state, _Tallies.packed, "block int, saved binary")
+        earlier, self._saved = self._saved, Bucketed(tallies, self._blocks.count)
+        if earlier:
+            earlier.release()
+        return state.where(F.col("sender") != KEPT)
+
+    def follow_cascades(self, state: DataFrame, cells: DataFrame) -> DataFrame:
         """Also drop the items that the latest drops would bring down within their own level."""
-        is_tight = (F.col("before") > 0) & (F.col("backing") <= F.col("before"))
-        nearby, _ = self._cells_around(is_tight, state.drop("level"))
-        floor = F.least(*(f"before_{member}" for member in self._members))
-        chained = [
-            F.when((F.col(f"before_{m}") == floor) & (F.col(f"backing_{m}") <= floor), F.col(m))
-            for m in self._members
-        ]
-        links = materialize(
-            nearby.where(floor > 0)
-            .select(F.least(*chained).alias("a"), F.explode(F.array(*chained)).alias("b"))
-            .where("a < b")
-        )
-        marks = state.select(F.col("item").alias("vertex"), _has_dropped().alias("dropped"))
-        chains = materialize(connected_components(links).join(marks, "vertex"))
-        falls = F.bool_or("dropped").alias("falls")
-        fates = with_group_totals(chains, self._items.count, "component", falls)
-        fallen = fates.where("falls").select(F.col("vertex").alias("item"), "falls")
-        level = F.least("level", F.when(F.col("falls"), self._below(F.col("before"))))
-        marked = self._items.join(state, fallen, "item", "left")
-        return marked.withColumn("level", level).drop("falls")
-
-    def _below(self, level: Column) -> Column:
-        return F.lit(0) if self._only_level else level - 1
-
-    def _cells_around(self, chosen: Column, state: DataFrame) -> tuple[DataFrame, KeyProfile]:
-        """At least the cells of the chosen items, with their members' state, and those members.
-
-        If the state is large and the chosen items are few, their surroundings are picked out by
-        scans alone, so that a late pass shuffles neither all the cells nor all the items.
-        """
-        cells, items = self._cells, self._items
-        marks = state.where(chosen).select("item", F.lit(True))
-        if not fits_broadcast(state, items.count) and fits_broadcast(marks, marks.count()):
-            flags = [f"chosen_{member}" for member in self._members]
-            for member, flag in zip(self._members, flags):
-                cells = cells.join(F.broadcast(marks.toDF(member, flag)), member, "left")
-            cells = materialize(cells.dropna(how="all", subset=flags).select(*self._members))
-            items = _profile(cells)
-            state = items.join(state, items.sizes, "item", "semi")
-        return items.lookup(cells, state, *self._members), items
-
-
-def _has_dropped() -> Column:
-    return F.col("before") > F.col("level")
-
-
-def _profile(cells: DataFrame) -> KeyProfile:
-    return KeyProfile.of(cells.select(F.explode(F.array(*cells.columns)).alias("item")), "item")
-
-
-def _probe_levels(level: Column) -> list[Column]:
-    nearby = [level - step for step in range(4)]
-    distant = [F.ceil(level * share) for share in (0.8, 0.65, 0.5, 0.25, 0.06)]
-    return [*nearby, *distant, F.ceil(F.sqrt(level))]
-
-
-def _view_from(member: str, members: Sequence[str]) -> dict[str, Column]:
-    """A cell as one of its items sees it: with the lowest level among the other items."""
-
-    def lowest(prefix: str) -> Column:
-        values = [F.col(f"{prefix}_{other}") for other in members if other != member]
-        return F.least(*values) if len(values) > 1 else values[0]
-
-    return {
-        "item": F.col(member),
-        "level": F.col(f"level_{member}"),
-        "before": F.col(f"before_{member}"),
-        "peers": lowest("level"),
-        "peers_before": lowest("before"),
-    }
+
+        def lower(block: Block, rows: pa.Table) -> pa.Table:
+            places = np.searchsorted(block.items, rows["item"].to_numpy())
+            return sent(block.keys, [(block.number, _CASCADE, pack(places))])
+
+        fallen = _falling(cells, materialize(self.levels(state)))
+        return state.union(self._blocks.step(self._blocks.dealt(fallen, "item"), lower))
+
+    def release(self) -> None:
+        """Free the stored blocks and tallies."""
+        self._blocks.release()
+        if self._saved:
+            self._saved.release()
+
+    def _step(self, state: DataFrame, action: Callable, schema: str = PARCELS) -> DataFrame:
+        least, most = self._range
+
+        def apply(block: Block, parcels: pa.Table) -> pa.Table:
+            return action(_Tallies(block, received(parcels), least, most))
+
+        return self._blocks.step(state, apply, schema, self._saved)
+
+
+class _Tallies:
+    """A block's levels within one task. An item below the level ``least`` drops to 0.
+
+    Each item counts its cells by floor, and those above its level as if they were at it. From pass
+    to pass a block keeps only how its numbers differ from those last ``saved``.
+    """
+
+    def __init__(self, block: Block, parcels: Sequence[tuple], least: int, most: int):
+        self._block, self._least, self._most = block, least, most
+        sizes = block.strengths.astype(np.int64)
+        bounds = np.where(sizes < least, 0, np.minimum(sizes, most))
+        self._starts = np.cumsum(bounds + 1) - bounds - 1
+        cuts = np.cumsum([len(sizes), block.mirror_cuts[-1], (bounds + 1).sum()])
+        self._is_new = not hasattr(block, "saved")
+        if self._is_new:
+            block.saved = np.zeros(cuts[2], np.int32 if sizes.max(initial=0) < 2**31 else np.int64)
+            block.saved[: cuts[0]], block.saved[cuts[0] : cuts[1]] = bounds, most
+            block.saved[cuts[1] + self._starts + bounds] = sizes
+        self._numbers = block.saved.copy()
+        self._levels, self._mirrors, self._counts = np.split(self._numbers, cuts[:2])
+        self._news = [parcel for parcel in parcels if parcel[0] != KEPT]
+        for gaps, values in (content for sender, content in parcels if sender == KEPT):
+            self._numbers[np.cumsum(gaps)], self._is_new = values, False
+
+    def run_pass(self) -> pa.Table:
+        """Act on the parcels that came, and return those that this gives rise to."""
+        number, news, parcels = self._block.number, self._news, []
+        for turn in range(1, _TURNS_PER_PASS + 1):
+            if not (news or self._is_new):
+                break
+            told, news = dict(self._turn(news)), []
+            if number in told and turn < _TURNS_PER_PASS:
+                news = [(number, told.pop(number))]
+            parcels += [(other, number, pack(content)) for other, content in told.items()]
+        changed = np.flatnonzero(self._numbers != self._block.saved)
+        kept = pack((np.diff(changed, prepend=0).astype(np.int32), self._numbers[changed]))
+        return sent(self._block.keys, [(number, KEPT, kept), *parcels])
+
+    def listed(self) -> pa.Table:
+        """The items that have a level, as rows."""
+        values = self._levels, self._counts[self._starts + self._levels], self._block.strengths
+        columns = [part[self._levels > 0].astype(np.int64) for part in (self._block.items, *values)]
+        return pa.table(columns, names=["item", "level", "backing", "size"])
+
+    def packed(self) -> pa.Table:
+        """All numbers, as one row."""
+        key = self._block.keys[[self._block.number]]
+        return pa.table({"block": key, "saved": [pack(self._numbers)]})
+
+    def _turn(self, news: Sequence[tuple]) -> Iterator[tuple[int, tuple]]:
+        """For each block, the levels it mirrors that fell, and the floors of its items that did."""
+        block, levels, mirrors = self._block, self._levels, self._mirrors
+        before, limits, old = levels.copy(), levels.copy(), self._floors()
+        if self._is_new:
+            old.fill(self._most)
+        for sender, content in news:
+            if sender == _CASCADE:
+                limits[content] -= 1
+                continue
+            (gaps, lowered), (steps, *moves) = content
+            np.minimum.at(mirrors, block.mirror_cuts[sender] + np.cumsum(gaps), lowered)
+            self._move(block.copies[block.copy_cuts[sender] + np.cumsum(steps)], *moves)
+        new = self._floors()
+        sunk = np.flatnonzero(new < old)
+        self._move(block.homes[sunk], old[sunk], new[sunk], np.ones(len(sunk), levels.dtype))
+        self._drop(limits)
+        new = np.minimum(new, levels[block.homes])
+
+        # A floor that is not below an item's level makes no difference to its tally.
+        sunk = np.flatnonzero(new < old)
+        slots, old, new = np.broadcast_arrays(block.slots[:, sunk], old[sunk], new[sunk])
+        matters, shape = new < mirrors[slots], (len(mirrors) + 1, self._most + 1, self._most + 1)
+        named = np.ravel_multi_index((slots[matters], old[matters], new[matters]), shape)
+        named, cells = np.unique(named, return_counts=True)
+        moves = _by_block(block.mirror_cuts, *np.unravel_index(named, shape), cells)
+        copies = np.flatnonzero(((levels < before) | self._is_new)[block.copies])
+        drops = _by_block(block.copy_cuts, copies, levels[block.copies[copies]])
+        self._is_new = False
+        for other, content in enumerate(zip(drops, moves)):
+            if content[0].size or content[1].size:
+                yield other, content
+
+    def _floors(self) -> np.ndarray:
+        others = self._mirrors.take(self._block.slots).min(axis=0)
+        return np.minimum(self._levels.take(self._block.homes), others)
+
+    def _move(self, items: np.ndarray, old: np.ndarray, new: np.ndarray, cells: np.ndarray) -> None:
+        starts, levels = self._starts[items], self._levels[items]
+        np.subtract.at(self._counts, starts + np.minimum(old, levels), cells)
+        np.add.at(self._counts, starts + np.minimum(new, levels), cells)
+
+    def _drop(self, limits: np.ndarray) -> None:
+        """Lower each item to the highest level within its limit that enough cells reach."""
+        levels, counts = self._levels, self._counts
+        items = np.flatnonzero(np.minimum(counts[self._starts + levels], limits) < levels)
+        starts, lengths = self._starts[items], levels[items] + 1
+        firsts = np.cumsum(lengths) - lengths
+        floors = np.arange(lengths.sum()) - np.repeat(firsts, lengths)
+        places = np.repeat(starts, lengths) + floors
+        seen = np.cumsum(counts[places])
+        reaching = np.repeat(seen[firsts + lengths - 1], lengths) - seen + counts[places]
+        backed = np.maximum.reduceat(np.minimum(reaching, floors), firsts)
+        lowered = np.minimum(backed, limits[items])
+        lowered[lowered < self._least] = 0
+        counts[places[floors > np.repeat(lowered, lengths)]] = 0
+        counts[starts + lowered], levels[items] = reaching[firsts + lowered], lowered
+
+
+def _by_block(cuts: np.ndarray, places: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Split ascending places, with their values, at the cuts. Each becomes the gap before it."""
+    starts = cuts[np.searchsorted(cuts, places, "right") - 1]
+    gaps = np.minimum(np.diff(places, prepend=0), places - starts)
+    return np.split(np.array([gaps, *values], np.int32), np.searchsorted(places, cuts[1:-1]), 1)
+
+
+def _falling(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each ``item`` that a chain with no cell to spare ties to an item with too few cells."""
+    members = cells.columns
+    items = KeyProfile(levels, "size", "item")
+    floor = F.least(*(f"level_{member}" for member in members))
+    backed = F.array(*(F.when(F.col(f"level_{name}") == floor, F.col(name)) for name in members))
+    seats = materialize(
+        items.lookup(cells, levels.select("item", "level"), *members)
+        .withColumn("cell", F.monotonically_increasing_id())
+        .select("cell", floor.alias("level"), F.explode(backed).alias("item"))
+        .dropna()
+    )
+    counted = seats.groupBy("item", "level").count().where("count <= level")
+    tight = materialize(counted.select("item", F.expr("count < level").alias("short")))
+    links = materialize(
+        items.join(seats, tight, "item", "semi")
+        .groupBy("cell")
+        .agg(F.min("item").alias("a"), F.collect_list("item").alias("chained"))
+        .select("a", F.explode("chained").alias("b"))
+        .where("a < b")
+    )
+    chains = materialize(connected_components(links).toDF("item", "component").join(tight, "item"))
+    fates = with_group_totals(chains, items.count, "component", F.bool_or("short").alias("falls"))
+    return fates.where("falls").select("item")
