@@ -126,3 +126,11 @@ def test_passes_shuffle_only_their_parcels(spark, capsys, monkeypatch):
         result = core_numbers(simple_graph(spark, PAIRS)).select("vertex", "core")
     assert by_key(result) == brute_force.core_numbers(PAIRS)
     assert {plan.count("Exchange") for plan in plans if "CoGroups" in plan} == {1}
+
+
+def test_truss_numbers_across_blocks_carry_no_edge_ids_in_lists(spark, capsys):
+    pairs = tangled_pairs(4, vertices=120, pairs=1200)
+    with stored_plans(capsys) as plans:
+        result = truss_numbers(simple_graph(spark, pairs).edges)
+    assert_rows(result, [(*edge, k) for edge, k in brute_force.truss_numbers(pairs).items()])
+    assert not any("labels" in plan for plan in plans)

@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import ordered_pairs
-from tightknit.functions.columns import int_div
+from tightknit.functions.columns import edge_key, int_div
 from tightknit.operators.components import connected_components
 from tightknit.operators.graph import Graph
 from tightknit.operators.peeling import peel
-from tightknit.operators.triangles import CORNERS, labelled_triangles, triangle_corners, triangles
+from tightknit.operators.triangles import (
+    CORNERS,
+    numbered_lists,
+    numbered_triangles,
+    triangle_corners,
+    triangles,
+)
 from tightknit.plans.lookups import KeyProfile
 from tightknit.plans.scratch import Checkpoint, materialize
 
 # Removing only vertices with at most this many times the density in triangles keeps the result
 # within the same factor of the best density. Above 3, a fixed share of the vertices qualifies.
 _DENSITY_FACTOR = 3.5
+# Two sides of a triangle are in one forward list, so runs of edge ids keep them in one block.
+_RUN_BITS = 8
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -30,7 +38,7 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     """``a, b, truss``: the greatest ``k`` whose ``k``-truss holds the edge; 2 outside triangles."""
     numbered, sides = _numbered_sides(edges)
     truss = F.coalesce("level", F.lit(0)) + 2
-    levels = peel(sides, sides.count())
+    levels = peel(sides, sides.count(), run_bits=_RUN_BITS)
     return numbered.join(levels, "item", "left").select("a", "b", truss.alias("truss"))
 
 
@@ -95,5 +103,8 @@ def triangle_dense_subgraph(graph: Graph) -> DataFrame:
 
 def _numbered_sides(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges with an id in ``item``, and each triangle as the ids of its three sides."""
-    graph = Graph(edges.withColumn("item", F.monotonically_increasing_id()))
-    return graph.edges, materialize(labelled_triangles(graph, "item").select("vu", "vw", "uw"))
+    graph = Graph(edges.select("a", "b"))
+    lists = numbered_lists(graph)
+    entries = lists.select("v", "first", F.posexplode("higher").alias("index", "u"))
+    numbered = entries.select(*edge_key("v", "u"), (F.col("first") + F.col("index")).alias("item"))
+    return numbered, materialize(numbered_triangles(graph, lists))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.columns import ColumnOrName, column, evaluated_once, total
 from tightknit.operators.graph import RankedGraph
+from tightknit.plans.scratch import materialize
 
 CORNERS = ("v", "u", "w")
 
@@ -56,6 +57,30 @@ def labelled_triangles(graph: RankedGraph, label: ColumnOrName) -> DataFrame:
     )
 
 
+def numbered_lists(graph: RankedGraph) -> DataFrame:
+    """``v, higher, first``: the forward lists, whose edges have consecutive ids from ``first``."""
+    entries = graph.forward.select("*", F.posexplode("higher").alias("index", "u"))
+    numbered = entries.withColumn("first", F.monotonically_increasing_id())
+    return materialize(numbered.where(F.col("index") == 0).drop("index", "u"))
+
+
+def numbered_triangles(graph: RankedGraph, lists: DataFrame) -> DataFrame:
+    """``vu, vw, uw``: every triangle as the ids that its edges have in :func:`numbered_lists`.
+
+    An id follows from an edge's place in its list, so the lists carry no labels.
+    """
+    open_edges = _entries(lists, "higher", "u").select(
+        *graph.scope,
+        "u",
+        (F.col("first") + F.col("index")).alias("vu"),
+        _after_index("higher").alias("candidates"),
+    )
+    met = graph.join_lists(open_edges, lists, "u").withColumn("w", F.explode(_closing_corners()))
+    vw = F.col("vu") + F.array_position("candidates", F.col("w"))
+    uw = F.col("first") + F.array_position("higher", F.col("w")) - 1
+    return met.select("vu", vw.alias("vw"), uw.alias("uw"))
+
+
 def triangle_corners(listed: DataFrame) -> DataFrame:
     """Three rows per listed triangle, one for each corner ``vertex``."""
     return listed.withColumn("vertex", F.explode(F.array(*CORNERS)))
