@@ -134,3 +134,12 @@ def test_truss_numbers_across_blocks_carry_no_edge_ids_in_lists(spark, capsys):
         result = truss_numbers(simple_graph(spark, pairs).edges)
     assert_rows(result, [(*edge, k) for edge, k in brute_force.truss_numbers(pairs).items()])
     assert not any("labels" in plan for plan in plans)
+
+
+def test_k_truss_across_blocks_shuffles_once_a_pass(spark, capsys, monkeypatch):
+    monkeypatch.setattr("tightknit.operators.peeling._PASSES_PER_CASCADE", 1000)
+    pairs = tangled_pairs(4, vertices=120, pairs=1200)
+    with stored_plans(capsys) as plans:
+        result = k_truss(simple_graph(spark, pairs).edges, 5)
+    assert_rows(result, [(*edge, found) for edge, found in brute_force.k_truss(pairs, 5).items()])
+    assert {plan.count("Exchange") for plan in plans if "CoGroups" in plan} == {1}

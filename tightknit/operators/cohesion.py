@@ -47,7 +47,7 @@ def k_truss(edges: DataFrame, k: int = 5) -> DataFrame:
     if k < 3:
         raise ValueError("every edge is in the 2-truss, so k must be at least 3")
     numbered, sides = _numbered_sides(edges)
-    kept = peel(sides, sides.count(), only_level=k - 2)
+    kept = peel(sides, sides.count(), only_level=k - 2, run_bits=_RUN_BITS)
     return numbered.join(kept, "item").select("a", "b", F.col("backing").alias("support"))
 
 
