@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import by_key, simple_graph, stored_plans, tangled_pairs
-from tightknit.operators import weights
+from tightknit.operators import influence, weights
 
 PAIRS = tangled_pairs(2)
 
@@ -35,3 +35,17 @@ def test_a_large_product_shuffles_only_vectors_and_ends_its_plan(spark, capsys,
     expected = np.linalg.matrix_power(step, 3).sum(axis=1)
     assert by_key(result.rows) == pytest.approx(dict(zip(vertices, expected)))
     assert [(plan.count("Exchange"), "Join" in plan) for plan in plans] == [(2, False)] * 3
+
+
+def test_pagerank_joins_nothing_in_its_iterations(spark, capsys):
+    graph = simple_graph(spark, PAIRS)
+    assert not graph.forward.isEmpty()
+    with stored_plans(capsys) as plans:
+        scores = by_key(influence.triangle_pagerank(graph))
+
+    vertices, matrix = dense_weights()
+    expected = np.full(len(vertices), 1 / len(vertices))
+    for _ in range(20):
+        expected = 0.15 / len(vertices) + 0.85 * matrix @ (expected / matrix.sum(axis=0))
+    assert scores == pytest.approx(dict(zip(vertices, expected)), rel=1e-12)
+    assert not any("Join" in plan for plan in plans)

@@ -1,14 +1,15 @@
 """Ranking vertices by influence that flows through triangles."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.columns import int_div, ratio
 from tightknit.operators.edges import arcs
 from tightknit.operators.graph import Graph
-from tightknit.operators.ties import edge_support, supported_edges
-from tightknit.plans.lookups import KeyProfile
-from tightknit.plans.scratch import iterate, materialize
+from tightknit.operators.ties import edge_support
+from tightknit.operators.weights import TriangleWeights
+from tightknit.plans.scratch import materialize
 
 
 def triangle_pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -17,25 +18,16 @@ def triangle_pagerank(graph: Graph, iterations: int = 20, damping: float = 0.85)
     Only vertices in a triangle take part. Each of them has a weighted edge, so no score leaks and
     the scores add up to 1.
     """
-    weighted = arcs(materialize(supported_edges(graph)))
-    vertices = KeyProfile.of(weighted, "vertex", F.sum("support").alias("strength"))
-    flows = materialize(
-        vertices.lookup(weighted, vertices.sizes, "neighbor").select(
-            "vertex", "neighbor", (F.col("support") / F.col("strength_neighbor")).alias("share")
-        )
-    )
-    even_share = 1 / max(vertices.count, 1)
-
-    def spread(scores: DataFrame) -> DataFrame:
-        received = F.sum(F.col("score_neighbor") * F.col("share"))
-        return (
-            vertices.lookup(flows, scores, "neighbor")
-            .groupBy("vertex")
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
-
-    start = vertices.sizes.select("vertex", F.lit(even_share).alias("score"))
-    return iterate(start, spread, iterations)
+    weights = TriangleWeights(graph, width=1)
+    even_share = 1 / max(weights.strengths.count(), 1)
+
+    def spread(_strengths: np.ndarray, _scores: np.ndarray, received: np.ndarray) -> np.ndarray:
+        return (1 - damping) * even_share + damping * received
+
+    start = weights.strengths.select("vertex", F.lit(even_share).alias("score"))
+    scores = weights.multiply(start, lambda strengths: strengths, [spread] * iterations, ["score"])
+    weights.release()
+    return scores.rows
 
 
 def triangle_centrality(graph: Graph) -> DataFrame:
