@@ -6,6 +6,7 @@ Two items that share a bucket and are similar always end in one class, yet few p
 2. The other candidates are compared only if their ends are still in different classes.
 3. A crowded bucket does not list its pairs. For its members, prefix filtering (Bayardo, Ma and
    Srikant, 2007; Xiao et al., 2008) finds exactly those pairs that could still join two classes.
+   Of these, bitmaps rule out most that are too different (Sandes, Teodoro and Melo, 2020).
 
 Everything here uses built-in functions only.
 """
@@ -24,6 +25,8 @@ from tightknit.plans.skew import HotKeys
 
 # A larger bucket is dealt into pieces of about this many members, which are sorted separately.
 PIECE_ROWS = 256
+# A set's bitmap has this many words of 64 bits, and each shingle flips one bit.
+_BITMAP_WORDS = 16
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -95,6 +98,7 @@ def _deltas(crowded: DataFrame, items: Table, shingles: Callable[[Column], Colum
     """``id, crowd, size, extras``: each crowded set as the shingles that its crowd's pivot lacks.
 
     Crowded buckets with a common member form a crowd. Its pivot is the member with most company.
+    A further column has the ``bits`` that the set's shingles flip.
     """
     crowds = UnionFind().union(crowded.select("id", "first").toDF("a", "b"))
     company = crowded.groupBy("id").agg(F.sum("size").alias("company"))
@@ -105,7 +109,19 @@ def _deltas(crowded: DataFrame, items: Table, shingles: Callable[[Column], Colum
     sets = Table(pivots, size="members").lookup(members, "crowd")
     sets = sets.withColumn("own", evaluated_once(shingles(F.col("content"))))
     size, extras = F.size("own").cast("bigint"), F.array_except("own", "pivot")
-    return Table(sets.select("id", "crowd", size.alias("size"), extras.alias("extras")))
+    bits = F.transform("own", lambda shingle: F.pmod(F.hash(shingle), F.lit(64 * _BITMAP_WORDS)))
+    sets = sets.withColumns({"size": size, "extras": extras, "bits": bits})
+    return Table(sets.select("id", "crowd", "size", "extras", "bits"))
+
+
+def _bitmaps(deltas: DataFrame) -> DataFrame:
+    """``id, bitmap``. Two sets differ in at least as many shingles as their bitmaps do in bits."""
+    words = (
+        F.expr(f"bit_xor(if(bit >> 6 = {word}, 1L << bit, 0L)) AS word_{word}")
+        for word in range(_BITMAP_WORDS)
+    )
+    flips = deltas.select("id", F.explode("bits").alias("bit"))
+    return flips.groupBy("id").agg(F.struct(*words).alias("bitmap"))
 
 
 class _Crowds:
@@ -114,25 +130,33 @@ class _Crowds:
     If a token is the first that two sets share, they overlap at most in the shingles from it on.
     That limits the size of a similar partner: its ``reach``. A variant of a much-copied text that
     has too many edits of its own thus reaches nobody, and is never paired with the other variants.
+
+    Extras that the same sets hold, like the shingles of one edit, make one token between them.
     """
 
     def __init__(self, deltas: Table, least: Fraction):
+        self._least = least
         room, size = F.col("room"), F.col("size")
         sets = deltas.rows.withColumn("room", size - F.size("extras"))
         cores = sets.select("id", "size", "room", F.xxhash64("crowd").alias("token"))
         extras = sets.withColumn("shingle", F.explode("extras"))
         extras = extras.select("id", "size", "room", F.xxhash64("crowd", "shingle").alias("token"))
-        shared = Table(extras.groupBy("token").count().where(F.col("count") > 1), size="count")
+        holders = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("id"))).alias("holders")
+        counted = extras.groupBy("token").agg(F.count("*").alias("count"), holders)
+        shared = Table(counted.where(F.col("count") > 1), size="count")
         common_first = Window.partitionBy("id").orderBy(F.desc("count"), "token")
         reach = int_div(room * (least.numerator + least.denominator), least.numerator) - size
         self._prefixes = Table(
             shared.lookup(extras, "token")
-            .withColumn("room", room + F.row_number().over(common_first))
+            .groupBy("id", "size", "room", "count", F.col("holders").alias("token"))
+            .agg(F.count("*").alias("shingles"))
+            .withColumn("room", room + F.sum("shingles").over(common_first))
             .select(cores.columns)
             .union(cores)
             .where(room * least.denominator >= size * least.numerator)
             .select("token", "id", "size", reach.alias("reach"))
         )
+        self._bitmaps = Table(_bitmaps(deltas.rows))
         shared.release()
         deltas.release()
 
@@ -154,21 +178,23 @@ class _Crowds:
 
         One end of such a pair is outside the hub's class, so that class never meets itself.
         """
-        members = classes.find(self._members(), "id", "root")
+        members = self._bitmaps.attach(classes.find(self._members(), "id", "root"), "id", "inner")
         outsiders = (
             classes.find(members.withColumn("hub_id", F.col("hub.id")), "hub_id", "hub_root")
             .where(F.col("root") != F.col("hub_root"))
-            .select("token", F.struct("id", "size", "reach", "root").alias("other"))
+            .select("token", F.struct("id", "size", "reach", "root", "bitmap").alias("other"))
         )
         hot, other = HotKeys.from_sizes(self._groups.rows, ["token"], "members"), F.col("other")
         return (
             hot.join(members, outsiders.hint("merge"), ["token"])
             .where(_in_reach(other) & (F.col("root") != other["root"]))
+            .where(_bitmaps_agree(other, self._least))
             .select(*edge_key("id", other["id"]))
         )
 
     def release(self) -> None:
-        """Free the stored prefixes."""
+        """Free the stored prefixes and bitmaps."""
+        self._bitmaps.release()
         self._prefixes.release()
         self._groups.release()
 
@@ -179,3 +205,11 @@ class _Crowds:
 
 def _in_reach(other: Column) -> Column:
     return (other["size"] <= F.col("reach")) & (F.col("size") <= other["reach"])
+
+
+def _bitmaps_agree(other: Column, least: Fraction) -> Column:
+    words = (f"word_{word}" for word in range(_BITMAP_WORDS))
+    flipped = (F.col("bitmap")[word].bitwiseXOR(other["bitmap"][word]) for word in words)
+    differing = sum(map(F.bit_count, flipped)).cast("bigint")
+    allowed = (F.col("size") + other["size"]) * (least.denominator - least.numerator)
+    return differing * (least.denominator + least.numerator) <= allowed
