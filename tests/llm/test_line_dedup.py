@@ -6,7 +6,8 @@ import pytest
 
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, documents, edited, numbered, prose, untidy
-from tests.support import by_key, rows_of
+from tests.support import by_key, plan_of, rows_of
+from tightknit.llm import line_dedup
 from tightknit.llm.line_dedup import LineSimilarity, deduplicate_lines, drop_duplicate_lines
 
 pytestmark = pytest.mark.usefixtures("no_python")
@@ -68,3 +69,11 @@ def test_dropping_changes_only_the_text_and_its_length(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(deduplicate_lines(documents(spark, {}))) == []
+
+
+def test_a_signature_hashes_each_shingle_once(spark, capsys):
+    distinct = line_dedup._distinct_lines(documents(spark, {1: "a line of some length"}))
+    signed = line_dedup._signed(distinct, LineSimilarity(bands=1, band_rows=8))
+    assert "xxhash64((shingle" not in plan_of(signed, capsys)
+    assert len(rows_of(signed)) == 1
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"

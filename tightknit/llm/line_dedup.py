@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tightknit.llm.documents import has_word, identified, let, lines, packed, unpacked
 from tightknit.llm.linking import shared_buckets, similarity_classes
 from tightknit.llm.staging import Table
+from tightknit.session import temporary_settings
 
 # Lines are cut as UTF-16, where finding a character takes no scan from the start of the line.
 _CHAR_BYTES = 2
@@ -22,6 +23,8 @@ _CHAR_BYTES = 2
 _SHINGLES_PER_ROW = 24
 # In a bucket with more lines, prefix filtering costs less than listing the pairs.
 _CROWDED_LINES = 12
+# Products that are built under this setting are taken modulo 2**64, whenever they are computed.
+_WRAP_AROUND = {"spark.sql.ansi.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -141,24 +144,23 @@ def _signed(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     draw = Random(similarity.seed)
 
     def min_hash() -> Column:
-        mask = draw.randrange(-(2**63), 2**63)
-        # Masks alone would rank the shingles in related orders, so each is hashed again.
-        hashes = ", ".join(f"xxhash64({name} ^ {mask}L)" for name in shingles)
+        factor = draw.randrange(-(2**63), 2**63) | 1
+        # The shingles are hashed already, so odd factors suffice to rank them in unrelated orders.
+        hashes = ", ".join(f"{name} * {factor}L" for name in shingles)
         return F.expr(f"min(least({hashes}))")
 
     bands = (
         F.xxhash64(*(min_hash() for _ in range(similarity.band_rows))).alias(f"band_{band}")
         for band in range(similarity.bands)
     )
-    return (
+    rows = (
         distinct.withColumn("chars", _fixed_width(F.col("line")))
         .withColumn("last", _last_start(F.col("chars"), width))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "last", stride)))
         .withColumns(shingles)
-        .groupBy("high", "low", *carried)
-        .agg(*bands)
-        .drop("high", "low")
     )
+    with temporary_settings(distinct.sparkSession, _WRAP_AROUND):
+        return rows.groupBy("high", "low", *carried).agg(*bands).drop("high", "low")
 
 
 def _bucket_mates(members: DataFrame) -> DataFrame:
