@@ -19,7 +19,11 @@ def or_empty(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The array of a text's words; a null text has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    # Splitting at one plain character takes no regular expression.
+    spaced = or_empty(text)
+    for gap in whitespace.replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(gap), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def has_word(text: Column) -> Column:

@@ -26,7 +26,8 @@ from tightknit.plans.ranking import top_per_group
 
 SYMBOL = "[#*$%&|<>]"
 # The character classes are small or caseless letters, these, all other signs, and word gaps.
-_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# A to z come first, as a range is tested several times faster than Unicode categories.
+_PLAIN_LETTERS = r"[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，]")
 _CLASSES = len(_MARKED_CLASSES) + 3
 _SHARE_DECIMALS = 3
