@@ -3,32 +3,39 @@
 Within a level, vertices move to the neighbouring community that raises the modularity most. If all
 moved at once, neighbours would chase each other without ever meeting, so a random half moves while
 the other half stays put (Hamann et al., 2018). Then each community becomes one vertex of the next
-level's graph.
+level's graph. A small level moves by joins, and a large one makes the same moves on blocks, where
+its arcs are shuffled only once.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import count
 from math import inf
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import unordered_pairs
-from tightknit.functions.columns import fan_out, total
+from tightknit.functions.columns import edge_key, fan_out, is_among, total
 from tightknit.functions.draws import uniform
 from tightknit.operators.edges import arcs
 from tightknit.operators.graph import Graph
+from tightknit.operators.moves import MOVED, TIE_BREAK, Moves, placement
 from tightknit.operators.summaries import transitivity
 from tightknit.operators.ties import edge_support
-from tightknit.operators.triangles import CORNERS, triangles
-from tightknit.plans.lookups import KeyProfile, balanced_join, with_group_totals
+from tightknit.operators.triangles import labelled_triangles
+from tightknit.plans.blocks import KEPT, Blocks
+from tightknit.plans.lookups import KeyProfile, balanced_join, fits_broadcast, with_group_totals
 from tightknit.plans.scratch import Checkpoint, materialize
+from tightknit.plans.skew import hot_key_rows
 
 log = logging.getLogger(__name__)
 
-_TIE_BREAK = 1e-6
+_BLOCK_ARCS = 2_000_000
+# Any vertex after so many of the largest has less than this fraction of the arcs.
+_MAX_HUBS = 4096
 
 
 def modularity_communities(graph: Graph, min_gain: float = 0.01, seed: int = 0) -> DataFrame:
@@ -78,28 +85,56 @@ class _Level:
         when the one before did not raise the modularity, as moves made at once may undo each other.
         """
         strengths = self.nodes.sizes.select("vertex", "strength")
+        if not fits_broadcast(self.links, self.nodes.rows) and self.nodes.count:
+            return self._optimise_in_blocks(strengths, min_gain, seed)
         links = Checkpoint(self.nodes.join(self.links, strengths, "vertex"))
+
+        def move(turn: int, placed: DataFrame) -> DataFrame:
+            in_first_half = uniform(seed, "vertex", F.lit(turn // 2)) < 0.5
+            return self._move(links.rows, placed, ~in_first_half if turn % 2 else in_first_half)
+
         placed = Checkpoint(strengths.withColumn("community", F.col("vertex")))
-        gains, standings = [], [-inf, -inf]
-        for sweep in count():
-            in_first_half = uniform(seed, "vertex", F.lit(sweep)) < 0.5
-            for may_move in (in_first_half, ~in_first_half):
-                placed.advance(partial(self._move, links.rows, may_move=may_move))
-                gain, standing = placed.rows.agg(total("gain"), total("standing")).first()
-                gains.append(gain)
-                standings.append(standing)
-            if sum(gains[-2:]) < min_gain or standings[-1] <= standings[-3]:
-                links.release()
-                return placed.rows, sum(gains)
+        gain = _sweep(placed, move, min_gain)
+        links.release()
+        return placed.rows, gain
 
     def contract(self, assignment: DataFrame) -> "_Level":
-        """The level whose vertices are these communities."""
-        return _Level(
-            self.nodes.lookup(self.links, assignment, "vertex", "neighbor")
-            .groupBy("community_vertex", "community_neighbor")
-            .agg(F.sum("weight"))
-            .toDF("vertex", "neighbor", "weight")
+        """The level whose vertices are these communities. Only one arc of each edge is renamed."""
+        vertex, neighbor = F.col("vertex"), F.col("neighbor")
+        halves = self.links.where(vertex <= neighbor)
+        ends = "community_vertex", "community_neighbor"
+        becomes_loop = (vertex != neighbor) & F.equal_null(*ends)
+        edges = (
+            self.nodes.lookup(halves, assignment, "vertex", "neighbor")
+            .groupBy(*edge_key(*ends))
+            .agg(F.sum(F.col("weight") * F.when(becomes_loop, 2).otherwise(1)).alias("weight"))
         )
+        return _Level(arcs(edges))
+
+    def _optimise_in_blocks(
+        self, strengths: DataFrame, min_gain: float, seed: int
+    ) -> tuple[DataFrame, float]:
+        large = self.nodes.sizes.where(F.col("size") > hot_key_rows(strengths.sparkSession))
+        largest = large.orderBy(F.desc("size")).select("vertex", "strength").take(_MAX_HUBS)
+        hubs, hub_strengths = np.array(sorted(largest), np.int64).reshape(-1, 2).T
+        moves = Moves(self.weight, hubs, hub_strengths, seed)
+        from_hub, to_hub = (is_among(end, hubs.tolist()) for end in ("vertex", "neighbor"))
+        pull = F.when(F.col("vertex") != F.col("neighbor"), F.col("weight")).otherwise(0)
+        cells = self.links.where(~from_hub | to_hub).withColumn("weight", pull)
+        blocks = Blocks(cells, self.nodes.rows, _BLOCK_ARCS)
+
+        def move(turn: int, reports: DataFrame) -> DataFrame:
+            news = blocks.step(blocks.step(reports, moves.total), moves.announce)
+            return blocks.step(news, partial(moves.move, turn), MOVED)
+
+        introduced = blocks.step(blocks.dealt(strengths, "vertex"), moves.introduce)
+        reports = Checkpoint(blocks.step(introduced, moves.begin))
+        gain = _sweep(reports, move, min_gain)
+        kept = reports.rows.where(F.col("sender") == KEPT)
+        placed = materialize(blocks.step(kept, placement, "vertex bigint, community bigint"))
+        reports.release()
+        blocks.release()
+        return placed, gain
 
     def _move(self, links: DataFrame, placed: DataFrame, may_move: Column) -> DataFrame:
         """Each vertex's next community, and the ``gain`` in modularity if it alone had moved.
@@ -122,7 +157,7 @@ class _Level:
         strength, is_home = F.col("strength"), F.col("is_home")
         others = F.col("volume") - F.when(is_home, strength).otherwise(0)
         worth = F.col("pull") - strength / self.weight * others
-        preference = worth + _TIE_BREAK * F.when(is_home, 1).otherwise(uniform(0, "community"))
+        preference = worth + TIE_BREAK * F.when(is_home, 1).otherwise(uniform(0, "community"))
         standing = F.max(F.when(is_home, worth)) / self.weight
         return pulls.groupBy("vertex", "strength").agg(
             F.max_by("community", preference).alias("community"),
@@ -131,6 +166,20 @@ class _Level:
         )
 
 
+def _sweep(
+    state: Checkpoint, move: Callable[[int, DataFrame], DataFrame], min_gain: float
+) -> float:
+    """Let the halves take turns until a sweep is no longer worth it; the gain that all promised."""
+    gains, standings = [], [-inf, -inf]
+    for turn in count():
+        state.advance(partial(move, turn))
+        gain, standing = state.rows.agg(total("gain"), total("standing")).first()
+        gains.append(gain)
+        standings.append(standing)
+        if turn % 2 and (sum(gains[-2:]) < min_gain or standings[-1] <= standings[-3]):
+            return sum(gains)
+
+
 def _name_communities(placed: DataFrame) -> DataFrame:
     named = with_group_totals(placed, placed.count(), "community", F.min("vertex").alias("name"))
     return materialize(named.select("vertex", F.col("name").alias("community")))
@@ -147,31 +196,35 @@ def _add_level(membership: DataFrame | None, assignment: DataFrame, name: str) -
 
 def _describe(graph: Graph, membership: DataFrame, modularities: Sequence[float]) -> DataFrame:
     key, levels = ["level", "community"], list(enumerate(membership.columns[1:], start=1))
+    # Levels are nested, so an edge or a triangle stays inside a community from some level on.
+    shared = (F.when(F.equal_null(f"{name}_a", f"{name}_b"), number) for number, name in levels)
+    placed = graph.vertices.lookup(graph.edges, membership, "a", "b")
+    inner = Graph(placed.select("a", "b", F.coalesce(*shared).alias("since")).dropna())
+    closed = labelled_triangles(inner, "since").select("v", F.greatest("vu", "vw", "uw"))
 
-    def wholly_inside(rows: DataFrame, *ends: str) -> DataFrame:
-        by_level = []
-        for number, name in levels:
-            homes = [f"{name}_{end}" for end in ends]
-            shared = F.when(F.least(*homes) == F.greatest(*homes), F.col(homes[0]))
-            by_level.append({"level": F.lit(number), "community": shared})
-        placed = graph.vertices.lookup(rows, membership, *ends)
-        return placed.select(ends[0], fan_out(*by_level)).dropna()
+    def counted(rows: DataFrame, what: str) -> DataFrame:
+        counts = (F.count_if(F.col("since") <= at).alias(f"{what}{at}") for at, _ in levels)
+        return rows.groupBy("vertex").agg(*counts)
 
     members = membership.select(
         "vertex", fan_out(*({"level": F.lit(number), "community": name} for number, name in levels))
     )
-    wedges = (
-        wholly_inside(graph.arcs, "vertex", "neighbor")
-        .groupBy(*key, "vertex")
-        .agg(unordered_pairs(F.count("*")).alias("wedges"))
+    parts = (
+        {
+            "level": F.lit(number),
+            "community": name,
+            "triangles": f"triangles{number}",
+            "wedges": unordered_pairs(f"degree{number}"),
+        }
+        for number, name in levels
     )
-    closed = wholly_inside(triangles(graph), *CORNERS).withColumn("triangles", F.lit(1))
+    sums = (total(name).alias(name) for name in ("triangles", "wedges"))
     communities = materialize(
-        members.withColumn("community_size", F.lit(1))
-        .unionByName(wedges, allowMissingColumns=True)
-        .unionByName(closed, allowMissingColumns=True)
+        membership.join(counted(inner.arcs, "degree"), "vertex", "left")
+        .join(counted(closed.toDF("vertex", "since"), "triangles"), "vertex", "left")
+        .select(fan_out(*parts))
         .groupBy(*key)
-        .agg(*(total(name).alias(name) for name in ("community_size", "triangles", "wedges")))
+        .agg(F.count("*").alias("community_size"), *sums)
         .withColumn("transitivity", transitivity())
         .withColumn("modularity", F.element_at(F.lit(list(modularities)), F.col("level")))
     )

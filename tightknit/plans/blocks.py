@@ -12,6 +12,7 @@ other, and only those are shuffled. Both sides know the order of the mirrors, so
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import pairwise
 from math import ceil
 from types import SimpleNamespace
@@ -21,7 +22,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tightknit.plans.literals import literal_table
@@ -79,11 +80,7 @@ class Blocks:
         spark = cells.sparkSession
         cores = spark.sparkContext.defaultParallelism
         self.count, self._run_bits = cores * max(1, ceil(count / block_cells / cores)), run_bits
-        # Keys that Spark hashes to different buckets give each task exactly one block.
-        key = F.col("id").cast("int")
-        tried = spark.range(_KEYS_TRIED_PER_BLOCK * self.count, numPartitions=1)
-        found = tried.groupBy(F.pmod(F.hash(key), F.lit(self.count))).agg(F.min(key))
-        self._keys = keys = np.array([key for _, key in sorted(found.collect())], np.int32)
+        self._keys = keys = bucket_keys(spark, self.count)
 
         members = [name for name in cells.columns if name != "weight"]
         drafts = self.dealt(cells, members[0]).groupBy("block")
@@ -131,6 +128,19 @@ class Blocks:
         self._stored.release()
 
 
+def bucket_keys(spark: SparkSession, count: int) -> np.ndarray:
+    """Keys that Spark hashes to different ones of ``count`` buckets, so each task gets one key."""
+    key = F.col("id").cast("int")
+    tried = spark.range(_KEYS_TRIED_PER_BLOCK * count, numPartitions=1)
+    found = tried.groupBy(F.pmod(F.hash(key), F.lit(count))).agg(F.min(key))
+    return np.array([key for _, key in sorted(found.collect())], np.int32)
+
+
+def owners(ids: np.ndarray, blocks: int, run_bits: int = 0) -> np.ndarray:
+    """The number of the block that owns each item."""
+    return (ids >> run_bits) % _PRIME * _MULTIPLIER % _PRIME % blocks
+
+
 def pack(value: Any, compress: bool = True) -> bytes:
     """Some arrays as the content of a binary column."""
     plain = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
@@ -161,10 +171,7 @@ def received(parcels: pa.Table) -> list[tuple[int, Any]]:
 
 def _draft(cells: pa.Table, members: Sequence[str], keys: np.ndarray, run_bits: int) -> pa.Table:
     """Number a block's mirrors, and tell every block which of its items they stand for."""
-
-    def owners(ids: np.ndarray) -> np.ndarray:
-        return (ids >> run_bits) % _PRIME * _MULTIPLIER % _PRIME % len(keys)
-
+    owned_by = partial(owners, blocks=len(keys), run_bits=run_bits)
     # Sorted cells make a retried task add up its numbers in the same order.
     cells = cells.sort_by([(name, "ascending") for name in members])
     firsts, *others = (cells[name].to_numpy().astype(np.int64) for name in members)
@@ -172,9 +179,9 @@ def _draft(cells: pa.Table, members: Sequence[str], keys: np.ndarray, run_bits:
     weights = cells["weight"].to_numpy() if is_weighted else np.ones(len(cells), np.int8)
     ids, slots = np.unique(np.concatenate(others), return_inverse=True)
     strengths = np.bincount(slots, np.tile(weights, len(others)))
-    order = np.argsort(owners(ids), kind="stable")
+    order = np.argsort(owned_by(ids), kind="stable")
     ids, strengths, slots = ids[order], strengths[order], np.argsort(order).astype(np.int32)[slots]
-    cuts, number = np.searchsorted(owners(ids), range(len(keys) + 1)), int(owners(firsts[0]))
+    cuts, number = np.searchsorted(owned_by(ids), range(len(keys) + 1)), int(owned_by(firsts[0]))
     own = (number, KEPT, pack((firsts, weights, slots, cuts)))
     notes = (
         (owner, number, pack((ids[low:high], strengths[low:high])))
