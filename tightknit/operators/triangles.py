@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.columns import ColumnOrName, column, evaluated_once, total
 from tightknit.operators.graph import RankedGraph
+from tightknit.operators.tiles import JOIN_WITHIN_TILES, colours_needed, met_in_tiles
 from tightknit.plans.scratch import materialize
+from tightknit.session import temporary_settings
 
 CORNERS = ("v", "u", "w")
 
@@ -94,8 +96,15 @@ def sorted_corners(*corners: str) -> list[Column]:
 
 def vertex_triangle_counts(graph: RankedGraph) -> DataFrame:
     """``vertex, tc`` for the vertices in at least one triangle."""
-    credits = corner_credits(closed_edges(graph), ["v", "u"], graph.scope)
-    return credits.groupBy(*graph.scope, "vertex").agg(F.sum("credit").alias("tc"))
+
+    def counted(closed: DataFrame) -> DataFrame:
+        credits = corner_credits(closed, ["v", "u"], graph.scope)
+        return credits.groupBy(*graph.scope, "vertex").agg(F.sum("credit").alias("tc"))
+
+    if colours := colours_needed(graph):
+        with temporary_settings(graph.spark, JOIN_WITHIN_TILES):
+            return materialize(counted(_narrowed(met_in_tiles(graph, colours))))
+    return counted(closed_edges(graph))
 
 
 def triangle_count(graph: RankedGraph) -> DataFrame:
@@ -111,9 +120,7 @@ def split_lists(rows: DataFrame, ranked_list: str, entry: str) -> DataFrame:
 
 def intersect_forward(graph: RankedGraph, rows: DataFrame, vertex: str) -> DataFrame:
     """Narrow ``candidates`` to those in the forward list of ``vertex``, as non-empty ``common``."""
-    met = graph.join_lists(rows, graph.forward, vertex)
-    common = evaluated_once(_closing_corners())
-    return met.withColumn("common", common).where(F.size("common") > 0).drop("candidates", "higher")
+    return _narrowed(graph.join_lists(rows, graph.forward, vertex))
 
 
 def corner_credits(rows: DataFrame, shared: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -130,6 +137,11 @@ def corner_credits(rows: DataFrame, shared: Sequence[str], keep: Sequence[str] =
     )
 
 
+def _narrowed(met: DataFrame) -> DataFrame:
+    common = evaluated_once(_closing_corners())
+    return met.withColumn("common", common).where(F.size("common") > 0).drop("candidates", "higher")
+
+
 def _closing_corners() -> Column:
     # Both lists are in rank order. Spark hashes the second, which is the shorter on average.
     return F.array_intersect("higher", "candidates")
