@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import LARGE_GRAPH_PLANS
 from tests.tables import odd_tables, write_tables
+from tightknit.plans.lookups import BROADCAST_BYTES
 from tightknit.session import get_session, temporary_settings
 
 
@@ -64,3 +65,10 @@ def odd_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def tight_broadcasts(spark):
+    """Leave room for a sieve and for the values of some fifty vertices."""
+    with temporary_settings(spark, {BROADCAST_BYTES: "3000"}):
+        yield
