@@ -7,12 +7,18 @@ from tightknit.operators.edges import directed_arcs
 from tightknit.operators.graph import Graph
 
 
-def follow_profile(graph: Graph) -> DataFrame:
-    """``vertex, out_degree, in_degree, mutual, neighbor_log_degree`` of a graph with directions."""
-    ties = graph.vertices.lookup(directed_arcs(graph.edges), graph.degrees, "neighbor")
-    return ties.groupBy("vertex").agg(
+def follow_profile(graph: Graph, with_neighbors: bool = True) -> DataFrame:
+    """``vertex, out_degree, in_degree, mutual`` of a graph with directions.
+
+    ``with_neighbors`` adds ``neighbor_log_degree``, which takes a join of all arcs.
+    """
+    ties = directed_arcs(graph.edges)
+    figures = [
         F.count_if("outgoing").alias("out_degree"),
         F.count_if("incoming").alias("in_degree"),
         F.count_if(F.col("outgoing") & F.col("incoming")).alias("mutual"),
-        F.avg(F.log("degree_neighbor")).alias("neighbor_log_degree"),
-    )
+    ]
+    if with_neighbors:
+        ties = graph.vertices.lookup(ties, graph.degrees, "neighbor")
+        figures.append(F.avg(F.log("degree_neighbor")).alias("neighbor_log_degree"))
+    return ties.groupBy("vertex").agg(*figures)

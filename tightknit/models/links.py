@@ -2,7 +2,7 @@
 
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tightknit.functions.coefficients import unordered_pairs
@@ -13,15 +13,17 @@ from tightknit.models.features import follow_profile
 from tightknit.operators.circles import pair_up
 from tightknit.operators.edges import (
     directed_arcs,
-    distinct_pairs,
     edges_with_directions,
     mutual_edges,
     undirected_edges,
 )
 from tightknit.operators.graph import Graph
 from tightknit.operators.ties import edge_overlap
+from tightknit.plans.lookups import shuffled
 from tightknit.plans.scratch import materialize
 
+_PROFILE = ("out_degree", "in_degree", "mutual")
+
 
 def fit_closure_model(
     pairs: DataFrame, events: DataFrame, training_pairs: int = 2_000_000, seed: int = 0
@@ -62,17 +64,7 @@ def fit_closure_model(
 
 def fit_unfollow_model(pairs: DataFrame, events: DataFrame) -> Fitted:
     """Learn which follows ``src, dst`` are ``unfollowed``, from how embedded they are."""
-    graph = Graph(edges_with_directions(pairs))
-    follows = (
-        directed_arcs(edge_overlap(graph))
-        .where("outgoing")
-        .withColumnsRenamed({"vertex": "src", "neighbor": "dst"})
-    )
-    given_up = distinct_pairs(events.where(F.col("kind") == "unfollow"))
-    profiles = materialize(follow_profile(graph))
-    examples = graph.vertices.lookup(
-        _with_label(follows, given_up, "unfollowed"), profiles, "src", "dst"
-    )
+    examples = _labelled_follows(pairs, events)
     features = {
         "log_support": F.log1p("support"),
         "is_bridge": F.col("support") == 0,
@@ -89,6 +81,31 @@ def fit_unfollow_model(pairs: DataFrame, events: DataFrame) -> Fitted:
     return fit_and_score(examples, features, "unfollowed", ["src", "dst", "support"])
 
 
+def _labelled_follows(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """Each follow with ``unfollowed``, its overlap and the profiles of its ``src`` and ``dst``.
+
+    Labels and profiles are attached to edges, in shuffles that these go through anyway.
+    """
+    given_up = edges_with_directions(events.where(F.col("kind") == "unfollow"))
+    ended = shuffled(given_up.toDF("a", "b", "left_a", "left_b"), events.count())
+    graph = Graph(edges_with_directions(pairs).join(ended, ["a", "b"], "left"))
+    degree = F.col("out_degree") + F.col("in_degree") - F.col("mutual")
+    profiles = materialize(follow_profile(graph, with_neighbors=False).withColumn("degree", degree))
+    graph = Graph.from_stored(graph.edges, degrees=profiles.select("vertex", "degree"))
+    follows = (
+        directed_arcs(edge_overlap(graph, profiles))
+        .where("outgoing")
+        .withColumnsRenamed({"vertex": "src", "neighbor": "dst"})
+    )
+
+    def at(end: str, name: str) -> Column:
+        is_a = F.col(end) == F.least("src", "dst")
+        return F.when(is_a, F.col(f"{name}_a")).otherwise(F.col(f"{name}_b"))
+
+    ends = {f"{name}_{end}": at(end, name) for end in ("src", "dst") for name in _PROFILE}
+    return follows.withColumns(ends | {"unfollowed": F.coalesce(at("src", "left"), F.lit(False))})
+
+
 def _example_paths(friends: Graph, training_pairs: int, seed: int) -> DataFrame:
     """``a, b, size``: for the pairs that serve as examples, each common friend's friend count."""
     sizes = friends.degrees.toDF("vertex", "size")
