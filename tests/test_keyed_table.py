@@ -94,3 +94,17 @@ def test_a_small_commit_reads_only_the_pages_around_it(spark, tmp_path, capsys):
     assert found == sorted([(*edge, False) for edge in beside] + [(*edge, True) for edge in batch])
     assert len(found) < rows_scanned(around) < size / 8
     assert "Exchange hashpartitioning" not in plan_of(around, capsys)
+
+
+@pytest.mark.usefixtures("tight_broadcasts")
+def test_a_large_commit_sifts_the_table_before_any_shuffle(spark, tmp_path, capsys):
+    size, edges = 30_000, EdgeTable(spark, str(tmp_path))
+    edges.commit(spark.range(size).selectExpr("id AS a", "id + 1 AS b"))
+    batch = [(start, start + 2) for start in range(1, size, 30)]
+    edges.commit(frame(spark, batch, "a bigint, b bigint"))
+
+    beside = sorted((a + step, a + step + 1) for a, _ in batch for step in range(-1, 3))
+    assert rows_of(edges.around_changes(2).select("a", "b")) == sorted(beside + batch)
+    found = edges.lookup(frame(spark, beside, "a bigint, b bigint"))
+    assert "_words" in plan_of(found, capsys)
+    assert rows_of(found) == beside

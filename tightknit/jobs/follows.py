@@ -168,7 +168,7 @@ class FollowClustering:
 
     def _apply_to_vertices(self, version: int) -> None:
         if version == 1:
-            self.table.commit(local_clustering(Graph(self.edges.read(version))))
+            self.table.commit(local_clustering(Graph.from_stored(self.edges.read(version))))
             return
         step = F.when(F.col("deleted"), -1).otherwise(1)
         degree_steps = arcs(self.edges.changes(version)).select("vertex", step.alias("degree"))

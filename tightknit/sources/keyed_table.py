@@ -9,7 +9,7 @@ lookup of a few keys straight to their pages.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import batched
 from operator import or_
 from uuid import uuid4
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tightknit.functions.columns import total
 from tightknit.plans.lookups import fits_broadcast
 from tightknit.plans.scratch import materialize, scratch_scope
+from tightknit.plans.sieve import Sieve
 from tightknit.sources.files import finished_folders, write_table
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -187,7 +188,7 @@ class EdgeTable(KeyedTable):
         """The edges that a commit wrote or deleted, and all others at their ends as of then.
 
         They are flagged ``changed`` and ``deleted``. The bulk of the table is not shuffled unless
-        the commit is too large to broadcast, and is not even read if the commit is small.
+        the commit is too large for a sieve, and is not even read if the commit is small.
         """
         base, *newer = [*self._history(version - 1), self._folders[_CHANGES][version]]
         changed_ends = self.changes(version).select(F.explode(F.array("a", "b")).alias("end"))
@@ -200,14 +201,15 @@ class EdgeTable(KeyedTable):
         rows = self._scan([base])
         if newer:
             recent = materialize(self._newest(at_ends(newer)))
-            older = _Wanted(recent.select("a", "b")).rejected(at_ends([base]), "a", "b")
+            near = at_ends([base]) if ends.is_small else ends.at_either_end(rows)
+            older = _Wanted(recent.select("a", "b")).rejected(near, "a", "b")
             rows = older.unionByName(recent)
         flagged = rows.withColumn("changed", F.col("_commit") == version).drop("_commit")
         return flagged.where(F.col("changed") | ~F.col("deleted"))
 
 
 class _Wanted:
-    """A stored batch of keys that filters scans, by broadcast if its counted size allows."""
+    """A stored batch of keys that filters scans: by broadcast, or else by a sieve and a join."""
 
     def __init__(self, keys: DataFrame):
         leading = keys.columns[0]
@@ -215,7 +217,8 @@ class _Wanted:
         count, text_bytes, *self._range = keys.agg(
             F.count("*"), total(sum(texts, F.lit(0))), F.min(leading), F.max(leading)
         ).first()
-        self._keys = F.broadcast(keys) if fits_broadcast(keys, count, text_bytes) else keys
+        self.is_small, self._count = fits_broadcast(keys, count, text_bytes), count
+        self._keys = F.broadcast(keys) if self.is_small else keys
         few = keys.select(leading).collect() if 0 < count <= _SOUGHT_KEYS else []
         self._sought = list(batched(sorted({row[0] for row in few}), _KEYS_PER_LIST))
 
@@ -223,8 +226,32 @@ class _Wanted:
         """The rows that have one of these keys in the columns ``key``."""
         lists = [F.col(key[0]).isin(*values) for values in self._sought]
         is_near = reduce(or_, lists) if lists else F.col(key[0]).between(*self._range)
-        return rows.where(is_near).join(self._keys.toDF(*key), list(key), "semi")
+        near = rows.where(is_near)
+        likely = self._sieve.passed(near, *key) if self._sieve else near
+        return likely.join(self._keys.toDF(*key), list(key), "semi")
 
     def rejected(self, rows: DataFrame, *key: str) -> DataFrame:
         """The other rows."""
-        return rows.join(self._keys.toDF(*key), list(key), "anti")
+        if not self._sieve:
+            return rows.join(self._keys.toDF(*key), list(key), "anti")
+        cleared = self._sieve.passed(rows, *key).join(self._keys.toDF(*key), list(key), "anti")
+        return cleared.unionByName(self._sieve.stopped(rows, *key))
+
+    def at_either_end(self, edges: DataFrame) -> DataFrame:
+        """The stored ``edges`` with one of these ids as ``a`` or ``b``; only ids are shuffled.
+
+        Few of the ends that pass the sieve are strangers, and naming those makes it exact.
+        """
+        ends = edges.select(F.explode(F.array("a", "b")).alias("end"))
+        passed = self._sieve.passed(ends, "end").distinct()
+        strangers = _Wanted(materialize(passed.join(self._keys.toDF("end"), "end", "anti")))
+
+        def having(rows: DataFrame, end: str) -> DataFrame:
+            return strangers.rejected(self._sieve.passed(rows, end), end)
+
+        not_at_a = self._sieve.stopped(edges, "a").unionByName(strangers.selected(edges, "a"))
+        return materialize(having(edges, "a").unionByName(having(not_at_a, "b")))
+
+    @cached_property
+    def _sieve(self) -> Sieve | None:
+        return None if self.is_small else Sieve(self._keys, self._count)
