@@ -76,7 +76,7 @@ def in_both_modes(pairs: DataFrame, measure: Callable[[RankedGraph], DataFrame])
     """``measure`` of the pairs as given and with ``add_reverse``, shuffling the input once."""
     undirected = Graph(edges_with_directions(pairs, self_loops=True))
     given = directed_arcs(undirected.edges).where("outgoing").select("vertex", "neighbor")
-    as_given = DirectedGraph(given.toDF("src", "dst"))
+    as_given = DirectedGraph.from_stored(given.toDF("src", "dst"))
     plain = measure(as_given).select(F.lit(False).alias("add_reverse"), "*")
     return plain.union(measure(undirected).select(F.lit(True), "*"))
 

@@ -17,6 +17,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tightknit.functions.columns import total
 from tightknit.operators.edges import (
     arcs,
     directed_degrees,
@@ -28,6 +29,10 @@ from tightknit.operators.edges import (
 from tightknit.plans.lookups import VALUE_BYTES, KeyProfile, fits_broadcast, shuffled
 from tightknit.plans.scratch import materialize
 
+# The lists of the busiest vertices are expected to be up to this many times as long as the mean.
+_BUSY_LIST_FACTOR = 3
+_SOURCE_OUTRANKS = "ud > vd OR ud = vd AND u > v"
+
 
 def _store_in_scratch(_stage: str, rows: DataFrame) -> DataFrame:
     return materialize(rows)
@@ -88,14 +93,34 @@ class RankedGraph(ABC):
     def oriented(self) -> DataFrame:
         """``v, u, vd, ud`` and attributes: edges from ``v`` up to ``u``, with both degrees."""
 
+    @property
+    @abstractmethod
+    def upward(self) -> DataFrame:
+        """:attr:`oriented` without ``vd``, which spares a large graph much of the joins."""
+
     @cached_property
     def forward(self) -> DataFrame:
         """``v, higher``: the non-empty forward lists, each in ascending rank."""
-        return self._store("forward_lists", self._forward_lists())
+        return self._store("forward_lists", self._forward_lists(self.upward))
+
+    @cached_property
+    def busy_forward(self) -> DataFrame | None:
+        """The lists that most edges lead to, if these can be broadcast but all lists cannot."""
+        list_bytes = self._max_oriented_edges * VALUE_BYTES
+        if fits_broadcast(self.forward, self.vertices.count, list_bytes):
+            return None
+        busy = self.vertices.busiest(self.forward, _BUSY_LIST_FACTOR * list_bytes)
+        if busy is None:
+            return None
+        key = [*self.scope, "v"]
+        busy = F.broadcast(busy.select(*self.scope, "vertex").toDF(*key))
+        lists = self.forward.join(busy, key, "semi")
+        count, entries = lists.agg(F.count("*"), total(F.size("higher"))).first()
+        return lists if fits_broadcast(lists, count, entries * VALUE_BYTES) else None
 
     def labelled_forward(self, label: Column) -> DataFrame:
         """The forward lists with ``labels``: a fixed-width expression over :attr:`oriented`."""
-        return materialize(self._forward_lists(label.alias("labels")))
+        return materialize(self._forward_lists(self.oriented, label.alias("labels")))
 
     def join_lists(self, rows: DataFrame, lists: DataFrame, on: str) -> DataFrame:
         """Bring the forward list of the vertex in column ``on`` to each row that has one."""
@@ -108,12 +133,12 @@ class RankedGraph(ABC):
     def _max_oriented_edges(self) -> int:
         return self.vertices.rows
 
-    def _forward_lists(self, *carried: Column) -> DataFrame:
+    def _forward_lists(self, oriented: DataFrame, *carried: Column) -> DataFrame:
         key = [*self.scope, "v"]
         entry = F.struct("ud", F.col("u").alias("higher"), *carried)
         # Lists do not shrink when built map-side, so the flat rows are shuffled instead.
         lists = (
-            self.oriented.repartition(*key)
+            oriented.repartition(*key)
             .groupBy(*key)
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         )
@@ -161,9 +186,24 @@ class Graph(RankedGraph):
 
     @property
     def oriented(self) -> DataFrame:
+        return self._turned_up(self.with_degrees(self.edges.where("a != b")))
+
+    @property
+    def upward(self) -> DataFrame:
+        """An edge with a busy end points at it whatever the other's degree, and needs no join."""
+        busy = self.vertices.busiest(self.degrees)
+        if busy is None:
+            return self.oriented.drop("vd")
+        edges = self.edges.where("a != b")
+        known = self.vertices.lookup(edges, busy, "a", "b", how="left", count=busy.count())
+        known, is_settled = known.fillna(0, ["degree_a", "degree_b"]), "degree_a + degree_b > 0"
+        rest = self.with_degrees(known.where(f"NOT ({is_settled})").select(self.edges.columns))
+        return self._turned_up(known.where(is_settled).unionByName(rest)).drop("vd")
+
+    def _turned_up(self, with_degrees: DataFrame) -> DataFrame:
         a, b = F.col("a"), F.col("b")
         a_is_lower = F.col("degree_a") <= F.col("degree_b")
-        return self.with_degrees(self.edges.where(a != b)).select(
+        return with_degrees.select(
             F.when(a_is_lower, a).otherwise(b).alias("v"),
             F.when(a_is_lower, b).otherwise(a).alias("u"),
             F.least("degree_a", "degree_b").alias("vd"),
@@ -204,7 +244,31 @@ class DirectedGraph(RankedGraph):
     @property
     def degree_pairs(self) -> DataFrame:
         """``v, u, vd, ud``: every pair from ``u`` to ``v`` with their in- and out-degree."""
-        return self.vertices.lookup(self.edges, self._both_degrees, "src", "dst").select(
+        return self._from_target(self._with_both_degrees(self.edges))
+
+    @property
+    def oriented(self) -> DataFrame:
+        return self.degree_pairs.where(_SOURCE_OUTRANKS)
+
+    @property
+    def upward(self) -> DataFrame:
+        """A degree that makes one end busy exceeds both degrees of an end that is not."""
+        busy = self.vertices.busiest(self._both_degrees)
+        if busy is None:
+            return self.oriented.drop("vd")
+        least = busy.agg(F.min(F.greatest("out_degree", "in_degree"))).first()[0]
+        compared = ["out_degree_src", "in_degree_dst"]
+        known = self.vertices.lookup(self.edges, busy, "src", "dst", how="left", count=busy.count())
+        known, is_settled = known.fillna(0, compared), F.greatest(*compared) >= least
+        rest = self._with_both_degrees(known.where(~is_settled).select(self.edges.columns))
+        pairs = self._from_target(known.where(is_settled).unionByName(rest))
+        return pairs.where(_SOURCE_OUTRANKS).drop("vd")
+
+    def _with_both_degrees(self, pairs: DataFrame) -> DataFrame:
+        return self.vertices.lookup(pairs, self._both_degrees, "src", "dst")
+
+    def _from_target(self, with_degrees: DataFrame) -> DataFrame:
+        return with_degrees.select(
             F.col("dst").alias("v"),
             F.col("src").alias("u"),
             F.col("in_degree_dst").alias("vd"),
@@ -212,11 +276,6 @@ class DirectedGraph(RankedGraph):
             *(name for name in self.edges.columns if name not in ("src", "dst")),
         )
 
-    @property
-    def oriented(self) -> DataFrame:
-        ud, vd = F.col("ud"), F.col("vd")
-        return self.degree_pairs.where((ud > vd) | ((ud == vd) & (F.col("u") > F.col("v"))))
-
     @cached_property
     def _both_degrees(self) -> DataFrame:
         return self._store("degrees", directed_degrees(self.edges, scope=self.scope))

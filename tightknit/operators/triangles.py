@@ -26,7 +26,12 @@ def candidates(graph: RankedGraph) -> DataFrame:
 
 def closed_edges(graph: RankedGraph) -> DataFrame:
     """``v, u, common``: each lowest edge of a triangle with all the corners that close it."""
-    return intersect_forward(graph, candidates(graph), "u")
+    rows, busy = candidates(graph), graph.busy_forward
+    if busy is None:
+        return intersect_forward(graph, rows, "u")
+    met = rows.join(F.broadcast(busy.withColumnRenamed("v", "u")), [*graph.scope, "u"], "left")
+    rest = intersect_forward(graph, met.where(F.isnull("higher")).drop("higher"), "u")
+    return rest.unionByName(_narrowed(met.where(F.isnotnull("higher"))))
 
 
 def triangles(graph: RankedGraph) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tightknit.functions.columns import ColumnOrName, total
+from tightknit.functions.columns import ColumnOrName, column, total
 from tightknit.plans.scratch import materialize
 from tightknit.plans.skew import HotKeys, hot_key_rows
 from tightknit.session import shuffle_partitions
@@ -23,6 +23,14 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 VALUE_BYTES = 8
 ROW_OVERHEAD_BYTES = 32
 
+_LEAST_BUSY_SHARE = 0.1
+
+
+def broadcast_room(spark: SparkSession) -> int:
+    """How many bytes a broadcast table may have; none, if the session forbids broadcasts."""
+    is_forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return 0 if is_forbidden else _byte_limit(spark)
+
 
 def fits_broadcast(rows: DataFrame, count: int, extra_bytes: int = 0) -> bool:
     """Whether ``count`` rows like these may be broadcast; never, if the session forbids it.
@@ -101,6 +109,30 @@ class KeyProfile:
             return HotKeys()
         return HotKeys.from_sizes(self.sizes, [*self._scope, self._key], self._size)
 
+    def busiest(self, values: DataFrame, extra_bytes: int = 0) -> DataFrame | None:
+        """The ``sizes`` above some size: of as many keys as could have their ``values`` broadcast.
+
+        In a heavy-tailed table, these few keys hold a large share of the rows. There is no such
+        part if all values fit, or if it would hold too few rows to pay for a second scan.
+        """
+        if fits_broadcast(values, self.count, extra_bytes):
+            return None
+        needed = _hashed_bytes(values, self.count, extra_bytes)
+        room = self.count * broadcast_room(values.sparkSession) // max(needed, 1)
+        least, rows = None, 0
+        for size, keys in self._histogram if room else []:
+            if (room := room - keys) < 0:
+                break
+            least, rows = size, rows + size * keys
+        if rows <= _LEAST_BUSY_SHARE * self.rows:
+            return None
+        return self.sizes.where(column(self._size) >= least)
+
+    @cached_property
+    def _histogram(self) -> list[tuple[int, int]]:
+        """Each size, descending, with its keys: ``r`` rows allow only ``sqrt(2 * r)`` sizes."""
+        return sorted(self.sizes.groupBy(self._size).count().collect(), reverse=True)
+
     def join(
         self,
         rows: DataFrame,
