@@ -13,8 +13,7 @@ this work even when a small part of the graph holds most of the pairs. If every
 the result is exact.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,11 +23,15 @@ from pyspark.sql import functions as F
 
 from tightknit.functions.draws import uniform
 from tightknit.operators.graph import Graph
+from tightknit.operators.spreading import Spreading
+from tightknit.plans.blocks import Blocks
 from tightknit.plans.literals import literal_table
-from tightknit.plans.scratch import iterate, materialize, scratch_scope
+from tightknit.plans.scratch import materialize, scratch_scope
 
 _SKETCH = [f"least_{index}" for index in range(4)]
 _WORD_BITS = 64
+_BLOCK_EDGES = 1_000_000
+_UNPACKED_ROWS = 10_000
 
 
 def estimate_reachable_pairs(
@@ -50,7 +53,8 @@ def estimate_reachable_pairs(
 
 def _estimate(graph: Graph, max_hops: int, sources: int, seed: int) -> np.ndarray:
     sizes = [f"reach_{hops}" for hops in range(1, max_hops + 1)]
-    rough = _rough_reach(graph, sizes, seed)
+    blocks = Blocks(graph.upward.select("v", "u"), graph.edge_count, _BLOCK_EDGES)
+    rough = _rough_reach(graph, blocks, sizes, seed)
     totals = rough.agg(*(F.sum(size).cast("double") for size in sizes)).first()
 
     # Priority sampling (Duffield, Lund and Thorup, 2007): the first vertex left out sets the odds.
@@ -66,34 +70,33 @@ def _estimate(graph: Graph, max_hops: int, sources: int, seed: int) -> np.ndarra
     threshold = drawn.priority.iloc[sources] if len(drawn) > sources else 0.0
     sample = drawn.head(sources)
     stands_for = np.maximum(threshold / sample.importance.to_numpy(), 1.0)
-    exact = _exact_reach(graph, sample.vertex, max_hops)
+    exact = _exact_reach(graph, blocks, sample.vertex, max_hops)
     return stands_for @ exact * (np.array(totals) / (stands_for @ sample[sizes].to_numpy()))
 
 
-def _rough_reach(graph: Graph, sizes: Sequence[str], seed: int) -> DataFrame:
+def _rough_reach(graph: Graph, blocks: Blocks, sizes: Sequence[str], seed: int) -> DataFrame:
     """``vertex`` and, in the columns ``sizes``, its rough reach at each number of hops.
 
     The least of ``r`` exponential draws has the mean ``1 / r``, and a vertex learns the least draws
     within one more hop from its neighbours. Sizes are whole numbers, so their sums are repeatable.
     """
-    links = _closed_arcs(graph)
-    draws = [-F.log1p(-uniform(seed, "vertex", F.lit(name))) for name in _SKETCH]
-    start = graph.degrees.select("vertex", *draws, *(F.lit(0.0) for _ in sizes))
-    least = [F.min(f"{name}_neighbor") for name in _SKETCH]
-    reach = F.least(F.try_divide(F.lit(len(_SKETCH)), sum(least)), F.lit(graph.vertices.count))
-    is_own = F.col("vertex") == F.col("neighbor")
-    earlier = [F.max(F.when(is_own, F.col(f"{size}_neighbor"))) for size in sizes[1:]]
-    columns = ["vertex", *_SKETCH, *sizes]
-
-    def hop(state: DataFrame) -> DataFrame:
-        offered = graph.vertices.lookup(links, state, "neighbor")
-        return offered.groupBy("vertex").agg(*least, *earlier, reach).toDF(*columns)
-
-    rough = iterate(start.toDF(*columns), hop, len(sizes), store_every=6)
+    draws = [(-F.log1p(-uniform(seed, "vertex", F.lit(name)))).alias(name) for name in _SKETCH]
+    columns, n = ["vertex", *sizes], graph.vertices.count
+
+    def reach(least: np.ndarray) -> np.ndarray:
+        with np.errstate(divide="ignore"):
+            return np.ceil(np.minimum(len(_SKETCH) / sum(least.T), n)).astype(np.int64)
+
+    def table(vertices: np.ndarray, reaches: list[np.ndarray]) -> pa.Table:
+        return pa.table([vertices, *reaches], names=columns)
+
+    schema = ", ".join(f"{name} bigint" for name in columns)
+    sketches = Spreading(_SKETCH, np.minimum, np.float64("inf"), reach, table, schema)
+    rough = materialize(sketches.run(blocks, graph.degrees.select("vertex", *draws), len(sizes)))
     return rough.select("vertex", *(F.ceil(s).cast("decimal(28,0)").alias(s) for s in sizes))
 
 
-def _exact_reach(graph: Graph, sources: pd.Series, max_hops: int) -> np.ndarray:
+def _exact_reach(graph: Graph, blocks: Blocks, sources: pd.Series, max_hops: int) -> np.ndarray:
     """How many other vertices each source reaches: one row per source and one column per hop."""
     width = -(-len(sources) // _WORD_BITS)
     words = [f"word_{index}" for index in range(width)]
@@ -101,32 +104,23 @@ def _exact_reach(graph: Graph, sources: pd.Series, max_hops: int) -> np.ndarray:
     reached = graph.spark.createDataFrame(
         pa.table([sources, *own_bits.view(np.int64).T], names=["vertex", *words])
     )
-    links, count = _closed_arcs(graph), len(sources)
-    merged = [F.bit_or(f"{word}_neighbor").alias(word) for word in words]
-    layers = []
-    for hop in range(max_hops):
-        offered = graph.vertices.lookup(links, reached, "neighbor", count=count)
-        reached, count = materialize(offered.groupBy("vertex").agg(*merged)), None
-        layers.append(reached.select(F.lit(hop).alias("hop"), *words))
-
-    def count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for hop, rows in batch.groupby("hop"):
-                packed = np.ascontiguousarray(rows[words]).view(np.uint8)
-                counts = np.unpackbits(packed, axis=1).sum(axis=0, dtype=np.int64)
-                yield pd.DataFrame({"bit": range(len(counts)), "hop": hop, "reached": counts})
 
+    def count_bits(values: np.ndarray) -> np.ndarray:
+        parts = np.array_split(values.view(np.uint8), len(values) // _UNPACKED_ROWS + 1)
+        return sum(np.unpackbits(part, axis=1).sum(axis=0, dtype=np.int64) for part in parts)
+
+    def table(_vertices: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
+        hop, bit = np.indices(np.shape(counts), np.int32).reshape(2, -1)
+        return pa.table({"bit": bit, "hop": hop, "reached": np.concatenate(counts)})
+
+    schema = "bit int, hop int, reached bigint"
     # One row per source and hop comes back.
     counted = (
-        reduce(DataFrame.union, layers)
-        .mapInPandas(count_bits, "bit int, hop int, reached bigint")
+        Spreading(words, np.bitwise_or, np.int64(0), count_bits, table, schema)
+        .run(blocks, reached, max_hops)
         .where(F.col("bit") < len(sources))
         .groupBy("bit", "hop")
         .agg((F.sum("reached") - 1).alias("others"))
         .toPandas()
     )
     return counted.pivot(index="bit", columns="hop", values="others").to_numpy()
-
-
-def _closed_arcs(graph: Graph) -> DataFrame:
-    return graph.arcs.select("vertex", "neighbor").union(graph.degrees.select("vertex", "vertex"))
