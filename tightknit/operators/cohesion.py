@@ -3,6 +3,8 @@
 The graphs and edges here have no self-loops.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from tightknit.operators.triangles import (
     triangle_corners,
     triangles,
 )
-from tightknit.plans.lookups import KeyProfile
+from tightknit.plans.lookups import KeyProfile, fits_broadcast
 from tightknit.plans.scratch import Checkpoint, materialize
+from tightknit.plans.sieve import Sieve
 
 # Removing only vertices with at most this many times the density in triangles keeps the result
 # within the same factor of the best density. Above 3, a fixed share of the vertices qualifies.
@@ -89,10 +92,7 @@ def triangle_dense_subgraph(graph: Graph) -> DataFrame:
         density = vertices.rows / (3 * max(vertices.count, 1))
         # A vertex with no more triangles than the best density cannot be in a denser set.
         cutoff = max(best_density, density, min(median, _DENSITY_FACTOR * density))
-        survivors = counts.rows.where(F.col("count") > cutoff).select("vertex")
-        remaining = remaining.replace(
-            vertices.lookup(remaining.rows, survivors, *CORNERS, how="semi")
-        )
+        remaining.advance(partial(_among_survivors, vertices, cutoff))
         if density > best_density:
             best, best_density, counts = counts, density, best
         if counts:
@@ -101,6 +101,21 @@ def triangle_dense_subgraph(graph: Graph) -> DataFrame:
             return best.rows.toDF("vertex", "tc").withColumn("density", F.lit(best_density))
 
 
+def _among_survivors(vertices: KeyProfile, cutoff: float, listed: DataFrame) -> DataFrame:
+    """The triangles whose corners all have a ``count`` above the cutoff.
+
+    Survivors that are too many to broadcast are told by a sieve, less the few others that pass it.
+    """
+    survives = F.col("count") > cutoff
+    survivors, others = (vertices.sizes.where(c).select("vertex") for c in (survives, ~survives))
+    count = survivors.count()
+    if fits_broadcast(survivors, count) or not (sieve := Sieve(survivors, count)):
+        return vertices.lookup(listed, survivors, *CORNERS, how="semi", count=count)
+    strangers = materialize(sieve.passed(others, "vertex"))
+    likely = reduce(sieve.passed, CORNERS, listed)
+    return vertices.lookup(likely, strangers, *CORNERS, how="anti", count=strangers.count())
+
+
 def _numbered_sides(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges with an id in ``item``, and each triangle as the ids of its three sides."""
     graph = Graph(edges.select("a", "b"))
