@@ -1,5 +1,7 @@
 """Communities found through triangles. The graphs here have no self-loops."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tightknit.operators.edges import arcs
 from tightknit.operators.graph import Graph
 from tightknit.operators.ties import edge_support
 from tightknit.operators.triangles import labelled_triangles, triangle_corners
-from tightknit.plans.lookups import KeyProfile, with_group_totals
+from tightknit.plans.lookups import KeyProfile, fits_broadcast, with_group_totals
 from tightknit.plans.ranking import with_rising_ids
 from tightknit.plans.scratch import iterate, materialize
+from tightknit.plans.sieve import Sieve
 
 
 def triangle_communities(edges: DataFrame) -> DataFrame:
@@ -46,28 +49,35 @@ def structural_clusters(graph: Graph, min_similar: int = 3) -> DataFrame:
     """
     shared = wide("support") + 2
     is_similar = 4 * shared * shared >= (wide("degree_a") + 1) * (wide("degree_b") + 1)
+    # The other end has at least the shared neighbours, so one degree can already rule an edge out.
+    hopeful = graph.vertices.lookup(edge_support(graph), graph.degrees, "a")
+    hopeful = hopeful.where(4 * (F.col("support") + 2) > F.col("degree_a"))
     similar = materialize(
-        graph.with_degrees(edge_support(graph)).where(is_similar).select("a", "b")
+        graph.vertices.lookup(hopeful, graph.degrees, "b").where(is_similar).select("a", "b")
     )
     cores = materialize(
         arcs(similar).groupBy("vertex").count().where(F.col("count") >= min_similar).drop("count")
     )
-    between_cores = graph.vertices.lookup(similar, cores, "a", "b", how="semi").select("a", "b")
+    at_cores = partial(graph.vertices.lookup, count=cores.count())
+    between_cores = at_cores(similar, cores, "a", "b", how="semi").select("a", "b")
     every_core = cores.select("vertex", "vertex")
     clusters = connected_components(materialize(between_cores.union(every_core)))
 
     # A core's similar cores are all in its own cluster, so one rule serves cores and borders.
     reach = arcs(similar).union(every_core)
     members = materialize(
-        graph.vertices.lookup(reach, clusters, "neighbor")
+        at_cores(reach, clusters, "neighbor")
         .groupBy("vertex")
         .agg(
             F.min("component_neighbor").alias("cluster_id"),
             F.bool_or(F.col("vertex") == F.col("neighbor")).alias("is_core"),
         )
     )
+    homes, count, links = members.select("vertex", "cluster_id"), members.count(), graph.arcs
+    if not fits_broadcast(homes, count):
+        links = Sieve(homes.select("vertex"), count).passed(links, "neighbor")
     spans = (
-        graph.vertices.lookup(graph.arcs, members.select("vertex", "cluster_id"), "neighbor")
+        graph.vertices.lookup(links, homes, "neighbor", count=count)
         .groupBy("vertex")
         .agg((F.min("cluster_id_neighbor") < F.max("cluster_id_neighbor")).alias("spans_clusters"))
     )
