@@ -9,7 +9,7 @@ from tightknit.operators.clustering import local_clustering
 from tightknit.operators.edges import undirected_edges
 from tightknit.operators.graph import Graph
 from tightknit.operators.ties import edge_support
-from tightknit.operators.triangles import CORNERS, triangles
+from tightknit.operators.triangles import CORNERS, closed_edges
 from tightknit.plans.scratch import materialize
 
 
@@ -22,12 +22,17 @@ def triangle_homophily(graph: Graph, attributes: DataFrame, name: str) -> DataFr
     """
     values = attributes.select("vertex", name).dropna()
     count, text_bytes = values.agg(F.count("*"), total(F.octet_length(name))).first()
-    labelled = triangles(graph)
-    for corner in CORNERS:
+
+    def with_value(rows: DataFrame, corner: str) -> DataFrame:
         at_corner = values.toDF(corner, f"at_{corner}")
-        labelled = graph.vertices.join(labelled, at_corner, corner, "left", count, text_bytes)
+        return graph.vertices.join(rows, at_corner, corner, "left", count, text_bytes).drop(corner)
+
+    # The triangles on an edge travel together, and those that end alike travel as their number.
+    edges = with_value(with_value(closed_edges(graph), "u"), "v")
+    alike = edges.withColumn("w", F.explode("common")).groupBy("at_v", "at_u", "w").count()
+    labelled = with_value(alike, "w")
     labels = [f"at_{corner}" for corner in CORNERS]
-    mixes = materialize(labelled.groupBy(*labels).count())
+    mixes = materialize(labelled.groupBy(*labels).agg(F.sum("count").alias("count")))
 
     all_triangles = mixes.agg(F.sum("count")).scalar()
     corners = sum(F.col(label).eqNullSafe(F.col(name)).cast("int") for label in labels)
