@@ -28,6 +28,7 @@ from tightknit.operators.edges import (
 )
 from tightknit.plans.lookups import VALUE_BYTES, KeyProfile, fits_broadcast, shuffled
 from tightknit.plans.scratch import materialize
+from tightknit.plans.sieve import Sieve
 
 # The lists of the busiest vertices are expected to be up to this many times as long as the mean.
 _BUSY_LIST_FACTOR = 3
@@ -181,8 +182,10 @@ class Graph(RankedGraph):
         edges = self.edges.select("a", "b", F.lit(True).alias("linked"))
         if fits_broadcast(edges, self.edge_count):
             return wedges.join(F.broadcast(edges), ["a", "b"], "left")
-        edges = shuffled(edges, self.edge_count)
-        return self.vertices.hot.join_pairs(wedges, edges, ("a", "b"), "left")
+        sieve = Sieve(self.edges.select("a", "b"), self.edge_count)
+        likely, edges = sieve.passed(wedges, "a", "b"), shuffled(edges, self.edge_count)
+        tested = self.vertices.hot.join_pairs(likely, edges, ("a", "b"), "left")
+        return tested.unionByName(sieve.stopped(wedges, "a", "b"), allowMissingColumns=True)
 
     @property
     def oriented(self) -> DataFrame:
