@@ -8,6 +8,7 @@ from tightknit.operators.edges import arcs
 from tightknit.operators.triangles import sorted_corners
 from tightknit.plans.lookups import KeyProfile, fits_broadcast
 from tightknit.plans.scratch import materialize
+from tightknit.plans.sieve import Sieve
 from tightknit.plans.skew import HotKeys
 
 
@@ -17,13 +18,14 @@ def triangles_through(edges: DataFrame, label: ColumnOrName) -> DataFrame:
     ``labels`` holds the values of ``label`` on the three edges, in no particular order.
 
     A changed edge tries the neighbours of its lower-degree end, so following a hub costs the
-    follower's degree and not the hub's. ``edges`` is scanned three times, each time filtered by a
-    table that is as small as the batch's surroundings.
+    follower's degree and not the hub's. ``edges`` is scanned several times, each time filtered by a
+    table that is as small as the batch's surroundings. In a large batch, most of the paths that no
+    edge closes are sifted out before they are stored.
     """
     edges = edges.where(F.col("a") != F.col("b")).select(
         "a", "b", "changed", column(label).alias("label")
     )
-    changed = edges.where("changed").drop("changed")
+    changed = materialize(edges.where("changed").drop("changed"))
     ends = materialize(arcs(changed).select("vertex").distinct())
     if fits_broadcast(ends, ends.count()):
         ends = F.broadcast(ends)
@@ -40,8 +42,12 @@ def triangles_through(edges: DataFrame, label: ColumnOrName) -> DataFrame:
     )
     # Of several changed sides, the one opposite the greatest id reports the triangle.
     vertex, far, neighbor = F.col("vertex"), F.col("far"), F.col("neighbor")
-    wedges = materialize(
-        touched.join(arcs(edges), pivots, "vertex", count=pivots.count())
+    spokes, count = arcs(edges), pivots.count()
+    is_large = not fits_broadcast(pivots, count)
+    if is_large:
+        spokes = Sieve(pivots.select("vertex"), count).passed(spokes, "vertex")
+    wedges = (
+        touched.join(spokes, pivots, "vertex", count=count)
         .where((neighbor != far) & ~(F.col("changed") & (far > neighbor)))
         .select(
             "vertex",
@@ -51,6 +57,9 @@ def triangles_through(edges: DataFrame, label: ColumnOrName) -> DataFrame:
             (vertex > neighbor).alias("yields"),
         )
     )
+    if is_large:
+        wedges = Sieve(edges.select("a", "b"), edges.count()).passed(wedges, "a", "b")
+    wedges = materialize(wedges)
     if fits_broadcast(wedges, wedges.count()):
         closed = edges.join(F.broadcast(wedges), ["a", "b"])
     else:
