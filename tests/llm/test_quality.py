@@ -1,6 +1,7 @@
 """The base measures by hand, and the distances on made-up prose and junk."""
 
 import random
+from collections import Counter
 from math import log2, sqrt
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, numbered, prose, untidy
 from tests.support import by_key, frame, plan_of, rows_of
+from tightknit.llm import quality
 from tightknit.llm.quality import (
     QualityRules,
     Reference,
@@ -50,6 +52,49 @@ def test_base_measures(spark):
     assert found[5][4:7] == (26, True, False)
 
 
+def test_only_windows_that_share_a_hash_are_spelled_out(spark):
+    unique = [f"w{n}" for n in range(500)]
+    texts = numbered([unique, unique + unique[10:14], "a b c b a", "a b"])
+    split = documents(spark, texts).withColumn("words", F.split("text", " "))
+    keyed = split.withColumn("keys", quality._sorted_keys(quality._window_hashes(F.col("words"))))
+    found = by_key(keyed.select("doc_id", F.sort_array(quality._suspect_starts(F.col("keys")))))
+    assert found == {0: None, 1: [10, 11, 500, 501], 2: None, 3: None}
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_repeated_words_are_exact_whatever_the_hashes(spark, monkeypatch, colliding):
+    def covered(words):
+        windows = list(zip(words, words[1:], words[2:]))
+        counts = Counter(windows)
+        starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+        return len({start + step for start in starts for step in range(3)})
+
+    def all_equal(tokens):
+        return F.array_repeat(F.lit(-1).cast("bigint"), F.size(tokens))
+
+    if colliding:
+        monkeypatch.setattr(quality, "_window_hashes", all_equal)
+    draw = random.Random(0)
+    texts = [draw.choices(["a", "A", "ab", "b", "ba", "é"], k=count) for count in range(120)]
+    judged = assess_quality(documents(spark, numbered(texts)), references=[])
+    assert by_key(judged.select("doc_id", "n_repeat_words")) == dict(enumerate(map(covered, texts)))
+
+
+def test_all_gaps_give_the_same_measures(spark):
+    references = [Reference("en", [1 / 6] * 6, ["the", "of"], [0.2, 0.1])]
+    rules = QualityRules(class_guard_chars=1, word_guard_words=4)
+    texts = numbered(" The café,  the 42% ".replace(" ", gap) for gap in " \t\n\v\f\r")
+    (found,) = set(by_key(assess_quality(documents(spark, texts), references, rules)).values())
+    assert found[:3] == (4, 14, 1) and None not in found
+
+
+def test_parts_of_common_words_are_other_words(spark):
+    references = [Reference("en", [1 / 6] * 6, ["the", "of"], [0.2, 0.1])]
+    docs = documents(spark, {1: "he THE th of o f other the"})
+    found = by_key(assess_quality(docs, references, QualityRules(word_guard_words=4)))
+    assert found[1][-1] == pytest.approx(distance([2 / 8, 1 / 8, 5 / 8], [0.2, 0.1, 0.7]))
+
+
 def test_distances_and_their_guards(spark):
     classes = [0.7, 0.05, 0.01, 0.03, 0.01, 0.2]
     references = [Reference("en", classes, ["the", "of"], [0.2, 0.1])]

@@ -17,11 +17,14 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(column(text), F.lit(""))
 
 
-def words(text: ColumnOrName) -> Column:
-    """The array of a text's words; a null text has none."""
+def words(text: ColumnOrName, gaps: str = whitespace) -> Column:
+    """The array of a text's words; a null text has none.
+
+    Each of the ``gaps`` costs a scan of the text, so leave out those that it is known to lack.
+    """
     # Splitting at one plain character takes no regular expression.
     spaced = or_empty(text)
-    for gap in whitespace.replace(" ", ""):
+    for gap in gaps.replace(" ", ""):
         spaced = F.replace(spaced, F.lit(gap), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
 

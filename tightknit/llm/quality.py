@@ -9,8 +9,10 @@ own reference are compared with all the others. Everything runs in built-in func
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import pairwise
 from math import ceil
-from operator import and_
+from operator import or_
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +27,16 @@ from tightknit.llm.staging import Table
 from tightknit.plans.ranking import top_per_group
 
 SYMBOL = "[#*$%&|<>]"
+_USUAL_GAPS, _RARE_GAPS = " \n", "\t\v\f\r"
 # The character classes are small or caseless letters, these, all other signs, and word gaps.
-# A to z come first, as a range is tested several times faster than Unicode categories.
-_PLAIN_LETTERS = r"[a-z]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# A to z come first, as a list is tested several times faster than Unicode categories.
+_PLAIN_TEXT = rf"[{ascii_lowercase}{_USUAL_GAPS}]+|[\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,;:'\"()\p{Pd}\p{Pi}\p{Pf}、。，]")
 _CLASSES = len(_MARKED_CLASSES) + 3
 _SHARE_DECIMALS = 3
-_WINDOW = ("first", "second", "third")
+_WINDOW_WORDS = 3
+# A window is sorted as one integer: its hash above so many bits, and its start in them.
+_START_BITS = 31
 
 # A document adds at most this many words' worth to a reference, so that none can dominate it.
 _WORDS_PER_VOTE = 200
@@ -183,9 +188,8 @@ def _smoothed(medians: Column) -> Column:
 
 def _with_shares(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The split documents that pass the length guard, with the ``shares`` of their classes."""
-    shares = evaluated_once(_class_shares(F.col("chars"), F.size("words")))
-    long = _split(docs).where(F.length("chars") >= rules.class_guard_chars)
-    return long.withColumn("shares", shares)
+    long = _split(docs).where(F.col("length") >= rules.class_guard_chars)
+    return long.withColumn("shares", evaluated_once(_class_shares(F.col("class_counts"))))
 
 
 def _common_words(voters: DataFrame, wanted: int) -> Table:
@@ -210,19 +214,47 @@ def _common_words(voters: DataFrame, wanted: int) -> Table:
 
 
 def _by_tag(spark: SparkSession, references: DataFrame | Sequence[Reference]) -> Table:
-    """One row per ``tag``, with the array of its ``references``."""
+    """One row per ``tag``, with the array of its ``references``.
+
+    Each gains the distance that a text without its common words has from it, as its ``unit``.
+    """
     if not isinstance(references, DataFrame):
         schema = to_arrow_schema(StructType.fromDDL(_REFERENCE_SCHEMA))
         listed = pa.Table.from_pylist([asdict(reference) for reference in references], schema)
         references = spark.createDataFrame(listed)
-    fields = F.struct("class_shares", "common", "word_shares")
+    none = F.array_append(F.array_repeat(F.lit(0.0), F.size("common")), 1.0)
+    unit = jensen_shannon_distance(none, _with_rest(F.col("word_shares")))
+    fields = F.struct("class_shares", "common", "word_shares", unit.alias("unit"))
     return Table(references.groupBy(_tag()).agg(F.collect_list(fields).alias("references")))
 
 
 def _split(docs: DataFrame) -> DataFrame:
-    """Add a text's ``words``, and their ``chars`` as one string."""
-    split = docs.withColumn("words", evaluated_once(words("text")))
-    return split.withColumn("chars", evaluated_once(F.concat_ws("", "words")))
+    """Add a text's ``words``, their ``length``, its ``class_counts`` and its other ``signs``.
+
+    Each class is counted by removing it, so that every later step scans a shorter rest. The first
+    rest also shows whether the whole text need be scanned for rare gaps.
+    """
+    rest = F.regexp_replace(or_empty("text"), _PLAIN_TEXT, "")
+    has_rare = reduce(or_, (F.col("rest").contains(gap) for gap in _RARE_GAPS))
+    tokens = F.when(has_rare, words("text")).otherwise(words("text", _USUAL_GAPS))
+    gapless = F.when(has_rare, F.concat_ws("", words("rest"))).otherwise(F.col("rest"))
+    split = (
+        docs.withColumn("rest", evaluated_once(rest))
+        .withColumn("words", evaluated_once(tokens))
+        .withColumn("rest", evaluated_once(gapless))
+        .withColumn("length", evaluated_once(F.length(F.concat_ws("", "words"))))
+    )
+    # Full stops and commas are most of the rest, and go without a pattern.
+    signs = F.replace(F.replace("rest", F.lit(".")), F.lit(","))
+    lengths = [F.col("length"), F.length("rest")]
+    for at, pattern in enumerate(_MARKED_CLASSES):
+        split = split.withColumn(f"rest_{at}", evaluated_once(signs))
+        signs = F.regexp_replace(f"rest_{at}", f"{pattern}+", "")
+        lengths.append(F.length(f"rest_{at}"))
+    lengths.append(F.length("signs"))
+    plain, stops, capitals, digits, marks = (before - after for before, after in pairwise(lengths))
+    counts = F.array(plain, capitals, digits, stops + marks, lengths[-1], F.size("words"))
+    return split.withColumn("signs", evaluated_once(signs)).withColumn("class_counts", counts)
 
 
 def _assessed(
@@ -260,15 +292,16 @@ def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """
     counts = F.struct(
         F.size("words").cast("bigint").alias("n_words"),
-        F.length("chars").cast("bigint").alias("word_chars"),
-        F.regexp_count("chars", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
+        F.col("length").cast("bigint").alias("word_chars"),
+        F.regexp_count("signs", F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
         _repeated_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
-        _repeated_words(F.col("windows")).cast("bigint").alias("n_repeat_words"),
+        _repeated_words(F.col("words"), F.col("keys")).cast("bigint").alias("n_repeat_words"),
     )
     has_common = F.exists("references", lambda reference: F.size(reference.common) > 0)
     split = _split(docs.withColumn("by_words", (F.col("tag") == "") | has_common))
-    # Outside a lambda, the sort is compiled.
-    split = split.withColumn("windows", evaluated_once(_sorted_windows(F.col("words"))))
+    # Outside lambdas and generators, the search for equal hashes and the sort are compiled.
+    split = split.withColumn("hashes", _window_hashes(F.col("words")))
+    split = split.withColumn("keys", _sorted_keys(F.col("hashes")))
     measures = F.inline(F.array(F.struct(counts.alias("counts"), _fit(rules).alias("fit"))))
     misfit = F.isnull("references") | _is_far(rules)
     return (
@@ -305,7 +338,7 @@ def _fit(rules: QualityRules) -> Column:
     ``coverage`` is the largest share of common words in a language whose classes the text has.
     """
     n_words, table = F.size("words").cast("bigint"), F.col("references")
-    by_class = _class_distances(_class_shares(F.col("chars"), n_words), table)
+    by_class = _class_distances(_class_shares(F.col("class_counts")), table)
     by_words = F.col("by_words") & (n_words >= rules.word_guard_words)
 
     def coverage(distance: Column, reference: Column) -> Column:
@@ -319,7 +352,7 @@ def _fit(rules: QualityRules) -> Column:
             F.when(by_words, _word_distance(F.col("words"), table)).alias("common"),
         )
 
-    return let(F.when(F.length("chars") >= rules.class_guard_chars, by_class), fit)
+    return let(F.when(F.col("length") >= rules.class_guard_chars, by_class), fit)
 
 
 def _word_fit(rules: QualityRules) -> Column:
@@ -338,43 +371,59 @@ def _repeated_lines(text: Column) -> Column:
     return let(filled, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _sorted_windows(tokens: Column) -> Column:
-    """Every run of three words with its ``start``, so that equal runs are neighbours."""
-    count = F.size(tokens) - len(_WINDOW) + 1
-    shifted = (F.slice(tokens, at + 1, count).alias(name) for at, name in enumerate(_WINDOW))
-    starts = F.sequence(F.lit(1), count).alias("start")
-    return F.when(count > 0, F.sort_array(F.arrays_zip(*shifted, starts)))
+def _window_words(tokens: Column, start: Column) -> list[Column]:
+    # Inside a lambda, a slice would copy all of the text's words each time.
+    return [F.get(tokens, start + at) for at in range(_WINDOW_WORDS)]
 
 
-def _repeated_words(windows: Column) -> Column:
-    """How many words lie under the sorted windows that equal a neighbour."""
+def _window_hashes(tokens: Column) -> Column:
+    """A hash of the window at each word. The last windows are short, and so equal no other."""
+    return F.transform(tokens, lambda word, at: F.xxhash64(word, *_window_words(tokens, at)[1:]))
 
-    def equals(one: Column, other: Column) -> Column:
-        return reduce(and_, (one[name] == other[name] for name in reversed(_WINDOW)))
 
-    def has_twin(own: Column, at: Column) -> Column:
-        return equals(own, F.get(windows, at - 1)) | equals(own, F.get(windows, at + 1))
+def _sorted_keys(hashes: Column) -> Column:
+    """Each hash with its start, so that equal ones are neighbours; null if all differ."""
+    keys = F.transform(hashes, lambda hashed, at: F.shiftleft(hashed, _START_BITS).bitwiseOR(at))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(keys))
 
-    starts = F.filter(windows, has_twin).start
-    places = F.transform(starts, lambda start: F.sequence(start, start + len(_WINDOW) - 1))
-    return F.zeroifnull(F.array_size(F.array_distinct(F.flatten(places))))
 
+def _suspect_starts(keys: Column) -> Column:
+    """The starts, from 0, of the windows that share a hash with another."""
+
+    def equals_next(at: Column) -> Column:
+        return F.shiftright(keys[at].bitwiseXOR(keys[at + 1]), _START_BITS) == 0
+
+    def starts(at: Column) -> Column:
+        pair = (keys[at], keys[at + 1])
+        return F.array(*(key.bitwiseAND(2**_START_BITS - 1).cast("int") for key in pair))
 
-def _class_shares(chars: Column, n_words: Column) -> Column:
-    """The share of each character class in ``n_words`` words that spell ``chars``."""
+    shared = F.filter(F.sequence(F.lit(0), F.array_size(keys) - 2), equals_next)
+    return F.array_distinct(F.flatten(F.transform(shared, starts)))
 
-    def counts(rest: Column) -> Column:
-        def completed(marked: Column) -> Column:
-            plain, signs = F.length(chars) - F.length(rest), F.length(rest) - array_total(marked)
-            return F.concat(F.array(plain), marked, F.array(signs, n_words))
 
-        marked = F.array(*(F.regexp_count(rest, F.lit(pattern)) for pattern in _MARKED_CLASSES))
-        return let(marked, completed)
+def _repeated_words(tokens: Column, keys: Column) -> Column:
+    """How many words lie under the windows that the text has more than once.
+
+    Only windows that share a hash are spelled out, and their words alone decide.
+    """
 
-    def shares(found: Column) -> Column:
-        return F.transform(found, lambda count: ratio(count, array_total(found)))
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", *_window_words(tokens, start))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    return let(let(F.regexp_replace(chars, _PLAIN_LETTERS, ""), counts), shares)
+    def twins(windows: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return own.words.isin(F.get(windows, at - 1).words, F.get(windows, at + 1).words)
+
+        return F.filter(windows, has_twin).start
+
+    starts = let(F.sort_array(F.transform(_suspect_starts(keys), spelled)), twins)
+    places = F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
+    return F.zeroifnull(F.array_size(F.array_distinct(F.flatten(places))))
+
+
+def _class_shares(counts: Column) -> Column:
+    return let(array_total(counts), lambda total: F.transform(counts, lambda n: ratio(n, total)))
 
 
 def _class_distances(shares: Column, table: Column) -> Column:
@@ -397,29 +446,33 @@ def _word_distance(tokens: Column, table: Column) -> Column:
         ends = F.array_compact(F.transform(hits, end_of_run))
         return F.map_from_arrays(F.array_distinct(hits), let(ends, shares))
 
-    def with_rest(shares: Column) -> Column:
-        return F.array_append(shares, F.greatest(1 - array_total(shares, "double"), F.lit(0.0)))
-
     def distance(own: Column, reference: Column) -> Column:
         shares = F.transform(reference.common, lambda word: F.coalesce(own[word], F.lit(0.0)))
-        usual = with_rest(reference.word_shares)
-        none = F.array_append(F.array_repeat(F.lit(0.0), F.size(reference.common)), 1.0)
 
         def scaled(found: Column) -> Column:
-            fraction = found / jensen_shannon_distance(none, usual)
-            return F.struct(fraction.alias("fraction"), found.alias("distance"))
+            return F.struct((found / reference.unit).alias("fraction"), found.alias("distance"))
 
-        found = jensen_shannon_distance(let(shares, with_rest), usual)
+        found = jensen_shannon_distance(let(shares, _with_rest), _with_rest(reference.word_shares))
         return F.when(F.array_max(reference.word_shares) > 0, let(found, scaled))
 
-    def sorted_hits(lower: Column) -> Column:
-        def hits(present: Column) -> Column:
-            return F.filter(lower, lambda word: F.array_contains(present, word))
+    def sorted_hits(listed: Column) -> Column:
+        # One search in a string beats many comparisons. It also lets parts of common words
+        # through, whose tallies nothing looks up.
+        hits = F.filter(tokens, lambda word: F.contains(listed, F.lower(word)))
+        return F.sort_array(_lowered(hits))
+
+    common = F.flatten(table.common)
+    sought = F.when(F.size(table) > 1, F.array_intersect(_lowered(tokens), common))
+    listed = F.concat_ws(" ", sought.otherwise(common))
+    return F.array_min(_to_each(let(let(listed, sorted_hits), tally), table, distance))
+
+
+def _with_rest(shares: Column) -> Column:
+    return F.array_append(shares, F.greatest(1 - array_total(shares, "double"), F.lit(0.0)))
 
-        return F.sort_array(let(F.array_intersect(lower, F.flatten(table.common)), hits))
 
-    lower = F.transform(tokens, lambda word: F.lower(word))
-    return F.array_min(_to_each(let(let(lower, sorted_hits), tally), table, distance))
+def _lowered(tokens: Column) -> Column:
+    return F.transform(tokens, lambda word: F.lower(word))
 
 
 def _to_each(own: Column, table: Column, distance: Callable[[Column, Column], Column]) -> Column:
