@@ -1,11 +1,15 @@
-"""How many pairs the exact search among crowded sets lists."""
+"""Which entries share a bucket, and how many pairs the exact search among crowded sets lists."""
 
+import random
+from collections import Counter
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tightknit.llm.linking import _Crowds, _deltas
+from tightknit.llm import linking
+from tightknit.llm.linking import _Crowds, _deltas, rarely_shared_buckets, with_first
 from tightknit.llm.staging import Table
 from tightknit.llm.union_find import UnionFind
 from tightknit.plans.literals import literal_table
@@ -21,3 +25,18 @@ def test_variants_that_only_share_an_edit_are_not_paired(spark):
     crowds = _Crowds(_deltas(crowded, items, lambda content: content), Fraction(9, 10))
     classes = UnionFind().union(literal_table(spark, [(11, 12)], "a bigint, b bigint"))
     assert rows_of(crowds.pairs_across(classes)) in ([(0, 10)], [(0, 10)] * 2)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_lists_find_every_shared_bucket_whether_hot_or_not(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_LIST_ENTRIES", 100)
+    draw = random.Random(0)
+    buckets = [draw.randrange(-1000, 1000) for _ in range(700)] + [-(2**63)] * 300
+    entries = literal_table(spark, enumerate(buckets), "id bigint, bucket bigint")
+    members = with_first(rarely_shared_buckets(entries, len(buckets)).rows)
+    sizes = Counter(buckets)
+    assert rows_of(members.select("id", "size", "first")) == [
+        (key, sizes[bucket], buckets.index(bucket))
+        for key, bucket in enumerate(buckets)
+        if sizes[bucket] > 1
+    ]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tightknit.llm.documents import has_word, identified, let, lines, packed, unpacked
-from tightknit.llm.linking import shared_buckets, similarity_classes
+from tightknit.llm.linking import rarely_shared_buckets, similarity_classes, with_first
 from tightknit.llm.staging import Table
 from tightknit.session import temporary_settings
 
@@ -21,6 +21,8 @@ from tightknit.session import temporary_settings
 _CHAR_BYTES = 2
 # One update of a signature takes in this many shingles, which spreads the cost of finding it.
 _SHINGLES_PER_ROW = 24
+# The task that later reads a file of signatures holds all of its bands in memory.
+_BANDS_PER_FILE = 2_000_000
 # In a bucket with more lines, prefix filtering costs less than listing the pairs.
 _CROWDED_LINES = 12
 # Products that are built under this setting are taken modulo 2**64, whenever they are computed.
@@ -91,25 +93,32 @@ def _cleaned(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _kept_lines(texts: DataFrame, similarity: LineSimilarity) -> Table:
     """``doc_id, kept_lines`` for the documents that hold the first line of any class."""
     signed = _signed(_distinct_lines(texts), similarity)
-    distinct = Table(signed.withColumn("id", F.monotonically_increasing_id()))
+    small_files = {"spark.sql.files.maxRecordsPerFile": str(_BANDS_PER_FILE // similarity.bands)}
+    with temporary_settings(texts.sparkSession, small_files):
+        distinct = Table(signed.withColumn("id", F.monotonically_increasing_id()))
     places = distinct.rows.select("id", "doc_id", "line_no")
     bands = F.array(*(f"band_{band}" for band in range(similarity.bands)))
-    members = shared_buckets(distinct.rows.select("id", "copies", F.explode(bands).alias("bucket")))
+    entries = distinct.rows.select("id", "copies", F.explode(bands).alias("bucket"))
+    members = rarely_shared_buckets(entries, distinct.count * similarity.bands)
+    met = Table(members.compact.select("id").distinct())
+    contested = Table(met.attach(places, "id", "semi").hint("rebalance"))
     classes = similarity_classes(
-        _bucket_mates(members),
-        members.where(F.col("size") > _CROWDED_LINES),
-        partial(_fetch_lines, texts, places),
+        _bucket_mates(members.compact),
+        with_first(members.compact.where(F.col("size") > _CROWDED_LINES)),
+        partial(_fetch_lines, texts, contested.compact),
         partial(_shingle_set, similarity.shingle_chars),
         similarity.threshold,
     )
     firsts = (
-        classes.find(places, "id", "root")
+        classes.find(contested.compact, "id", "root")
         .groupBy("root")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
         .select("first.*")
+        .union(met.attach(places, "id", "anti").drop("id"))
     )
     kept = Table(firsts.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept_lines")))
-    distinct.release()
+    for finished in (distinct, members, met, contested):
+        finished.release()
     return kept
 
 

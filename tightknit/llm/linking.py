@@ -13,6 +13,7 @@ Everything here uses built-in functions only.
 
 from collections.abc import Callable
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +23,17 @@ from tightknit.functions.draws import random_index
 from tightknit.llm.staging import Table
 from tightknit.llm.union_find import UnionFind
 from tightknit.plans.skew import HotKeys
+from tightknit.session import temporary_settings
 
 # A larger bucket is dealt into pieces of about this many members, which are sorted separately.
 PIECE_ROWS = 256
 # A set's bitmap has this many words of 64 bits, and each shingle flips one bit.
 _BITMAP_WORDS = 16
+# Repeated buckets are sought in sorted lists of about this length, a few of them in each task.
+_LIST_ENTRIES = 250_000
+_LISTS_PER_TASK = 4
+# Lists cannot spill, so a task that gathers them reads this much, or one row group of a file.
+_LIST_TASK_BYTES = "16m"
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -35,9 +42,51 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     Each gains its ``piece``, and the bucket's ``size`` and ``first`` id. ``entries`` is read twice.
     """
     counted = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    members = Table(counted.where(F.col("size") > 1), size="size").lookup(entries, "bucket")
-    pieces = F.ceil(F.col("size") / PIECE_ROWS)
-    return Table(members.withColumn("piece", random_index(0, pieces, "bucket", "id"))).rows
+    return _in_pieces(entries, Table(counted.where(F.col("size") > 1), size="size")).rows
+
+
+def rarely_shared_buckets(entries: DataFrame, count: int) -> Table:
+    """``shared_buckets`` without ``first``, for ``count`` entries that are mostly alone.
+
+    The buckets, which must be hashes, are shuffled in lists, as that costs far less than a row for
+    each. Hot buckets would make a list long, and are counted as rows instead. ``entries`` is read
+    up to four times.
+    """
+    is_hot = HotKeys.of(entries, ["bucket"]).pieces(["bucket"]) > 1
+    lists, bucket = max(1, ceil(count / _LIST_ENTRIES)), F.col("bucket")
+    before, after = (F.get("buckets", F.col("at") + step) for step in (-1, 1))
+    repeated = (
+        entries.where(~is_hot)
+        .groupBy(F.pmod(bucket, F.lit(lists)).alias("list"))
+        .agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
+        .select("*", F.posexplode("buckets").alias("at", "bucket"))
+        .where((bucket == before) | (bucket == after))
+    )
+    size = F.count("*").alias("size")
+    hot = entries.where(is_hot).groupBy("bucket").agg(size).where(F.col("size") > 1)
+    settings = {
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(lists + 1),
+        "spark.sql.shuffle.partitions": str(ceil(lists / _LISTS_PER_TASK)),
+        "spark.sql.files.maxPartitionBytes": _LIST_TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _LIST_TASK_BYTES,
+    }
+    counted = repeated.groupBy("list", "bucket").agg(size).drop("list").union(hot)
+    with temporary_settings(entries.sparkSession, settings):
+        sizes = Table(counted, size="size")
+    members = _in_pieces(entries, sizes)
+    sizes.release()
+    return members
+
+
+def with_first(members: DataFrame) -> DataFrame:
+    """All members of some buckets, with their bucket's ``first`` id."""
+    firsts = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first"))
+    return Table(firsts, size="size").lookup(members.drop("size"), "bucket")
+
+
+def _in_pieces(entries: DataFrame, sizes: Table) -> Table:
+    piece = random_index(0, F.ceil(F.col("size") / PIECE_ROWS), "bucket", "id")
+    return Table(sizes.lookup(entries, "bucket").withColumn("piece", piece))
 
 
 def similarity_classes(
